@@ -26,6 +26,11 @@ def plays(events: DataFrame, *needed: str) -> DataFrame:
     return events.where(is_play() & filled(*needed) if needed else is_play())
 
 
+def plays_and_listeners() -> list[Column]:
+    """The aggregates ``plays``, which counts rows, and ``listeners``, their distinct users."""
+    return [F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")]
+
+
 def catalog_tracks(catalog: DataFrame, *carried: Column | str) -> DataFrame:
     """The catalog rows that a play can match, as ``TRACK_KEY`` and the ``carried`` columns."""
     keys = [F.col(name).alias(key) for name, key in TRACK_COLUMNS.items()]

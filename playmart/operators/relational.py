@@ -37,6 +37,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of all frames, with a first column ``label`` that holds each frame's name."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:
     """A few rows, such as a report on tables, as a frame that needs no Python on the executors."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -11,10 +11,9 @@ from urllib.parse import unquote
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.files import SharedPath
-from playmart.operators.relational import count_rows, union_all
+from playmart.operators.relational import count_rows, union_labelled
 from playmart.schemas import DEFAULT_BUCKETS, WAREHOUSE_TABLES, TableSpec
 from playmart.scratch import scratch_folder
 from playmart.session import run_together
@@ -110,10 +109,7 @@ class Warehouse:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and exact ``total`` of each frame, counted side by side in one query."""
-    return union_all(
-        count_rows(rows).select(F.lit(name).alias("table_name"), "total")
-        for name, rows in tables.items()
-    )
+    return union_labelled("table_name", {name: count_rows(rows) for name, rows in tables.items()})
 
 
 def scratch_warehouse(spark: SparkSession, **options) -> Warehouse:

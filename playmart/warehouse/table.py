@@ -115,7 +115,7 @@ class Table:
 
     def read_others(self, load_id: str) -> DataFrame | None:
         """The table as a load finds it, without that load's own rows; ``None`` if it is first."""
-        if not set(self._partition_names()) - {f"{LOAD_COLUMN}={load_id}"}:
+        if not self.loads() - {load_id}:
             return None
         rows = self.read_stored().where(F.col(LOAD_COLUMN) != load_id)
         return rows.select(*self.spec.schema.names)
@@ -136,6 +136,12 @@ class Table:
             F.col("_metadata.row_index").alias("row_in_file"),
         )
 
+    def loads(self) -> set[str]:
+        """The ids of the loads that have rows in the table."""
+        self._require()
+        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {name.removeprefix(f"{self._partition}=") for (name,) in names}
+
     def largest_id(self, rows: DataFrame | None) -> int:
         """The largest identity value among ``rows`` of this table, or 0 without any."""
         return 0 if rows is None else rows.agg(F.max(self.spec.identity)).first()[0] or 0
@@ -155,6 +161,9 @@ class Table:
             ids_after: rows that lack the identity column get ids above this one. By default it is
                 the largest id of all other loads.
         """
+        if load_id is not None and load_id in self.loads() and rows.isEmpty():
+            self._empty([load_id])
+            return load_id
         load_id = checked_load_id(load_id)
         rows = self._checked(rows)
         needs_ids = self.spec.identity and self.spec.identity not in rows.columns
@@ -169,14 +178,12 @@ class Table:
 
     def replace(self, rows: DataFrame, load_id: str = "current") -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
+        loads = self.loads()
         if self.spec.partition_key:
-            self.replace_partitions(rows, self._partitions())
-            return
-        superseded = self._partitions()
-        if load_id in superseded and not rows.isEmpty():
-            superseded.remove(load_id)
-        self.append(rows, load_id)
-        self._empty(superseded)
+            self.replace_partitions(rows, self.partitions_of(self.read_stored()) if loads else ())
+        else:
+            self.append(rows, load_id)
+            self._empty(loads - {load_id})
 
     def replace_partitions(self, rows: DataFrame, superseded: Iterable = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty other ``superseded`` ones."""
@@ -212,16 +219,6 @@ class Table:
         """The partitions, such as loads or days, in which ``rows`` fall."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
-    def _partitions(self) -> set:
-        names = self._partition_names()
-        if names and self.spec.partition_key:
-            return self.partitions_of(self.read_stored())
-        return {name.removeprefix(f"{LOAD_COLUMN}=") for name in names}
-
-    def _partition_names(self) -> list[str]:
-        self._require()
-        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-
     def _within(self, partitions: set) -> Column:
         named = F.col(self._partition).isin(partitions - {None})
         return named | F.isnull(self._partition) if None in partitions else named
