@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from playmart.session import shuffle_partitions
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 10
 
+TILE_ROWS = 1000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -57,15 +60,65 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    hot = F.broadcast(hot_keys(rows if skewed_like is None else skewed_like, keys))
-    ways = F.coalesce("_ways", F.lit(1))
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    joined = _salted(rows, keys, hot).join(_copied(lookup, keys, hot), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+@contextmanager
+def repeated_lookups(
+    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup_join`` for loops, which join the same rows to ever new lookups.
+
+    The lookups must be about as large as ``sized_like``. If that is too large to broadcast, the
+    rows are salted, shuffled and sorted once, so that each join only moves the lookup.
+    """
+    if fits_broadcast(sized_like):
+        yield lambda lookup: rows.join(F.broadcast(lookup), list(keys))
+        return
+    hot, on = materialize(hot_keys(rows, keys)), [*keys, "_salt"]
+    spread = _salted(rows, keys, hot).repartition(shuffle_partitions(rows.sparkSession), *on)
+    placed = spread.sortWithinPartitions(*on).persist()
+    try:
+        yield lambda lookup: placed.join(_copied(lookup, keys, hot), on).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
+def _with_ways(side: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+    return marked.drop("_key").withColumn("_ways", F.coalesce("_ways", F.lit(1)))
+
 
-    def with_ways(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").drop("_key")
+def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    salt = F.spark_partition_id() % F.col("_ways")
+    return _with_ways(rows, keys, hot).withColumn("_salt", salt).drop("_ways")
 
-    salted = with_ways(rows).withColumn("_salt", F.spark_partition_id() % ways)
-    copied = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+def _copied(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    salts = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+    return _with_ways(lookup, keys, hot).withColumn("_salt", salts).drop("_ways")
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str], size: str
+) -> DataFrame:
+    """Inner equi-join for keys that have many rows on both sides.
+
+    A key's rows are hashed into strips by their column of ``ids``, and each pair of strips is
+    joined in a task of its own. ``size`` names a column of both sides that holds the key's rows.
+    """
+    strips = F.ceil(F.col(size) / TILE_ROWS)
+    every = F.explode(F.sequence(F.lit(0), strips - 1))
+    left_strip, right_strip = (F.pmod(F.xxhash64(name), strips) for name in ids)
+    across = left.withColumn("_row", left_strip).withColumn("_column", every)
+    down = right.withColumn("_column", right_strip).withColumn("_row", every).drop(size)
+    tile = [*keys, "_row", "_column"]
+    # An explicit width stops Spark from merging tiles that are small going in but large coming out.
+    width = shuffle_partitions(left.sparkSession)
+    joined = across.repartition(width, *tile).join(down.repartition(width, *tile), tile)
+    return joined.drop("_row", "_column")
 
 
 def existing_keys(target: DataFrame, key: str) -> DataFrame:
@@ -86,3 +139,14 @@ def new_keys_only(rows: DataFrame, target: DataFrame | None, key: str) -> DataFr
     eligible = rows.where(holds_null.isNull() | (~holds_null & F.col(key).isNotNull()))
     admitted = lookup_join(eligible, existing_keys(target, key), [key], "left_anti", rows)
     return admitted.select(*rows.columns)
+
+
+def admission_report(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """One row that tells what ``new_keys_only`` would let into ``target``, as a dry run."""
+    target_keys = existing_keys(target, key).agg(F.count("*")).scalar()
+    admitted = new_keys_only(rows.select(key), target, key).agg(
+        F.count("*").alias("admitted_rows"),
+        F.count_if(F.isnull(key)).alias("admitted_null_rows"),
+        F.count_distinct(key).alias("admitted_keys"),
+    )
+    return admitted.select(target_keys.alias("target_keys"), "*")

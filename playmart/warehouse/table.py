@@ -205,7 +205,8 @@ class Table:
             outgoing = outgoing.unionByName(removed.select(*outgoing.columns))
         touched = self.partitions_of(outgoing)
         kept = without_keys(self.read_stored().where(self._within(touched)), outgoing, keys)
-        self.replace_partitions(kept.unionByName(changes), () if removed is None else touched)
+        content = kept.unionByName(changes.select(*kept.columns))
+        self.replace_partitions(content, () if removed is None else touched)
 
     def delete(self, doomed: DataFrame, key: str) -> None:
         """Delete the rows whose ``key`` is in ``doomed``, rewriting only partitions with some."""
