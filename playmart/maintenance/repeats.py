@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.plays import TRACK_KEY, catalog_tracks, plays
-from playmart.operators.relational import smallest_per_key, without_keys
+from playmart.operators.relational import smallest_per_key, unseen_rows
 from playmart.operators.star import as_facts
 from playmart.schemas import BIGINT, DATE, DOUBLE, STAGING_EVENTS, TableSpec, altered
 from playmart.warehouse import Table
@@ -43,6 +43,4 @@ def merge_facts(songplays: Table, events: DataFrame, catalog: DataFrame) -> str:
     ids = ["song_id", "artist_id"]
     best_songs = smallest_per_key(catalog_tracks(catalog, *ids), TRACK_KEY, ids)
     matched = as_facts(lookup_join(plays(events), best_songs, TRACK_KEY))
-    offered = smallest_per_key(matched, FACT_IDENTITY, _FACT_DETAILS)
-    stored = songplays.read().select(*FACT_IDENTITY).distinct()
-    return songplays.append(without_keys(offered, stored, FACT_IDENTITY))
+    return songplays.append(unseen_rows(matched, songplays.read(), FACT_IDENTITY, _FACT_DETAILS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import with_row_numbers
 from playmart.operators.plays import plays
-from playmart.operators.relational import filled
+from playmart.operators.relational import filled, rows_of
 from playmart.scratch import materialize
 from playmart.session import shuffle_partitions
 
@@ -73,7 +73,7 @@ def _nearness(played: DataFrame, reach: int) -> DataFrame:
         .join(sequence.withColumnRenamed("id", "later"), ["session", "item"])
         .where(F.col("id") != F.col("later"))
     )
-    both_ways = F.stack(F.lit(2), "id", "later", "later", "id").alias("id", "neighbour")
+    both_ways = rows_of(id=[F.col("id"), F.col("later")], neighbour=[F.col("later"), F.col("id")])
     return materialize(
         near.select(both_ways, "distance")
         .groupBy("id", "neighbour")

@@ -32,6 +32,13 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return rows.alias("offered").join(known, same_keys("offered", "known", keys), "left_anti")
 
 
+def rows_of(**values: Sequence[Column | int]) -> Column:
+    """A generator that turns a row into several: the i-th has the i-th value of each column."""
+    rows = zip(*values.values(), strict=True)
+    structs = [F.struct(*(F.lit(v).alias(name) for name, v in zip(values, row))) for row in rows]
+    return F.inline(F.array(*structs))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -81,6 +88,21 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def smallest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the ``order`` columns of the smallest row, with nulls last."""
+    if len(order) == 1:
+        return rows.groupBy(*keys).agg(F.min(order[0]).alias(order[0]))
     fields = [part for name in order for part in (F.isnull(name).alias(f"no_{name}"), name)]
     best = rows.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("best"))
     return best.select(*keys, *(f"best.{name}" for name in order))
+
+
+def unseen_rows(
+    offered: DataFrame, seen: DataFrame | None, keys: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """The smallest offered row of each key that ``seen`` lacks, with nulls equal to each other.
+
+    Both sides go through one aggregation, where deduplicating and anti-joining would take three
+    shuffles and leave repeated keys in a single task.
+    """
+    known = [] if seen is None else [seen.select(*keys, F.lit(False).alias("is_new"))]
+    both = union_all([offered.withColumn("is_new", F.lit(True)), *known])
+    return smallest_per_key(both, keys, ["is_new", *order]).where("is_new").drop("is_new")

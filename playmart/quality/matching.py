@@ -50,13 +50,19 @@ def reconcile_days(log: DataFrame, song_catalog: DataFrame) -> DataFrame:
     )
 
 
+def _without_match(counted: DataFrame, catalog: DataFrame) -> DataFrame:
+    # Spark may move an anti join below the counting, where a hit still has all of its rows.
+    listed = catalog_tracks(catalog).distinct().withColumn("listed", F.lit(True))
+    return counted.join(listed, TRACK_KEY, "left").where(F.isnull("listed")).drop("listed")
+
+
 def unmatched_tracks(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played tracks that match no catalog row, each with the first field that fails."""
     played = plays(events).groupBy(*TRACK_KEY).agg(*plays_and_listeners())
     names = catalog.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"))
     titles = names.distinct().withColumn("title_known", F.lit(True))
     artists = names.select("artist").distinct().withColumn("artist_known", F.lit(True))
-    unmatched = played.join(catalog_tracks(catalog).distinct(), TRACK_KEY, "left_anti")
+    unmatched = _without_match(played, catalog)
     unmatched = unmatched.join(titles, ["artist", "song"], "left")
     reason = (
         F.when(~filled(*TRACK_KEY), "null_field")
@@ -85,7 +91,7 @@ def near_matches(events: DataFrame, catalog: DataFrame, max_seconds_off: int = 3
     normal = {"name": normalize("artist"), "title": normalize("song")}
     seconds = F.col("length").cast("long")
     played = plays(events, *TRACK_KEY).groupBy(*TRACK_KEY).agg(F.count("*").alias("plays"))
-    unmatched = played.join(catalog_tracks(catalog).distinct(), TRACK_KEY, "left_anti")
+    unmatched = _without_match(played, catalog)
     known = catalog_tracks(catalog, "song_id").where(filled("song_id")).withColumns(normal)
     known = known.groupBy("name", "title", seconds.alias("duration")).agg(
         F.min("song_id").alias("song_id")

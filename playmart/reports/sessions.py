@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import floor_div
-from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, from_epoch_ms
+from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, from_epoch_ms, utc_date
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import with_running
 from playmart.operators.plays import is_play, plays
-from playmart.operators.relational import filled, union_all
+from playmart.operators.relational import filled, rows_of, union_all
 from playmart.scratch import materialize
 
 # Users can share a session id, so it takes both to name a session.
 SESSION_KEY = ["user_id", "session_id"]
 
+_ITEM_KEY = ["session_id", "item"]
+
 
 def session_spans(events: DataFrame) -> DataFrame:
     """The ``first_ts`` and ``last_ts`` of each session."""
@@ -42,60 +44,91 @@ def summaries(events: DataFrame) -> DataFrame:
 
 
 def skip_rates(events: DataFrame, within_seconds: int = 30) -> DataFrame:
-    """Per track, how often the session's next item came less than ``within_seconds`` after it."""
+    """Per track, how often the session's next item came less than ``within_seconds`` after it.
+
+    The first and last moment of the next item settle nearly every play. Only one that falls
+    between the two, as where users share a session id, needs a search for its successor.
+    """
     numbered = events.where(filled("session_id", "item_in_session", "ts"))
-    item = F.col("item_in_session").cast("long")
+    item, ts = F.col("item_in_session").cast("long"), F.col("ts")
+    arrivals = numbered.select("session_id", item.alias("item"), "ts")
     started = plays(numbered, "artist", "song").select(
         "session_id", (item + 1).alias("item"), "ts", "artist", "song"
     )
-    arrivals = numbered.select("session_id", item.alias("item"), "ts", (-F.col("ts")).alias("early"))
-    # Each play stands among the rows of the next item. Going back in time, the last of those that
-    # was passed is its successor.
-    timeline = with_running(
-        union_all([started, arrivals]).distinct(),
-        ["session_id", "item"],
-        block=-floor_div("ts", HOUR_MS),
-        order=[F.desc("ts"), F.isnull("early")],
-        maxima=["early"],
-    )
-    gap = -F.col("running_early") - F.col("ts")
-    return (
-        timeline.where(F.isnull("early"))
-        .groupBy("artist", "song")
+    spans = arrivals.groupBy(*_ITEM_KEY).agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
+    soon = ts + within_seconds * SECOND_MS
+    in_between = F.when((F.col("first") < ts) & (ts <= F.col("last")), F.struct(*_ITEM_KEY, ts))
+    counts = materialize(
+        lookup_join(started.distinct(), spans, _ITEM_KEY, "left", skewed_like=started)
+        .groupBy("artist", "song", in_between.alias("open"))
         .agg(
             F.count("*").alias("plays"),
-            F.count(gap).alias("followed"),
-            F.count_if(gap < within_seconds * SECOND_MS).alias("skipped"),
+            F.count_if(F.col("last") >= ts).alias("followed"),
+            F.count_if(F.col("first").between(ts, soon - 1)).alias("skipped"),
         )
+    )
+    unsettled = materialize(counts.where(filled("open")).select("artist", "song", "open.*"))
+    found = _with_next_arrival(unsettled, arrivals).where(F.col("next_ts") < soon)
+    return (
+        union_all([counts, found.withColumn("skipped", F.lit(1))])
+        .groupBy("artist", "song")
+        .agg(*(F.sum(name).alias(name) for name in ("plays", "followed", "skipped")))
         .withColumn("skip_rate", F.try_divide("skipped", "followed"))
     )
 
 
+def _with_next_arrival(started: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add ``next_ts``: the item's earliest arrival that is not before the row's own ``ts``."""
+    items = started.select(*_ITEM_KEY).distinct()
+    relevant = materialize(lookup_join(arrivals, items, _ITEM_KEY, "left_semi").distinct())
+    backwards = with_running(
+        union_all([started, relevant.withColumn("negated_ts", -F.col("ts"))]),
+        _ITEM_KEY,
+        block=-floor_div("ts", HOUR_MS),
+        order=[F.desc("ts"), F.isnull("negated_ts")],
+        maxima=["negated_ts"],
+    )
+    next_ts = (-F.col("running_negated_ts")).alias("next_ts")
+    return backwards.where(F.isnull("negated_ts")).select(*started.columns, next_ts)
+
+
 def daily_peaks(events: DataFrame) -> DataFrame:
     """Each day's greatest number of tracks playing at once, and when it was first reached.
 
-    Plays are cut at midnight and become steps of +1 and -1. These are netted per millisecond,
-    which bounds a day's rows whatever the traffic, and then summed in time order.
+    Plays are cut at midnight and become steps of +1 and -1, netted per millisecond. They are summed
+    within each minute, and the minutes within each day, so no window exceeds 60,000 rows.
     """
     end = F.col("ts") + F.col("length").cast("long") * SECOND_MS
-    pieces = (
-        plays(events, "ts")
-        .where(F.col("length") >= 1)
-        .withColumn("day", F.explode(F.sequence(floor_div("ts", DAY_MS), floor_div(end - 1, DAY_MS))))
-    )
+    days = F.sequence(floor_div("ts", DAY_MS), floor_div(end - 1, DAY_MS))
+    pieces = plays(events, "ts").where(F.col("length") >= 1).withColumn("day", F.explode(days))
     midnight = F.col("day") * DAY_MS
-    both_ends = F.stack(F.lit(2), F.greatest("ts", midnight), F.lit(1), end, F.lit(-1))
+    both_ends = rows_of(at=[F.greatest("ts", midnight), end], step=[1, -1])
     steps = (
-        pieces.select("day", both_ends.alias("at", "step"))
+        pieces.select("day", both_ends)
         .where(F.col("at") < midnight + DAY_MS)
-        .groupBy("day", "at")
+        .groupBy("at")
         .agg(F.sum("step").alias("step"))
+        .withColumn("minute", floor_div("at", MINUTE_MS))
     )
-    levels = with_running(steps, ["day"], floor_div("at", MINUTE_MS), ["at"], sums=["step"])
-    peak = F.min(F.struct(-F.col("running_step"), "at"))
-    return levels.groupBy(F.date_from_unix_date("day").alias("play_date")).agg(
-        F.max("running_step").alias("peak_plays"), from_epoch_ms(peak["at"]).alias("peak_at")
+    in_minute = Window.partitionBy("minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    minutes = (
+        steps.withColumn("rise", F.sum("step").over(in_minute))
+        .groupBy("minute")
+        .agg(F.sum("step").alias("net"), *_highest("rise", "at"))
+        .withColumn("play_date", utc_date("at"))
     )
+    at_start = F.sum("net").over(Window.partitionBy("play_date").orderBy("minute")) - F.col("net")
+    return (
+        minutes.withColumn("peak_plays", at_start + F.col("rise"))
+        .groupBy("play_date")
+        .agg(*_highest("peak_plays", "at"))
+        .select("play_date", "peak_plays", from_epoch_ms("at").alias("peak_at"))
+    )
+
+
+def _highest(value: str, time: str) -> list[Column]:
+    """Aggregates for the greatest ``value`` and the earliest ``time`` that has it."""
+    return [F.max(value).alias(value), F.min(F.struct(-F.col(value), time))[time].alias(time)]
 
 
 def overlapping_sessions(events: DataFrame) -> DataFrame:
@@ -104,8 +137,8 @@ def overlapping_sessions(events: DataFrame) -> DataFrame:
     Sessions are never compared in pairs. A session overlaps another exactly if more than one of
     those opened by its end were still not closed at its start.
     """
-    both_ends = F.stack(F.lit(2), "first_ts", F.lit(1), F.lit(0), "last_ts", F.lit(0), F.lit(1))
-    ends = session_spans(events).select(*SESSION_KEY, both_ends.alias("at", "opened", "closed"))
+    both_ends = rows_of(at=[F.col("first_ts"), F.col("last_ts")], opened=[1, 0], closed=[0, 1])
+    ends = session_spans(events).select(*SESSION_KEY, both_ends)
     swept = with_running(
         ends, ["user_id"], floor_div("at", HOUR_MS), ["at", "closed"], sums=["opened", "closed"]
     )

@@ -81,15 +81,15 @@ def heavy_tracks(events: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("plays"),
         )
     )
-    whole = parts.agg(
+    # A constant group keeps tasks without rows out of the merge, which cannot take their sketches.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("plays").alias("total_plays"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     size, names = F.split("item", ":", 2)[0].cast("int"), F.split("item", ":", 2)[1]
     return (
-        whole.where(F.col("total_plays") > 0)
-        .select(F.inline(top), "total_plays")
+        whole.select(F.inline(top), "total_plays")
         .where(F.col("count") >= F.col("total_plays") * 0.75 / one_in)
         .select(
             F.left(names, size).alias("artist"),

@@ -10,7 +10,7 @@ from playmart.functions.times import HOUR_MS, WEEK_MS, from_epoch_ms
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import with_running
 from playmart.operators.plays import is_play, plays
-from playmart.operators.relational import filled, union_all
+from playmart.operators.relational import filled, rows_of, union_all
 from playmart.scratch import materialize
 
 OFFER_PAGE = "Upgrade"
@@ -61,8 +61,8 @@ def listening_before_upgrades(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("plays"), F.max(F.struct("ts", "artist", "song")).alias("play"))
     )
     before_week = F.col("upgrade_ts") - WEEK_MS - 1
-    both_ends = F.stack(F.lit(2), "upgrade_ts", F.lit(1), before_week, F.lit(-1))
-    probes = upgrades.select("user_id", "upgrade_ts", both_ends.alias("ts", "sign"))
+    both_ends = rows_of(ts=[F.col("upgrade_ts"), before_week], sign=[1, -1])
+    probes = upgrades.select("user_id", "upgrade_ts", both_ends)
     timeline = with_running(
         union_all([heard, probes]),
         ["user_id"],

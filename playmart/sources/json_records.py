@@ -57,8 +57,9 @@ def json_object(body: Column, shape: T.StructType | T.MapType) -> Column:
 
 def extract_fields(bodies: DataFrame, layout: RecordFormat) -> DataFrame:
     """Add ``is_object`` and each column of ``layout`` as text. Blank bodies are no records."""
-    exact = {*layout.numeric_columns, *layout.digit_columns}
-    # A variant keeps all digits of a number and can be searched; plain text is cheaper.
+    decimals = [n for n, dtype in layout.numeric_columns.items() if isinstance(dtype, T.DecimalType)]
+    exact = {*decimals, *layout.digit_columns}
+    # Text is cheaper to read, but only a variant can be searched and keeps a fraction's digits.
     variant_keys = {p.key for name, p in layout.path_of.items() if p.rest or name in exact}
     shape = columns(
         **{p.key: T.VariantType() if p.key in variant_keys else TEXT for p in layout.paths}
@@ -66,9 +67,7 @@ def extract_fields(bodies: DataFrame, layout: RecordFormat) -> DataFrame:
 
     def text_at(path: JsonPath) -> Column:
         value = F.col("record")[path.key]
-        if path.key in variant_keys:
-            return F.try_variant_get(value, f"${path.rest}", "string")
-        return value
+        return F.try_variant_get(value, f"${path.rest}", "string") if path.rest else value.cast(TEXT)
 
     records = bodies.where(F.col("body").rlike(r"[^ \t\r\n]"))
     return records.withColumn("record", json_object(F.col("body"), shape)).select(
@@ -101,8 +100,10 @@ def coerce_types(fields: DataFrame, layout: RecordFormat) -> DataFrame:
         for name in sorted(fails, key=key_of.get):
             fault = fault.when(fails[name], verdict(reason, key_of[name]))
     kept = [name for name in fields.columns if name != "is_object"]
-    return parsed.withColumn("fault", fault).select(
-        *(F.col(f"_{name}").alias(name) if name in numeric else name for name in kept), "fault.*"
+    # As with the parse, a generator keeps filters on the verdict from repeating the conversions.
+    return parsed.select(
+        *(F.col(f"_{name}").alias(name) if name in numeric else name for name in kept),
+        F.inline(F.array(fault)),
     )
 
 

@@ -7,11 +7,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.layout import gather_by
 from playmart.scratch import scratch_folder
 from playmart.sources.formats import default_log_paths
 
-_FOLDERS_PER_LEVEL = 3
+_FOLDERS_PER_LEVEL = 2
 
 
 def land_json(bodies: DataFrame) -> str:
@@ -22,7 +21,7 @@ def land_json(bodies: DataFrame) -> str:
     """
     root = scratch_folder(bodies.sparkSession, "landing").uri
     folder = F.pmod(F.xxhash64("file_path"), F.lit(_FOLDERS_PER_LEVEL**2))
-    lines = gather_by(bodies, folder).select(
+    lines = bodies.select(
         F.floor(folder / _FOLDERS_PER_LEVEL).alias("shelf"),
         (folder % _FOLDERS_PER_LEVEL).alias("box"),
         F.replace(F.replace("body", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t")),

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playmart.functions.times import event_time
 from playmart.operators.joins import lookup_join
 from playmart.operators.plays import TRACK_KEY, catalog_tracks, plays
-from playmart.operators.relational import filled, union_all, union_labelled
+from playmart.operators.relational import filled, union_all, union_labelled, unseen_rows
 from playmart.operators.star import build_songplays
 from playmart.plans.load import store_records
 from playmart.schemas import (
@@ -99,8 +99,7 @@ def admit_new_songs(catalog: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         arrivals.append(first_days, load_id)
 
         on_first_day = lookup_join(batch, arrivals.read(), ["song_id", "file_date"], "left_semi")
-        rows = on_first_day.select(*songs.spec.schema.names).distinct()
-        songs.append(rows if known is None else rows.subtract(known), load_id)
+        songs.append(unseen_rows(on_first_day, known, songs.spec.schema.names), load_id)
 
     offered = catalog.where(filled("song_id")).select(*songs.spec.schema.names, "file_date")
     return batch_writer(offered, songs, "song-stream", store)

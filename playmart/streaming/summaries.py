@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions.numbers import floor_div
-from playmart.functions.times import HOUR_MS, from_epoch_ms, month_start
+from playmart.functions.times import DAY_MS, HOUR_MS, from_epoch_ms, month_start
 from playmart.operators.numbering import top_per_group
 from playmart.operators.plays import is_play, plays
-from playmart.operators.relational import filled, without_keys
+from playmart.operators.relational import filled, unseen_rows
 from playmart.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TableSpec, columns
 from playmart.scratch import materialize
 from playmart.streaming.sink import batch_writer
@@ -33,7 +33,10 @@ CURRENT_USERS = TableSpec(
 # Rows that agree in these columns are one play, delivered more than once.
 COUNTED_PLAYS = TableSpec(
     "counted_plays",
-    columns(ts=BIGINT, user_id=BIGINT, session_id=BIGINT, item_in_session=INT, level=TEXT),
+    columns(
+        day=BIGINT, ts=BIGINT, user_id=BIGINT, session_id=BIGINT, item_in_session=INT, level=TEXT
+    ),
+    sort_key="day",
 )
 HOURLY_PLAYS = TableSpec(
     "hourly_plays",
@@ -41,7 +44,9 @@ HOURLY_PLAYS = TableSpec(
     partition_key="month",
 )
 
-SLOT_PLAYS = TableSpec("slot_plays", columns(slot=BIGINT, artist=TEXT, song=TEXT, plays=BIGINT))
+SLOT_PLAYS = TableSpec(
+    "slot_plays", columns(slot=BIGINT, artist=TEXT, song=TEXT, plays=BIGINT), sort_key="slot"
+)
 TRENDING_TRACKS = TableSpec(
     "trending_tracks",
     columns(
@@ -80,72 +85,74 @@ def keep_current_users(events: DataFrame, warehouse: Warehouse, shards: int = 4)
 def keep_hourly_plays(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the plays per hour and level in ``hourly_plays``, counting a redelivered play once.
 
-    A batch reads ``counted_plays`` only over the hours that it spans, and counts those anew.
+    A batch reads ``counted_plays`` only for the days that it touches, and counts those anew.
     """
     table, counted = warehouse.table(HOURLY_PLAYS), warehouse.table(COUNTED_PLAYS)
     identity = COUNTED_PLAYS.schema.names
-    hour = floor_div("ts", HOUR_MS) * HOUR_MS
 
     def store(batch: DataFrame, load_id: str) -> None:
-        first_hour, last_hour = batch.agg(F.min(hour), F.max(hour)).first()
-        if first_hour is None:
-            return
-        in_span = F.col("ts").between(first_hour, last_hour + HOUR_MS - 1)
-        fresh, earlier = batch.distinct(), counted.read_others(load_id)
-        if earlier is not None:
-            fresh = without_keys(fresh, earlier.where(in_span), identity)
-        counted.append(fresh, load_id)
+        touched = F.col("day").isin(_periods(batch, "day"))
+        earlier = counted.read_others(load_id)
+        seen = None if earlier is None else earlier.where(touched)
+        counted.append(unseen_rows(batch, seen, identity), load_id, arranged=True)
 
         counts = (
             counted.read()
-            .where(in_span)
-            .groupBy(hour.alias("hour"), "level")
+            .where(touched)
+            .groupBy(floor_div("ts", HOUR_MS).alias("hour"), "level")
             .agg(
                 F.count("*").alias("plays"),
                 F.count_if(F.isnull("user_id")).alias("anonymous_plays"),
             )
-            .withColumn("hour_start", from_epoch_ms("hour"))
+            .withColumn("hour_start", from_epoch_ms(F.col("hour") * HOUR_MS))
             .withColumn("month", month_start("hour_start"))
         )
         table.upsert(materialize(counts), ["hour_start", "level"])
 
-    return batch_writer(plays(events, "ts").select(*identity), table, "hourly-stream", store)
+    dated = plays(events, "ts").withColumn("day", floor_div("ts", DAY_MS)).select(*identity)
+    return batch_writer(dated, table, "hourly-stream", store)
 
 
 def keep_trending_tracks(
-    events: DataFrame, warehouse: Warehouse, size: int = 10, slide_hours: int = 6, slides: int = 4
+    events: DataFrame, warehouse: Warehouse, size: int = 10, slot_hours: int = 6, slots: int = 4
 ) -> DataStreamWriter:
-    """Keep a chart of ``size`` tracks in ``trending_tracks`` for each window of ``slides`` slides.
+    """Keep a chart of ``size`` tracks in ``trending_tracks`` for every window of ``slots`` slots.
 
-    Each batch stores its plays per track and slide, and the charts of the windows that it spans
+    Each batch stores its plays per track and slot, and the charts of the windows that it touches
     are drawn anew from those counts.
     """
     table, slot_plays = warehouse.table(TRENDING_TRACKS), warehouse.table(SLOT_PLAYS)
-    slide_ms, reach = slide_hours * HOUR_MS, slides - 1
-    slot = F.col("slot")
+    slot, slot_ms = F.col("slot"), slot_hours * HOUR_MS
 
     def store(batch: DataFrame, load_id: str) -> None:
-        slot_plays.append(batch.groupBy(*batch.columns).agg(F.count("*").alias("plays")), load_id)
-        first, last = slot_plays.read(load_id).agg(F.min(slot), F.max(slot)).first()
-        if first is None:
-            return
+        played = batch.groupBy(*batch.columns).agg(F.count("*").alias("plays"))
+        slot_plays.append(played, load_id, arranged=True)
+        windows = {s - n for s in _periods(slot_plays.read(load_id), "slot") for n in range(slots)}
+        # A track has one count per slot and batch. Shuffling these before they are copied into
+        # their windows moves each of them once.
         counts = (
             slot_plays.read()
-            .where(slot.between(first - reach, last + reach))
-            .withColumn("window", F.explode(F.sequence(slot - reach, slot)))
-            .where(F.col("window").between(first - reach, last))
+            .where(slot.isin({window + n for window in windows for n in range(slots)}))
+            .repartition("artist", "song")
+            .withColumn("window", F.explode(F.sequence(slot - (slots - 1), slot)))
+            .where(F.col("window").isin(windows))
             .groupBy("window", "artist", "song")
             .agg(F.sum("plays").alias("plays"))
         )
         order = [F.desc("plays"), "artist", "song"]
         charts = (
             top_per_group(counts, "chart_rank", order, ["window"], size)
-            .withColumn("window_start", from_epoch_ms(F.col("window") * slide_ms))
+            .withColumn("window_start", from_epoch_ms(F.col("window") * slot_ms))
             .withColumn("month", month_start("window_start"))
         )
         table.upsert(materialize(charts), ["window_start", "chart_rank"])
 
     slotted = plays(events, "artist", "song", "ts").select(
-        floor_div("ts", slide_ms).alias("slot"), "artist", "song"
+        floor_div("ts", slot_ms).alias("slot"), "artist", "song"
     )
     return batch_writer(slotted, table, "trending-stream", store)
+
+
+def _periods(rows: DataFrame, name: str) -> list[int]:
+    """The distinct days or slots in a column, of which the calendar allows only a few."""
+    return [period for (period,) in rows.select(name).distinct().collect()]
