@@ -2,40 +2,60 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from playmart.scratch import materialize
-from playmart.session import shuffle_partitions
+from playmart.operators.relational import literal_rows
+from playmart.schemas import BIGINT, INT, columns
+from playmart.session import broadcast_threshold, estimated_bytes, shuffle_partitions
+
+# The most that a lookup may hold, measured uncompressed, to be copied to every executor.
+MAX_BROADCAST_BYTES = 64 * 2**20
+# Spark estimates sizes from compressed files, so the truth can be this many times larger.
+_ESTIMATE_MARGIN = 16
 
 # Hot keys are found in a sample. It only decides where rows go, never which rows there are.
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 10
+# Any key beyond these has under 0.01% of the rows, and is left to Spark's adaptive skew join.
+MAX_HOT_KEYS = 10_000
 
 TILE_ROWS = 1000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether Spark would broadcast ``rows``, and measuring them confirms that they are small."""
+    if estimated_bytes(rows) > broadcast_threshold(rows.sparkSession):
+        return False
+    measured = rows.agg(F.sum(sum(map(_stored_bytes, rows.schema)))).first()[0]
+    return (measured or 0) <= MAX_BROADCAST_BYTES
+
+
+def _stored_bytes(field: T.StructField) -> Column:
+    if isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)):
+        return F.lit(8)
+    return F.zeroifnull(F.octet_length(F.col(field.name).cast("string"))) + 8
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``_key`` hash of each key that fills over half a shuffle partition, and its ``_ways``.
 
-    ``_ways`` is the number of pieces into which the key's rows should be split. Since shares add
-    up to one, there are at most two such keys per shuffle partition, however large ``rows`` is.
+    ``_ways`` is the number of pieces into which the key's rows should be split. There are never
+    more than ``MAX_HOT_KEYS`` rows, however large the input is.
     """
+    spark = rows.sparkSession
     sampled = rows.select(F.xxhash64(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=1)
-    counts = materialize(sampled.groupBy("_key").count())
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    ways = F.ceil(share * 2 * shuffle_partitions(rows.sparkSession)).cast("int")
-    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
-    return frequent.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1)
+    counts = sampled.rollup("_key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    total = heaviest.pop(None, 1)
+    piece = total / (2 * shuffle_partitions(spark))
+    hot = [(key, math.ceil(count / piece)) for key, count in heaviest.items() if count > piece]
+    return literal_rows(spark, hot, columns(_key=BIGINT, _ways=INT))
 
 
 def lookup_join(
@@ -47,9 +67,10 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be very skewed, to a ``lookup`` of any size.
 
-    A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are
-    salted over several tasks, and only those keys' lookup rows are copied to match. The salt is
-    the input partition, so identical rows spread too and a retried task salts them the same way.
+    A tiny lookup is left to Spark, and one that is measured to be small is broadcast. Otherwise the
+    rows of each hot key are salted over several tasks, and only those keys' lookup rows are copied
+    to match. The salt is the input partition, so identical rows spread too and a retried task salts
+    them the same way.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -57,9 +78,10 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
+    if estimated_bytes(lookup) * _ESTIMATE_MARGIN <= broadcast_threshold(lookup.sparkSession):
+        return rows.join(lookup, list(keys), how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-
     hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
     joined = _salted(rows, keys, hot).join(_copied(lookup, keys, hot), [*keys, "_salt"], how)
     return joined.drop("_salt")
@@ -71,13 +93,13 @@ def repeated_lookups(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner ``lookup_join`` for loops, which join the same rows to ever new lookups.
 
-    The lookups must be about as large as ``sized_like``. If that is too large to broadcast, the
+    The lookups must have no more rows than ``sized_like``. If that is too large to broadcast, the
     rows are salted, shuffled and sorted once, so that each join only moves the lookup.
     """
     if fits_broadcast(sized_like):
         yield lambda lookup: rows.join(F.broadcast(lookup), list(keys))
         return
-    hot, on = materialize(hot_keys(rows, keys)), [*keys, "_salt"]
+    hot, on = hot_keys(rows, keys), [*keys, "_salt"]
     spread = _salted(rows, keys, hot).repartition(shuffle_partitions(rows.sparkSession), *on)
     placed = spread.sortWithinPartitions(*on).persist()
     try:
@@ -98,7 +120,8 @@ def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
 
 def _copied(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     salts = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    return _with_ways(lookup, keys, hot).withColumn("_salt", salts).drop("_ways")
+    # A sort-merge join spills where a hash table would run out of memory.
+    return _with_ways(lookup, keys, hot).withColumn("_salt", salts).drop("_ways").hint("merge")
 
 
 def tiled_join(
