@@ -66,6 +66,11 @@ def _load(args: argparse.Namespace, session: Callable[[], SparkSession]) -> None
     args.steps(session(), settings, args.load_id)
 
 
+def _watch(args: argparse.Namespace, session: Callable[[], SparkSession]) -> None:
+    settings = _settings(args)
+    commands.watch(session(), settings, args.once)
+
+
 def _audit(args: argparse.Namespace, session: Callable[[], SparkSession]) -> None:
     settings = _settings(args)
     for name, total in commands.audit(session(), settings).collect():
@@ -112,17 +117,23 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--buckets", type=int, help="buckets of a new song dimension")
     stored.add_argument("--decimal-scale", type=int, help="digits kept after the point")
 
-    loading = argparse.ArgumentParser(add_help=False, parents=[stored])
+    logs = argparse.ArgumentParser(add_help=False, parents=[stored])
+    logs.add_argument("--log-data", help="the root of the JSON logs")
+    logs.add_argument("--log-mapping", help="a file with the JSON path of each event column")
+    logs.add_argument(
+        "--strict",
+        action=argparse.BooleanOptionalAction,
+        help="fail on a bad row instead of putting it in quarantine",
+    )
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[logs])
     loading.add_argument("--load-id", help="names the load; give the same id to resume it")
-    loading.add_argument("--log-data", help="the root of the JSON logs")
     loading.add_argument("--song-data", help="the root of the JSON songs")
-    loading.add_argument("--log-mapping", help="a file with the JSON path of each event column")
     loading.add_argument("--time-encoding", choices=TIME_ENCODINGS, help="how to read ts")
     for flag, meaning in (
         ("--song-per-file", "each song file is one record"),
         ("--replace-events", "replace the staged events instead of adding to them"),
         ("--replace-songs", "replace the staged songs instead of adding to them"),
-        ("--strict", "fail on a bad row instead of putting it in quarantine"),
         ("--unique", "give dimensions one row per new key"),
         ("--gapless-ids", "give facts consecutive, reproducible ids"),
     ):
@@ -134,6 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     for steps in _LOAD_COMMANDS:
         command = add(steps.__name__, parents=[loading], help=_summary(steps))
         command.set_defaults(run=_load, steps=steps)
+    watch = add("watch", parents=[logs], help=_summary(commands.watch))
+    watch.add_argument("--once", action="store_true", help="stop when no file is left")
+    watch.set_defaults(run=_watch)
     add("audit", parents=[stored], help=_summary(commands.audit)).set_defaults(run=_audit)
     add("jobs", help="List the ready-made jobs.").set_defaults(run=_list_jobs)
 

@@ -18,7 +18,7 @@ def as_column(value: Column | str) -> Column:
 
 
 def floor_div(value: Column | str, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """Exact integer division, toward minus infinity also below zero."""
     value = as_column(value)
     toward_zero = F.call_function("div", value, F.lit(divisor))
     return toward_zero - (value % divisor < 0).cast("long")

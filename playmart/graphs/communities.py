@@ -89,7 +89,7 @@ def _best_communities(
 
 
 def describe_artists(events: DataFrame) -> DataFrame:
-    """Each artist with its listeners and its community, which is named after its most heard member."""
+    """Each artist with its listeners and its community, named after its most heard member."""
     heard = listening_counts(events)
     listeners = heard.groupBy("artist").agg(F.count("*").alias("listeners"))
     members = materialize(find_communities(heard).artists.join(listeners, "artist"))

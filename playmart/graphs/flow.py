@@ -1,108 +1,70 @@
-"""PageRank over the artists that follow each other in sessions."""
+"""The flow of listening between artists that follow each other in sessions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join, repeated_lookups
+from playmart.graphs.page_rank import page_rank
+from playmart.operators.joins import lookup_join
+from playmart.operators.numbering import with_row_numbers
 from playmart.operators.plays import plays
 from playmart.operators.relational import union_all
-from playmart.scratch import materialize
-
-_STEP = ["session_id", "item"]
+from playmart.scratch import materialize, materialize_all
 
-# A step with more artists than this on both sides is not expanded into edges.
+# A step with more nodes than this on both sides is not expanded into edges.
 CROWDED_STEP = 8
 
+_STEP = ["session_id", "item"]
 
-@dataclass(frozen=True)
-class Transitions:
-    """How often each artist is followed by each other one.
-
-    A *step* leads from one item of a session to the next. It normally has one artist on each side,
-    but a session id that many users share can have thousands, whose edges would number the
-    square. Such a step is kept as a junction, which collects from one side and hands to the other.
-
-    Attributes:
-        edges: ``artist``, ``follower`` and ``weight``. An artist on both sides of a junction has
-            an edge of weight -1 to itself, which cancels the way through the junction.
-        entering: the step and ``artist`` on the near side of each junction, if there is any.
-        leaving: the same for the far side.
-    """
-
-    edges: DataFrame
-    entering: DataFrame | None = None
-    leaving: DataFrame | None = None
-
-    def reversed(self) -> Transitions:
-        edges = self.edges.select("follower", "artist", "weight").toDF(*self.edges.columns)
-        return Transitions(edges, self.leaving, self.entering)
 
-    def deliveries(self, amounts: DataFrame, on_edges: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The ``received`` parts, not yet summed, if each artist sends its ``amount`` per weight."""
-        parts = on_edges(amounts).select("follower", F.col("amount") * F.col("weight"))
-        if self.entering is not None:
-            entered = lookup_join(self.entering, amounts, ["artist"])
-            collected = entered.groupBy(*_STEP).agg(F.sum("amount").alias("amount"))
-            handed_on = lookup_join(self.leaving, materialize(collected), _STEP)
-            parts = parts.union(handed_on.select("artist", "amount"))
-        return parts.toDF("artist", "received")
+def flow_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each artist's PageRank ``score``, and ``in_weight``: how often it follows another artist."""
+    item = F.col("item_in_session").cast("long").alias("item")
+    played = plays(events, "session_id", "item_in_session", "artist")
+    artists = materialize(with_row_numbers(played.select("artist").distinct(), "node", ["artist"]))
+    items = lookup_join(played, artists, ["artist"]).select("session_id", item, "node").distinct()
+    ranks = page_rank(transitions(materialize(items)), artists.count(), iterations, damping)
+    return artists.join(ranks, "node").drop("node")
 
-    def weights_into(self, artists: DataFrame, name: str) -> DataFrame:
-        """Parts that add up to each artist's incoming weight."""
-        ones = artists.withColumn("amount", F.lit(1))
-        parts = self.deliveries(ones, lambda _: self.edges.withColumn("amount", F.lit(1)))
-        return parts.withColumnRenamed("received", name)
 
+def transitions(items: DataFrame) -> list[DataFrame]:
+    """How often each ``node`` is followed by each other one, as legs for ``page_rank``.
 
-def transitions(items: DataFrame) -> Transitions:
-    """The transitions between distinct rows of ``session_id``, ``item`` and ``artist``."""
-    following = items.withColumn("item", F.col("item") - 1)
+    A *step* leads from one item of a session to the next. It normally has one node on each side,
+    but a session id that many users share can have thousands, whose edges would number the square.
+    Such a step becomes a junction with a negative id. A node on both of its sides gets an edge of
+    weight -1 to itself, which cancels its own way through the junction.
+    """
+    step_before = F.col("item") - 1
+    following = items.withColumn("item", step_before).withColumnRenamed("node", "follower")
     crowded = items.groupBy(*_STEP).count().where(F.col("count") > CROWDED_STEP).select(*_STEP)
-    junctions = materialize(crowded.intersect(crowded.withColumn("item", F.col("item") - 1)))
-    entering = leaving = None
-    corrections = []
-    if not junctions.isEmpty():
-        entering = materialize(lookup_join(items, junctions, _STEP, "left_semi"))
-        leaving = materialize(lookup_join(following, junctions, _STEP, "left_semi"))
-        items = lookup_join(items, junctions, _STEP, "left_anti")
-        to_itself = {"follower": F.col("artist"), "weight": F.lit(-1)}
-        corrections = [entering.intersect(leaving).withColumns(to_itself)]
-    direct = (
-        items.join(following.withColumnRenamed("artist", "follower"), _STEP)
-        .where(F.col("artist") != F.col("follower"))
-        .withColumn("weight", F.lit(1))
-    )
-    edges = union_all([direct, *corrections]).groupBy("artist", "follower")
-    return Transitions(materialize(edges.agg(F.sum("weight").alias("weight"))), entering, leaving)
+    steps = materialize(crowded.intersect(crowded.withColumn("item", step_before)))
 
+    def direct(leading: DataFrame) -> DataFrame:
+        pairs = leading.join(following.hint("merge"), _STEP)
+        return _edges(pairs.where(F.col("node") != F.col("follower")), "node", "follower")
 
-def flow_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each artist's PageRank ``score``, and ``in_weight``: how often it follows another artist."""
-    item = F.col("item_in_session").cast("long").alias("item")
-    played = plays(events, "session_id", "item_in_session", "artist")
-    items = materialize(played.select("session_id", item, "artist").distinct())
-    graph, names = transitions(items), items.select("artist").distinct()
-    weights = [graph.weights_into(names, "into"), graph.reversed().weights_into(names, "out_of")]
-    artists = materialize(
-        union_all([names, *weights])
-        .groupBy("artist")
-        .agg(F.zeroifnull(F.sum("into")).alias("in_weight"), F.sum("out_of").alias("out_weight"))
-    )
-    n_artists = max(artists.count(), 1)
+    if steps.isEmpty():
+        return materialize_all(direct(items))
 
-    scores = artists.withColumn("score", F.lit(1 / n_artists))
-    amount = F.zeroifnull(F.try_divide(F.col("score") * damping, "out_weight")).alias("amount")
-    with repeated_lookups(graph.edges, ["artist"], artists) as on_edges:
-        for _ in range(iterations):
-            parts = graph.deliveries(scores.select("artist", amount), on_edges)
-            totals = [F.sum(name).alias(name) for name in ("in_weight", "out_weight", "received")]
-            state = materialize(union_all([artists, parts]).groupBy("artist").agg(*totals))
-            # What was not handed on, by damping or for lack of followers, is shared by all.
-            rest = (1 - state.agg(F.zeroifnull(F.sum("received"))).scalar()) / n_artists
-            scores = state.withColumn("score", F.zeroifnull("received") + rest)
-    return scores.select("artist", "score", "in_weight")
+    numbered = with_row_numbers(steps, "junction", _STEP)
+    junctions = numbered.withColumn("junction", -F.col("junction"))
+    entering, leaving = materialize_all(
+        lookup_join(items, junctions, _STEP), lookup_join(following, junctions, _STEP)
+    )
+    first_leg = [
+        direct(lookup_join(items, steps, _STEP, "left_anti")),
+        _edges(entering, "node", "junction"),
+        _edges(entering.intersect(leaving), "node", "node", weight=-1),
+    ]
+    second_leg = [
+        _edges(leaving, "junction", "follower"),
+        _edges(items.select("node").distinct(), "node", "node"),
+    ]
+    return materialize_all(union_all(first_leg), union_all(second_leg))
+
+
+def _edges(rows: DataFrame, source: str, target: str, weight: int = 1) -> DataFrame:
+    ends = rows.groupBy(F.col(source).alias("source"), F.col(target).alias("target"))
+    return ends.agg((F.count("*") * weight).alias("weight"))

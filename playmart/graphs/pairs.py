@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join, tiled_join
 from playmart.operators.numbering import top_per_group, with_row_numbers
-from playmart.operators.plays import plays
+from playmart.operators.plays import SESSION_KEY, plays
 from playmart.operators.relational import union_all
-from playmart.reports.sessions import SESSION_KEY
-from playmart.scratch import materialize
+from playmart.scratch import materialize, materialize_all
 
 # Up to this many artists, a session proposes a bounded number of candidates per row.
 CROWDED_SESSION = 128
 
 _ARTISTS = ("artist_a", "artist_b")
+_MEMBER = [*SESSION_KEY, "artist"]
 
 
 def _side(rows: DataFrame, suffix: str, *names: str) -> DataFrame:
@@ -30,18 +30,14 @@ def _side(rows: DataFrame, suffix: str, *names: str) -> DataFrame:
 
 def artists_in_same_sessions(events: DataFrame, min_sessions: int = 3) -> DataFrame:
     """The pairs of artists that share at least ``min_sessions`` sessions, and their lift."""
-    played = plays(events, *SESSION_KEY, "artist")
-    members = materialize(played.select(*SESSION_KEY, "artist").distinct())
+    members = materialize(plays(events, *_MEMBER).select(*_MEMBER).distinct())
     sessions = members.groupBy(*SESSION_KEY).agg(F.count("*").alias("size"))
     artists = members.groupBy("artist").agg(F.count("*").alias("sessions"))
-    artists = artists.where(F.col("sessions") >= min_sessions)
+    sessions, artists = materialize_all(sessions, artists.where(F.col("sessions") >= min_sessions))
     frequent = lookup_join(members, artists, ["artist"], "left_semi")
-    sized = materialize(lookup_join(frequent, sessions, SESSION_KEY, skewed_like=members))
 
-    pairs = materialize(
-        _shared_sessions(sized, min_sessions).where(F.col("sessions_both") >= min_sessions)
-    )
-    described = pairs
+    counted = _shared_sessions(frequent, sessions, min_sessions)
+    described = pairs = materialize(counted.where(F.col("sessions_both") >= min_sessions))
     for suffix in "ab":
         counts = _side(artists, suffix, "artist", "sessions")
         described = lookup_join(described, counts, [f"artist_{suffix}"], skewed_like=pairs)
@@ -50,34 +46,34 @@ def artists_in_same_sessions(events: DataFrame, min_sessions: int = 3) -> DataFr
     return described.select(*_ARTISTS, "sessions_both", "sessions_a", "sessions_b", lift)
 
 
-def _shared_sessions(members: DataFrame, min_sessions: int) -> DataFrame:
+def _shared_sessions(members: DataFrame, sessions: DataFrame, min_sessions: int) -> DataFrame:
     """Exact ``sessions_both`` for candidates that include all pairs with ``min_sessions``."""
-    membership = [*SESSION_KEY, "artist"]
-    crowded = members.where(F.col("size") > CROWDED_SESSION)
-    if crowded.isEmpty():
+    crowded_sessions = sessions.where(F.col("size") > CROWDED_SESSION)
+    if crowded_sessions.isEmpty():
         return _count_together(members)
 
+    crowded = materialize(lookup_join(members, crowded_sessions, SESSION_KEY))
     order = [F.desc("size"), *SESSION_KEY]
     largest = top_per_group(crowded, "rank", order, ["artist"], min_sessions - 1)
-    aside = materialize(largest.select(*membership))
-    kept = members.join(aside, membership, "left_anti")
-    candidates = materialize(_count_together(kept))
+    aside = materialize(largest.select(*_MEMBER))
+    candidates = materialize(_count_together(members.join(aside, _MEMBER, "left_anti")))
 
     def found_aside(own: str, other: str, others_sessions: DataFrame) -> DataFrame:
         visits = lookup_join(candidates, _side(aside, own, "artist"), [f"artist_{own}"])
-        company = _side(others_sessions.select(*membership), other, "artist")
+        company = _side(others_sessions.select(*_MEMBER), other, "artist")
         shared = lookup_join(visits, company, [*SESSION_KEY, f"artist_{other}"], "left_semi")
         return shared.select(*_ARTISTS, F.lit(1).alias("sessions_both"))
 
-    kept_crowded = kept.where(F.col("size") > CROWDED_SESSION)
-    parts = [candidates, found_aside("a", "b", crowded), found_aside("b", "a", kept_crowded)]
+    not_aside = crowded.join(aside, _MEMBER, "left_anti")
+    parts = [candidates, found_aside("a", "b", crowded), found_aside("b", "a", not_aside)]
     return union_all(parts).groupBy(*_ARTISTS).agg(F.sum("sessions_both").alias("sessions_both"))
 
 
 def _count_together(members: DataFrame) -> DataFrame:
+    members = materialize(members)
     left, right = (_side(members, suffix, "artist") for suffix in "ab")
     return (
-        tiled_join(left, right, SESSION_KEY, _ARTISTS, "size")
+        tiled_join(left, right, SESSION_KEY, _ARTISTS)
         .where(F.col("artist_a") < F.col("artist_b"))
         .groupBy(*_ARTISTS)
         .agg(F.count("*").alias("sessions_both"))
@@ -116,22 +112,24 @@ def _similar_candidates(heard: DataFrame, threshold: float, min_tracks: int) ->
     shareable = lookup_join(heard, listeners.where(F.col("listeners") > 1), ["track"])
     # `rest` counts a track and all of the user's more popular ones.
     ordered = with_row_numbers(shareable, "rest", [F.desc("listeners"), "track"], keys=["user"])
-    tracks = lookup_join(ordered, sizes.where(F.col("size") >= min_tracks), ["user"], "inner", heard)
+    compared = sizes.where(F.col("size") >= min_tracks)
+    tracks = lookup_join(ordered.drop("listeners"), compared, ["user"], skewed_like=heard)
 
     def enough(overlap: Column, size_a: Column, size_b: Column) -> Column:
         return overlap + 1e-6 >= (size_a + size_b) * (threshold / (1 + threshold))
 
     rest, size = F.col("rest"), F.col("size")
     fields = ("user", "size", "rest")
-    small = _side(tracks.where(enough(rest, size, size)), "small", *fields)
-    large = _side(tracks.where(enough(rest, size, size * threshold)), "large", *fields)
+    rare = materialize(tracks.where(enough(rest, size, size * threshold)))
+    small = _side(rare.where(enough(rest, size, size)), "small", *fields)
+    large = _side(rare, "large", *fields)
     small_size, large_size = F.col("size_small"), F.col("size_large")
     in_order = (small_size < large_size) | (
         (small_size == large_size) & (F.col("user_small") < F.col("user_large"))
     )
     at_best = F.count("*") - 1 + F.min(F.least("rest_small", "rest_large"))
     return (
-        tiled_join(small, large, ["track"], ("user_small", "user_large"), "listeners")
+        tiled_join(small, large, ["track"], ("user_small", "user_large"))
         .where(in_order & enough(small_size, small_size, large_size))
         .groupBy("user_small", "user_large", "size_small", "size_large")
         .agg(at_best.alias("at_best"))

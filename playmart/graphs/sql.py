@@ -21,7 +21,7 @@ edges AS MATERIALIZED (
     FROM items a JOIN items b ON b.session_id = a.session_id AND b.item = a.item + 1
     WHERE a.artist <> b.artist GROUP BY 1, 2),
 scores(pass, artist, score, n) AS (
-    SELECT 0, artist, 1 / count(*) OVER (), count(*) OVER () FROM (SELECT DISTINCT artist FROM items)
+    SELECT 0, artist, 1 / count(*) OVER (), count(*) OVER () FROM items GROUP BY artist
     UNION ALL
     SELECT pass + 1, s.artist,
            0.15 / n + 0.85 * (coalesce(received, 0) + (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
+from playmart.operators.plays import CANCEL_PAGE
 from playmart.operators.relational import filled, union_labelled
 from playmart.schemas import BIGINT, TableSpec, columns
 from playmart.scratch import materialize
@@ -15,8 +16,6 @@ from playmart.session import run_together
 from playmart.warehouse import Warehouse
 from playmart.warehouse.table import checked_load_id
 
-CANCEL_PAGE = "Cancel Account"
-
 # The tables that hold personal data, and the column of the receipt that accounts for each.
 RECEIPT_COLUMNS = {
     "staging_events": "events_deleted",

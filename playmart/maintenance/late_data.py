@@ -53,7 +53,8 @@ def backfill_plays(
     first_songs = smallest_per_key(songs, TRACK_KEY, ["resolved_on", "song_id", "artist_id"])
     offered = plays(events).select(*PENDING_PLAYS.schema.names)
     late, unmatched = F.col("resolved_on") > F.col("file_date"), F.isnull("resolved_on")
-    missed = materialize(lookup_join(offered, first_songs, TRACK_KEY, "left").where(late | unmatched))
+    matched = lookup_join(offered, first_songs, TRACK_KEY, "left")
+    missed = materialize(matched.where(late | unmatched))
 
     recovered = missed.where(late)
     warehouse["songplays"].append(as_facts(recovered), load_id)

@@ -11,7 +11,6 @@ from playmart.operators.numbering import with_row_numbers
 from playmart.operators.plays import plays
 from playmart.operators.relational import filled, rows_of
 from playmart.scratch import materialize
-from playmart.session import shuffle_partitions
 
 _TRACK = ["artist", "song"]
 
@@ -37,7 +36,7 @@ def track_vectors(
     if nearness.isEmpty():
         return tracks.drop("id").withColumn("vector", F.lit(None).cast("array<double>"))
 
-    blocks = shuffle_partitions(events.sparkSession)
+    blocks = nearness.rdd.getNumPartitions()
     model = ALS(
         userCol="id",
         itemCol="neighbour",
@@ -59,7 +58,7 @@ def track_vectors(
 
 
 def _nearness(played: DataFrame, reach: int) -> DataFrame:
-    """For two tracks, how often they are near in a session; closer and rarer meetings count more."""
+    """How often two tracks are near in a session, on a log scale; closer meetings count more."""
     # A position holds one track, which also removes redelivered rows.
     session = F.xxhash64("user_id", "session_id").alias("session")
     sequence = materialize(

@@ -29,7 +29,9 @@ def hourly_plays(events: DataFrame, held_out_days: int = 7, half_life_days: int
     )
     # From here on there are two rows per hour of the calendar, whatever the size of the log.
     day = floor_div("hour", 24)
-    first_day, end_day = counts.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day) + 1)).first()
+    end = F.max(day) + 1
+    span = F.least(F.min(day), end - held_out_days), end
+    first_day, end_day = counts.agg(*map(F.zeroifnull, span)).first()
     hours = events.sparkSession.range(first_day * 24, end_day * 24, numPartitions=1).toDF("hour")
     grid = hours.withColumn("level", F.explode(F.lit(LEVELS)))
     series = grid.join(counts, ["level", "hour"], "left").fillna({"actual": 0})

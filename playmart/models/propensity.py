@@ -11,18 +11,23 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.maintenance.erasure import CANCEL_PAGE
 from playmart.models.evaluation import Evaluated, day_number, first_held_out_day
-from playmart.operators.plays import PLAY_PAGE, plays
+from playmart.operators.plays import (
+    CANCEL_PAGE,
+    DOWNGRADE_PAGE,
+    OFFER_PAGE,
+    PLAY_PAGE,
+    UPGRADE_PAGE,
+    plays,
+)
 from playmart.operators.relational import filled
-from playmart.reports.upgrades import OFFER_PAGE, SUBMIT_PAGE
 from playmart.scratch import materialize
 
 _COUNTED_PAGES = {
     "plays": PLAY_PAGE,
     "offers": OFFER_PAGE,
-    "upgrades": SUBMIT_PAGE,
-    "downgrades": "Submit Downgrade",
+    "upgrades": UPGRADE_PAGE,
+    "downgrades": DOWNGRADE_PAGE,
     "cancellations": CANCEL_PAGE,
     "errors": "Error",
 }
@@ -94,7 +99,8 @@ def _snapshots(events: DataFrame, cutoff: int, horizon_days: int) -> DataFrame:
 def _predict(cases: DataFrame, cutoff: int, volume: str, outcome: str) -> Evaluated:
     stored = materialize(cases.select("user_id", "as_of", "features", volume, outcome))
     vectors = stored.withColumn("features", array_to_vector("features"))
-    training = vectors.where(F.col("as_of") < cutoff).withColumn("label", F.col(outcome).cast("int"))
+    label = F.col(outcome).cast("int").alias("label")
+    training = vectors.where(F.col("as_of") < cutoff).select("features", label)
     current = vectors.where(F.col("as_of") == cutoff)
 
     n_cases, n_positive = training.agg(F.count("*"), F.count_if(outcome)).first()

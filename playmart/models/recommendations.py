@@ -11,7 +11,7 @@ from playmart.models.evaluation import Evaluated, first_held_out_day
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import top_per_group, with_row_numbers
 from playmart.operators.plays import plays
-from playmart.operators.relational import union_labelled
+from playmart.operators.relational import union_labelled, unseen_rows
 from playmart.schemas import BIGINT, DOUBLE, INT, TEXT, TableSpec, columns
 from playmart.scratch import materialize
 
@@ -43,14 +43,8 @@ def recommend(events: DataFrame, size: int = 10, held_out_days: int = 14) -> Eva
 
     rows = materialize(best(offers))
     baseline = best(offers.where(F.col("chart") == _EVERYONE))
-    discovered = (
-        played.where(~in_training)
-        .select("user_id", "artist")
-        .distinct()
-        .join(heard, ["user_id", "artist"], "left_anti")
-    )
-    known = lookup_join(discovered, heard.select("artist").distinct(), ["artist"], "left_semi", heard)
-    return Evaluated(rows, "share of users with a hit", *_hit_shares(known, rows, baseline))
+    shares = _hit_shares(_discoveries(played.where(~in_training), heard), rows, baseline)
+    return Evaluated(rows, "share of users with a hit", *shares)
 
 
 def _unheard_chart_entries(heard: DataFrame, communities: DataFrame, size: int) -> DataFrame:
@@ -82,6 +76,16 @@ def _unheard_chart_entries(heard: DataFrame, communities: DataFrame, size: int)
     return materialize(entries.join(heard, ["user_id", "artist"], "left_anti"))
 
 
+def _discoveries(later_plays: DataFrame, heard: DataFrame) -> DataFrame:
+    """The known artists that known users went on to play for the first time."""
+    pair = ["user_id", "artist"]
+    found = materialize(unseen_rows(later_plays.select(*pair), heard, pair))
+    known = found
+    for side in pair:
+        known = lookup_join(known, heard.select(side).distinct(), [side], "left_semi", found)
+    return known
+
+
 def _hit_shares(discovered: DataFrame, model: DataFrame, baseline: DataFrame) -> tuple:
     lists = {"model": model, "baseline": baseline}
     judged = discovered.join(union_labelled("list", lists), ["user_id", "artist"], "left")

@@ -20,7 +20,8 @@ def day_profiles(events: DataFrame) -> DataFrame:
     """Each user's plays, and the share of them in each four hours of the UTC day."""
     part = F.pmod(floor_div("ts", DAY_MS // _DAY_PARTS), F.lit(_DAY_PARTS))
     shares = [(F.count_if(part == n) / F.count("*")).alias(name) for n, name in enumerate(_SHARES)]
-    return plays(events, "user_id", "ts").groupBy("user_id").agg(F.count("*").alias("plays"), *shares)
+    per_user = plays(events, "user_id", "ts").groupBy("user_id")
+    return per_user.agg(F.count("*").alias("plays"), *shares)
 
 
 def segment_by_time_of_day(events: DataFrame, segments: int = 4, starts: int = 2) -> DataFrame:
@@ -33,7 +34,8 @@ def segment_by_time_of_day(events: DataFrame, segments: int = 4, starts: int = 2
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        learner = KMeans(k=segments, maxIter=50, tol=1e-3, predictionCol="segment")
+        # Unlike the block solver, the row solver copes with fewer distinct profiles than segments.
+        learner = KMeans(k=segments, maxIter=50, tol=1e-3, solver="row", predictionCol="segment")
         models = [learner.setSeed(seed).fit(vectors) for seed in range(starts)]
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 

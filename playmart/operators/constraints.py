@@ -1,19 +1,44 @@
-"""Required columns. Parquet tables accept ``NOT NULL`` but do not enforce it, so writes do."""
+"""Checks that fail a job. Parquet tables do not enforce ``NOT NULL``, so their writes must."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_REFUSAL = "row refused: "
+
+
+class RefusedWriteError(ValueError):
+    """A write was refused as a whole because of one row. The table is unchanged."""
+
+
+def refuse(*reason: Column | str) -> Column:
+    """An expression that fails the job, with the values of the ``reason`` columns as message."""
+    return F.raise_error(F.concat(F.lit(_REFUSAL), F.concat_ws(" ", *reason)))
+
 
-def null_refusal(column: str) -> str:
-    """The message with which a job fails on a null in a required column."""
-    return f"null value in required column {column}"
+@contextmanager
+def refusals_of(table_name: str) -> Iterator[None]:
+    """Turn the failure that ``refuse`` causes in a Spark job into a ``RefusedWriteError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        reason = re.search(f"{_REFUSAL}(.*?) SQLSTATE", str(error))
+        if reason:
+            raise RefusedWriteError(f"{table_name}: {reason[1]}") from error
+        raise
 
 
 def require_not_null(rows: DataFrame, column: str) -> DataFrame:
     """``rows`` unchanged, except that computing a null in ``column`` fails the job."""
-    return rows.withColumn(column, F.coalesce(column, F.raise_error(null_refusal(column))))
+    refusal = refuse(F.lit(f"null value in required column {column}"))
+    return rows.withColumn(column, F.coalesce(column, refusal))
 
 
 def null_violations(rows: DataFrame, column: str | None) -> DataFrame:

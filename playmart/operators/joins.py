@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from playmart.operators.relational import literal_rows
 from playmart.schemas import BIGINT, INT, columns
+from playmart.scratch import materialize
 from playmart.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
 # The most that a lookup may hold, measured uncompressed, to be copied to every executor.
@@ -125,23 +126,31 @@ def _copied(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str], size: str
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str]
 ) -> DataFrame:
-    """Inner equi-join for keys that have many rows on both sides.
+    """Inner equi-join for keys that can have many rows on both sides, each read twice.
 
-    A key's rows are hashed into strips by their column of ``ids``, and each pair of strips is
-    joined in a task of its own. ``size`` names a column of both sides that holds the key's rows.
+    A crowded key's rows are hashed into strips by their side's column of ``ids``, and each pair of
+    strips is joined on its own, so that no task has to produce all rows of the key.
     """
-    strips = F.ceil(F.col(size) / TILE_ROWS)
-    every = F.explode(F.sequence(F.lit(0), strips - 1))
-    left_strip, right_strip = (F.pmod(F.xxhash64(name), strips) for name in ids)
-    across = left.withColumn("_row", left_strip).withColumn("_column", every)
-    down = right.withColumn("_column", right_strip).withColumn("_row", every).drop(size)
+    strips = F.ceil(F.count("*") / (2 * TILE_ROWS)).alias("_strips")
+    sizes = left.select(*keys).union(right.select(*keys)).groupBy(*keys).agg(strips)
+    crowded = materialize(sizes.where(F.col("_strips") > 1))
     tile = [*keys, "_row", "_column"]
-    # An explicit width stops Spark from merging tiles that are small going in but large coming out.
-    width = shuffle_partitions(left.sparkSession)
-    joined = across.repartition(width, *tile).join(down.repartition(width, *tile), tile)
-    return joined.drop("_row", "_column")
+
+    def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        count = F.coalesce("_strips", F.lit(1))
+        return (
+            lookup_join(side, crowded, keys, "left")
+            .withColumn(own, F.pmod(F.xxhash64(row_id), count))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), count - 1)))
+            .drop("_strips")
+            # A fixed width stops Spark from merging tiles, which are small only on the way in.
+            .repartition(shuffle_partitions(side.sparkSession), *tile)
+        )
+
+    across, down = tiled(left, ids[0], "_row", "_column"), tiled(right, ids[1], "_column", "_row")
+    return across.join(down.hint("merge"), tile).drop("_row", "_column")
 
 
 def existing_keys(target: DataFrame, key: str) -> DataFrame:

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import filled
 
-# The page that the log records when a track starts.
+# The pages that the log records when a track starts, and when a subscription may change.
 PLAY_PAGE = "NextSong"
+OFFER_PAGE = "Upgrade"
+UPGRADE_PAGE = "Submit Upgrade"
+DOWNGRADE_PAGE = "Submit Downgrade"
+CANCEL_PAGE = "Cancel Account"
+
+# Users can share a session id, so it takes both to name a session.
+SESSION_KEY = ["user_id", "session_id"]
 
 # The log has no song id. It names a track by these three catalog columns, under its own names.
 TRACK_COLUMNS = {"title": "song", "artist_name": "artist", "duration": "length"}

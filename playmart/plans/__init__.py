@@ -1 +1 @@
-"""The load pipeline: reset, stage, load the star schema, audit."""
+"""The warehouse's routine: reset, stage, load the star schema, audit."""

@@ -36,7 +36,7 @@ from playmart.settings import Settings
 from playmart.sources.dataset import Dataset
 from playmart.sources.formats import read_mapping
 from playmart.sources.landing import land_json, land_log_mapping
-from playmart.warehouse import RequiredColumnError, Warehouse, scratch_warehouse
+from playmart.warehouse import RefusedWriteError, Warehouse, scratch_warehouse
 from playmart.warehouse.database import row_counts
 from playmart.warehouse.table import LOAD_COLUMN
 
@@ -300,7 +300,7 @@ def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
         table = warehouse[name].create()
         try:
             table.append(rows)
-        except RequiredColumnError as refusal:
+        except RefusedWriteError as refusal:
             log.info("refused %s", refusal)
         offered, violations = null_violations(rows, table.spec.required).first()
         return name, table.spec.required, offered, violations, table.read().count()

@@ -163,7 +163,7 @@ class Load:
 def store_records(
     records: DataFrame, table: Table, quarantine: Table | None, load_id: str, replace: bool = False
 ) -> None:
-    """Store the good parsed records. Bad ones go to the quarantine; without one they fail the job."""
+    """Store the good parsed records. Bad ones go to the quarantine, or without one fail the job."""
     store = table.replace if replace else table.append
     if quarantine is None:
         store(require_good(records), load_id)

@@ -35,7 +35,7 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every record field of both sources: nulls, empty text, distinct and heaviest values."""
+    """Profile every field of both sources: nulls, empty text, distinct and heaviest values."""
     data = Dataset(spark, data_dir)
     sources = ("activity_log", "song_catalog")
     profiles = {name: profile_columns(data.read(name).drop("file_date")) for name in sources}

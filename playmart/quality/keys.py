@@ -23,7 +23,9 @@ def key_repetition(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
 def _repetition(facts: DataFrame, name: str, dimension: DataFrame) -> DataFrame:
     key = DIMENSION_KEYS[name]
     versions = dimension.groupBy(*dimension.columns).count()
-    per_key = versions.groupBy(key).agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
+    per_key = versions.groupBy(key).agg(
+        F.sum("count").alias("rows"), F.count("*").alias("versions")
+    )
     uses = facts.groupBy(key).agg(F.count("*").alias("facts"))
     keyed, rows = filled(key), F.col("rows")
     return per_key.join(uses, key, "left").agg(

@@ -15,8 +15,7 @@ from playmart.functions.times import utc_date
 from playmart.operators.joins import lookup_join
 from playmart.operators.plays import TRACK_KEY, catalog_tracks, plays, plays_and_listeners
 from playmart.operators.relational import filled
-from playmart.scratch import materialize
-from playmart.session import run_together
+from playmart.scratch import materialize, materialize_all
 
 
 def reconcile_days(log: DataFrame, song_catalog: DataFrame) -> DataFrame:
@@ -96,13 +95,8 @@ def near_matches(events: DataFrame, catalog: DataFrame, max_seconds_off: int = 3
     known = known.groupBy("name", "title", seconds.alias("duration")).agg(
         F.min("song_id").alias("song_id")
     )
-    missed, songs = run_together(
-        events.sparkSession,
-        [
-            lambda: materialize(unmatched.withColumns({**normal, "length_seconds": seconds})),
-            lambda: materialize(known),
-        ],
-    )
+    missed = unmatched.withColumns({**normal, "length_seconds": seconds})
+    missed, songs = materialize_all(missed, known)
 
     offset = F.explode(F.sequence(F.lit(-max_seconds_off), F.lit(max_seconds_off)))
     probes = (

@@ -9,13 +9,10 @@ from playmart.functions.numbers import floor_div
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, from_epoch_ms, utc_date
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import with_running
-from playmart.operators.plays import is_play, plays
+from playmart.operators.plays import SESSION_KEY, is_play, plays
 from playmart.operators.relational import filled, rows_of, union_all
 from playmart.scratch import materialize
 
-# Users can share a session id, so it takes both to name a session.
-SESSION_KEY = ["user_id", "session_id"]
-
 _ITEM_KEY = ["session_id", "item"]
 
 

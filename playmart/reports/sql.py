@@ -168,7 +168,8 @@ FROM gaps GROUP BY 1, 2"""
 
 DAILY_PEAKS = f"""
 WITH {ROUNDED},
-runs AS (SELECT ts, ts + length::BIGINT * 1000 AS stop FROM plays WHERE ts NOT NULL AND length >= 1),
+runs AS (
+    SELECT ts, ts + length::BIGINT * 1000 AS stop FROM plays WHERE ts NOT NULL AND length >= 1),
 steps(ms, step) AS (
     SELECT ts, 1 FROM runs UNION ALL SELECT stop, -1 FROM runs
     UNION ALL

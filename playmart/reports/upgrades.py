@@ -9,20 +9,17 @@ from playmart.functions.numbers import floor_div
 from playmart.functions.times import HOUR_MS, WEEK_MS, from_epoch_ms
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import with_running
-from playmart.operators.plays import is_play, plays
+from playmart.operators.plays import OFFER_PAGE, UPGRADE_PAGE, is_play, plays
 from playmart.operators.relational import filled, rows_of, union_all
 from playmart.scratch import materialize
 
-OFFER_PAGE = "Upgrade"
-SUBMIT_PAGE = "Submit Upgrade"
-
 
 def funnel(events: DataFrame) -> DataFrame:
     """When each free listener first reached each stage, at or after the stage before."""
     stages = {
         "free_play_at": is_play() & (F.col("level") == "free"),
         "viewed_at": F.col("page") == OFFER_PAGE,
-        "submitted_at": F.col("page") == SUBMIT_PAGE,
+        "submitted_at": F.col("page") == UPGRADE_PAGE,
         "paid_play_at": is_play() & (F.col("level") == "paid"),
     }
     reached, previous = {}, None
@@ -50,7 +47,7 @@ def listening_before_upgrades(events: DataFrame) -> DataFrame:
     upgrade are placed on the user's timeline and read its running totals.
     """
     upgrades = (
-        events.where((F.col("page") == SUBMIT_PAGE) & filled("user_id", "ts"))
+        events.where((F.col("page") == UPGRADE_PAGE) & filled("user_id", "ts"))
         .select("user_id", F.col("ts").alias("upgrade_ts"))
         .distinct()
     )

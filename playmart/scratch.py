@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.files import SharedPath
+from playmart.session import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,6 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.numbers import parse_number
+from playmart.operators.constraints import refuse
 from playmart.schemas import TEXT, columns
 from playmart.sources.formats import JsonPath, RecordFormat
 
@@ -24,11 +25,9 @@ def read_bodies(spark: SparkSession, uri: str, whole_files: bool = False) -> Dat
     return _as_bodies(spark.read.text(uri, wholetext=whole_files, recursiveFileLookup=True))
 
 
-def watch_bodies(spark: SparkSession, uri: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_bodies(spark: SparkSession, uri: str, files_per_batch: int = 10_000) -> DataFrame:
     """The ``file_path`` and ``body`` of each line, as a stream of the files that land in a tree."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return _as_bodies(reader.text(uri, recursiveFileLookup=True))
 
 
@@ -57,7 +56,7 @@ def json_object(body: Column, shape: T.StructType | T.MapType) -> Column:
 
 def extract_fields(bodies: DataFrame, layout: RecordFormat) -> DataFrame:
     """Add ``is_object`` and each column of ``layout`` as text. Blank bodies are no records."""
-    decimals = [n for n, dtype in layout.numeric_columns.items() if isinstance(dtype, T.DecimalType)]
+    decimals = [field.name for field in layout.schema if isinstance(field.dataType, T.DecimalType)]
     exact = {*decimals, *layout.digit_columns}
     # Text is cheaper to read, but only a variant can be searched and keeps a fraction's digits.
     variant_keys = {p.key for name, p in layout.path_of.items() if p.rest or name in exact}
@@ -67,7 +66,9 @@ def extract_fields(bodies: DataFrame, layout: RecordFormat) -> DataFrame:
 
     def text_at(path: JsonPath) -> Column:
         value = F.col("record")[path.key]
-        return F.try_variant_get(value, f"${path.rest}", "string") if path.rest else value.cast(TEXT)
+        if path.rest:
+            return F.try_variant_get(value, f"${path.rest}", "string")
+        return value.cast(TEXT)
 
     records = bodies.where(F.col("body").rlike(r"[^ \t\r\n]"))
     return records.withColumn("record", json_object(F.col("body"), shape)).select(
@@ -126,5 +127,5 @@ def is_bad() -> Column:
 
 def require_good(records: DataFrame) -> DataFrame:
     """Parsed records unchanged, except that a bad one fails the job, naming its file and fault."""
-    message = F.concat_ws(" ", F.lit("bad record in"), "file_path", "reason", "field_name")
-    return records.where(F.when(is_bad(), F.raise_error(message)).otherwise(True))
+    refusal = refuse(F.lit("bad record in"), "file_path", "reason", "field_name")
+    return records.where(F.when(is_bad(), refusal).otherwise(True))

@@ -51,7 +51,7 @@ def stream_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_plays_meet_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match plays and songs that both arrive as streams, letting a play wait a week for its song."""
+    """Match plays and songs that both arrive as streams; a play waits a week for its song."""
     data = Dataset(spark, data_dir)
     events = _event_feed(data, *TRACK_KEY, "session_id")
     songs = Feed(data.catalog(), by_file_date(data.catalog()))

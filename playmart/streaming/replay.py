@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.scratch import scratch_folder
+from playmart.streaming.sink import catch_up
 
 DELIVERIES = 3
 
@@ -50,8 +51,4 @@ def replay(job: Callable[[], DataStreamWriter], *feeds: Feed) -> None:
     for delivery in range(DELIVERIES):
         for feed in feeds:
             feed.land(delivery)
-        query = job().trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        catch_up(job())

@@ -27,3 +27,12 @@ def batch_writer(
 
     checkpoint = target.folder / f"_streams/{name}"
     return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint.uri)
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Process everything that has arrived since the stream last ran, and stop."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -19,7 +19,9 @@ from playmart.warehouse import Warehouse
 
 LISTENING_SPELLS = TableSpec(
     "listening_spells",
-    columns(user_id=BIGINT, spell_start=TIMESTAMP, spell_end=TIMESTAMP, plays=BIGINT, end_week=DATE),
+    columns(
+        user_id=BIGINT, spell_start=TIMESTAMP, spell_end=TIMESTAMP, plays=BIGINT, end_week=DATE
+    ),
     partition_key="end_week",
 )
 SPELL_CHANGES = TableSpec("spell_changes", altered(LISTENING_SPELLS.schema, change=TEXT))

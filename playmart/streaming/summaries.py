@@ -56,7 +56,9 @@ TRENDING_TRACKS = TableSpec(
 )
 
 
-def keep_current_users(events: DataFrame, warehouse: Warehouse, shards: int = 4) -> DataStreamWriter:
+def keep_current_users(
+    events: DataFrame, warehouse: Warehouse, shards: int = 4
+) -> DataStreamWriter:
     """Keep one row per user in ``current_users``, with their latest level and running totals.
 
     A batch rewrites the shards in which a user changed. ``shards`` must stay the same for the life

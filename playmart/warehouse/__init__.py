@@ -1,6 +1,7 @@
 """The stored tables: Parquet tables in Spark's catalog, under one location."""
 
+from playmart.operators.constraints import RefusedWriteError
 from playmart.warehouse.database import Warehouse, scratch_warehouse
-from playmart.warehouse.table import MissingTableError, RequiredColumnError, Table
+from playmart.warehouse.table import MissingTableError, Table
 
-__all__ = ["MissingTableError", "RequiredColumnError", "Table", "Warehouse", "scratch_warehouse"]
+__all__ = ["MissingTableError", "RefusedWriteError", "Table", "Warehouse", "scratch_warehouse"]

@@ -113,7 +113,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def scratch_warehouse(spark: SparkSession, **options) -> Warehouse:
-    """A new warehouse without tables in the shared folder, which lasts as long as the application."""
+    """A new warehouse without tables, in the shared folder. It lasts as long as the application."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").uri, **options)
     if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
         atexit.register(_forget, warehouse)

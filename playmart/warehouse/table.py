@@ -15,13 +15,11 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.files import SharedPath
-from playmart.operators.constraints import null_refusal, require_not_null
+from playmart.operators.constraints import refusals_of, require_not_null
 from playmart.operators.joins import lookup_join
 from playmart.operators.layout import bucket_number, gather_by, split_by_range
 from playmart.operators.numbering import with_unique_ids
@@ -40,10 +38,6 @@ class MissingTableError(LookupError):
     """A table was used before it was created."""
 
 
-class RequiredColumnError(ValueError):
-    """A write was refused as a whole, because a row was null in the required column."""
-
-
 def checked_load_id(load_id: str | None) -> str:
     """``load_id`` if it is fit to name a folder; a new id that sorts by time if it is ``None``."""
     if load_id is None:
@@ -125,7 +119,7 @@ class Table:
         self._require()
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        # Spark only measures a partitioned table, and so picks good joins, under a partition filter.
+        # Spark only learns a partitioned table's size, which joins need, under a partition filter.
         return rows if self.spec.partition_key else rows.where(F.isnotnull(LOAD_COLUMN))
 
     def read_placed(self) -> DataFrame:
@@ -261,12 +255,8 @@ class Table:
         rows = conform(rows, self._schema)
         if spec.sort_key and not spec.bucket_key:
             rows = rows.sortWithinPartitions(self._partition, spec.sort_key)
-        try:
+        with refusals_of(spec.name):
             rows.write.insertInto(self.name, overwrite=True)
-        except (PySparkException, Py4JJavaError) as error:
-            if spec.required and null_refusal(spec.required) in str(error):
-                raise RequiredColumnError(f"{spec.name}: {null_refusal(spec.required)}") from error
-            raise
 
     def _empty(self, partitions: Iterable) -> None:
         nulls = ", ".join(["NULL"] * (len(self._schema) - 1))

@@ -1,7 +1,19 @@
 """Merges, late data, erasure and exports."""
 
-from playmart.maintenance import jobs, sql
-from tests.helpers import assert_matches_sql, job_cases
+from datetime import timedelta
+from decimal import Decimal
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from playmart.functions.times import DAY_MS
+from playmart.maintenance import dimensions, erasure, jobs, late_data, sql
+from playmart.sources.dataset import CATALOG_SCHEMA, EVENTS_SCHEMA, Dataset
+from playmart.warehouse import Table
+from tests.helpers import assert_matches_sql, bag, frame, job_cases
+from tests.listening_data import play
+from tests.messy_data import FIRST_DAY, FIRST_MS
 
 
 @job_cases(
@@ -20,3 +32,77 @@ from tests.helpers import assert_matches_sql, job_cases
 )
 def test_job_matches_its_sql(spark, data_dir, job, statement):
     assert_matches_sql(job(spark, data_dir), statement, data_dir)
+
+
+def test_merging_again_changes_nothing(spark, warehouse, messy_dir):
+    data = Dataset(spark, messy_dir)
+    users = warehouse["users"]
+    users.append(dimensions.one_row_per_user(data.prior("users")))
+    merged = dimensions.merge_users(users, data.events())
+    assert bag(users.read()) == bag(merged.drop("outcome"))
+
+    again = dimensions.merge_users(users, data.events())
+    assert bag(again) == bag(merged.withColumn("outcome", F.lit("unchanged")))
+
+
+def test_a_failed_merge_leaves_the_table_readable(spark, warehouse, messy_dir):
+    data = Dataset(spark, messy_dir)
+    songs = warehouse["songs"]
+    songs.replace(dimensions.one_row_per_song(data.prior("songs")))
+    before = bag(songs.read())
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        dimensions.merge_songs(songs, data.catalog().withColumn("year", 1 / F.col("year")))
+    assert bag(songs.read()) == before
+
+
+def test_restating_leaves_other_days_files_alone(spark, warehouse, tmp_path):
+    old = [play(1, 1, 0, "A"), play(1, 1, 0, "A", ts=FIRST_MS + DAY_MS)]
+    late = [play(1, 2, 0, "A"), play(2, 3, 0, "A"), play(None, 4, 0, "A")]
+    summary = warehouse.table(late_data.DAILY_PLAYS)
+    late_data.restate_days(summary, frame(spark, EVENTS_SCHEMA, old))
+    first_day, second_day = sorted(tmp_path.rglob("*.parquet"))
+
+    for _ in range(2):
+        events, delivery = (frame(spark, EVENTS_SCHEMA, rows) for rows in (old + late, late))
+        late_data.restate_days(summary, events, delivery)
+        assert bag(summary.read().drop("play_date")) == bag([(4, 2), (1, 1)])
+    assert second_day.exists() and not first_day.exists()
+
+
+def test_pending_plays_become_facts_when_their_song_arrives(spark, warehouse):
+    def song(artist, days_late):
+        track = {"title": "Only Song", "artist_name": artist, "duration": Decimal(9)}
+        return {**track, "song_id": f"SO-{artist}", "file_date": FIRST_DAY + timedelta(days_late)}
+
+    log = [play(1, 1, 0, artist, length=Decimal(9)) for artist in ("OnTime", "Late", "Later")]
+    songs = [song("OnTime", 0), song("Late", 2), song("Later", 9)]
+    stages = [(2, ["SO-Late"], ["Later"]), (3, ["SO-Late", "SO-Later"], [])]
+    for delivered, facts, pending in stages:
+        catalog = frame(spark, CATALOG_SCHEMA, songs[:delivered])
+        late_data.backfill_plays(warehouse, frame(spark, EVENTS_SCHEMA, log), catalog)
+        assert sorted(row.song_id for row in warehouse["songplays"].read().collect()) == facts
+        waiting = warehouse.table(late_data.PENDING_PLAYS).read().collect()
+        assert [row.artist for row in waiting] == pending
+
+
+def test_erasure_takes_only_the_cancelled_and_resumes(spark, warehouse, messy_dir, monkeypatch):
+    data = Dataset(spark, messy_dir)
+    priors = {name: data.prior(name) for name in ("users", "songplays")}
+    warehouse.import_tables({"staging_events": data.events(), **priors})
+    before = {name: warehouse[name].read().collect() for name in erasure.RECEIPT_COLUMNS}
+
+    def erase():
+        cancelled = erasure.cancelled_users(warehouse["staging_events"].read())
+        return erasure.erase_users(warehouse, cancelled, "january").collect()
+
+    delete = Table.delete
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="rows behind"):
+        patch.setattr(Table, "delete", lambda t, *args: t.spec.identity or delete(t, *args))
+        erase()
+    receipt = erase()
+
+    erased = {row.user_id for row in receipt}
+    for name, column in erasure.RECEIPT_COLUMNS.items():
+        kept = [row for row in before[name] if row.user_id not in erased]
+        assert bag(warehouse[name].read()) == bag(kept)
+        assert sum(row[column] for row in receipt) == len(before[name]) - len(kept)

@@ -1,8 +1,17 @@
 """Streaming jobs."""
 
+from contextlib import suppress
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from playmart.cli import main
 from playmart.plans.sql import FACTS
-from playmart.streaming import jobs, sql
+from playmart.schemas import REJECTED_RECORDS
+from playmart.streaming import jobs, loading, replay, spells, sql, summaries
+from playmart.streaming.sink import batch_writer, catch_up
 from tests.helpers import assert_facts_match_sql, assert_matches_sql, job_cases
+from tests.messy_data import FIRST_DAY
 
 STATEMENTS = {
     jobs.stream_stage_logs: sql.LINES_PER_FILE,
@@ -22,5 +31,54 @@ def check(result, statement, data_dir):
 
 
 @job_cases(STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, job, statement):
+def test_job_matches_its_sql(spark, data_root, job, statement):
+    data_dir = str(data_root / "sf0.01")
     check(job(spark, data_dir), statement, data_dir)
+
+
+@job_cases(STATEMENTS)
+def test_crashes_and_arrival_order_do_not_matter(spark, messy_dir, monkeypatch, job, statement):
+    """Every stream fails once, after its second batch is stored but before that is recorded."""
+    crashed = []
+
+    def crashing_writer(stream, target, name, store):
+        def store_then_crash(batch, load_id):
+            store(batch, load_id)
+            if load_id.endswith("1") and not crashed:
+                crashed.append(load_id)
+                raise InterruptedError("made-up crash")
+
+        return batch_writer(stream, target, name, store_then_crash)
+
+    def surviving(writer):
+        with suppress(StreamingQueryException):
+            catch_up(writer)
+
+    def scrambled(rows):
+        return F.pmod(F.xxhash64(*rows.columns), F.lit(replay.DELIVERIES))
+
+    def cut_within_days(rows):
+        day = F.datediff("file_date", F.lit(FIRST_DAY)) + (scrambled(rows) % 2) / 2
+        return F.when(day <= 0, 0).when(day <= 11, 1).otherwise(2)
+
+    for module in (loading, spells, summaries):
+        monkeypatch.setattr(module, "batch_writer", crashing_writer)
+    monkeypatch.setattr(replay, "catch_up", surviving)
+    in_filing_order = job is jobs.stream_new_songs
+    monkeypatch.setattr(jobs, "by_file_date", cut_within_days if in_filing_order else scrambled)
+
+    check(job(spark, messy_dir), statement, messy_dir)
+    assert crashed
+
+
+def test_the_watch_command_stages_each_file_once(spark, warehouse, tmp_path):
+    logs = str(tmp_path / "logs")
+    command = ["watch", "--once", "--warehouse", warehouse.root.uri, "--log-data", logs]
+    for month in ("01", "02"):
+        # The lines, the cut-off one too, are made up for the test.
+        (tmp_path / "logs" / month).mkdir(parents=True)
+        (tmp_path / "logs" / month / "a.json").write_text('{"userId": "1"}\n{"userId": "1"}\n{"us')
+        main(command, spark)
+    main(command, spark)
+    assert warehouse["staging_events"].read().count() == 4
+    assert warehouse.table(REJECTED_RECORDS).read().count() == 2
