@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.times import TIME_ENCODINGS
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         args.run(args, lambda: spark or build_session(dict(args.conf)))
-    except (ValueError, MissingTableError, OSError) as error:
+    except (ValueError, MissingTableError, OSError, AnalysisException) as error:
         parser.exit(1, f"playmart: {error}\n")
 
 
@@ -95,6 +96,13 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings.from_file(args.settings, **given)
 
 
+def _spark_setting(pair: str) -> tuple[str, str]:
+    key, equals, value = pair.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{pair!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -105,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         "--conf",
         action="append",
         default=[],
-        type=lambda pair: pair.split("=", 1),
+        type=_spark_setting,
         metavar="KEY=VALUE",
         help="a Spark setting",
     )

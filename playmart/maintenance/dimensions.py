@@ -110,7 +110,7 @@ def best_artist_rows(catalog: DataFrame) -> DataFrame:
             "name": ballots(text=non_empty("artist_name")),
             "location": ballots(text=non_empty("artist_location")),
             "position": ballots(lat=F.col("artist_latitude"), lon=F.col("artist_longitude")),
-            "song": ballots(text=F.col("song_id")),
+            "song": known.select("artist_id", F.col("song_id").alias("text")),
         },
     )
 
@@ -127,7 +127,7 @@ def best_artist_rows(catalog: DataFrame) -> DataFrame:
             winner("location", "text")["text"].alias("location"),
             position["lat"].alias("lattitude"),
             position["lon"].alias("longitude"),
-            F.count_if(F.col("subject") == "song").alias("n_songs"),
+            F.count_if((F.col("subject") == "song") & filled("text")).alias("n_songs"),
         )
     )
 

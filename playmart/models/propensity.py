@@ -103,7 +103,7 @@ def _predict(cases: DataFrame, cutoff: int, volume: str, outcome: str) -> Evalua
     training = vectors.where(F.col("as_of") < cutoff).select("features", label)
     current = vectors.where(F.col("as_of") == cutoff)
 
-    n_cases, n_positive = training.agg(F.count("*"), F.count_if(outcome)).first()
+    n_cases, n_positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < n_positive < n_cases:
         current = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(current)
         probability = vector_to_array("probability")[1]

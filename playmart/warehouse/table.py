@@ -32,6 +32,7 @@ LOAD_COLUMN = "load_id"
 
 _TABLE_MARKER = "_table.json"
 _DROPPED_MARKER = "_dropped"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
@@ -63,7 +64,7 @@ class Table:
         """Where the files are: under the table's name, numbered if a dropped table lies there."""
         numbered = (f"{self.spec.name}.{number}" for number in itertools.count(2))
         folders = (self._root / name for name in itertools.chain([self.spec.name], numbered))
-        return next(folder for folder in folders if not (folder / _DROPPED_MARKER).exists())
+        return next(folder for folder in folders if not _is_dropped(folder))
 
     def exists(self) -> bool:
         """Whether the table has been created.
@@ -73,11 +74,14 @@ class Table:
         """
         if self.spark.catalog.tableExists(self.name):
             return True
-        marker = self.folder / _TABLE_MARKER
+        folder = self.folder
+        marker = folder / _TABLE_MARKER
         if not marker.exists():
             return False
         self._declare(json.loads(marker.read_text())["buckets"], external=True)
         self.spark.catalog.recoverPartitions(self.name)
+        left = [name for name in folder.names() if "=" in name and _is_dropped(folder / name)]
+        self._drop_partitions(name.partition("=")[2] for name in left)
         return True
 
     def create(self) -> Table:
@@ -95,10 +99,7 @@ class Table:
         if not self.exists():
             return
         self.spark.sql(f"DROP TABLE {self.name}")
-        folder = self.folder
-        if folder.exists():
-            (folder / _DROPPED_MARKER).write_text()
-            log.warning("dropped %s; its unused files remain in %s", self.spec.name, folder.uri)
+        _mark_if_left(self.folder)
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """The declared columns of all rows, or of those that one load added."""
@@ -156,7 +157,7 @@ class Table:
                 the largest id of all other loads.
         """
         if load_id is not None and load_id in self.loads() and rows.isEmpty():
-            self._empty([load_id])
+            self._drop_partitions([load_id])
             return load_id
         load_id = checked_load_id(load_id)
         rows = self._checked(rows)
@@ -177,7 +178,7 @@ class Table:
             self.replace_partitions(rows, self.partitions_of(self.read_stored()) if loads else ())
         else:
             self.append(rows, load_id)
-            self._empty(loads - {load_id})
+            self._drop_partitions(loads - {load_id})
 
     def replace_partitions(self, rows: DataFrame, superseded: Iterable = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty other ``superseded`` ones."""
@@ -185,7 +186,7 @@ class Table:
         if superseded:
             superseded -= self.partitions_of(rows)
         self._write(self._distributed(self._checked(rows)))
-        self._empty(superseded)
+        self._drop_partitions(superseded)
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], removed: DataFrame | None = None
@@ -258,10 +259,21 @@ class Table:
         with refusals_of(spec.name):
             rows.write.insertInto(self.name, overwrite=True)
 
-    def _empty(self, partitions: Iterable) -> None:
-        nulls = ", ".join(["NULL"] * (len(self._schema) - 1))
-        for value in partitions:
-            literal = "NULL" if value is None else repr(str(value))
+    def _drop_partitions(self, values: Iterable) -> None:
+        for value in values:
+            literal = "NULL" if value in (None, _NULL_PARTITION) else f"'{value}'"
             partition = f"PARTITION ({self._partition} = {literal})"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+            name = _NULL_PARTITION if value is None else value
+            _mark_if_left(self.folder / f"{self._partition}={name}")
+
+
+def _is_dropped(folder: SharedPath) -> bool:
+    return (folder / _DROPPED_MARKER).exists()
+
+
+def _mark_if_left(folder: SharedPath) -> None:
+    """Spark leaves the files of what it drops from an external table. Keep them from returning."""
+    if folder.exists() and not _is_dropped(folder):
+        (folder / _DROPPED_MARKER).write_text()
+        log.warning("%s is no longer used, but its files remain", folder.uri)

@@ -173,16 +173,22 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         }
         return holed(row, *(["artist_id"] if seed % 2 else []))
 
-    facts = [fact(number) for number in range(120)]
+    facts = [fact(number) for number in range(120)] + [{"songplay_id": -5}]
     blank_file = {"file_path": "log/blank.json", "line_no": 1, "body": " "}
+    # Keys that occur only in rows which hold next to nothing else.
+    bare = {"file_date": FIRST_DAY}
+    bare_play = {**bare, "page": "NextSong"}
+    bare_events = [bare, bare_play, {**bare_play, "user_id": 77}, {**bare_play, "artist": "Solo"}]
+    bare_events += [{**bare, "user_id": 78, "session_id": 78, "ts": FIRST_MS}]
+    bare_songs = [bare, {**bare, "artist_id": "AR77"}, {**bare, "song_id": "SO77"}]
     return {
-        "activity_log": with_repeats([event() for _ in range(700)]),
-        "song_catalog": songs,
+        "activity_log": with_repeats([event() for _ in range(700)]) + bare_events,
+        "song_catalog": songs + bare_songs,
         "log_lines": [log_line(f, n) for f in range(6) for n in range(1, 41)] + [blank_file],
         "song_files": [song_file(number, row) for number, row in enumerate(songs)],
         "prior_songplays": facts + [{**f, "songplay_id": f["songplay_id"] + 1} for f in facts[:9]],
-        "prior_users": [holed(person(), "user_id") for _ in range(12)],
-        "prior_songs": [stored_song() for _ in range(30)],
+        "prior_users": [holed(person(), "user_id") for _ in range(12)] + [{"user_id": 79}],
+        "prior_songs": [stored_song() for _ in range(30)] + [{"song_id": "SO77"}],
         "prior_artists": [stored_artist() for _ in range(16)],
         "prior_time": [calendar_row(moment(some_ms())) for _ in range(150)],
     }

@@ -75,6 +75,19 @@ def test_tables_unknown_to_the_catalog_are_attached(spark, warehouse, tmp_path):
     assert user_ids(Warehouse(spark, str(shutil.copytree(copy, tmp_path / "again")))) == [3]
 
 
+def test_replaced_rows_of_an_attached_table_do_not_return(spark, warehouse, tmp_path):
+    def reopened(folder, name):
+        copy = shutil.copytree(tmp_path / folder, tmp_path / name)
+        return Warehouse(spark, str(copy)).table(NOTES)
+
+    warehouse.table(NOTES).replace(frame(spark, NOTES.schema, [(1, "a", MONDAY), (2, "b", None)]))
+    reopened("warehouse", "second").replace(frame(spark, NOTES.schema, [(3, "c", TUESDAY)]))
+    assert len(data_files(tmp_path / "second")) == 3
+
+    reopened("second", "third").upsert(frame(spark, NOTES.schema, [(4, "d", MONDAY)]), ["id"])
+    assert bag(reopened("third", "fourth").read()) == bag([(3, "c", TUESDAY), (4, "d", MONDAY)])
+
+
 def test_repeating_an_append_replaces_it(spark, warehouse):
     table = warehouse["users"]
     table.append(users(spark, 1), "first")
