@@ -21,7 +21,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 
 def track_vectors(
-    events: DataFrame, dimensions: int = 16, reach: int = 3, iterations: int = 6
+    events: DataFrame, dimensions: int = 16, reach: int = 3, iterations: int = 4
 ) -> DataFrame:
     """Each track's ``plays`` and unit ``vector``; null if it was never played near another track.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.operators.layout import with_origin
 from playmart.operators.relational import literal_rows
 from playmart.schemas import BIGINT, INT, columns
 from playmart.scratch import materialize
@@ -70,8 +71,7 @@ def lookup_join(
 
     A tiny lookup is left to Spark, and one that is measured to be small is broadcast. Otherwise the
     rows of each hot key are salted over several tasks, and only those keys' lookup rows are copied
-    to match. The salt is the input partition, so identical rows spread too and a retried task salts
-    them the same way.
+    to match.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -115,8 +115,8 @@ def _with_ways(side: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFram
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    salt = F.spark_partition_id() % F.col("_ways")
-    return _with_ways(rows, keys, hot).withColumn("_salt", salt).drop("_ways")
+    marked = _with_ways(with_origin(rows), keys, hot)
+    return marked.withColumn("_salt", F.pmod("_origin", "_ways")).drop("_origin", "_ways")
 
 
 def _copied(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

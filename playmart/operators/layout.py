@@ -5,14 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import is_plain_scan
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add ``_origin``: a number that tells where each row came from, by which to split a hot key.
+
+    Unlike a hash of the content, it tells identical rows apart. Unlike a random number, it is the
+    same when a lost task is run again. Rows straight from files always come in the same order, so
+    each run of 1,024 is an origin of its own. After a shuffle only a row's partition is certain.
+    """
+    if is_plain_scan(rows):
+        return rows.withColumn("_origin", F.hash(F.shiftright(F.monotonically_increasing_id(), 10)))
+    return rows.withColumn("_origin", F.spark_partition_id())
+
 
 def split_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Partitions that cover consecutive ranges of ``order`` and share at most their end values.
 
-    The input partition breaks ties, so a hot value is cut across tasks like any other range.
+    The rows' origin breaks ties, so a hot value is cut across tasks like any other range.
     """
-    origin = rows.withColumn("_origin", F.spark_partition_id())
-    return origin.repartitionByRange(*order, "_origin").drop("_origin")
+    return with_origin(rows).repartitionByRange(*order, "_origin").drop("_origin")
 
 
 def gather_by(rows: DataFrame, group: Column) -> DataFrame:

@@ -47,6 +47,18 @@ def test_salting_spreads_identical_rows(spark, skewed, no_broadcast, many_partit
     assert largest_partition(joined) < 20_000
 
 
+def test_copies_within_one_file_are_spread(spark, no_broadcast, many_partitions):
+    copies = materialize(spark.range(90_000, numPartitions=1).select(F.lit(0).alias("key")))
+    joined = joins.lookup_join(copies.where("key = 0"), spark.range(9).toDF("key"), ["key"])
+    assert largest_partition(joined) < 45_000
+    assert largest_partition(layout.split_by_range(copies, "key")) < 20_000
+
+
+def test_origins_do_not_rely_on_the_order_after_a_shuffle(skewed):
+    shuffled = layout.with_origin(materialize(skewed).distinct().where("id > 5"))
+    assert shuffled.where(F.col("_origin") != F.spark_partition_id()).isEmpty()
+
+
 def test_a_lookup_that_compresses_well_is_not_broadcast(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10 * 2**20)
     padded = spark.range(300_000).select(F.col("id").alias("key"), F.lit("x" * 100).alias("name"))
