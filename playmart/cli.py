@@ -31,8 +31,6 @@ JOB_PACKAGES = (
     "models",
 )
 
-_LOAD_COMMANDS = (commands.stage, commands.load, commands.etl)
-
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made jobs by name: the public functions of each package's ``jobs`` module."""
@@ -49,42 +47,34 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in the given session or a new one."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.command == "jobs":
+        for name, job in available_jobs().items():
+            print(f"{name:<28}{_summary(job)}")
+        return
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
-        args.run(args, lambda: spark or build_session(dict(args.conf)))
+        settings = None if args.command == "job" else _settings(args)
+        spark = spark or build_session(dict(args.conf))
+        if settings:
+            _run_command(spark, settings, args)
+        else:
+            _run_job(spark, args)
     except (ValueError, MissingTableError, OSError, AnalysisException) as error:
         parser.exit(1, f"playmart: {error}\n")
 
 
-def _reset(args: argparse.Namespace, session: Callable[[], SparkSession]) -> None:
-    settings = _settings(args)
-    commands.reset(session(), settings)
-
-
-def _load(args: argparse.Namespace, session: Callable[[], SparkSession]) -> None:
-    settings = _settings(args)
-    args.steps(session(), settings, args.load_id)
-
-
-def _watch(args: argparse.Namespace, session: Callable[[], SparkSession]) -> None:
-    settings = _settings(args)
-    commands.watch(session(), settings, args.once)
-
+def _run_command(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    options = {name: getattr(args, name) for name in ("load_id", "once") if name in args}
+    result = args.function(spark, settings, **options)
+    if args.function is commands.audit:
+        for name, total in result.collect():
+            print(f"{name:<16}{total:>16}")
 
-def _audit(args: argparse.Namespace, session: Callable[[], SparkSession]) -> None:
-    settings = _settings(args)
-    for name, total in commands.audit(session(), settings).collect():
-        print(f"{name:<16}{total:>16}")
 
-
-def _list_jobs(_args: argparse.Namespace, _session: Callable[[], SparkSession]) -> None:
-    for name, job in available_jobs().items():
-        print(f"{name:<28}{_summary(job)}")
-
-
-def _run_job(args: argparse.Namespace, session: Callable[[], SparkSession]) -> None:
-    result = available_jobs()[args.name](session(), args.data)
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = available_jobs()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -134,8 +124,13 @@ def _parser() -> argparse.ArgumentParser:
         help="fail on a bad row instead of putting it in quarantine",
     )
 
+    watching = argparse.ArgumentParser(add_help=False, parents=[logs])
+    watching.add_argument("--once", action="store_true", help="stop when no file is left")
+
+    resumable = argparse.ArgumentParser(add_help=False)
+    resumable.add_argument("--load-id", help="names the run; give the same id to resume it")
+
     loading = argparse.ArgumentParser(add_help=False, parents=[logs])
-    loading.add_argument("--load-id", help="names the load; give the same id to resume it")
     loading.add_argument("--song-data", help="the root of the JSON songs")
     loading.add_argument("--time-encoding", choices=TIME_ENCODINGS, help="how to read ts")
     for flag, meaning in (
@@ -148,20 +143,23 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument(flag, action=argparse.BooleanOptionalAction, help=meaning)
 
     parser = argparse.ArgumentParser("playmart", description="A warehouse for listening logs.")
-    add = parser.add_subparsers(required=True, metavar="command").add_parser
-    add("reset", parents=[stored], help=_summary(commands.reset)).set_defaults(run=_reset)
-    for steps in _LOAD_COMMANDS:
-        command = add(steps.__name__, parents=[loading], help=_summary(steps))
-        command.set_defaults(run=_load, steps=steps)
-    watch = add("watch", parents=[logs], help=_summary(commands.watch))
-    watch.add_argument("--once", action="store_true", help="stop when no file is left")
-    watch.set_defaults(run=_watch)
-    add("audit", parents=[stored], help=_summary(commands.audit)).set_defaults(run=_audit)
-    add("jobs", help="List the ready-made jobs.").set_defaults(run=_list_jobs)
-
-    job = add("job", parents=[session], help="Run a ready-made job on an archived dataset.")
+    add = parser.add_subparsers(dest="command", required=True, metavar="command").add_parser
+    for function, options in (
+        (commands.reset, [stored]),
+        (commands.stage, [loading, resumable]),
+        (commands.load, [loading, resumable]),
+        (commands.etl, [loading, resumable]),
+        (commands.watch, [watching]),
+        (commands.audit, [stored]),
+        (commands.erase, [stored, resumable]),
+        (commands.export, [stored]),
+    ):
+        command = add(function.__name__, parents=options, help=_summary(function))
+        command.set_defaults(function=function)
+
+    add("jobs", help="List the ready-made jobs.")
+    job = add("job", parents=[session], help="Run a ready-made job.")
     job.add_argument("name", choices=available_jobs(), metavar="name")
-    job.add_argument("--data", required=True, help="the dataset's folder")
+    job.add_argument("--data", required=True, help="the folder of an archive or a warehouse")
     job.add_argument("--output", help="a new folder for the result; without it, rows are shown")
-    job.set_defaults(run=_run_job)
     return parser

@@ -16,6 +16,7 @@ from playmart.schemas import (
     ARTISTS,
     BIGINT,
     BOOLEAN,
+    DIMENSION_KEYS,
     INT,
     TEXT,
     TIMESTAMP,
@@ -60,31 +61,33 @@ def one_row_per_song(songs: DataFrame) -> DataFrame:
 
 
 def merge_users(users: Table, events: DataFrame) -> DataFrame:
-    """Give each user of a one-row-per-user table the attributes of their latest play."""
+    """Leave the table with one row per user, which has the attributes of their latest play."""
     latest = greatest_per_key(plays(events, "user_id", "ts"), ["user_id"], ["ts", *USER_PRECEDENCE])
-    return merge_into(users, latest, "user_id", without_incoming="unchanged")
+    return _merge(users, one_row_per_user(users.read()), latest, without_incoming="unchanged")
 
 
 def merge_songs(songs: Table, catalog: DataFrame) -> DataFrame:
-    """Give each song of a one-row-per-song table the attributes of its latest delivery."""
+    """Leave the table with one row per song, which has the attributes of its latest delivery."""
     delivered = catalog.where(filled("song_id"))
     latest = greatest_per_key(delivered, ["song_id"], ["file_date", *SONG_PRECEDENCE])
-    return merge_into(songs, latest, "song_id", without_incoming="not_delivered")
+    return _merge(songs, one_row_per_song(songs.read()), latest, without_incoming="not_delivered")
 
 
-def merge_into(table: Table, incoming: DataFrame, key: str, without_incoming: str) -> DataFrame:
-    """Insert or update whole rows by ``key``, which must be unique on both sides.
+def _merge(table: Table, old: DataFrame, new: DataFrame, without_incoming: str) -> DataFrame:
+    """Store the ``old`` rows of a dimension, with whole rows inserted or updated from ``new``.
 
     The table changes only after the merge has been computed in full, so a failure leaves the old
     rows readable.
 
     Returns:
         The merged rows with an ``outcome``: ``inserted``, ``updated``, ``unchanged`` or, for keys
-        that have no incoming row, the value of ``without_incoming``.
+        that have no new row, the value of ``without_incoming``.
     """
-    attributes = F.struct(*(name for name in table.spec.schema.names if name != key))
-    stored = table.read().select(key, attributes.alias("old"))
-    both = stored.join(incoming.select(key, attributes.alias("new")), key, "full")
+    key = DIMENSION_KEYS[table.spec.name]
+    values = F.struct(*(name for name in table.spec.schema.names if name != key))
+    both = old.select(key, values.alias("old")).join(
+        new.select(key, values.alias("new")), key, "full"
+    )
     outcome = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), without_incoming)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from playmart.session import run_together
 from playmart.warehouse import Warehouse
 from playmart.warehouse.table import checked_load_id
 
+log = logging.getLogger(__name__)
+
 # The tables that hold personal data, and the column of the receipt that accounts for each.
 RECEIPT_COLUMNS = {
     "staging_events": "events_deleted",
@@ -37,8 +40,10 @@ def erase_users(warehouse: Warehouse, users: DataFrame, load_id: str | None = No
 
     The receipt is stored first and then drives the deletes. An erasure that stops midway is
     completed by running it under the same ``load_id``, even if the cancellations are gone by then.
+    Only the tables of ``RECEIPT_COLUMNS`` are covered, not the quarantine or derived tables.
     """
     load_id = checked_load_id(load_id)
+    log.info("erasure %s: started", load_id)
     receipts = warehouse.table(ERASURE_RECEIPTS)
     if load_id not in receipts.loads():
         wanted = materialize(users.select("user_id").distinct())

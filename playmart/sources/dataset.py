@@ -1,4 +1,4 @@
-"""An archived dataset: one folder with the Parquet tables that the ready-made jobs read.
+"""The input of the ready-made jobs: an archive of tables, each stored as ``<name>.parquet``.
 
 =================  ===========================================================================
 ``activity_log``   decoded log records, unrounded, with the ``file_date`` that delivered them
@@ -7,14 +7,19 @@
 ``song_files``     a song delivery that is still text: ``file_path`` and ``body``
 ``prior_<table>``  each table of the star schema as earlier loads left it
 =================  ===========================================================================
+
+A warehouse can stand in for an archive. Its staging tables are then the decoded records, filed on
+the day that they were staged, and its star schema gives the prior tables.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.files import SharedPath
+from playmart.functions.numbers import parse_number
+from playmart.functions.times import utc_date
 from playmart.operators.relational import conform
 from playmart.schemas import (
     BIGINT,
@@ -28,6 +33,8 @@ from playmart.schemas import (
     altered,
     columns,
 )
+from playmart.warehouse import MissingTableError, Warehouse
+from playmart.warehouse.database import is_warehouse
 
 EVENTS_SCHEMA = altered(STAGING_EVENTS.schema, ts=BIGINT, file_date=DATE)
 CATALOG_SCHEMA = altered(STAGING_SONGS.schema, file_date=DATE)
@@ -42,17 +49,23 @@ DATASET_SCHEMAS = {
     **{f"prior_{spec.name}": spec.schema for spec in STAR_TABLES},
 }
 
+_STAGED_AS = {"activity_log": "staging_events", "song_catalog": "staging_songs"}
+
 
-@dataclass(frozen=True)
 class Dataset:
-    """The tables in ``folder``, each stored as ``<name>.parquet`` and read with its schema."""
+    """The tables in ``folder``, read with their declared schemas. Nothing in it is changed."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder)
+        live = is_warehouse(SharedPath(spark, self.folder))
+        self._warehouse = Warehouse(spark, self.folder) if live else None
 
     def read(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        return self.spark.read.schema(DATASET_SCHEMAS[name]).parquet(path)
+        schema = DATASET_SCHEMAS[name]
+        if self._warehouse:
+            return conform(_stand_in(self._warehouse, name), schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def events(self) -> DataFrame:
         """The activity log with ``length`` in whole seconds, as the warehouse compares it."""
@@ -68,3 +81,13 @@ class Dataset:
 
     def prior_dimensions(self) -> dict[str, DataFrame]:
         return {name: self.prior(name) for name in DIMENSION_KEYS}
+
+
+def _stand_in(warehouse: Warehouse, name: str) -> DataFrame:
+    if name.startswith("prior_"):
+        return warehouse[name.removeprefix("prior_")].read()
+    if name not in _STAGED_AS:
+        raise MissingTableError(f"a warehouse keeps no {name}; run this job on an archive")
+    staged_on = utc_date(F.unix_millis("_metadata.file_modification_time"))
+    rows = warehouse[_STAGED_AS[name]].read_stored().withColumn("file_date", staged_on)
+    return rows.withColumn("ts", parse_number("ts", BIGINT)) if "ts" in rows.columns else rows

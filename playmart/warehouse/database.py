@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import hashlib
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
@@ -21,12 +22,18 @@ from playmart.warehouse.table import Table
 
 IMPORT_LOAD = "imported"
 
+_WAREHOUSE_MARKER = "_warehouse.json"
+
+
+def is_warehouse(folder: SharedPath) -> bool:
+    return (folder / _WAREHOUSE_MARKER).exists()
+
 
 class Warehouse:
     """The tables under one ``location``, which form one database in the session's catalog.
 
     Args:
-        database: its name for SQL. By default the name is derived from the location.
+        database: its name for SQL. By default, the name it was created with or a generated one.
         buckets: over how many buckets a new song dimension spreads its artists.
         decimal_scale: digits kept after the point in lengths, durations and coordinates. With 0,
             plays match songs on whole seconds.
@@ -42,14 +49,22 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = SharedPath(spark, location)
-        digest = hashlib.sha256(self.root.uri.encode()).hexdigest()
-        self.database = database or f"playmart_{digest[:16]}"
+        self._given_name = database or self._recorded_name()
+        self.database = self._given_name or self._derived_name()
         self.specs = {
             spec.name: replace(spec.with_decimal_scale(decimal_scale), buckets=buckets)
             for spec in WAREHOUSE_TABLES
         }
         self._open_database()
 
+    def _recorded_name(self) -> str | None:
+        if not is_warehouse(self.root):
+            return None
+        return json.loads((self.root / _WAREHOUSE_MARKER).read_text())["database"]
+
+    def _derived_name(self) -> str:
+        return f"playmart_{hashlib.sha256(self.root.uri.encode()).hexdigest()[:16]}"
+
     def _open_database(self) -> None:
         catalog = self.spark.catalog
         if not catalog.databaseExists(self.database):
@@ -74,6 +89,8 @@ class Warehouse:
         """Create those of the seven tables that are absent. Existing ones keep their rows."""
         for name in self.specs:
             self[name].create()
+        if not is_warehouse(self.root):
+            (self.root / _WAREHOUSE_MARKER).write_text(json.dumps({"database": self._given_name}))
         return self
 
     def drop(self) -> None:

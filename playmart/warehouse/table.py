@@ -17,6 +17,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmart.files import SharedPath
 from playmart.operators.constraints import refusals_of, require_not_null
@@ -78,7 +79,8 @@ class Table:
         marker = folder / _TABLE_MARKER
         if not marker.exists():
             return False
-        self._declare(json.loads(marker.read_text())["buckets"], external=True)
+        stored = json.loads(marker.read_text())
+        self._declare(T.StructType.fromJson(stored["schema"]), stored["buckets"], external=True)
         self.spark.catalog.recoverPartitions(self.name)
         left = [name for name in folder.names() if "=" in name and _is_dropped(folder / name)]
         self._drop_partitions(name.partition("=")[2] for name in left)
@@ -90,8 +92,10 @@ class Table:
             folder = self.folder
             if folder.names():
                 raise FileExistsError(f"{folder.uri} holds files that belong to no warehouse table")
-            self._declare(self.spec.buckets, external=not folder.uri.endswith(self.spec.name))
-            (folder / _TABLE_MARKER).write_text(json.dumps({"buckets": self.spec.buckets}))
+            is_numbered = not folder.uri.endswith(self.spec.name)
+            self._declare(self._schema, self.spec.buckets, external=is_numbered)
+            declared = {"schema": self._schema.jsonValue(), "buckets": self.spec.buckets}
+            (folder / _TABLE_MARKER).write_text(json.dumps(declared))
         return self
 
     def drop(self) -> None:
@@ -152,10 +156,12 @@ class Table:
 
         Args:
             load_id: names this append. Appending again under the same id replaces its rows.
-            arranged: the rows are split by ranges of the sort key already and need no shuffle.
+            arranged: the rows are split well enough already; sort each file without a shuffle.
             ids_after: rows that lack the identity column get ids above this one. By default it is
                 the largest id of all other loads.
         """
+        if self.spec.partition_key:
+            raise ValueError(f"{self.spec.name} keeps no loads; use upsert or replace_partitions")
         if load_id is not None and load_id in self.loads() and rows.isEmpty():
             self._drop_partitions([load_id])
             return load_id
@@ -172,7 +178,10 @@ class Table:
         return load_id
 
     def replace(self, rows: DataFrame, load_id: str = "current") -> None:
-        """Make ``rows`` the whole content. They may be computed from the table itself."""
+        """Make ``rows`` the whole content. They may be computed from the table itself.
+
+        Other partitions are dropped after the write, so for a moment a reader may see both.
+        """
         loads = self.loads()
         if self.spec.partition_key:
             self.replace_partitions(rows, self.partitions_of(self.read_stored()) if loads else ())
@@ -223,9 +232,9 @@ class Table:
         if not self.exists():
             raise MissingTableError(f"table {self.spec.name} is missing from {self._root.uri}")
 
-    def _declare(self, buckets: int, external: bool) -> None:
+    def _declare(self, schema: T.StructType, buckets: int, external: bool) -> None:
         spec = self.spec
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._schema)
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.name} ({fields}) USING parquet",
             "OPTIONS (partitionOverwriteMode 'dynamic')",

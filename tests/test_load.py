@@ -8,9 +8,10 @@ import pytest
 
 from playmart import Load, Settings
 from playmart.cli import available_jobs, main
+from playmart.maintenance.export import WIDE_PLAYS
 from playmart.plans import commands
 from playmart.schemas import REJECTED_RECORDS, REJECTED_ROWS
-from playmart.warehouse import RefusedWriteError
+from playmart.warehouse import MissingTableError, RefusedWriteError
 from tests.helpers import bag
 
 SONG_KEYS = ("song_id", "title", "artist_id", "artist_name", "artist_location", "duration", "year")
@@ -160,3 +161,25 @@ def test_the_command_line_runs_jobs(spark, messy_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(available_jobs())
     main(["job", "audit_row_counts", "--data", messy_dir, "--output", str(tmp_path / "out")], spark)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7
+
+
+def test_jobs_read_a_live_warehouse(spark, settings):
+    commands.etl(spark, replace(settings, database="live_music", decimal_scale=2))
+    jobs = available_jobs()
+    chart = jobs["top_songs"](spark, settings.warehouse)
+    assert bag(chart) == bag([(1, "SO1", "Alpha", "Ann", 1, 1), (2, "SO2", "Beta", "Ann", 1, 1)])
+    assert jobs["delivery_delay_report"](spark, settings.warehouse).first().late_rows == len(EVENTS)
+    counts = jobs["audit_row_counts"](spark, settings.warehouse).collect()
+    assert [row.total for row in counts] == totals(spark, settings)
+    with pytest.raises(MissingTableError, match="log_lines"):
+        jobs["json_key_drift"](spark, settings.warehouse)
+
+
+def test_an_export_after_an_erasure_no_longer_has_the_user(spark, settings, tmp_path):
+    events = [("Cancel Account", "1", None, None, None, None, 1), ("NextSong", "2", *EVENTS[1][2:])]
+    write_lines(tmp_path / "logs/later.json", EVENT_KEYS, events)
+    wide = commands.etl(spark, settings).warehouse.table(WIDE_PLAYS)
+    for steps, users in ((["export"], [1, 1, 1, 2]), (["erase", "export"], [2])):
+        for command in steps:
+            main([command, "--warehouse", settings.warehouse], spark)
+        assert sorted(row.user_id for row in wide.read().collect()) == users

@@ -37,8 +37,9 @@ def test_job_matches_its_sql(spark, data_dir, job, statement):
 def test_merging_again_changes_nothing(spark, warehouse, messy_dir):
     data = Dataset(spark, messy_dir)
     users = warehouse["users"]
-    users.append(dimensions.one_row_per_user(data.prior("users")))
+    users.append(data.prior("users"))
     merged = dimensions.merge_users(users, data.events())
+    assert_matches_sql(merged, sql.MERGED_USERS, messy_dir)
     assert bag(users.read()) == bag(merged.drop("outcome"))
 
     again = dimensions.merge_users(users, data.events())
