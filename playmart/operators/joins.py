@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.layout import with_origin
-from playmart.operators.relational import literal_rows
+from playmart.operators.relational import filled, literal_rows
 from playmart.schemas import BIGINT, INT, columns
-from playmart.scratch import materialize
+from playmart.scratch import cached, materialize
 from playmart.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
 # The most that a lookup may hold, measured uncompressed, to be copied to every executor.
@@ -102,11 +102,8 @@ def repeated_lookups(
         return
     hot, on = hot_keys(rows, keys), [*keys, "_salt"]
     spread = _salted(rows, keys, hot).repartition(shuffle_partitions(rows.sparkSession), *on)
-    placed = spread.sortWithinPartitions(*on).persist()
-    try:
+    with cached(spread.sortWithinPartitions(*on)) as placed:
         yield lambda lookup: placed.join(_copied(lookup, keys, hot), on).drop("_salt")
-    finally:
-        placed.unpersist()
 
 
 def _with_ways(side: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -165,11 +162,12 @@ def new_keys_only(rows: DataFrame, target: DataFrame | None, key: str) -> DataFr
     admits nothing. Any other admits the rows with a non-null key that it lacks. Spark's own
     ``NOT IN`` broadcasts the target whatever its size; this form can shuffle.
     """
-    if target is None:
+    n_rows, n_filled = (0, 0) if target is None else target.agg(F.count("*"), F.count(key)).first()
+    if n_rows == 0:
         return rows
-    holds_null = target.agg(F.bool_or(F.isnull(key))).scalar()
-    eligible = rows.where(holds_null.isNull() | (~holds_null & F.col(key).isNotNull()))
-    admitted = lookup_join(eligible, existing_keys(target, key), [key], "left_anti", rows)
+    if n_filled < n_rows:
+        return rows.where(F.lit(False))
+    admitted = lookup_join(rows.where(filled(key)), existing_keys(target, key), [key], "left_anti")
     return admitted.select(*rows.columns)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.scratch import materialize
+from playmart.scratch import cached, materialize
 from playmart.sources.formats import log_format
 from playmart.sources.json_records import is_bad, parse_records
 from playmart.warehouse import Table
@@ -21,8 +21,8 @@ def load_clean_files(lines: DataFrame, staging: Table, load_id: str | None = Non
     Returns:
         Per file: ``n_records``, ``bad_records``, ``first_bad_line`` and ``rows_loaded``.
     """
-    records = parse_records(lines, log_format(schema=staging.spec.schema)).drop("body").persist()
-    try:
+    layout = log_format(schema=staging.spec.schema)
+    with cached(parse_records(lines, layout).drop("body")) as records:
         verdicts = materialize(
             records.groupBy("file_path").agg(
                 F.count("*").alias("n_records"),
@@ -32,8 +32,6 @@ def load_clean_files(lines: DataFrame, staging: Table, load_id: str | None = Non
         )
         refused = verdicts.where(F.col("bad_records") > 0).select("file_path")
         staging.append(lookup_join(records, refused, ["file_path"], "left_anti"), load_id)
-    finally:
-        records.unpersist()
     files = lines.select("file_path").distinct().join(verdicts, "file_path", "left")
     return files.fillna(0, ["n_records", "bad_records"]).withColumn(
         "rows_loaded", F.when(F.col("bad_records") == 0, F.col("n_records")).otherwise(0)

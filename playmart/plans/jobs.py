@@ -57,10 +57,10 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.count_now()
     commands.reset(spark, Settings(warehouse.root.uri))
     after = warehouse.count_now()
-    report = [
-        (name, ",".join(warehouse[name].read().columns), spec.required, before[name], after[name])
-        for name, spec in warehouse.specs.items()
-    ]
+    report = []
+    for name, spec in warehouse.specs.items():
+        declared = warehouse[name].read_stored().drop(LOAD_COLUMN).columns
+        report.append((name, ",".join(declared), spec.required, before[name], after[name]))
     schema = columns(
         table_name=TEXT,
         column_names=TEXT,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators import star
 from playmart.schemas import REJECTED_RECORDS, REJECTED_ROWS
+from playmart.scratch import cached
 from playmart.session import run_together
 from playmart.sources.formats import log_format, song_format
 from playmart.sources.json_records import is_bad, read_records, require_good
@@ -169,13 +170,10 @@ def store_records(
         store(require_good(records), load_id)
         return
     # Both writes share one parse. Only bad records keep their text while they wait.
-    records = records.withColumn("body", F.when(is_bad(), F.col("body"))).persist()
-    try:
-        store(records.where(~is_bad()), load_id)
-        rejected = records.where(is_bad()).withColumn("table_name", F.lit(table.spec.name))
+    with cached(records.withColumn("body", F.when(is_bad(), F.col("body")))) as parsed:
+        store(parsed.where(~is_bad()), load_id)
+        rejected = parsed.where(is_bad()).withColumn("table_name", F.lit(table.spec.name))
         quarantine.append(rejected, f"{load_id}.{table.spec.name}")
-    finally:
-        records.unpersist()
 
 
 def store_rows(rows: DataFrame, table: Table, quarantine: Table | None, load_id: str) -> None:

@@ -13,7 +13,7 @@ from playmart.functions.times import MINUTE_MS, from_epoch_ms, week_start
 from playmart.operators.plays import plays
 from playmart.operators.relational import union_labelled
 from playmart.schemas import BIGINT, DATE, TEXT, TIMESTAMP, TableSpec, altered, columns
-from playmart.scratch import materialize
+from playmart.scratch import cached
 from playmart.streaming.sink import batch_writer
 from playmart.warehouse import Warehouse
 
@@ -73,8 +73,7 @@ def keep_listening_spells(
     """
     spells, changes = warehouse.table(LISTENING_SPELLS), warehouse.table(SPELL_CHANGES)
 
-    def changes_from(batch: DataFrame) -> DataFrame:
-        pieces = materialize(spell_pieces(batch, pause_minutes))
+    def changes_from(pieces: DataFrame) -> DataFrame:
         reach = (F.min("spell_start") - _minutes(pause_minutes)).alias("reach")
         first_week = pieces.agg(week_start(reach)).first()[0]
         nearby = (
@@ -90,7 +89,8 @@ def keep_listening_spells(
 
     def store(batch: DataFrame, load_id: str) -> None:
         if load_id not in changes.loads():
-            changes.append(changes_from(batch), load_id)
+            with cached(spell_pieces(batch, pause_minutes)) as pieces:
+                changes.replace(changes_from(pieces), load_id)
         stored, is_added = changes.read(load_id), F.col("change") == "add"
         spells.upsert(stored.where(is_added), ["user_id", "spell_start"], stored.where(~is_added))
 

@@ -12,7 +12,6 @@ from playmart.operators.numbering import top_per_group
 from playmart.operators.plays import is_play, plays
 from playmart.operators.relational import filled, unseen_rows
 from playmart.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TableSpec, columns
-from playmart.scratch import materialize
 from playmart.streaming.sink import batch_writer
 from playmart.warehouse import Warehouse
 
@@ -79,7 +78,7 @@ def keep_current_users(
     )
 
     def store(changed: DataFrame, _load_id: str) -> None:
-        table.upsert(materialize(changed), ["user_id"])
+        table.upsert(changed, ["user_id"])
 
     return batch_writer(totals, table, "user-stream", store).outputMode("update")
 
@@ -109,7 +108,7 @@ def keep_hourly_plays(events: DataFrame, warehouse: Warehouse) -> DataStreamWrit
             .withColumn("hour_start", from_epoch_ms(F.col("hour") * HOUR_MS))
             .withColumn("month", month_start("hour_start"))
         )
-        table.upsert(materialize(counts), ["hour_start", "level"])
+        table.upsert(counts, ["hour_start", "level"])
 
     dated = plays(events, "ts").withColumn("day", floor_div("ts", DAY_MS)).select(*identity)
     return batch_writer(dated, table, "hourly-stream", store)
@@ -147,7 +146,7 @@ def keep_trending_tracks(
             .withColumn("window_start", from_epoch_ms(F.col("window") * slot_ms))
             .withColumn("month", month_start("window_start"))
         )
-        table.upsert(materialize(charts), ["window_start", "chart_rank"])
+        table.upsert(charts, ["window_start", "chart_rank"])
 
     slotted = plays(events, "artist", "song", "ts").select(
         floor_div("ts", slot_ms).alias("slot"), "artist", "song"

@@ -26,6 +26,7 @@ from playmart.operators.layout import bucket_number, gather_by, split_by_range
 from playmart.operators.numbering import with_unique_ids
 from playmart.operators.relational import conform, without_keys
 from playmart.schemas import TEXT, TableSpec, altered
+from playmart.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -184,7 +185,7 @@ class Table:
         """
         loads = self.loads()
         if self.spec.partition_key:
-            self.replace_partitions(rows, self.partitions_of(self.read_stored()) if loads else ())
+            self.replace_partitions(rows, self._partitions_of(self.read_stored()) if loads else ())
         else:
             self.append(rows, load_id)
             self._drop_partitions(loads - {load_id})
@@ -193,7 +194,7 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and empty other ``superseded`` ones."""
         superseded = set(superseded)
         if superseded:
-            superseded -= self.partitions_of(rows)
+            superseded -= self._partitions_of(rows)
         self._write(self._distributed(self._checked(rows)))
         self._drop_partitions(superseded)
 
@@ -202,25 +203,27 @@ class Table:
     ) -> None:
         """Store ``changes`` in place of the rows with their ``keys``, and take out ``removed``.
 
-        Only the partitions that either frame falls in are rewritten. Both are read more than once.
+        Only the partitions that either frame falls in are searched and rewritten.
         """
-        outgoing = changes.select(*{*keys, self._partition})
-        if removed is not None:
-            outgoing = outgoing.unionByName(removed.select(*outgoing.columns))
-        touched = self.partitions_of(outgoing)
-        kept = without_keys(self.read_stored().where(self._within(touched)), outgoing, keys)
-        content = kept.unionByName(changes.select(*kept.columns))
-        self.replace_partitions(content, () if removed is None else touched)
+        # A stateful stream's batch claims a sort order that breaks caching; a shuffle clears it.
+        with cached(conform(changes, self._schema).repartition(*keys)) as incoming:
+            outgoing = incoming
+            if removed is not None:
+                outgoing = incoming.union(conform(removed, self._schema))
+            touched = self._partitions_of(outgoing)
+            kept = without_keys(self.read_stored().where(self._within(touched)), outgoing, keys)
+            at_risk = set() if removed is None else touched - self._partitions_of(incoming)
+            self.replace_partitions(kept.unionByName(incoming), at_risk)
 
     def delete(self, doomed: DataFrame, key: str) -> None:
         """Delete the rows whose ``key`` is in ``doomed``, rewriting only partitions with some."""
         stored = self.read_stored()
-        touched = self.partitions_of(lookup_join(stored, doomed, [key], "left_semi"))
+        touched = self._partitions_of(lookup_join(stored, doomed, [key], "left_semi"))
         if touched:
             kept = lookup_join(stored.where(self._within(touched)), doomed, [key], "left_anti")
             self.replace_partitions(kept, touched)
 
-    def partitions_of(self, rows: DataFrame) -> set:
+    def _partitions_of(self, rows: DataFrame) -> set:
         """The partitions, such as loads or days, in which ``rows`` fall."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 

@@ -2,12 +2,14 @@
 
 from itertools import groupby, pairwise
 
+from playmart import Load
 from playmart.functions import jobs as function_jobs
 from playmart.functions import sql as function_sql
 from playmart.operators import jobs as operator_jobs
 from playmart.operators import sql as operator_sql
 from playmart.plans import jobs, sql
-from playmart.schemas import SONGS
+from playmart.plans.file_loads import load_clean_files
+from playmart.schemas import SONGS, STAR_TABLES
 from playmart.sources import jobs as source_jobs
 from playmart.sources import sql as source_sql
 from playmart.sources.dataset import Dataset
@@ -88,3 +90,23 @@ def test_bucketed_write_keeps_artists_together(spark, data_dir):
     homes = {(row.artist_id, row.bucket_no) for row in placed.collect()}
     assert len(homes) == len(dict(homes))
     assert len(set(dict(homes).values())) > 1
+
+
+def test_a_load_stores_every_star_table_sorted(spark, warehouse, messy_dir, many_partitions):
+    data, load = Dataset(spark, messy_dir), Load(warehouse)
+    load.stage_rows("staging_events", data.events())
+    load.stage_rows("staging_songs", data.catalog())
+    load.load_star()
+    for spec in STAR_TABLES:
+        files = by_file(warehouse[spec.name].read_placed())
+        assert len(files) > 1
+        for rows in files:
+            keys = [row[spec.sort_key] for row in rows if row[spec.sort_key] is not None]
+            assert keys == sorted(keys), spec.name
+
+
+def test_only_the_rows_of_clean_files_are_stored(spark, warehouse, messy_dir):
+    staging = warehouse["staging_events"]
+    files = load_clean_files(Dataset(spark, messy_dir).read("log_lines"), staging).collect()
+    assert 0 < sum(file.rows_loaded for file in files) == staging.read().count()
+    assert any(file.bad_records for file in files)
