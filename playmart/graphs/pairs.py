@@ -107,6 +107,12 @@ def similar_listeners(events: DataFrame, threshold: float = 0.5, min_tracks: int
 
 
 def _similar_candidates(heard: DataFrame, threshold: float, min_tracks: int) -> DataFrame:
+    """The pairs of a smaller and a larger set that may still reach ``threshold``.
+
+    If a track is the rarest that two users share, the rest of their overlap lies among their more
+    popular tracks. So a track only proposes partners while enough of those are left: for a partner
+    of the same size on the small side, and for the smallest possible one on the large side.
+    """
     listeners = heard.groupBy("track").agg(F.count("*").alias("listeners"))
     sizes = heard.groupBy("user").agg(F.count("*").alias("size"))
     shareable = lookup_join(heard, listeners.where(F.col("listeners") > 1), ["track"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import floor_div
 from playmart.functions.text import non_empty
 from playmart.functions.times import HOUR_MS, from_epoch_ms
+from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import with_previous, with_running
 from playmart.operators.plays import plays
 from playmart.operators.relational import filled, greatest_per_key, union_labelled
@@ -48,7 +49,6 @@ USER_LEVELS = TableSpec(
         is_current=BOOLEAN,
     ),
     required="user_id",
-    sort_key="user_id",
 )
 
 
@@ -135,15 +135,25 @@ def best_artist_rows(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _level_moments(events: DataFrame) -> DataFrame:
+    """A user's level at every moment at which it may have changed.
+
+    An hour with only one level is told by its first moment, which leaves a fraction of the log.
+    """
+    rows = events.where(filled("user_id", "ts", "level")).select(
+        "user_id", floor_div("ts", HOUR_MS).alias("hour"), "level", "ts"
+    )
+    firsts = materialize(rows.groupBy("user_id", "hour", "level").agg(F.min("ts").alias("ts")))
+    mixed = firsts.groupBy("user_id", "hour").count().where(F.col("count") > 1).drop("count")
+    in_mixed_hours = lookup_join(rows, materialize(mixed), ["user_id", "hour"], "left_semi")
+    moments = firsts.unionByName(in_mixed_hours).groupBy("user_id", "ts")
+    return moments.agg(F.max("level").alias("level"))
+
+
 def level_periods(events: DataFrame) -> DataFrame:
     """Each user's subscription levels as numbered periods that follow each other without gaps."""
     hour = floor_div("ts", HOUR_MS)
-    moments = (
-        events.where(filled("user_id", "ts", "level"))
-        .groupBy("user_id", "ts")
-        .agg(F.max("level").alias("level"))
-    )
-    linked = with_previous(moments, ["user_id"], hour, "ts", "level")
+    linked = with_previous(_level_moments(events), ["user_id"], hour, "ts", "level")
     changes = materialize(
         linked.where(~F.col("level").eqNullSafe(F.col("previous_level"))).select(
             "user_id", "ts", "level", F.lit(1).alias("changes")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.layout import split_by_range
-from playmart.scratch import checkpoint
+from playmart.scratch import checkpoint, materialize
 from playmart.session import shuffle_partitions
 
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
@@ -54,7 +54,7 @@ def with_row_numbers(
     rows_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
     shifts = placed.groupBy(*keys, "_range").agg((rows_before - F.min("_place")).alias("_shift"))
     if keys:
-        shifted = lookup_join(placed, shifts, [*keys, "_range"])
+        shifted = lookup_join(placed, materialize(shifts), [*keys, "_range"])
     else:
         # There is one shift per shuffle partition.
         shifted = placed.join(F.broadcast(shifts), "_range")

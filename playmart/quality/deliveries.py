@@ -49,14 +49,38 @@ def _digest(names: list[str]) -> list[Column]:
 
 def missing_item_ranges(events: DataFrame) -> DataFrame:
     """Each run of item numbers that a session lacks between 0 and its greatest number."""
-    item = F.col("item_in_session")
-    items = events.where(filled("session_id") & (item >= 0)).select("session_id", item).distinct()
+    item = F.col("item")
     block = F.shiftright(item, _ITEM_BLOCK_BITS)
-    linked = with_previous(items, ["session_id"], block, "item_in_session", "item_in_session")
-    expected = F.coalesce(F.col("previous_item_in_session") + 1, F.lit(0))
-    return linked.where(item > expected).select(
+    linked = with_previous(_run_ends(events), ["session_id"], block, "item", "item")
+    expected = F.coalesce(F.col("previous_item") + 1, F.lit(0))
+    return linked.where(F.col("starts_run") & (item > expected)).select(
         "session_id",
         expected.alias("first_missing"),
         (item - 1).alias("last_missing"),
         (item - expected).alias("n_missing"),
     )
+
+
+def _run_ends(events: DataFrame) -> DataFrame:
+    """The first and last ``item`` of each run of numbers that a session has, cut at every 64.
+
+    Items are gathered as the bits of 64-bit words, so a whole session is usually one shuffled row.
+    """
+    item, present = F.col("item_in_session"), F.col("present")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), item % 64)
+    words = (
+        events.where(filled("session_id") & (item >= 0))
+        .groupBy("session_id", (item - item % 64).alias("base"))
+        .agg(F.bit_or(bit).alias("present"))
+    )
+    follows_one, precedes_one = F.shiftleft(present, 1), F.shiftrightunsigned(present, 1)
+    is_end = present.bitwiseAND(F.bitwise_not(follows_one.bitwiseAND(precedes_one)))
+    return (
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit(is_end, "place") == 1)
+        .select(
+            "session_id",
+            (F.col("base") + F.col("place")).alias("item"),
+            (F.getbit(follows_one, "place") == 0).alias("starts_run"),
+        )
+    )

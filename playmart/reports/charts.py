@@ -20,38 +20,39 @@ def _song_tracks(catalog: DataFrame) -> DataFrame:
 
 def _plays_by_song_track(events: DataFrame, catalog: DataFrame) -> DataFrame:
     played = plays(events).groupBy(*TRACK_KEY).agg(F.count("*").alias("plays"))
-    return lookup_join(_song_tracks(catalog), played, TRACK_KEY)
+    tracks = catalog_tracks(catalog)
+    return lookup_join(_song_tracks(catalog), materialize(played), TRACK_KEY, skewed_like=tracks)
+
+
+def _listeners(played: DataFrame, *keys: str) -> DataFrame:
+    """Distinct users cost a row each in a shuffle, so charts count them for their entries only."""
+    return played.groupBy(*keys).agg(F.count_distinct("user_id").alias("listeners"))
 
 
 def song_chart(events: DataFrame, catalog: DataFrame, size: int = 100) -> DataFrame:
     """The ``size`` most played songs. A play counts once for each song id that it matches."""
-    heard = plays(events).groupBy(*TRACK_KEY, "user_id").count()
     order = [F.desc("plays"), "song_id"]
-    top = (
-        lookup_join(heard, _song_tracks(catalog), TRACK_KEY, skewed_like=plays(events))
+    label = F.min(F.struct(F.col("song").alias("title"), F.col("artist").alias("artist_name")))
+    top = materialize(
+        _plays_by_song_track(events, catalog)
         .groupBy("song_id")
-        .agg(
-            F.min(F.struct("song", "artist")).alias("label"),
-            F.sum("count").alias("plays"),
-            F.count_distinct("user_id").alias("listeners"),
-        )
+        .agg(label.alias("label"), F.sum("plays").alias("plays"))
         .orderBy(*order)
         .limit(size)
+        .withColumn("chart_rank", F.row_number().over(Window.orderBy(*order)))
     )
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("chart_rank"),
-        "song_id",
-        F.col("label.song").alias("title"),
-        F.col("label.artist").alias("artist_name"),
-        "plays",
-        "listeners",
+    charted = _song_tracks(catalog.join(F.broadcast(top), "song_id", "left_semi"))
+    listeners = _listeners(lookup_join(plays(events), materialize(charted), TRACK_KEY), "song_id")
+    return top.join(listeners, "song_id").select(
+        "chart_rank", "song_id", "label.*", "plays", "listeners"
     )
 
 
 def weekly_artists(events: DataFrame, size: int = 20) -> DataFrame:
     """Each week's ``size`` most played artists, with their rank among all in the week before."""
-    week = week_start(utc_date("ts")).alias("week_start")
-    counts = plays(events, "artist", "ts").groupBy(week, "artist").agg(*plays_and_listeners())
+    entry = ["week_start", "artist"]
+    played = plays(events, "artist", "ts").withColumn("week_start", week_start(utc_date("ts")))
+    counts = played.groupBy(*entry).agg(F.count("*").alias("plays"))
     ranked = with_row_numbers(counts, "rank", [F.desc("plays"), "artist"], keys=["week_start"])
     week_before = ranked.select(
         F.date_add("week_start", 7).alias("week_start"),
@@ -59,13 +60,16 @@ def weekly_artists(events: DataFrame, size: int = 20) -> DataFrame:
         F.col("rank").alias("previous_rank"),
     )
     chart = ranked.where(F.col("rank") <= size)
-    return chart.join(week_before, ["week_start", "artist"], "left").select(
-        "week_start",
-        "artist",
-        F.col("rank").cast("int").alias("chart_rank"),
-        "plays",
-        "listeners",
-        "previous_rank",
+
+    def charted(rows: DataFrame) -> DataFrame:
+        # The chart has `size` rows for each week of the calendar.
+        return rows.join(F.broadcast(chart.select(*entry)), entry, "left_semi")
+
+    return (
+        chart.join(_listeners(charted(played), *entry), entry)
+        .join(charted(week_before), entry, "left")
+        .withColumn("chart_rank", F.col("rank").cast("int"))
+        .select(*entry, "chart_rank", "plays", "listeners", "previous_rank")
     )
 
 

@@ -119,7 +119,7 @@ def test_dates_before_1970(spark):
 
 
 def test_text_is_normalised(spark):
-    expected = {"  Bé  TA\t": "bé ta", "PLAIN": "plain", "": "", None: None}
+    expected = {"  B\u00e9  TA\t": "b\u00e9 ta", "PLAIN": "plain", "": "", None: None}
     assert results(spark, "string", expected, text.normalize("x")) == expected
 
 

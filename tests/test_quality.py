@@ -2,6 +2,8 @@
 
 from playmart.quality import jobs, sql
 from tests.helpers import assert_matches_sql, job_cases
+from tests.listening_data import play
+from tests.messy_data import write_dataset
 
 
 @job_cases(
@@ -20,3 +22,33 @@ from tests.helpers import assert_matches_sql, job_cases
 )
 def test_job_matches_its_sql(spark, data_dir, job, statement):
     assert_matches_sql(job(spark, data_dir), statement, data_dir)
+
+
+def test_holes_are_found_at_the_edges_of_words_and_blocks(spark, tmp_path):
+    sessions = [
+        range(200),
+        [*range(63), *range(64, 127), *range(129, 140)],
+        [63, 64, 65_535, 65_536, 65_538, 2**31 - 2, 2**31 - 1],
+    ]
+    log = [play(1, number, item, "A") for number, items in enumerate(sessions) for item in items]
+    holes = jobs.lost_event_ranges(spark, write_dataset(tmp_path, activity_log=log))
+    assert sorted(map(tuple, holes.drop("n_missing").collect())) == [
+        (1, 63, 63),
+        (1, 127, 128),
+        (2, 0, 62),
+        (2, 65, 65_534),
+        (2, 65_537, 65_537),
+        (2, 65_539, 2**31 - 3),
+    ]
+
+
+def test_a_typo_at_the_end_of_a_long_title_is_recovered(spark, tmp_path):
+    stem = "la " * 600
+    songs = [
+        {"song_id": song_id, "artist_name": "Bé", "title": stem + ending, "duration": duration}
+        for song_id, ending, duration in [("SO1", "end", 104.0), ("SO2", "and", 97.0)]
+    ]
+    log = [play(1, 1, 0, "BE\u0301 ", song=stem + end, length=100.0) for end in ("End", "xyd")]
+    data_dir = write_dataset(tmp_path, activity_log=log, song_catalog=songs)
+    (found,) = jobs.recover_unmatched_plays(spark, data_dir).collect()
+    assert found[1:] == (stem + "End", 100, "SO2", 1, 3, 1)
