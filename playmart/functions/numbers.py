@@ -1,4 +1,4 @@
-"""Rounding and strict number parsing."""
+"""Integer arithmetic, rounding and strict number parsing."""
 
 from __future__ import annotations
 
@@ -24,6 +24,12 @@ def floor_div(value: Column | str, divisor: int) -> Column:
     return toward_zero - (value % divisor < 0).cast("long")
 
 
+def single_bit(value: Column | str) -> Column:
+    """A 64-bit word with one bit set, at the place ``value`` modulo 64."""
+    place = as_column(value).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def round_whole(value: Column | str) -> Column:
     """The nearest whole number, halves away from zero; null beyond 18 digits.
 

@@ -13,6 +13,9 @@ from playmart.scratch import materialize
 
 LEVELS = ["free", "paid"]
 
+# Days that are older than this many half-lives would weigh under a millionth.
+_HALF_LIVES_KEPT = 20
+
 
 def hourly_plays(events: DataFrame, held_out_days: int = 7, half_life_days: int = 28) -> Evaluated:
     """Forecast each level's hourly plays in the log's last ``held_out_days`` from those before.
@@ -27,29 +30,36 @@ def hourly_plays(events: DataFrame, held_out_days: int = 7, half_life_days: int
         .groupBy("level", floor_div("ts", HOUR_MS).alias("hour"))
         .agg(F.count("*").alias("actual"))
     )
-    # From here on there are two rows per hour of the calendar, whatever the size of the log.
     day = floor_div("hour", 24)
-    end = F.max(day) + 1
-    span = F.least(F.min(day), end - held_out_days), end
-    first_day, end_day = counts.agg(*map(F.zeroifnull, span)).first()
-    hours = events.sparkSession.range(first_day * 24, end_day * 24, numPartitions=1).toDF("hour")
+    first_day, end_day = counts.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day) + 1)).first()
+    cutoff = end_day - held_out_days if first_day < end_day else end_day
+    oldest = max(min(first_day, cutoff), cutoff - _HALF_LIVES_KEPT * half_life_days)
+
+    known = day < cutoff
+    weight = F.when(known, F.pow(F.lit(0.5), (cutoff - day) / half_life_days))
+    series = _every_hour(counts, oldest, end_day).withColumn("forecast", _seasonal_mean(weight))
+    mean = F.try_divide(F.sum("actual"), F.lit(24 * (cutoff - first_day)))
+    baselines = counts.where(known).groupBy("level").agg(mean.alias("baseline"))
+    held_out = materialize(series.where(~known).join(baselines, "level", "left").fillna(0))
+
+    errors = [F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "baseline")]
+    hour_start = from_epoch_ms(F.col("hour") * HOUR_MS).alias("hour_start")
+    rows = held_out.select("level", hour_start, "actual", "forecast")
+    return Evaluated(rows, "mean absolute error in plays", *held_out.agg(*errors).first())
+
+
+def _every_hour(counts: DataFrame, first_day: int, end_day: int) -> DataFrame:
+    """The counts with zeros for silent hours: two rows per hour, whatever the size of the log."""
+    hours = counts.sparkSession.range(first_day * 24, end_day * 24).toDF("hour")
     grid = hours.withColumn("level", F.explode(F.lit(LEVELS)))
-    series = grid.join(counts, ["level", "hour"], "left").fillna({"actual": 0})
+    return grid.join(counts, ["level", "hour"], "left").fillna({"actual": 0})
 
-    known = day < end_day - held_out_days
-    weight = F.when(known, F.pow(F.lit(0.5), (end_day - day) / half_life_days))
 
+def _seasonal_mean(weight: Column) -> Column:
     def mean_by(*keys: Column | str) -> Column:
         peers = Window.partitionBy(*keys)
         return F.try_divide(F.sum(weight * F.col("actual")).over(peers), F.sum(weight).over(peers))
 
-    weekday_factor = F.coalesce(F.try_divide(mean_by(F.pmod(day, F.lit(7))), mean_by()), F.lit(1))
-    forecast = F.zeroifnull(mean_by("level", F.pmod("hour", F.lit(24))) * weekday_factor)
-    baseline = F.avg(F.when(known, F.col("actual"))).over(Window.partitionBy("level"))
-    held_out = materialize(
-        series.withColumns({"forecast": forecast, "baseline": baseline}).where(~known)
-    )
-    errors = [F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "baseline")]
-    hour_start = from_epoch_ms(F.col("hour") * HOUR_MS).alias("hour_start")
-    rows = held_out.select("level", hour_start, "actual", "forecast")
-    return Evaluated(rows, "mean absolute error in plays", *held_out.agg(*errors).first())
+    weekday = F.pmod(floor_div("hour", 24), F.lit(7))
+    weekday_factor = F.coalesce(F.try_divide(mean_by(weekday), mean_by()), F.lit(1))
+    return mean_by("level", F.pmod("hour", F.lit(24))) * weekday_factor

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import single_bit
 from playmart.functions.times import utc_date
 from playmart.operators.ordered import with_previous
 from playmart.operators.relational import filled
@@ -67,11 +68,10 @@ def _run_ends(events: DataFrame) -> DataFrame:
     Items are gathered as the bits of 64-bit words, so a whole session is usually one shuffled row.
     """
     item, present = F.col("item_in_session"), F.col("present")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), item % 64)
     words = (
         events.where(filled("session_id") & (item >= 0))
         .groupBy("session_id", (item - item % 64).alias("base"))
-        .agg(F.bit_or(bit).alias("present"))
+        .agg(F.bit_or(single_bit(item)).alias("present"))
     )
     follows_one, precedes_one = F.shiftleft(present, 1), F.shiftrightunsigned(present, 1)
     is_end = present.bitwiseAND(F.bitwise_not(follows_one.bitwiseAND(precedes_one)))

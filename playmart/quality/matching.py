@@ -128,7 +128,8 @@ def _similar_titles(missed: DataFrame, songs: DataFrame) -> DataFrame:
 
     # A title has as many keys as characters, so only its hash travels with them.
     wanted, known = titles(missed, "title"), titles(songs, "known_title")
-    pairs = keys(wanted, "title").join(keys(known, "known_title"), "key").drop("key").distinct()
+    sharing_a_key = keys(wanted, "title").join(keys(known, "known_title").hint("merge"), "key")
+    pairs = sharing_a_key.drop("key").distinct()
     return materialize(
         pairs.join(wanted, "title_hash")
         .join(known, ["known_title_hash", "name"])

@@ -21,8 +21,10 @@ FIRST_DAY = date(2020, 12, 21)
 FIRST_MS = (FIRST_DAY - date(1970, 1, 1)).days * DAY_MS
 
 # U+FF5E sorts before U+1F3B5 by code point, but after it in UTF-16.
-ARTISTS = ["Ann", "ann", " Ann ", "B\u00e9", "Be\u0301", "Cy", "Dee  Dee", "", "\uff5e", "\U0001f3b5"]
-TITLES = ["Alpha", "alpha", "Alpa", "Alphax", "Olpha", "Al\u00a0pha", "B\u00e9ta", "Be\u0301ta", "A", ""]
+ARTISTS = ["Ann", "ann", " Ann ", "B\u00e9", "Be\u0301", "Cy", "Dee  Dee", ""]
+ARTISTS += ["\uff5e", "\U0001f3b5"]
+TITLES = ["Alpha", "alpha", "Alpa", "Alphax", "Olpha"]
+TITLES += ["Al\u00a0pha", "B\u00e9ta", "Be\u0301ta", "A", ""]
 LENGTHS = [0.5, 2.5, 30.0, 60.0, 152.5, 153.2, 155.49, 200.4, 200.5, 1800.0, 0.49, 0.0, -1.0]
 PAGES = ["NextSong"] * 14 + ["Home", "Upgrade", "Submit Upgrade"] * 2 + ["nextsong", "NextSong "]
 AGENTS = ['"Nav/5 (Slate; rev 3)"', "Tri/1 ( Hand )", "Bare/2", "Odd/1 (", "Two (;) (x)", "(Open"]
