@@ -43,7 +43,10 @@ def with_running(
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``running_<column>``: its sum or maximum over the key's rows up to and with this one."""
+    """Add ``running_<column>``: its sum or maximum over the key's rows up to and with this one.
+
+    ``rows`` is read twice, so materialize it if it is costly.
+    """
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     blocked = rows.withColumn("_block", block)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.times import TIME_ENCODINGS
 from playmart.operators import star
 from playmart.schemas import REJECTED_RECORDS, REJECTED_ROWS
 from playmart.scratch import cached
@@ -38,6 +39,10 @@ class LoadOptions:
     gapless_ids: bool = False
     time_encoding: str = "epoch_ms"
 
+    def __post_init__(self) -> None:
+        if self.time_encoding not in TIME_ENCODINGS:
+            raise ValueError(f"time_encoding must be one of {', '.join(TIME_ENCODINGS)}")
+
 
 class Load:
     """Writes each table of a warehouse at most once, and commits each on its own.

@@ -61,7 +61,7 @@ def listening_before_upgrades(events: DataFrame) -> DataFrame:
     both_ends = rows_of(ts=[F.col("upgrade_ts"), before_week], sign=[1, -1])
     probes = upgrades.select("user_id", "upgrade_ts", both_ends)
     timeline = with_running(
-        union_all([heard, probes]),
+        materialize(union_all([heard, probes])),
         ["user_id"],
         block=floor_div("ts", HOUR_MS),
         order=["ts", filled("sign")],

@@ -12,7 +12,7 @@ from playmart.models import embeddings, forecast, jobs, propensity, recommendati
 from playmart.sources.dataset import CATALOG_SCHEMA, EVENTS_SCHEMA, Dataset
 from tests.helpers import bag, frame
 from tests.listening_data import genre_of, genre_plays, play
-from tests.messy_data import FIRST_MS, write_dataset
+from tests.messy_data import FIRST_MS, messy_tables, moment, write_dataset
 
 
 @pytest.fixture
@@ -73,6 +73,79 @@ def test_propensities_rank_well_and_ignore_the_outcome_period(large, model, outc
     assert again.probability.to_dict() == pytest.approx(rows.probability.to_dict(), abs=1e-6)
 
 
+def timed_events():
+    rows = (defaultdict(lambda: None, row) for row in messy_tables()["activity_log"])
+    return [row for row in rows if row["ts"] is not None]
+
+
+def split_at_cutoff(rows):
+    """Each user's rows before the last 14 dates, and the rows on those dates."""
+    rows = [row for row in rows if row["user_id"] is not None]
+    cutoff = (max(row["ts"] for row in rows) // DAY_MS - 13) * DAY_MS
+    before = defaultdict(list)
+    for row in rows:
+        if row["ts"] < cutoff:
+            before[row["user_id"]].append(row)
+    return before, [row for row in rows if row["ts"] >= cutoff]
+
+
+def test_churn_outcomes_equal_a_plain_count(spark, messy_dir):
+    before, after = split_at_cutoff(row for row in timed_events() if row["page"] == "NextSong")
+    stayed = {row["user_id"] for row in after}
+    expected = [(user, len(rows), user not in stayed) for user, rows in before.items()]
+    predicted = jobs.predict_churn(spark, messy_dir).where("probability BETWEEN 0 AND 1")
+    assert bag(predicted.drop("probability")) == bag(expected)
+
+
+def test_upgrade_outcomes_equal_a_plain_count(spark, messy_dir):
+    before, after = split_at_cutoff(timed_events())
+    upgraded = {row["user_id"] for row in after if row["page"] == "Submit Upgrade"}
+    expected = [
+        (user, len(rows), user in upgraded)
+        for user, rows in before.items()
+        if max([(r["ts"], r["level"]) for r in rows if r["level"]], default=(0, None))[1] == "free"
+    ]
+    predicted = jobs.predict_upgrade(spark, messy_dir).where("probability BETWEEN 0 AND 1")
+    assert bag(predicted.drop("probability")) == bag(expected)
+
+
+def test_planted_habits_are_learned(spark):
+    """Users leave for good at some point, and those who look at the offer tend to take it."""
+    chance = random.Random(8)
+    log = []
+    for user in range(300):
+        pages = ["NextSong"] * 4 + ["Upgrade", "Submit Upgrade"] * (user % 3 == 0)
+        for day in range(min(chance.randrange(5, 110), 70)):
+            details = {"ts": FIRST_MS + day * DAY_MS, "page": chance.choice(pages), "level": "free"}
+            log.append(play(user, day, 0, "A", **details))
+    events = frame(spark, EVENTS_SCHEMA, log)
+    assert propensity.churn(events).value > 0.9
+    assert propensity.upgrade(events).value > 0.9
+
+
+def test_forecast_actuals_equal_a_plain_count(spark, messy_dir):
+    played = [row for row in timed_events() if row["page"] == "NextSong"]
+    played = [row for row in played if row["level"] in forecast.LEVELS]
+    counts = Counter((row["level"], row["ts"] // HOUR_MS) for row in played)
+    end = (max(row["ts"] for row in played) // DAY_MS + 1) * 24
+    expected = [
+        (level, moment(hour * HOUR_MS), counts[level, hour])
+        for level in forecast.LEVELS
+        for hour in range(end - 168, end)
+    ]
+    rows = jobs.forecast_hourly_plays(spark, messy_dir).where("forecast >= 0")
+    assert bag(rows.drop("forecast")) == bag(expected)
+
+
+def test_every_song_gets_one_year_estimate(spark, messy_dir):
+    years = defaultdict(int)
+    for song in messy_tables()["song_catalog"]:
+        years[song.get("song_id")] = max(years[song.get("song_id")], song.get("year") or 0)
+    expected = [(song_id, year or None) for song_id, year in years.items() if song_id is not None]
+    rows = jobs.impute_release_year(spark, messy_dir).where("predicted_year BETWEEN 1999 AND 2011")
+    assert bag(rows.drop("predicted_year")) == bag(expected)
+
+
 def test_segments_are_tight_and_distances_exact(spark, tmp_path):
     chance = random.Random(6)
     hours = {u: [(u % 4 * 6 + chance.randrange(4)) for _ in range(12)] for u in range(160)}

@@ -7,7 +7,8 @@ import pytest
 from playmart.functions.times import DAY_MS
 from playmart.reports import jobs, sketches
 from tests.helpers import run_sql
-from tests.messy_data import FIRST_MS
+from tests.listening_data import play
+from tests.messy_data import FIRST_DAY, FIRST_MS, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,12 @@ def test_jobs_count_each_complete_play(spark, messy_dir, job, needed):
     complete = " AND ".join(f"{name} IS NOT NULL" for name in needed)
     plays = run_sql(f"FROM activity_log WHERE page = 'NextSong' AND {complete}", messy_dir)
     assert sum(row.plays for row in job(spark, messy_dir).collect()) == plays.num_rows
+
+
+def test_quantiles_ignore_repeats_and_incomplete_rows(spark, tmp_path):
+    ends = [(1, 1, 0), (1, 1, 10), (1, 1, 10), (2, 1, 5), (1, 2, 0), (1, 2, 8 * DAY_MS)]
+    log = [play(user, session, 0, "A", ts=FIRST_MS + ms) for user, session, ms in ends]
+    log += [play(None, 3, 0, "A"), play(1, None, 0, "A"), play(1, 4, 0, "A", ts=None)]
+    data_dir = write_dataset(tmp_path, activity_log=log)
+    (week,) = jobs.approx_session_quantiles(spark, data_dir).collect()
+    assert tuple(week) == (FIRST_DAY, 3, 10, 8 * DAY_MS, 8 * DAY_MS)
