@@ -16,6 +16,7 @@ class SharedPath:
         path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
+        self._is_temporary = False
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> SharedPath:
@@ -54,6 +55,14 @@ class SharedPath:
             raise FileExistsError(self.uri)
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+        self._is_temporary = True
+
+    def remove_temporary_folder(self) -> None:
+        """Remove the folder that ``make_temporary_folder`` created, without waiting for the exit."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.uri} is not a temporary folder of this run")
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def move_to(self, target: SharedPath) -> None:
         if not self._fs.rename(self._path, target._path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.text import non_empty
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import filled
-from playmart.scratch import materialize
+from playmart.scratch import advance, materialize
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("node", "parent").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = advance(links, _large_star(links))
+        links = advance(links, _small_star(links))
     return links
 
 

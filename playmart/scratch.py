@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from playmart.session import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -46,9 +49,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and gives later joins a true size to plan with instead of an estimate.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step").uri
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "step")
+    rows.write.mode("append").parquet(folder.uri)
+    stored = spark.read.schema(rows.schema).parquet(folder.uri)
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the scratch tables of frames that ``materialize`` returned; others are left alone.
+
+    Nothing that derives from a released frame can be computed afterwards.
+    """
+    for rows in frames:
+        if folder := _scratch_tables.pop(rows, None):
+            folder.remove_temporary_folder()
+
+
+def advance(previous: DataFrame, following: DataFrame) -> DataFrame:
+    """One step of a loop: ``materialize`` the next state and ``release`` the one before."""
+    stored = materialize(following)
+    release(previous)
+    return stored
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
