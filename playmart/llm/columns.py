@@ -25,8 +25,13 @@ def sort_key(*integers: Column) -> Column:
     return F.concat(*(F.unhex(F.lpad(F.hex(value), 16, "0")) for value in unsigned))
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add each field of the struct ``result`` as a column, replacing any of the same name."""
-    nested = rows.select(F.struct("*").alias("given"), result.alias("result"))
-    kept = rows.drop(*nested.schema["result"].dataType.names).columns
+def with_fields(rows: DataFrame, result: Column, given: str | None = None) -> DataFrame:
+    """Add each field of the struct ``result`` as a column, replacing any of the same name.
+
+    Args:
+        given: a struct column that holds the columns to keep; by default all are kept.
+    """
+    original = F.col(given) if given else F.struct("*")
+    nested = rows.select(original.alias("given"), result.alias("result"))
+    kept = nested.select("given.*").drop(*nested.schema["result"].dataType.names).columns
     return nested.select(*(F.col("given")[name].alias(name) for name in kept), "result.*")

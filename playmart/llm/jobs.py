@@ -23,10 +23,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, sharding, substrings, token_records, warc
+from playmart.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    language,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    token_records,
+    warc,
+)
 from playmart.llm.columns import sort_key, utf8
 from playmart.scratch import scratch_folder
 
+CLEAN_GRADE = 2
 N_SHARDS = 24
 # What a stored document takes beside its text: its id.
 ID_BYTES = 8
@@ -40,6 +52,19 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from two thirds of the documents, and identify those of every document.
+
+    ``held_out`` marks the other third, on which accuracy can be measured.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language.fit_languages(docs.where(~F.col("held_out")))
+    identified = language.identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    n_languages = F.size("lang_shares").alias("n_languages")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", n_languages)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut runs of 50 or more words that an earlier document has; digest the words that stay."""
     cleaned = substrings.remove_repeats(_texts(spark, data_dir), min_words=50)
@@ -76,6 +101,12 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHashes of three-word shingles differ in at most three bits."""
+    groups = simhash.near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents as records of token ids, and report what the files hold."""
     folder = scratch_folder(spark, "tokens").uri
@@ -91,6 +122,38 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find runs of ten words, or whole shorter items, that documents share with the benchmark."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.find_overlaps(_texts(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every document by a model of the labels, and ``keep`` those that are probably clean."""
+    docs = _texts(spark, data_dir)
+    model = quality.fit_grades(docs, graded_labels(spark, data_dir))
+    return quality.grade_texts(docs, model, min_grade=CLEAN_GRADE).drop("text")
+
+
+def graded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ``grade`` from 0 to 2 per label: a point for good quality, and one for not being toxic."""
+    grade = F.col("quality").cast("int") + 1 - F.col("toxic").cast("int")
+    return read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that are linked by cosines of at least 0.98."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embeddings.near_duplicate_vectors(vectors, threshold=0.98)
+
+
 def _n_tokens() -> Column:
     return F.size("ids").cast("long").alias("n_tokens")
 
