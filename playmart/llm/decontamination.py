@@ -137,7 +137,7 @@ def _search(automaton: SuffixAutomaton) -> Column:
             windows[window.number] = window.items
         spans, items = merge_spans(spans), set(earlier_items or ()).union(*windows.values())
         rest = cut_spans(text, spans, spaced) if spans else None
-        return len(words), covered(spans), spans, sorted(items), rest
+        return len(words), covered(spans), spans, sorted(items - {None}), rest
 
     def search(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
         batch = pa.record_batch([texts, spans, items], ["texts", "spans", "items"])
