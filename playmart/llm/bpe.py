@@ -15,20 +15,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.llm.batches import PIECE_BYTES, ROW_BYTES, equal_runs, lists_of, offsets_of
+from playmart.llm.batches import bounded_runs, equal_runs, lists_of
 from playmart.llm.blocks import Block, Blocks, Message, answer_by_bucket
 from playmart.llm.columns import column
 from playmart.llm.vocabulary import Vocabulary, WordEncoder, ids_by_position, split_words
-from playmart.operators.relational import literal_rows
 
 # UTF-8 never uses this byte, so it can stand between words.
 _SEPARATOR = b"\xff"
 # The stored input for whose distinct words one bucket of the table is made.
 _BYTES_PER_BUCKET = 256 * 2**20
+_IDS_AT_ONCE = 2**18
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
@@ -53,26 +53,23 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text"
     return blocks.join(table, partial(_place_ids, buckets, vocabulary.id_type), schema)
 
 
-def piece_table(spark: SparkSession, tokenizer: str | None = None) -> DataFrame:
-    """Each ``id`` of a vocabulary with the bytes of its ``piece``."""
-    pieces = list(Vocabulary(tokenizer).pieces().items())
-    return literal_rows(spark, pieces, T.StructType.fromDDL("id int, piece binary"))
-
-
 def decode(encoded: DataFrame, tokenizer: str | None = None, ids_col: str = "ids") -> DataFrame:
-    """Replace each row's token ids by the ``text`` that they spell, special tokens included.
+    """Add the ``text`` that each row's token ids spell, special tokens included.
+
+    The ids are hash-joined with the table of pieces. A vocabulary has a fixed size, so that table
+    goes to every task, and the join runs on whole columns of ids without a shuffle.
 
     A null or empty list gives an empty text. As in the tokenizers library, unknown and null ids
     are skipped, and bytes that are not UTF-8 become U+FFFD. Repeated rows stay repeated.
     """
-    others = encoded.drop(ids_col, "text")
-    row = F.struct(F.lit(True), *map(column, others.columns)).alias("row")
-    tokens = encoded.select(row, F.posexplode_outer(column(ids_col)).alias("position", "id"))
-    tokens = tokens.select(F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"), "id")
-    # The vocabulary has a fixed size, and a broadcast join leaves the tokens in their order.
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-    schema = others.schema.toNullable().add("text", T.StringType())
-    return pieces.select("row", "piece").mapInArrow(partial(_join_pieces, schema.names), schema)
+    pieces = Vocabulary(tokenizer).piece_table()
+
+    def spell(ids: pa.Array) -> pa.Array:
+        lengths = ids.value_lengths().fill_null(0).to_numpy()
+        runs = bounded_runs(lengths, _IDS_AT_ONCE)
+        return pa.concat_arrays([_join_pieces(ids[run], lengths[run], pieces) for run in runs])
+
+    return encoded.withColumn("text", F.arrow_udf(spell, "string")(column(ids_col)))
 
 
 def _separated(words: pa.ListArray) -> pa.Array:
@@ -122,29 +119,7 @@ def _place_ids(buckets: int, id_type: np.dtype, block: Block) -> pa.Table:
     return pa.table(block.rows).append_column("ids", placed).remove_column(0)
 
 
-def _join_pieces(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join consecutive pieces into texts. A text starts at each piece that carries a row."""
-    rows: list[pa.StructArray] = []
-    starts: list[int] = []
-    spelt = bytearray()
-
-    def finished() -> pa.RecordBatch:
-        ends = [*starts[1:], len(spelt)]
-        texts = [spelt[start:end].decode(errors="replace") for start, end in zip(starts, ends)]
-        return pa.record_batch([*pa.concat_arrays(rows).flatten()[1:], pa.array(texts)], names)
-
-    for batch in batches:
-        pieces = batch["piece"].fill_null(b"")
-        joined = pc.binary_join(lists_of([len(pieces)], pieces), b"")[0].as_py()
-        firsts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy()
-        places = offsets_of(pc.binary_length(pieces).to_numpy())[firsts]
-        if len(firsts) and len(spelt) + ROW_BYTES * len(starts) >= PIECE_BYTES:
-            spelt += joined[: places[0]]
-            yield finished()
-            rows, starts, spelt = [], [], bytearray()
-            joined, places = joined[places[0] :], places - places[0]
-        rows.append(batch["row"].take(firsts))
-        starts += (places + len(spelt)).tolist()
-        spelt += joined
-    if starts:
-        yield finished()
+def _join_pieces(ids: pa.ListArray, lengths: np.ndarray, pieces: pa.RecordBatch) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), pieces["id"])
+    spelt = pc.binary_join(lists_of(lengths, pieces["piece"].take(matches).fill_null(b"")), b"")
+    return pa.array([text.decode(errors="replace") for text in spelt.to_pylist()], pa.string())

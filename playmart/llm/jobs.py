@@ -117,9 +117,9 @@ def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the documents and decode them again; digest the ids and the decoded text."""
-    encoded = bpe.encode(_texts(spark, data_dir))
-    decoded = bpe.decode(encoded.select("*", _n_tokens(), _ids_sha256().alias("ids_sha256")))
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    decoded = bpe.decode(bpe.encode(_texts(spark, data_dir)))
+    digests = [_ids_sha256().alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
+    return decoded.select("doc_id", _n_tokens(), *digests)
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,8 @@ class Vocabulary:
         self.largest_id = max(self._tokens())
         self.id_type = np.dtype("<u2" if self.largest_id < 2**16 else "<u4")
 
-    def pieces(self) -> dict[int, bytes]:
-        """The bytes that each id stands for."""
+    def piece_table(self) -> pa.RecordBatch:
+        """Each ``id`` with the bytes of the ``piece`` that it stands for."""
         others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
         byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(others)}
@@ -69,7 +69,8 @@ class Vocabulary:
             spelt = [byte_of.get(character) for character in token]
             return token.encode() if None in spelt else bytes(spelt)
 
-        return {token_id: piece(token) for token_id, token in self._tokens().items()}
+        ids, tokens = zip(*self._tokens().items())
+        return pa.record_batch({"id": pa.array(ids, pa.int32()), "piece": list(map(piece, tokens))})
 
     def _tokens(self) -> dict[int, str]:
         settings = json.loads(self.definition)
