@@ -34,11 +34,21 @@ def from_epoch_ms(ms: Column | str) -> Column:
     return F.when(in_range, F.timestamp_add("MILLISECOND", ms, _epoch()))
 
 
+def from_epoch_micros(micros: Column | str) -> Column:
+    """Epoch microseconds as a timestamp without zone."""
+    return F.timestamp_add("MICROSECOND", as_column(micros), _epoch())
+
+
 def epoch_seconds(moment: Column | str) -> Column:
     """Whole seconds from 1970 to a timestamp without zone, negative before."""
     return F.timestamp_diff("SECOND", _epoch(), moment)
 
 
+def epoch_micros(moment: Column | str) -> Column:
+    """Microseconds from 1970 to a timestamp without zone, negative before."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), moment)
+
+
 def utc_date(ms: Column | str) -> Column:
     """The date on which epoch milliseconds fall."""
     return F.date_from_unix_date(floor_div(ms, DAY_MS).try_cast("int"))

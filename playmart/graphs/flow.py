@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.graphs.page_rank import page_rank
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, tiled_join
 from playmart.operators.numbering import with_row_numbers
 from playmart.operators.plays import plays
 from playmart.operators.relational import union_all
@@ -42,7 +42,7 @@ def transitions(items: DataFrame) -> list[DataFrame]:
     steps = materialize(crowded.intersect(crowded.withColumn("item", step_before)))
 
     def direct(leading: DataFrame) -> DataFrame:
-        pairs = leading.join(following.hint("merge"), _STEP)
+        pairs = tiled_join(leading, following, _STEP, ("node", "follower"))
         return _edges(pairs.where(F.col("node") != F.col("follower")), "node", "follower")
 
     if steps.isEmpty():

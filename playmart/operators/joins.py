@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.layout import with_origin
-from playmart.operators.relational import filled, literal_rows
+from playmart.operators.relational import filled, literal_rows, union_labelled
 from playmart.schemas import BIGINT, INT, columns
 from playmart.scratch import cached, materialize
 from playmart.session import broadcast_threshold, estimated_bytes, shuffle_partitions
@@ -29,6 +29,9 @@ MAX_HOT_KEYS = 10_000
 
 TILE_ROWS = 1000
 
+# The most key hashes, of eight bytes each, that are broadcast to thin out a lookup.
+MAX_WANTED_KEYS = 2_000_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows``, and measuring them confirms that they are small."""
@@ -84,8 +87,28 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
-    joined = _salted(rows, keys, hot).join(_copied(lookup, keys, hot), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    copied = _copied(lookup, rows.select(*keys).schema, hot)
+    return _salted(rows, keys, hot).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def batch_lookups(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """An inner ``lookup_join`` for batches of rows that are small beside a stored ``lookup``.
+
+    The lookup is measured once. If it is too large to broadcast, it is thinned to a batch's keys as
+    it is scanned, so only rows that match are ever shuffled or sorted.
+    """
+    if fits_broadcast(lookup):
+        return lambda rows: rows.join(F.broadcast(lookup), list(keys))
+
+    def join(rows: DataFrame) -> DataFrame:
+        key = _key_hash(rows.select(*keys).schema)
+        wanted = rows.select(key).distinct()
+        if wanted.count() > MAX_WANTED_KEYS:
+            return lookup_join(rows, lookup, keys)
+        thinned = lookup.select("*", key).join(F.broadcast(wanted), "_key", "left_semi")
+        return lookup_join(rows, thinned.drop("_key"), keys)
+
+    return join
 
 
 @contextmanager
@@ -100,48 +123,57 @@ def repeated_lookups(
     if fits_broadcast(sized_like):
         yield lambda lookup: rows.join(F.broadcast(lookup), list(keys))
         return
-    hot, on = hot_keys(rows, keys), [*keys, "_salt"]
+    hot, on, key_types = hot_keys(rows, keys), [*keys, "_salt"], rows.select(*keys).schema
     spread = _salted(rows, keys, hot).repartition(shuffle_partitions(rows.sparkSession), *on)
     with cached(spread.sortWithinPartitions(*on)) as placed:
-        yield lambda lookup: placed.join(_copied(lookup, keys, hot), on).drop("_salt")
+        yield lambda lookup: placed.join(_copied(lookup, key_types, hot), on).drop("_salt")
+
+
+def _key_hash(key_types: T.StructType) -> Column:
+    """Equal numbers of different types hash differently, so both sides hash them as one type."""
+    return F.xxhash64(*(F.col(f.name).try_cast(f.dataType) for f in key_types)).alias("_key")
 
 
-def _with_ways(side: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+def _with_ways(side: DataFrame, key_types: T.StructType, hot: DataFrame) -> DataFrame:
+    marked = side.select("*", _key_hash(key_types)).join(F.broadcast(hot), "_key", "left")
     return marked.drop("_key").withColumn("_ways", F.coalesce("_ways", F.lit(1)))
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    marked = _with_ways(with_origin(rows), keys, hot)
+    marked = _with_ways(with_origin(rows), rows.select(*keys).schema, hot)
     return marked.withColumn("_salt", F.pmod("_origin", "_ways")).drop("_origin", "_ways")
 
 
-def _copied(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def _copied(lookup: DataFrame, key_types: T.StructType, hot: DataFrame) -> DataFrame:
     salts = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     # A sort-merge join spills where a hash table would run out of memory.
-    return _with_ways(lookup, keys, hot).withColumn("_salt", salts).drop("_ways").hint("merge")
+    return _with_ways(lookup, key_types, hot).withColumn("_salt", salts).drop("_ways").hint("merge")
 
 
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str]
 ) -> DataFrame:
-    """Inner equi-join for keys that can have many rows on both sides, each read twice.
+    """Inner equi-join for keys that can have many rows on either side or both, each read twice.
 
     A crowded key's rows are hashed into strips by their side's column of ``ids``, and each pair of
     strips is joined on its own, so that no task has to produce all rows of the key.
     """
-    strips = F.ceil(F.count("*") / (2 * TILE_ROWS)).alias("_strips")
-    sizes = left.select(*keys).union(right.select(*keys)).groupBy(*keys).agg(strips)
-    crowded = materialize(sizes.where(F.col("_strips") > 1))
+    sides = union_labelled("_side", {"_row": left.select(*keys), "_column": right.select(*keys)})
+    strips = [
+        F.ceil(F.count_if(F.col("_side") == side) / TILE_ROWS).alias(f"{side}s")
+        for side in ("_row", "_column")
+    ]
+    sizes = sides.groupBy(*keys).agg(*strips)
+    crowded = materialize(sizes.where(F.greatest("_rows", "_columns") > 1))
     tile = [*keys, "_row", "_column"]
 
     def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        count = F.coalesce("_strips", F.lit(1))
+        n_own, n_other = (F.greatest(f"{name}s", F.lit(1)) for name in (own, other))
         return (
             lookup_join(side, crowded, keys, "left")
-            .withColumn(own, F.pmod(F.xxhash64(row_id), count))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), count - 1)))
-            .drop("_strips")
+            .withColumn(own, F.pmod(F.xxhash64(row_id), n_own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .drop("_rows", "_columns")
             # A fixed width stops Spark from merging tiles, which are small only on the way in.
             .repartition(shuffle_partitions(side.sparkSession), *tile)
         )

@@ -2,30 +2,88 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from playmart.functions.times import epoch_micros
+from playmart.session import is_plain_scan, shuffle_partitions
 
-from playmart.session import is_plain_scan
+_SAMPLED_PER_RANGE = 200
+_MAX_SAMPLED = 1_000_000
+# Ranges get at least this many rows to keep cores busy, and this many to fill files.
+_ROWS_PER_TASK = 20_000
+_ROWS_PER_FILE = 2_000_000
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
     """Add ``_origin``: a number that tells where each row came from, by which to split a hot key.
 
-    Unlike a hash of the content, it tells identical rows apart. Unlike a random number, it is the
-    same when a lost task is run again. Rows straight from files always come in the same order, so
-    each run of 1,024 is an origin of its own. After a shuffle only a row's partition is certain.
+    Unlike a random number, it is the same when a lost task is run again. Rows straight from files
+    always come in the same order, so each run of 1,024 is an origin of its own. After a shuffle
+    only a row's partition is certain, and its ids and times tell it from others there.
     """
     if is_plain_scan(rows):
         return rows.withColumn("_origin", F.hash(F.shiftright(F.monotonically_increasing_id(), 10)))
-    return rows.withColumn("_origin", F.spark_partition_id())
+    exact = [f.name for f in rows.schema if isinstance(f.dataType, (T.IntegralType, T.DatetimeType))]
+    return rows.withColumn("_origin", F.hash(F.lit(0), *exact).bitwiseXOR(F.spark_partition_id()))
 
 
-def split_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
+def split_by_range(rows: DataFrame, *order: Column | str, parts: int | None = None) -> DataFrame:
     """Partitions that cover consecutive ranges of ``order`` and share at most their end values.
 
-    The rows' origin breaks ties, so a hot value is cut across tasks like any other range.
+    The rows' origin breaks ties, so a hot value is cut across tasks like any other range. Spark
+    computes the rows twice, first to sample them; ``TimeRanges`` avoids that.
+    """
+    width = [] if parts is None else [parts]
+    return with_origin(rows).repartitionByRange(*width, *order, "_origin").drop("_origin")
+
+
+class TimeRanges:
+    """Ranges of a timestamp column that hold equal shares of ``like``, drawn from a sample.
+
+    They can split rows that are costly to compute but are timed much as some cheap ones are.
     """
-    return with_origin(rows).repartitionByRange(*order, "_origin").drop("_origin")
+
+    def __init__(self, like: DataFrame, column: str) -> None:
+        spark, n_rows = like.sparkSession, like.count()
+        busy = min(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+        parts = min(shuffle_partitions(spark), max(busy, math.ceil(n_rows / _ROWS_PER_FILE)))
+        self._position = F.coalesce(epoch_micros(column), F.lit(-(2**63)))
+        self._bounds = np.empty(0, np.int64)
+        if parts > 1:
+            share = min(_SAMPLED_PER_RANGE * parts, _MAX_SAMPLED, n_rows) / n_rows
+            sample = np.sort(like.sample(share, seed=1).select(self._position).toArrow()[0])
+            self._bounds = sample[len(sample) * np.arange(1, parts) // parts]
+
+    @property
+    def has_hot_moment(self) -> bool:
+        """Whether one moment, or null, fills a range or more."""
+        return len(np.unique(self._bounds)) < len(self._bounds)
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """A partition per range, null first. Only the rows of a hot moment are cut across some."""
+        n_bounds, part, position = len(self._bounds), F.col("_part"), F.col("_position")
+        bounds = _numbers(self._bounds)
+        placed = rows.withColumns({"_position": self._position, "_part": F.lit(0)})
+        # A binary search for the number of bounds below each row.
+        for step in reversed([2**bit for bit in range(n_bounds.bit_length())]):
+            passed = F.get(bounds, part + (step - 1)) < position
+            placed = placed.withColumn("_part", part + F.when(passed, step).otherwise(0))
+        if self.has_hot_moment:
+            n_equal = np.searchsorted(self._bounds, self._bounds, "right") - np.arange(n_bounds)
+            turn = F.pmod("_origin", F.get(_numbers(n_equal), part) + 1).cast("int")
+            onward = F.when(F.get(bounds, part) == position, turn).otherwise(0)
+            placed = with_origin(placed).withColumn("_part", part + onward)
+        return placed.select(*rows.columns, part).repartitionById(n_bounds + 1, part).drop("_part")
+
+
+def _numbers(values: np.ndarray) -> Column:
+    """An array constant. Going through text saves a call to the JVM for each element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
 def gather_by(rows: DataFrame, group: Column) -> DataFrame:

@@ -39,14 +39,19 @@ def with_row_numbers(
     order: Sequence[Column | str],
     keys: Sequence[str] = (),
     after: int = 0,
+    arranged: bool = False,
 ) -> DataFrame:
     """Number the rows of each group of non-null ``keys`` in ``order``, from ``after + 1`` on.
 
     This equals ``row_number()`` over a window, but a group may be as large as the table: rows are
     sorted into ranges, and each range continues the count of those before it. The sorted ranges
     are checkpointed, because sampling could draw other boundaries if they were computed twice.
+
+    Args:
+        arranged: the partitions of ``rows`` are such ranges already.
     """
-    ranges = split_by_range(rows, *keys, *order).sortWithinPartitions(*keys, *order)
+    ranges = rows if arranged else split_by_range(rows, *keys, *order)
+    ranges = ranges.sortWithinPartitions(*keys, *order)
     placed = checkpoint(
         ranges.withColumns({"_range": F.spark_partition_id(), "_place": _position_in_partition()})
     )

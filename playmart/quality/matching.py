@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import round_whole
 from playmart.functions.text import normalize, one_edit_keys
 from playmart.functions.times import utc_date
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, tiled_join
 from playmart.operators.plays import TRACK_KEY, catalog_tracks, plays, plays_and_listeners
 from playmart.operators.relational import filled
 from playmart.scratch import materialize, materialize_all
@@ -128,7 +128,8 @@ def _similar_titles(missed: DataFrame, songs: DataFrame) -> DataFrame:
 
     # A title has as many keys as characters, so only its hash travels with them.
     wanted, known = titles(missed, "title"), titles(songs, "known_title")
-    sharing_a_key = keys(wanted, "title").join(keys(known, "known_title").hint("merge"), "key")
+    sides = keys(wanted, "title"), keys(known, "known_title")
+    sharing_a_key = tiled_join(*sides, ["key"], ("title_hash", "known_title_hash"))
     pairs = sharing_a_key.drop("key").distinct()
     return materialize(
         pairs.join(wanted, "title_hash")

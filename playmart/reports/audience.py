@@ -68,7 +68,7 @@ def rolling_listeners(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) ->
 
     # At most `longest` rows per day are left here, so one task can fill in the silent days.
     in_order = Window.orderBy("day", "lasts")
-    last_day = F.max("day").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    last_day = F.max("day").over(Window.partitionBy())
     silence = F.datediff(F.lead("day").over(in_order), "day")
     reach = F.least(F.greatest("lasts", silence) - 1, F.datediff(last_day, "day"))
     aged = spans.withColumn("reach", reach).withColumn(

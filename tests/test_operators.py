@@ -1,14 +1,17 @@
 """The building blocks against the plain joins and windows that they stand in for."""
 
 import random
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playmart.functions.times import epoch_micros, from_epoch_ms
 from playmart.operators import joins, layout, numbering, ordered, relational
-from playmart.scratch import materialize, shared_folder
+from playmart.scratch import advance, materialize, release, shared_folder
 from tests.helpers import bag, frame, plan_of
 
 
@@ -55,8 +58,40 @@ def test_copies_within_one_file_are_spread(spark, no_broadcast, many_partitions)
 
 
 def test_origins_do_not_rely_on_the_order_after_a_shuffle(skewed):
-    shuffled = layout.with_origin(materialize(skewed).distinct().where("id > 5"))
-    assert shuffled.where(F.col("_origin") != F.spark_partition_id()).isEmpty()
+    shuffled = materialize(skewed).repartition(3, "key")
+    one, other = (layout.with_origin(shuffled.sortWithinPartitions(F.rand(n))) for n in (1, 2))
+    assert bag(one) == bag(other)
+
+
+def test_a_hot_key_that_a_shuffle_has_gathered_is_spread(spark, skewed, no_broadcast, many_partitions):
+    gathered = skewed.repartition(3, "key")
+    joined = joins.lookup_join(gathered, spark.range(500).toDF("key"), ["key"])
+    assert largest_partition(joined) < 20_000
+
+
+def test_salted_keys_may_differ_in_type(spark, skewed, no_broadcast):
+    lookup = frame(spark, "key int", [(0,), (7,)])
+    assert joins.lookup_join(skewed, lookup, ["key"]).count() == skewed.join(lookup, "key").count()
+
+
+def test_a_batch_shuffles_only_the_lookup_rows_that_it_names(spark, no_broadcast):
+    join = joins.batch_lookups(materialize(spark.range(10_000).toDF("key")), ["key"])
+    joined = join(frame(spark, "key int", [(7,), (7,), (None,), (-1,)]))
+    assert bag(joined) == bag([(7,), (7,)])
+    assert re.search(r"(?s)Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", plan_of(joined))
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_time_ranges_are_ordered_and_even(spark, hot):
+    row = F.col("id")
+    ms = F.when(row % 3 == 0, 0).when(row % 6 != 1, row - 500) if hot else row - 500
+    moments = materialize(spark.range(180_000).select(from_epoch_ms(ms).alias("at")))
+    ranges = layout.TimeRanges(moments, "at")
+    position = F.coalesce(epoch_micros("at"), F.lit(-(10**9)))
+    parts = ranges.split(moments).groupBy(F.spark_partition_id())
+    _, lows, highs, sizes = zip(*sorted(parts.agg(F.min(position), F.max(position), F.count("*")).collect()))
+    assert all(high <= low for high, low in zip(highs, lows[1:]))
+    assert sum(sizes) == 180_000 and max(sizes) < 2 * 180_000 / len(sizes)
 
 
 def test_a_lookup_that_compresses_well_is_not_broadcast(spark, skewed, monkeypatch):
@@ -90,6 +125,8 @@ def test_new_keys_follow_three_valued_logic(spark, target, admitted):
 
     offered = keys(["a", "b", "b", None])
     assert bag(joins.new_keys_only(offered, keys(target), "key")) == bag(keys(admitted))
+    report = (len(set(target)), len(admitted), admitted.count(None), len(set(admitted) - {None}))
+    assert bag(joins.admission_report(offered, keys(target), "key")) == bag([report])
 
 
 def test_ranges_cut_through_a_hot_value(skewed, many_partitions):
@@ -139,6 +176,17 @@ def test_unseen_rows_take_nulls_as_equal(spark):
     assert bag(relational.unseen_rows(offered, seen, ["key"], ["a"])) == bag([(2, 3)])
 
 
+def test_a_loop_frees_its_own_scratch_tables_only(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = advance(given, given.where("id > 0"))
+    files = [Path(name.removeprefix("file://")) for name in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    second = advance(first, first.where("id > 1"))
+    release(given, first)
+    assert (given.count(), second.count()) == (3, 1) and not any(file.exists() for file in files)
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

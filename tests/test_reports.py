@@ -1,7 +1,14 @@
 """Listening reports."""
 
+from datetime import timedelta
+
+import pytest
+
+from playmart.functions.times import DAY_MS, SECOND_MS
 from playmart.reports import jobs, sql
-from tests.helpers import assert_matches_sql, job_cases
+from tests.helpers import assert_matches_sql, bag, job_cases
+from tests.listening_data import play
+from tests.messy_data import FIRST_DAY, FIRST_MS, moment, write_dataset
 
 
 @job_cases(
@@ -29,3 +36,51 @@ from tests.helpers import assert_matches_sql, job_cases
 )
 def test_job_matches_its_sql(spark, data_dir, job, statement):
     assert_matches_sql(job(spark, data_dir), statement, data_dir)
+
+
+def ms(day, second=0):
+    return FIRST_MS + day * DAY_MS + second * SECOND_MS
+
+
+def at(day, second=0):
+    return moment(ms(day, second))
+
+
+def on(day):
+    return FIRST_DAY + timedelta(day)
+
+
+# User 1 skips a track, upgrades, and is back on days 1 and 3. User 2 comes once.
+SMALL_LOG = [
+    play(1, 10, 0, "A", ts=ms(0), length=100.0, level="free"),
+    play(1, 10, 1, "B", ts=ms(0, 29), length=71.0, level="free"),
+    play(1, 10, 2, None, ts=ms(0, 59), page="Upgrade"),
+    play(1, 10, 3, None, ts=ms(0, 60), page="Submit Upgrade"),
+    play(1, 11, 0, "A", ts=ms(1), length=100.0, level="paid"),
+    play(1, 12, 0, "A", ts=ms(3), length=100.0, level="paid"),
+    play(2, 20, 0, "A", ts=ms(0, 100), length=100.0, level="free"),
+]
+
+WORKED_BY_HAND = {
+    jobs.active_listeners: [(on(0), 2, 2, 2), (on(1), 1, 2, 2), (on(2), 0, 2, 2), (on(3), 1, 2, 2)],
+    jobs.listening_streaks: [(1, 2, 2, on(0), 1), (2, 1, 1, on(0), 0)],
+    jobs.cohort_retention: [(on(0), 0, 2, 2, 1.0)],
+    jobs.track_skip_rates: [("A", "Only Song", 4, 1, 1, 1.0), ("B", "Only Song", 1, 1, 0, 0.0)],
+    jobs.peak_concurrent_plays: [(on(0), 2, at(0, 29)), (on(1), 1, at(1)), (on(3), 1, at(3))],
+    jobs.upgrade_funnel: [
+        (1, at(0), at(0, 59), at(0, 60), at(1), 4),
+        (2, at(0, 100), None, None, None, 1),
+    ],
+    jobs.session_summary: [
+        (1, 10, at(0), at(0, 60), 4, 2, "NextSong", "Submit Upgrade"),
+        (1, 11, at(1), at(1), 1, 1, "NextSong", "NextSong"),
+        (1, 12, at(3), at(3), 1, 1, "NextSong", "NextSong"),
+        (2, 20, at(0, 100), at(0, 100), 1, 1, "NextSong", "NextSong"),
+    ],
+}
+
+
+@pytest.mark.parametrize("job", WORKED_BY_HAND, ids=lambda job: job.__name__)
+def test_job_gives_what_was_worked_out_by_hand(spark, tmp_path, job):
+    result = job(spark, write_dataset(tmp_path, activity_log=SMALL_LOG))
+    assert bag(result) == bag(WORKED_BY_HAND[job])
