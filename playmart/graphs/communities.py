@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join, repeated_lookups
 from playmart.operators.plays import plays
-from playmart.scratch import materialize
+from playmart.scratch import advance, materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +35,13 @@ def listening_counts(events: DataFrame) -> DataFrame:
     return materialize(counts.agg(F.count("*").alias("plays")))
 
 
-def find_communities(heard: DataFrame, max_passes: int = 10, min_gain: float = 0.02) -> Communities:
+def find_communities(heard: DataFrame, min_gain: float = 0.02) -> Communities:
     """Split the graph of ``listening_counts`` by bipartite modularity (Barber, 2007).
 
     Every artist starts alone. Then all users, and all artists in turn, move to the community that
     adds most to the modularity. Artists meet only through listeners, never in pairs, so a pass is
-    linear in the counts. The search ends once a pass gains less than ``min_gain``.
+    linear in the counts. The search ends once a pass gains less than the share ``min_gain``, as one
+    must, since no move lowers the modularity and it cannot exceed 1.
     """
     # The root damps repeated plays. Whole numbers make sums, and thus ties, reproducible.
     weight = F.round(F.sqrt("plays") * 100).cast("long").alias("weight")
@@ -56,17 +57,18 @@ def find_communities(heard: DataFrame, max_passes: int = 10, min_gain: float = 0
     edges = materialize(edges)
 
     artists = strengths["artist"].withColumn("community", F.xxhash64("artist"))
-    modularity = float("-inf")
+    users, modularity = strengths["user_id"], float("-inf")
     with (
         repeated_lookups(edges, ["artist"], strengths["artist"]) as by_artist,
         repeated_lookups(edges, ["user_id"], strengths["user_id"]) as by_user,
     ):
-        for _ in range(max_passes):
-            users = _best_communities("user_id", artists, by_artist, total)
-            artists = _best_communities("artist", users, by_user, total)
+        while True:
+            users = advance(users, _best_communities("user_id", artists, by_artist, total))
+            artists = advance(artists, _best_communities("artist", users, by_user, total))
             before, modularity = modularity, (artists.agg(F.sum("gain")).first()[0] or 0) / total
-            if modularity - before <= min_gain * modularity:
+            if modularity - before <= min_gain * abs(modularity):
                 break
+    release(edges)
     log.info("found communities with a modularity of %.3f", modularity)
     return Communities(
         users.select("user_id", "community"), artists.select("artist", "community"), modularity
@@ -85,7 +87,7 @@ def _best_communities(
     )
     gain = (F.col("weight") - F.col("volume") / total * F.col("strength")).alias("gain")
     best = ties.groupBy(side, "strength").agg(F.max(F.struct(gain, "community")).alias("best"))
-    return materialize(best.select(side, "strength", "best.*"))
+    return best.select(side, "strength", "best.*")
 
 
 def describe_artists(events: DataFrame) -> DataFrame:

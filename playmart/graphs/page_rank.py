@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup_join, repeated_lookups
 from playmart.operators.relational import literal_rows, union_all
 from playmart.schemas import BIGINT, DOUBLE, columns
-from playmart.scratch import materialize, materialize_all
+from playmart.scratch import advance, materialize, materialize_all
 
 # The node that holds the score which all nodes share evenly. Real nodes count from 1.
 _POOL = 0
@@ -84,9 +84,10 @@ def _walk(amounts: DataFrame, legs: Sequence[DataFrame], iterations: int) -> Dat
             stack.enter_context(repeated_lookups(leg, ["source"], leg.select("source").distinct()))
             for leg in legs
         ]
+        stored = amounts
         for done, join in enumerate(joins * iterations):
             if done and done % _JOINS_PER_JOB == 0:
-                amounts = materialize(amounts)
+                amounts = stored = advance(stored, amounts)
             arrivals = join(amounts).groupBy(F.col("target").alias("source"))
             amounts = arrivals.agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
-        return materialize(amounts)
+        return advance(stored, amounts)

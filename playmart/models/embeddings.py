@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.models.evaluation import NotConvergedError
+from playmart.operators.joins import lookup_join, tiled_join
 from playmart.operators.numbering import with_row_numbers
 from playmart.operators.plays import plays
 from playmart.operators.relational import filled, rows_of
@@ -14,6 +15,10 @@ from playmart.scratch import materialize
 
 _TRACK = ["artist", "song"]
 
+_FIRST_ITERATIONS = 6
+_CONFIDENCE = 20.0
+_REGULARISATION = 0.1
+
 
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two arrays, which for unit vectors is their cosine similarity."""
@@ -21,13 +26,26 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 
 def track_vectors(
-    events: DataFrame, dimensions: int = 16, reach: int = 3, iterations: int = 4
+    events: DataFrame,
+    dimensions: int = 16,
+    reach: int = 3,
+    blocks: int = 8,
+    tolerance: float = 0.005,
+    max_iterations: int = 200,
 ) -> DataFrame:
     """Each track's ``plays`` and unit ``vector``; null if it was never played near another track.
 
     The vectors factorise the matrix of how often two tracks are at most ``reach`` items apart in a
     session. Alternating least squares keeps them distributed, whereas Word2Vec would hold the
     vectors of all tracks on every machine.
+
+    Args:
+        blocks: the number of tasks that share the vectors. Raise it with the number of tracks; it
+            also fixes the random start.
+        tolerance: training has converged once an iteration lowers the loss by less than this share.
+
+    Raises:
+        NotConvergedError: if that takes more than ``max_iterations``.
     """
     played = plays(events, *_TRACK)
     counts = played.groupBy(*_TRACK).agg(F.count("*").alias("plays"))
@@ -36,20 +54,19 @@ def track_vectors(
     if nearness.isEmpty():
         return tracks.drop("id").withColumn("vector", F.lit(None).cast("array<double>"))
 
-    blocks = nearness.rdd.getNumPartitions()
-    model = ALS(
+    learner = ALS(
         userCol="id",
         itemCol="neighbour",
         ratingCol="nearness",
         implicitPrefs=True,
         rank=dimensions,
-        maxIter=iterations,
-        alpha=20.0,
-        regParam=0.1,
+        alpha=_CONFIDENCE,
+        regParam=_REGULARISATION,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=1,
-    ).fit(nearness)
+    )
+    model = _converged(learner, nearness, tolerance, max_iterations)
     factors = model.userFactors.withColumn("norm", F.sqrt(dot("features", "features")))
     vectors = factors.where(F.col("norm") > 0).select(
         "id", F.transform("features", lambda value: value / F.col("norm")).alias("vector")
@@ -57,21 +74,51 @@ def track_vectors(
     return tracks.join(vectors, "id", "left").drop("id")
 
 
+def _converged(learner: ALS, nearness: DataFrame, tolerance: float, max_iterations: int) -> ALSModel:
+    """Spark's ALS cannot be resumed, so it is run for twice as long until that gains little."""
+    iterations, before = _FIRST_ITERATIONS, float("inf")
+    while iterations <= max_iterations:
+        model = learner.setMaxIter(iterations).fit(nearness)
+        loss = _loss(model, nearness)
+        if before - loss <= tolerance * loss * iterations / 2:
+            return model
+        iterations, before = 2 * iterations, loss
+    raise NotConvergedError(f"the track vectors did not settle in {max_iterations} iterations")
+
+
+def _loss(model: ALSModel, nearness: DataFrame) -> float:
+    """What implicit ALS minimises (Hu et al., 2008), over all pairs but without listing them."""
+    sides = model.userFactors.toDF("id", "own"), model.itemFactors.toDF("neighbour", "other")
+    pairs = lookup_join(nearness, sides[0], ["id"])
+    pairs = lookup_join(pairs, sides[1], ["neighbour"], skewed_like=nearness)
+    score, confidence = F.col("score"), 1 + _CONFIDENCE * F.col("nearness")
+    penalty = _REGULARISATION * (dot("own", "own") + dot("other", "other"))
+    scored = pairs.withColumn("score", dot("own", "other"))
+    observed = scored.agg(F.sum(confidence * (1 - score) ** 2 - score**2 + penalty)).first()[0]
+
+    def gram_matrix(factors: DataFrame) -> dict[int, float]:
+        vector = F.col(factors.columns[1])
+        products = F.flatten(F.transform(vector, lambda a: F.transform(vector, lambda b: a * b)))
+        return dict(factors.select(F.posexplode(products)).groupBy("pos").sum("col").collect())
+
+    own, other = map(gram_matrix, sides)
+    return observed + sum(own[cell] * other[cell] for cell in own)
+
+
 def _nearness(played: DataFrame, reach: int) -> DataFrame:
     """How often two tracks are near in a session, on a log scale; closer meetings count more."""
-    # A position holds one track, which also removes redelivered rows.
+    # Redelivered rows count once, but listeners who share a session each keep their track.
     session = F.xxhash64("user_id", "session_id").alias("session")
-    sequence = materialize(
-        played.where(filled("session_id", "item_in_session"))
-        .groupBy(session, F.col("item_in_session").cast("long").alias("item"))
-        .agg(F.min("id").alias("id"))
-    )
+    placed = played.where(filled("session_id", "item_in_session"))
+    item = F.col("item_in_session").cast("long").alias("item")
+    sequence = materialize(placed.select(session, item, "id").distinct())
     looking_ahead = sequence.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(reach))))
-    near = (
-        looking_ahead.withColumn("item", F.col("item") + F.col("distance"))
-        .join(sequence.withColumnRenamed("id", "later"), ["session", "item"])
-        .where(F.col("id") != F.col("later"))
-    )
+    near = tiled_join(
+        looking_ahead.withColumn("item", F.col("item") + F.col("distance")),
+        sequence.withColumnRenamed("id", "later"),
+        ["session", "item"],
+        ("id", "later"),
+    ).where(F.col("id") != F.col("later"))
     both_ways = rows_of(id=[F.col("id"), F.col("later")], neighbour=[F.col("later"), F.col("id")])
     return materialize(
         near.select(both_ways, "distance")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import floor_div
 from playmart.functions.times import DAY_MS
 
-log = logging.getLogger(__name__)
+
+class NotConvergedError(RuntimeError):
+    """Training used up its iterations while the model was still changing."""
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,8 @@ class Evaluated:
     baseline: float | None
 
     def reported(self) -> DataFrame:
-        """Log the metric beside the baseline's, and return the rows."""
-        log.info("%s: %s (baseline: %s)", self.metric, self.value, self.baseline)
+        """Write the metric beside the baseline's to standard error, and return the rows."""
+        print(f"{self.metric}: {self.value} (baseline: {self.baseline})", file=sys.stderr)
         return self.rows
 
 

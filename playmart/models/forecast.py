@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import floor_div
@@ -13,9 +13,6 @@ from playmart.scratch import materialize
 
 LEVELS = ["free", "paid"]
 
-# Days that are older than this many half-lives would weigh under a millionth.
-_HALF_LIVES_KEPT = 20
-
 
 def hourly_plays(events: DataFrame, held_out_days: int = 7, half_life_days: int = 28) -> Evaluated:
     """Forecast each level's hourly plays in the log's last ``held_out_days`` from those before.
@@ -33,14 +30,12 @@ def hourly_plays(events: DataFrame, held_out_days: int = 7, half_life_days: int
     day = floor_div("hour", 24)
     first_day, end_day = counts.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day) + 1)).first()
     cutoff = end_day - held_out_days if first_day < end_day else end_day
-    oldest = max(min(first_day, cutoff), cutoff - _HALF_LIVES_KEPT * half_life_days)
 
-    known = day < cutoff
-    weight = F.when(known, F.pow(F.lit(0.5), (cutoff - day) / half_life_days))
-    series = _every_hour(counts, oldest, end_day).withColumn("forecast", _seasonal_mean(weight))
+    history, future = counts.where(day < cutoff), _every_hour(counts, cutoff, end_day)
+    series = _with_forecast(future, history, first_day, cutoff, 0.5 ** (1 / half_life_days))
     mean = F.try_divide(F.sum("actual"), F.lit(24 * (cutoff - first_day)))
-    baselines = counts.where(known).groupBy("level").agg(mean.alias("baseline"))
-    held_out = materialize(series.where(~known).join(baselines, "level", "left").fillna(0))
+    baselines = history.groupBy("level").agg(mean.alias("baseline"))
+    held_out = materialize(series.join(baselines, "level", "left").fillna(0))
 
     errors = [F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "baseline")]
     hour_start = from_epoch_ms(F.col("hour") * HOUR_MS).alias("hour_start")
@@ -55,11 +50,31 @@ def _every_hour(counts: DataFrame, first_day: int, end_day: int) -> DataFrame:
     return grid.join(counts, ["level", "hour"], "left").fillna({"actual": 0})
 
 
-def _seasonal_mean(weight: Column) -> Column:
-    def mean_by(*keys: Column | str) -> Column:
-        peers = Window.partitionBy(*keys)
-        return F.try_divide(F.sum(weight * F.col("actual")).over(peers), F.sum(weight).over(peers))
+def _with_forecast(
+    future: DataFrame, history: DataFrame, first_day: int, cutoff: int, decay: float
+) -> DataFrame:
+    """Weighted sums come from all of ``history``, and the weights of silent days from the calendar."""
+
+    def weight_of(n_days: Column, spacing: int) -> Column:
+        return (1 - F.pow(F.lit(decay), spacing * F.greatest(n_days, F.lit(0)))) / (1 - decay**spacing)
+
+    age = cutoff - 1 - floor_div("hour", 24)
+    seasons = {"hour_of_day": F.pmod("hour", F.lit(24)), "weekday": F.pmod(age, F.lit(7))}
+    weighted = history.withColumns({**seasons, "plays": F.col("actual") * F.pow(F.lit(decay), age)})
+    by_hour = weighted.groupBy("level", "hour_of_day").agg(F.sum("plays").alias("at_hour"))
+    by_weekday = weighted.groupBy("weekday").agg(F.sum("plays").alias("on_weekday"))
+    total = weighted.agg(F.sum("plays")).scalar()
 
-    weekday = F.pmod(floor_div("hour", 24), F.lit(7))
-    weekday_factor = F.coalesce(F.try_divide(mean_by(weekday), mean_by()), F.lit(1))
-    return mean_by("level", F.pmod("hour", F.lit(24))) * weekday_factor
+    # A weekday is named by the age of its latest day.
+    n_weeks = F.ceil((cutoff - first_day - F.col("weekday")) / 7)
+    weekday_weight = F.pow(F.lit(decay), "weekday") * weight_of(n_weeks, 7)
+    daily_mean = F.coalesce(
+        F.try_divide(F.zeroifnull("on_weekday"), weekday_weight),
+        F.try_divide(total, weight_of(F.lit(cutoff - first_day), 1)),
+    )
+    return (
+        future.withColumns(seasons)
+        .join(by_hour, ["level", "hour_of_day"], "left")
+        .join(by_weekday, "weekday", "left")
+        .withColumn("forecast", F.try_divide("at_hour", total) * daily_mean)
+    )

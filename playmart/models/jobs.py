@@ -1,4 +1,4 @@
-"""Ready-made model jobs on a dataset. Those with a metric log it beside a baseline."""
+"""Ready-made model jobs on a dataset. Those with a metric report it beside a baseline."""
 
 from __future__ import annotations
 

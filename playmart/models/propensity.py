@@ -2,6 +2,9 @@
 
 A logistic regression learns from the past as it looked on earlier days, each followed by its own
 outcome period. All of those periods end by the cutoff, so nothing after it informs a prediction.
+
+Those earlier days lie a week apart and go back to the start of the log. ``training_weeks`` can limit
+them to the most recent ones, which bounds the labelled rows at that many per user.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.models.evaluation import Evaluated, day_number, first_held_out_day
+from playmart.models.evaluation import Evaluated, NotConvergedError, day_number, first_held_out_day
 from playmart.operators.plays import (
     CANCEL_PAGE,
     DOWNGRADE_PAGE,
@@ -31,27 +34,41 @@ _COUNTED_PAGES = {
     "cancellations": CANCEL_PAGE,
     "errors": "Error",
 }
-_TRAINING_WEEKS = 3
+_MAX_ITERATIONS = 1000
 _ROC_DIGITS = 5
 
 
-def churn(events: DataFrame, horizon_days: int = 14) -> Evaluated:
-    """Each earlier listener's ``probability`` of no play in the log's last ``horizon_days``."""
+def churn(
+    events: DataFrame, horizon_days: int = 14, training_weeks: int | None = None
+) -> Evaluated:
+    """Each earlier listener's ``probability`` of no play in the log's last ``horizon_days``.
+
+    Args:
+        training_weeks: how many weekly snapshots to learn from; by default, all that the log has.
+    """
     cutoff = first_held_out_day(plays(events, "user_id"), horizon_days)
-    cases = _snapshots(events, cutoff, horizon_days).where(F.col("plays_before") > 0)
+    snapshots = _snapshots(events, cutoff, horizon_days, training_weeks)
+    cases = snapshots.where(F.col("plays_before") > 0)
     labelled = cases.withColumn("churned", F.col("plays_after") == 0)
     return _predict(labelled, cutoff, "plays_before", "churned")
 
 
-def upgrade(events: DataFrame, horizon_days: int = 14) -> Evaluated:
-    """Each free user's ``probability`` of upgrading in the log's last ``horizon_days``."""
+def upgrade(
+    events: DataFrame, horizon_days: int = 14, training_weeks: int | None = None
+) -> Evaluated:
+    """Each free user's ``probability`` of upgrading in the log's last ``horizon_days``.
+
+    Args:
+        training_weeks: how many weekly snapshots to learn from; by default, all that the log has.
+    """
     cutoff = first_held_out_day(events.where(filled("user_id")), horizon_days)
-    cases = _snapshots(events, cutoff, horizon_days).where(F.col("level") == "free")
+    snapshots = _snapshots(events, cutoff, horizon_days, training_weeks)
+    cases = snapshots.where(F.col("level") == "free")
     labelled = cases.withColumn("upgraded", F.col("upgrades_after") > 0)
     return _predict(labelled, cutoff, "events_before", "upgraded")
 
 
-def _snapshots(events: DataFrame, cutoff: int, horizon_days: int) -> DataFrame:
+def _snapshots(events: DataFrame, cutoff: int, horizon_days: int, weeks: int | None) -> DataFrame:
     """Per user and ``as_of`` day: ``features`` of the time before, and counts of the time after."""
     daily = (
         events.where(filled("user_id", "ts"))
@@ -62,7 +79,11 @@ def _snapshots(events: DataFrame, cutoff: int, horizon_days: int) -> DataFrame:
             *(F.count_if(F.col("page") == page).alias(n) for n, page in _COUNTED_PAGES.items()),
         )
     )
-    days = [cutoff, *(cutoff - horizon_days - 7 * week for week in range(_TRAINING_WEEKS))]
+    # A user has a snapshot for each week since their first day, and at most a row for each day.
+    latest = cutoff - horizon_days
+    n_weeks = F.ceil((latest - F.min("day").over(Window.partitionBy("user_id"))) / 7)
+    n_weeks = F.greatest(F.least(n_weeks, F.lit(weeks)), F.lit(0))
+    as_of = F.when(F.col("week") == 0, cutoff).otherwise(latest - 7 * (F.col("week") - 1))
     age = F.col("as_of") - F.col("day")
     past, ahead = age > 0, age.between(1 - horizon_days, 0)
 
@@ -83,7 +104,9 @@ def _snapshots(events: DataFrame, cutoff: int, horizon_days: int) -> DataFrame:
         *(total(name, age.between(1, 14)) for name in ("plays", "offers")),
     ]
     return (
-        daily.withColumn("as_of", F.explode(F.lit(days)))
+        daily.withColumn("n_weeks", n_weeks)
+        .withColumn("week", F.explode(F.sequence(F.lit(0), "n_weeks")))
+        .withColumn("as_of", as_of)
         .groupBy("user_id", "as_of")
         .agg(
             F.array(*map(F.log1p, amounts)).alias("features"),
@@ -105,7 +128,10 @@ def _predict(cases: DataFrame, cutoff: int, volume: str, outcome: str) -> Evalua
 
     n_cases, n_positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < n_positive < n_cases:
-        current = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(current)
+        model = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=_MAX_ITERATIONS).fit(training)
+        if model.summary.totalIterations >= _MAX_ITERATIONS:
+            raise NotConvergedError(f"the model of {outcome} did not converge")
+        current = model.transform(current)
         probability = vector_to_array("probability")[1]
     else:
         # With only one outcome in the past, its smoothed rate is all that can be learned.

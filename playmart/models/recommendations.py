@@ -34,8 +34,7 @@ def recommend(events: DataFrame, size: int = 10, held_out_days: int = 14) -> Eva
     played = plays(events, "user_id", "artist", "ts")
     in_training = F.col("ts") < first_held_out_day(played, held_out_days) * DAY_MS
     heard = listening_counts(played.where(in_training))
-    # Charts only need groups of like-minded users, not whole genres, so the search stops early.
-    communities = find_communities(heard, min_gain=0.3)
+    communities = find_communities(heard)
     offers = _unheard_chart_entries(heard, communities.users, size)
 
     def best(entries: DataFrame) -> DataFrame:

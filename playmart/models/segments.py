@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import floor_div
 from playmart.functions.times import DAY_MS
+from playmart.models.evaluation import NotConvergedError
 from playmart.operators.plays import plays
 from playmart.scratch import materialize
 
@@ -24,10 +25,15 @@ def day_profiles(events: DataFrame) -> DataFrame:
     return per_user.agg(F.count("*").alias("plays"), *shares)
 
 
-def segment_by_time_of_day(events: DataFrame, segments: int = 4, starts: int = 2) -> DataFrame:
+def segment_by_time_of_day(
+    events: DataFrame, segments: int = 4, starts: int = 2, max_iterations: int = 1000
+) -> DataFrame:
     """Each user's k-means ``segment``, and the ``distance`` of their profile from its mean.
 
     K-means can settle in a poor solution, so the best of several ``starts`` is taken.
+
+    Raises:
+        NotConvergedError: if the means still move after ``max_iterations``.
     """
     profiles = materialize(day_profiles(events))
     vectors = profiles.withColumn("features", array_to_vector(F.array(*_SHARES)))
@@ -35,8 +41,12 @@ def segment_by_time_of_day(events: DataFrame, segments: int = 4, starts: int = 2
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         # Unlike the block solver, the row solver copes with fewer distinct profiles than segments.
-        learner = KMeans(k=segments, maxIter=50, tol=1e-3, solver="row", predictionCol="segment")
+        learner = KMeans(
+            k=segments, maxIter=max_iterations + 1, tol=1e-3, solver="row", predictionCol="segment"
+        )
         models = [learner.setSeed(seed).fit(vectors) for seed in range(starts)]
+        if any(model.summary.numIter > max_iterations for model in models):
+            raise NotConvergedError(f"k-means did not settle in {max_iterations} iterations")
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
     means = assigned.groupBy("segment").agg(*(F.avg(n).alias(f"mean_{n}") for n in _SHARES))

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.times import DAY_MS, HOUR_MS
+from playmart.graphs import communities
 from playmart.models import embeddings, forecast, jobs, propensity, recommendations, release_years
+from playmart.models.evaluation import NotConvergedError
+from playmart.models.segments import segment_by_time_of_day
 from playmart.sources.dataset import CATALOG_SCHEMA, EVENTS_SCHEMA, Dataset
 from tests.helpers import bag, frame
 from tests.listening_data import genre_of, genre_plays, play
@@ -182,6 +185,49 @@ def test_the_forecast_repeats_a_rhythm_and_ignores_the_held_out_week(spark):
     assert [row.forecast for row in busy] == pytest.approx([2, 2, 2, 2, 2, 6, 2])
 
 
+def test_the_forecast_uses_history_of_any_age_and_reports_its_error(spark, capsys):
+    log = [play(1, 1, 0, "A", ts=FIRST_MS + day * DAY_MS, level="paid") for day in (0, 1000)]
+    rows = forecast.hourly_plays(frame(spark, EVENTS_SCHEMA, log)).reported()
+    weights = [0.5 ** (age / 28) for age in range(993 % 7, 994, 7)]
+    [busy] = rows.where("forecast > 0").collect()
+    assert busy.forecast == pytest.approx(weights[-1] / sum(weights), rel=1e-9, abs=0)
+    assert "mean absolute error" in capsys.readouterr().err
+
+
+def test_propensities_learn_from_the_whole_log_unless_told_otherwise(spark):
+    days = {user: range(0, 210 if user % 2 else 7, 3) for user in range(20)}
+    log = [play(user, 1, 0, "A", ts=FIRST_MS + day * DAY_MS) for user in days for day in days[user]]
+    events, cutoff = frame(spark, EVENTS_SCHEMA, log), FIRST_MS // DAY_MS + 196
+    for weeks, expected in ((None, 26), (3, 3)):
+        snapshots = propensity._snapshots(events, cutoff, 14, weeks).where("user_id = 0")
+        as_of = {row.as_of for row in snapshots.collect()}
+        assert as_of == {cutoff, *(cutoff - 14 - 7 * week for week in range(expected))}
+
+
+def test_recommendations_search_communities_to_the_end(spark, monkeypatch):
+    def search(heard, **options):
+        assert not options
+        return communities.find_communities(heard)
+
+    monkeypatch.setattr(recommendations, "find_communities", search)
+    recommendations.recommend(frame(spark, EVENTS_SCHEMA, []))
+
+
+def test_training_that_does_not_settle_fails(spark):
+    chance = random.Random(9)
+    log = [play(n % 90, 1, n, f"A{n % 7}", ts=chance.randrange(DAY_MS)) for n in range(900)]
+    with pytest.raises(NotConvergedError):
+        segment_by_time_of_day(frame(spark, EVENTS_SCHEMA, log), max_iterations=1)
+    with pytest.raises(NotConvergedError):
+        embeddings.track_vectors(frame(spark, EVENTS_SCHEMA, genre_plays()), max_iterations=6)
+
+
+def test_tracks_that_share_a_position_all_get_vectors(spark):
+    log = [play(None, 1, item, artist) for item, artist in [(0, "A"), (0, "B"), (1, "C"), (1, "D")]]
+    vectors = embeddings.track_vectors(frame(spark, EVENTS_SCHEMA, log), blocks=1, tolerance=0.1)
+    assert vectors.where("vector IS NOT NULL").count() == 4
+
+
 def test_release_years_beat_the_median(large):
     result = release_years.estimate_years(large.catalog())
     rows = result.rows.toPandas()
