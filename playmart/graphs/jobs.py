@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.graphs import communities, flow, identity, pairs
+from playmart.graphs import communities, flow, identity, listeners, pairs
 from playmart.sources.dataset import Dataset
 
 
@@ -29,5 +29,5 @@ def artists_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of users who share at least half of all their tracks."""
-    return pairs.similar_listeners(Dataset(spark, data_dir).events())
+    """Find nearly all pairs of users who share at least half of all their tracks."""
+    return listeners.similar_listeners(Dataset(spark, data_dir).events())

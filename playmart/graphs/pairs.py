@@ -1,6 +1,6 @@
-"""Artists that share sessions, and listeners that share tracks.
+"""Artists that share sessions.
 
-Both are overlap joins with prefix filtering: two sets with k common members have one in common
+This is an overlap join with prefix filtering: two sets with k common members have one in common
 even after each sets aside its last k - 1 in some shared order. Putting the most crowded members
 last means that they propose no candidates; they are only looked up for the candidates of others.
 No qualifying pair is lost.
@@ -8,12 +8,11 @@ No qualifying pair is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.numbers import single_bit
 from playmart.operators.joins import lookup_join, tiled_join
-from playmart.operators.numbering import top_per_group, with_row_numbers
+from playmart.operators.numbering import top_per_group
 from playmart.operators.plays import SESSION_KEY, plays
 from playmart.operators.relational import union_all
 from playmart.scratch import materialize, materialize_all
@@ -23,7 +22,6 @@ CROWDED_SESSION = 128
 
 _ARTISTS = ("artist_a", "artist_b")
 _MEMBER = [*SESSION_KEY, "artist"]
-_BITMAP = [f"word_{number}" for number in range(8)]
 
 
 def _side(rows: DataFrame, suffix: str, *names: str) -> DataFrame:
@@ -80,77 +78,3 @@ def _count_together(members: DataFrame) -> DataFrame:
         .groupBy(*_ARTISTS)
         .agg(F.count("*").alias("sessions_both"))
     )
-
-
-def similar_listeners(events: DataFrame, threshold: float = 0.5, min_tracks: int = 5) -> DataFrame:
-    """The pairs of users whose sets of tracks have a Jaccard similarity of ``threshold`` or more.
-
-    Candidates come from each user's rarest tracks, so hits propose none. They are thinned by
-    position (Xiao et al., 2008) and by bitmaps (Sandes et al., 2017), and then counted exactly.
-    """
-    track = F.xxhash64("artist", "song").alias("track")
-    played = plays(events, "user_id", "artist", "song")
-    heard = materialize(played.select(F.col("user_id").alias("user"), track).distinct())
-    candidates = materialize(_similar_candidates(heard, threshold, min_tracks))
-
-    probes = candidates.join(_side(heard, "small", "user"), "user_small")
-    shared = (
-        probes.join(_side(heard, "large", "user"), ["user_large", "track"], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared_tracks"))
-    )
-    either = F.col("size_small") + F.col("size_large") - F.col("shared_tracks")
-    return shared.select(
-        F.least("user_small", "user_large").alias("user_a"),
-        F.greatest("user_small", "user_large").alias("user_b"),
-        "shared_tracks",
-        (F.col("shared_tracks") / either).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
-
-
-def _set_summaries(heard: DataFrame) -> DataFrame:
-    """Each user's ``size``, and a bitmap in which each of their tracks flips one bit."""
-    word = F.pmod(F.shiftright("track", 6), F.lit(len(_BITMAP)))
-    flips = [F.when(word == n, single_bit("track")).otherwise(0) for n in range(len(_BITMAP))]
-    bitmap = [F.bit_xor(flip).alias(name) for flip, name in zip(flips, _BITMAP)]
-    return heard.groupBy("user").agg(F.count("*").alias("size"), *bitmap)
-
-
-def _similar_candidates(heard: DataFrame, threshold: float, min_tracks: int) -> DataFrame:
-    """The pairs of a smaller and a larger set that may still reach ``threshold``.
-
-    If a track is the rarest that two users share, the rest of their overlap lies among their more
-    popular tracks. So a track only proposes partners while enough of those are left: for a partner
-    of the same size on the small side, and for the smallest possible one on the large side. Most
-    proposals then fail before any shuffle, as sets differ in no fewer tracks than their bitmaps do
-    in bits.
-    """
-    listeners = heard.groupBy("track").agg(F.count("*").alias("listeners"))
-    shareable = lookup_join(heard, listeners.where(F.col("listeners") > 1), ["track"])
-    # `rest` counts a track and all of the user's more popular ones.
-    ordered = with_row_numbers(shareable, "rest", [F.desc("listeners"), "track"], keys=["user"])
-    compared = materialize(_set_summaries(heard).where(F.col("size") >= min_tracks))
-    tracks = lookup_join(ordered.drop("listeners"), compared, ["user"], skewed_like=heard)
-
-    def enough(overlap: Column, both_sizes: Column) -> Column:
-        return overlap + 1e-6 >= both_sizes * (threshold / (1 + threshold))
-
-    rest, size = F.col("rest"), F.col("size")
-    fields = ("user", "size", "rest", *_BITMAP)
-    rare = materialize(tracks.where(enough(rest, size * (1 + threshold))))
-    small = _side(rare.where(enough(rest, size * 2)), "small", *fields)
-    large = _side(rare, "large", *fields)
-
-    small_size, large_size = F.col("size_small"), F.col("size_large")
-    in_order = (small_size < large_size) | (
-        (small_size == large_size) & (F.col("user_small") < F.col("user_large"))
-    )
-    flipped = [F.col(f"{word}_small").bitwiseXOR(F.col(f"{word}_large")) for word in _BITMAP]
-    by_bitmap = (small_size + large_size - sum(map(F.bit_count, flipped))) / 2
-    at_best = F.least("rest_small", "rest_large", by_bitmap)
-    return (
-        tiled_join(small, large, ["track"], ("user_small", "user_large"))
-        .where(in_order & enough(at_best, small_size + large_size))
-        .select("user_small", "user_large", "size_small", "size_large")
-        .distinct()
-    )

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from playmart.graphs import jobs, pairs, sql
-from tests.helpers import assert_matches_sql, job_cases
+from playmart.graphs import jobs, listeners, pairs, sql
+from playmart.sources.dataset import Dataset
+from tests.helpers import assert_matches_sql, job_cases, run_sql
 from tests.listening_data import genre_of, genre_plays, play
 from tests.messy_data import write_dataset
 
@@ -15,7 +16,6 @@ from tests.messy_data import write_dataset
         jobs.artist_identity_groups: sql.NAME_GROUPS,
         jobs.artist_flow_rank: sql.FLOW_RANK,
         jobs.artists_played_together: sql.ARTISTS_IN_SAME_SESSIONS,
-        jobs.approx_similar_listeners: sql.SIMILAR_LISTENERS,
     }
 )
 def test_job_matches_its_sql(spark, data_dir, job, statement):
@@ -55,7 +55,28 @@ def test_crowded_sessions_still_count(spark, tmp_path):
     assert_matches_sql(result, sql.ARTISTS_IN_SAME_SESSIONS, data_dir)
 
 
-def test_no_similar_pair_is_missed_at_the_threshold(spark, tmp_path):
+def assert_finds_similar_listeners(similar, data_dir):
+    """No pair is wrong, none with identical sets is missed, and of the others 3% at most."""
+    exact = {tuple(row.values()) for row in run_sql(sql.SIMILAR_LISTENERS, data_dir).to_pylist()}
+    found = list(map(tuple, similar.collect()))
+    missed = exact.difference(found)
+    assert len(found) == len(exact) - len(missed)
+    assert len(missed) <= 0.03 * len(exact) and all(pair[-1] < 1 for pair in missed)
+
+
+def test_similar_listeners_are_found(spark, data_dir):
+    assert_finds_similar_listeners(jobs.approx_similar_listeners(spark, data_dir), data_dir)
+
+
+def test_comparisons_of_listeners_grow_about_as_the_data(spark, data_root):
+    def comparisons(dataset):
+        heard = listeners.heard_tracks(Dataset(spark, str(data_root / dataset)).events())
+        return listeners.band_meetings(heard, 5, n_bands=124, band_width=5).count()
+
+    assert comparisons("sf0.1") < 15 * comparisons("sf0.01")
+
+
+def test_similar_pairs_are_found_at_the_threshold(spark, tmp_path):
     chance = random.Random(4)
     log = [
         play(user, 1, 0, f"A{track}")
@@ -65,7 +86,7 @@ def test_no_similar_pair_is_missed_at_the_threshold(spark, tmp_path):
     data_dir = write_dataset(tmp_path, activity_log=log)
     similar = jobs.approx_similar_listeners(spark, data_dir)
     assert not similar.where("similarity = 0.5").isEmpty()
-    assert_matches_sql(similar, sql.SIMILAR_LISTENERS, data_dir)
+    assert_finds_similar_listeners(similar, data_dir)
 
 
 def test_communities_recover_planted_genres(spark, tmp_path):
