@@ -49,9 +49,14 @@ def parse_number(text: Column | str, dtype: T.NumericType) -> Column:
     trimmed = F.trim(text.cast("string"))
     numeral = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed)
     if isinstance(dtype, T.IntegralType):
-        exact = numeral.try_cast("decimal(38,18)")
-        return F.coalesce(text.try_cast(dtype), F.when(exact % 1 == 0, exact.try_cast(dtype)))
+        rounded = numeral.try_cast("decimal(38,0)")
+        is_whole = _significant_digits(numeral) == _significant_digits(rounded.cast("string"))
+        return F.coalesce(text.try_cast(dtype), F.when(is_whole, rounded.try_cast(dtype)))
     number = numeral.try_cast(dtype)
     if isinstance(dtype, T.DecimalType):
         return number
     return F.when(F.abs(number) <= sys.float_info.max, number)
+
+
+def _significant_digits(numeral: Column) -> Column:
+    return F.btrim(F.regexp_replace(numeral, r"[eE].*|\D", ""), F.lit("0"))

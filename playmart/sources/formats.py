@@ -41,13 +41,11 @@ class RecordFormat:
 
     Attributes:
         max_lengths: the most characters that a text column takes.
-        digit_columns: text columns that receive numbers and must keep their digits.
     """
 
     schema: T.StructType
     paths: Sequence[JsonPath]
     max_lengths: Mapping[str, int] = field(default_factory=dict)
-    digit_columns: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if len(self.paths) != len(self.schema):
@@ -63,10 +61,14 @@ class RecordFormat:
     def numeric_columns(self) -> dict[str, T.NumericType]:
         return {f.name: f.dataType for f in self.schema if isinstance(f.dataType, T.NumericType)}
 
+    @property
+    def boolean_columns(self) -> list[str]:
+        return [f.name for f in self.schema if isinstance(f.dataType, T.BooleanType)]
+
 
-def default_log_paths() -> list[str]:
+def default_log_paths(schema: T.StructType = STAGING_EVENTS.schema) -> list[str]:
     """The mapping for logs whose keys are the staging columns in camel case."""
-    keys = (re.sub("_(.)", lambda m: m[1].upper(), name) for name in STAGING_EVENTS.schema.names)
+    keys = (re.sub("_(.)", lambda m: m[1].upper(), name) for name in schema.names)
     return [f"$['{key}']" for key in keys]
 
 
@@ -74,8 +76,8 @@ def log_format(
     paths: Sequence[str] | None = None, schema: T.StructType = STAGING_EVENTS.schema
 ) -> RecordFormat:
     """Log records, whose i-th path fills the i-th column."""
-    parsed = [JsonPath.parse(path) for path in (default_log_paths() if paths is None else paths)]
-    return RecordFormat(schema, parsed, max_lengths={"gender": 1}, digit_columns=["ts"])
+    parsed = list(map(JsonPath.parse, default_log_paths(schema) if paths is None else paths))
+    return RecordFormat(schema, parsed, max_lengths={"gender": 1})
 
 
 def song_format(schema: T.StructType = STAGING_SONGS.schema) -> RecordFormat:

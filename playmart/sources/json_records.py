@@ -7,17 +7,27 @@ one ``from_json``, and converted column by column.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.numbers import parse_number
 from playmart.operators.constraints import refuse
-from playmart.schemas import TEXT, columns
+from playmart.schemas import BOOLEAN, TEXT, columns
 from playmart.sources.formats import JsonPath, RecordFormat
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "playmart end of record"
+# No record can know this key, so none can pass off a part of itself as the end of the text.
+_END_KEY = secrets.token_hex(12)
+
+# Spark reads a number with a fraction or an exponent as a double, even for a text column, which
+# loses digits. This finds each such number, and all before it, so that it can be put in quotes.
+_INEXACT_NUMBER = (
+    r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d-]++|(?:-[1-9]|\d)\d*+(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}\]])"
+)
 
 
 def read_bodies(spark: SparkSession, uri: str, whole_files: bool = False) -> DataFrame:
@@ -56,25 +66,25 @@ def json_object(body: Column, shape: T.StructType | T.MapType) -> Column:
 
 def extract_fields(bodies: DataFrame, layout: RecordFormat) -> DataFrame:
     """Add ``is_object`` and each column of ``layout`` as text. Blank bodies are no records."""
-    decimals = [field.name for field in layout.schema if isinstance(field.dataType, T.DecimalType)]
-    exact = {*decimals, *layout.digit_columns}
-    # Text is cheaper to read, but only a variant can be searched and keeps a fraction's digits.
-    variant_keys = {p.key for name, p in layout.path_of.items() if p.rest or name in exact}
+    flags = layout.boolean_columns
+    # Text is cheaper to read, but only a variant can be searched, or tells true from "true".
+    variant_keys = {p.key for name, p in layout.path_of.items() if p.rest or name in flags}
     shape = columns(
         **{p.key: T.VariantType() if p.key in variant_keys else TEXT for p in layout.paths}
     )
 
-    def text_at(path: JsonPath) -> Column:
+    def text_at(name: str, path: JsonPath) -> Column:
         value = F.col("record")[path.key]
         if path.rest:
-            return F.try_variant_get(value, f"${path.rest}", "string")
-        return value.cast(TEXT)
+            value = F.try_variant_get(value, f"${path.rest}", "variant")
+        return F.nullif(F.to_json(value), F.lit("null")) if name in flags else value.cast(TEXT)
 
+    exact = F.regexp_replace("body", _INEXACT_NUMBER, '$1"$2"')
     records = bodies.where(F.col("body").rlike(r"[^ \t\r\n]"))
-    return records.withColumn("record", json_object(F.col("body"), shape)).select(
+    return records.withColumn("record", json_object(exact, shape)).select(
         *bodies.columns,
         F.col("record").isNotNull().alias("is_object"),
-        *(text_at(path).alias(name) for name, path in layout.path_of.items()),
+        *(text_at(name, path).alias(name) for name, path in layout.path_of.items()),
     )
 
 
@@ -82,13 +92,16 @@ def coerce_types(fields: DataFrame, layout: RecordFormat) -> DataFrame:
     """Convert extracted fields to their declared types, and add ``reason`` and ``field_name``.
 
     Blank numbers become null. ``reason`` is null for a good record, and otherwise the first of
-    ``not_json_object``, ``bad_number`` and ``too_long`` that applies. ``field_name`` is the first
-    key, by code point, at fault for that reason.
+    ``not_json_object``, ``bad_number``, ``bad_boolean`` and ``too_long`` that applies.
+    ``field_name`` is the first key, by code point, at fault for that reason.
     """
-    numeric = layout.numeric_columns
-    parsed = fields.withColumns({f"_{n}": parse_number(n, dtype) for n, dtype in numeric.items()})
+    numeric, flags = layout.numeric_columns, layout.boolean_columns
+    converted = {n: parse_number(n, dtype) for n, dtype in numeric.items()}
+    converted |= {n: F.when(F.col(n).isin("true", "false"), F.col(n).cast(BOOLEAN)) for n in flags}
+    parsed = fields.withColumns({f"_{name}": value for name, value in converted.items()})
     checks = {
         "bad_number": {n: F.isnull(f"_{n}") & (F.trim(n) != "") for n in numeric},
+        "bad_boolean": {n: F.isnull(f"_{n}") & F.isnotnull(n) for n in flags},
         "too_long": {n: F.length(n) > most for n, most in layout.max_lengths.items()},
     }
     key_of = {name: str(path) for name, path in layout.path_of.items()}
@@ -103,7 +116,7 @@ def coerce_types(fields: DataFrame, layout: RecordFormat) -> DataFrame:
     kept = [name for name in fields.columns if name != "is_object"]
     # As with the parse, a generator keeps filters on the verdict from repeating the conversions.
     return parsed.select(
-        *(F.col(f"_{name}").alias(name) if name in numeric else name for name in kept),
+        *(F.col(f"_{name}").alias(name) if name in converted else name for name in kept),
         F.inline(F.array(fault)),
     )
 

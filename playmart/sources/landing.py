@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ def land_json(bodies: DataFrame) -> str:
     return root
 
 
-def land_log_mapping(spark: SparkSession) -> str:
-    """Write the path-mapping file of the activity log, and return its location."""
+def land_log_mapping(spark: SparkSession, paths: Sequence[str] | None = None) -> str:
+    """Write a path-mapping file, by default that of the activity log, and return its location."""
     mapping = scratch_folder(spark, "mapping") / "log_paths.json"
-    mapping.write_text(json.dumps({"jsonpaths": default_log_paths()}))
+    mapping.write_text(json.dumps({"jsonpaths": paths or default_log_paths()}))
     return mapping.uri

@@ -60,7 +60,8 @@ def number_from(text: str, sql_type: str) -> str:
     return f"CASE WHEN {fits} THEN TRY_CAST(trim({text}) AS {sql_type}) END"
 
 
-def _records(table: str, line_no: str, fields: list[tuple[str, str, str]]) -> str:
+def typed_records(table: str, line_no: str, fields: list[tuple[str, str, str]]) -> str:
+    """A query for the records of a delivery, with their ``fields`` and their verdict."""
     values, bad_keys = [], []
     for name, key, sql_type in fields:
         text = f"json_extract_string(doc, '$.{key}')"
@@ -85,8 +86,8 @@ def _records(table: str, line_no: str, fields: list[tuple[str, str, str]]) -> st
 
 # Every record of the undecoded deliveries with its verdict, and the good ones on their own.
 RECORDS = f"""
-log_records AS ({_records("log_lines", "line_no", LOG_FIELDS)}),
-song_records AS ({_records("song_files", "1::BIGINT", SONG_FIELDS)}),
+log_records AS ({typed_records("log_lines", "line_no", LOG_FIELDS)}),
+song_records AS ({typed_records("song_files", "1::BIGINT", SONG_FIELDS)}),
 good_logs AS (
     SELECT {", ".join(field[0] for field in LOG_FIELDS)} FROM log_records WHERE reason IS NULL),
 good_songs AS (

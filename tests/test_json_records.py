@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from playmart.quality.raw_json import key_usage
-from playmart.schemas import INT, TEXT, columns
+from playmart.schemas import BOOLEAN, INT, TEXT, columns
 from playmart.sources.formats import JsonPath, RecordFormat, log_format, read_mapping, song_format
 from playmart.sources.json_records import parse_records, read_records
 from playmart.sources.landing import land_json
@@ -24,6 +24,8 @@ def parsed(spark, texts, layout=None):
 def test_each_fault_is_named(spark):
     not_objects = ['{"a": 1} x', "{}{}", "{},{}", "{}]", "[{}]", "null", '"{}"', "{'a': 1}"]
     not_objects += ['{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\\q"}', '{"a": "cut']
+    not_objects += ['{"a": 01.5}', '{"a": 1.}', '{"a": 1.2.3}', '{"a": --1.5}', "{1.5: 2}"]
+    not_objects += ['{"userId":"1"},{"playmart end of record":"x"}] junk']
     expected = {
         **dict.fromkeys(not_objects, ("not_json_object", None)),
         '{"userId": "guest"}': ("bad_number", "userId"),
@@ -36,6 +38,9 @@ def test_each_fault_is_named(spark):
         '{"gender": "MF"}': ("too_long", "gender"),
         '{"gender": "\U0001f3b5", "extra": {"a": 1, "a": 2}}': (None, None),
         " {} ": (None, None),
+        '{"status":1e-30}': ("bad_number", "status"),
+        '{"status":3.0000000000000000001}': ("bad_number", "status"),
+        '{"length":{"a":1,"a":2},"userId":"1"}': ("bad_number", "length"),
     }
     records = parsed(spark, [*expected, "", "   "])
     assert {body: (row.reason, row.field_name) for body, row in records.items()} == expected
@@ -61,6 +66,21 @@ def test_values_are_converted(spark):
     }
 
 
+def test_numbers_keep_every_digit(spark):
+    body = '{"song":"\\\\\\":1.50,","sessionId":9007199254740993.0,"ts":1611532800000.0,"status":2e2}'
+    row = parsed(spark, [body])[body]
+    assert (row.song, row.session_id) == ('\\":1.50,', 9007199254740993)
+    assert (row.ts, row.status) == ("1611532800000.0", 200)
+
+
+def test_a_boolean_column_takes_only_json_booleans(spark):
+    layout = RecordFormat(columns(offline=BOOLEAN), [JsonPath("offline")])
+    expected = {"true": (True, None), "false": (False, None), "null": (None, None)}
+    expected |= dict.fromkeys(['"true"', "1", "1.0", '""', "[]"], (None, "bad_boolean"))
+    rows = parsed(spark, [f'{{"offline":{value}}}' for value in expected], layout)
+    assert {body[11:-1]: (row.offline, row.reason) for body, row in rows.items()} == expected
+
+
 def test_paths_fill_columns_by_position(spark):
     paths = ["$.b", "$['a b'][1]", '$["device"].os', "$.device.missing"]
     layout = RecordFormat(columns(a=TEXT, b=INT, c=TEXT, d=INT), [*map(JsonPath.parse, paths)])
