@@ -8,12 +8,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.times import TIME_ENCODINGS
 from playmart.plans import commands
+from playmart.schemas import WAREHOUSE_TABLES
 from playmart.session import build_session
 from playmart.settings import Settings
 from playmart.warehouse import MissingTableError
@@ -66,11 +68,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _run_command(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    options = {name: getattr(args, name) for name in ("load_id", "once") if name in args}
+    _, _, *own = inspect.signature(args.function).parameters
+    options = {name: value for name in own if (value := getattr(args, name)) is not None}
     result = args.function(spark, settings, **options)
     if args.function is commands.audit:
         for name, total in result.collect():
             print(f"{name:<16}{total:>16}")
+    elif args.function is commands.leftovers:
+        for folder in result:
+            print(folder)
+    elif args.function is commands.publish and not result.published:
+        raise ValueError(f"refused: {result.repeated_facts} of {result.draft_facts} facts repeat")
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,20 +150,44 @@ def _parser() -> argparse.ArgumentParser:
     ):
         loading.add_argument(flag, action=argparse.BooleanOptionalAction, help=meaning)
 
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--load-id", required=True, help="names the load")
+
     parser = argparse.ArgumentParser("playmart", description="A warehouse for listening logs.")
     add = parser.add_subparsers(dest="command", required=True, metavar="command").add_parser
+    option_of = {}
     for function, options in (
         (commands.reset, [stored]),
         (commands.stage, [loading, resumable]),
         (commands.load, [loading, resumable]),
         (commands.etl, [loading, resumable]),
+        (commands.publish, [loading, named]),
+        (commands.undo, [stored, named]),
+        (commands.restage, [logs]),
         (commands.watch, [watching]),
         (commands.audit, [stored]),
         (commands.erase, [stored, resumable]),
         (commands.export, [stored]),
+        (commands.compact, [stored]),
+        (commands.expire, [stored]),
+        (commands.migrate, [stored]),
+        (commands.diff, [stored]),
+        (commands.leftovers, [stored]),
     ):
         command = add(function.__name__, parents=options, help=_summary(function))
         command.set_defaults(function=function)
+        option_of[function.__name__] = command.add_argument
+
+    tables = [spec.name for spec in WAREHOUSE_TABLES]
+    option_of["publish"]("--max-repeated-share", type=float, help="facts that may be repeats")
+    option_of["compact"]("--table", choices=tables, help="by default, the facts")
+    option_of["compact"]("--file-bytes", type=int, help="the size to aim for")
+    option_of["expire"]("--keep-days", type=int, required=True, help="the days to keep, with today")
+    option_of["expire"]("--today", type=date.fromisoformat, help="by default, the date in UTC")
+    option_of["migrate"]("--table", choices=tables, required=True)
+    option_of["migrate"]("--columns", required=True, help="all columns, as in 'id bigint, ...'")
+    option_of["diff"]("--old", required=True, help="the folder of the other warehouse")
+    option_of["diff"]("--output", required=True, help="a new folder for the differing rows")
 
     add("jobs", help="List the ready-made jobs.")
     job = add("job", parents=[session], help="Run a ready-made job.")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import copy
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -12,15 +15,19 @@ class SharedPath:
     """
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
-        self._spark = spark
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(uri)
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
-        self._is_temporary = False
-        self.uri: str = self._path.toString()
+        self._point_at(self._fs.makeQualified(path).toString())
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self.uri}/{name}")
+        return copy.copy(self)._point_at(f"{self.uri.rstrip('/')}/{name}")
+
+    def _point_at(self, uri: str) -> SharedPath:
+        self.uri = uri
+        self._path = self._new_path(uri)
+        self._is_temporary = False
+        return self
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -39,12 +46,17 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str = "") -> None:
-        """Create this file, and its folder if need be. An existing file is an error."""
-        stream = self._fs.create(self._path, False)
+        """Create this file, whole or not at all, and its folder. An existing file is an error."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        unfinished = copy.copy(self)._point_at(f"{self.uri}.{uuid.uuid4().hex}") if text else self
+        stream = self._fs.create(unfinished._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if text:
+            unfinished.move_to(self)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

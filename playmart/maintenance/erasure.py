@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,15 @@ ERASURE_RECEIPTS = TableSpec(
 )
 
 
+class ErasedRowsRemainError(OSError):
+    """No reader sees the erased rows any more, but the named ``folders`` still hold some."""
+
+    def __init__(self, load_id: str, folders: list[str]) -> None:
+        advice = f"delete these unused folders, then run erasure {load_id} again to verify it"
+        super().__init__("\n".join([f"erased rows remain in storage; {advice}:", *folders]))
+        self.folders = folders
+
+
 def cancelled_users(events: DataFrame) -> DataFrame:
     return events.where((F.col("page") == CANCEL_PAGE) & filled("user_id")).select("user_id")
 
@@ -41,6 +51,9 @@ def erase_users(warehouse: Warehouse, users: DataFrame, load_id: str | None = No
     The receipt is stored first and then drives the deletes. An erasure that stops midway is
     completed by running it under the same ``load_id``, even if the cancellations are gone by then.
     Only the tables of ``RECEIPT_COLUMNS`` are covered, not the quarantine or derived tables.
+
+    Raises:
+        ErasedRowsRemainError: if any of the tables' ``leftovers`` holds a row of these users.
     """
     load_id = checked_load_id(load_id)
     log.info("erasure %s: started", load_id)
@@ -57,9 +70,21 @@ def erase_users(warehouse: Warehouse, users: DataFrame, load_id: str | None = No
     remaining = _rows_of(warehouse, erased).count()
     if remaining:
         raise RuntimeError(f"erasure {load_id} left {remaining} rows behind; run it again")
+    if folders := _leftovers_with(warehouse, erased):
+        raise ErasedRowsRemainError(load_id, folders)
     return receipt
 
 
+def _leftovers_with(warehouse: Warehouse, users: DataFrame) -> list[str]:
+    folders = [folder for name in RECEIPT_COLUMNS for folder in warehouse[name].leftovers()]
+    if not folders:
+        return []
+    files = warehouse.spark.read.schema(users.schema).parquet(*folders, recursiveFileLookup=True)
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+    found = lookup_join(files.select("user_id", folder), users, ["user_id"], "left_semi")
+    return sorted(unquote(row.folder) for row in found.select("folder").distinct().collect())
+
+
 def _rows_of(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     stored = {name: warehouse[name].read().select("user_id") for name in RECEIPT_COLUMNS}
     return lookup_join(union_labelled("table", stored), users, ["user_id"], "left_semi")

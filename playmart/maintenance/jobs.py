@@ -4,15 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from playmart.maintenance import dimensions, erasure, export, late_data, repeats
-from playmart.schemas import SONGPLAYS, SONGS, USERS, TableSpec
+from pyspark.sql import types as T
+
+from playmart.maintenance import dimensions, erasure, export, late_data, repeats, retention
+from playmart.operators.relational import union_all
+from playmart.plans import commands
+from playmart.schemas import (
+    BOOLEAN,
+    INT,
+    LOAD_COLUMN,
+    REJECTED_RECORDS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    USERS,
+    TableSpec,
+    altered,
+)
 from playmart.scratch import materialize
+from playmart.settings import Settings
 from playmart.sources.dataset import Dataset
+from playmart.sources.formats import default_log_paths
+from playmart.sources.landing import land_json, land_log_mapping
 from playmart.warehouse import Table, scratch_warehouse
-from playmart.warehouse.table import LOAD_COLUMN
 
 _DELIVERY_DAYS = 7
+_SMALL_LOADS = 24
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +122,64 @@ def export_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(export.WIDE_PLAYS, wide).read().drop("play_date")
 
 
+def compact_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts as 24 loads that overlap in time, compact them, and tell where each lies."""
+    songplays = scratch_warehouse(spark)["songplays"].create()
+    small_load = F.format_string("small-%d", F.pmod("songplay_id", F.lit(_SMALL_LOADS)))
+    facts = Dataset(spark, data_dir).prior("songplays")
+    songplays.replace_partitions(facts.withColumn(LOAD_COLUMN, small_load))
+    files_before = songplays.read_stored().select("_metadata.file_path").distinct().count()
+
+    commands.compact(spark, Settings(songplays.root.uri))
+    return songplays.read_placed().withColumn("files_before", F.lit(files_before).cast("long"))
+
+
+def expire_old_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep 21 days of facts, then 14, then 14 again; count archived and live plays per month."""
+    data = Dataset(spark, data_dir)
+    priors = {name: data.prior(name) for name in ("songplays", "time")}
+    warehouse = scratch_warehouse(spark).import_tables(priors)
+    if today := priors["songplays"].agg(F.max("start_time").cast("date")).first()[0]:
+        for keep_days in (21, 14, 14):
+            commands.expire(spark, Settings(warehouse.root.uri), keep_days, today)
+
+    parts = {
+        "archived_plays": warehouse.table(retention.ARCHIVED_PLAYS).read(),
+        "live_plays": retention.monthly_plays(warehouse["songplays"].read()),
+    }
+    both = union_all(rows.withColumnRenamed("plays", name) for name, rows in parts.items())
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in parts)
+    return both.groupBy("play_month", "song_id", "level").agg(*totals)
+
+
+def migrate_staging_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the length of staged events, add two columns, and stage a delivery that fills them."""
+    data = Dataset(spark, data_dir)
+    warehouse = scratch_warehouse(spark).import_tables({"staging_events": data.events()})
+    length = T.DecimalType(23, 5)
+    wider = altered(STAGING_EVENTS.schema, length=length, offline=BOOLEAN, device_volume=INT)
+    mapping = land_log_mapping(spark, [*default_log_paths(), "$.offline", "$.device.volume"])
+    settings = Settings(warehouse.root.uri, land_json(data.read("log_lines")), log_mapping=mapping)
+
+    commands.migrate(spark, settings, "staging_events", wider.toDDL())
+    return commands.stage(spark, settings).warehouse["staging_events"].read()
+
+
+def restage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage logs through a mapping that takes titles for lengths, then restage twice without it."""
+    faulty = [path.replace("length", "song") for path in default_log_paths()]
+    logs, warehouse = land_json(Dataset(spark, data_dir).read("log_lines")), scratch_warehouse(spark)
+    location = warehouse.root.uri
+    first = commands.stage(spark, Settings(location, logs, log_mapping=land_log_mapping(spark, faulty)))
+    for _ in range(2):
+        commands.restage(spark, Settings(location, log_mapping=land_log_mapping(spark)))
+
+    outcome = F.when(F.col(LOAD_COLUMN) == first.load_id, "first_load").otherwise("restaged")
+    staged = warehouse["staging_events"].read_stored().withColumn("outcome", outcome)
+    left = warehouse.table(REJECTED_RECORDS).read().withColumn("outcome", F.lit("quarantined"))
+    return union_all([staged, left]).select("outcome", *STAGING_EVENTS.schema.names, "body")
+
+
 def _stored(spec: TableSpec, rows: DataFrame) -> Table:
     table = scratch_warehouse(rows.sparkSession).table(spec)
     table.replace(rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import event_time, utc_date
 from playmart.operators.joins import lookup_join
+from playmart.operators.periods import on_days_of_ts
 from playmart.operators.plays import TRACK_KEY, catalog_tracks, plays, plays_and_listeners
 from playmart.operators.relational import filled, smallest_per_key
 from playmart.operators.star import as_facts
@@ -83,6 +84,7 @@ def restate_days(summary: Table, events: DataFrame, delivery: DataFrame | None =
     """
     dated = plays(events, "ts").withColumn("play_date", utc_date("ts"))
     if delivery is not None:
+        dated = dated.where(on_days_of_ts(plays(delivery, "ts")))
         # There is at most one row for each day of the calendar.
         dated = dated.join(F.broadcast(play_days(delivery)), "play_date", "left_semi")
     summary.replace_partitions(dated.groupBy("play_date").agg(*plays_and_listeners()))

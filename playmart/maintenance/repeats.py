@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
+from playmart.operators.periods import on_days_of_moments
 from playmart.operators.plays import TRACK_KEY, catalog_tracks, plays
 from playmart.operators.relational import smallest_per_key, unseen_rows
-from playmart.operators.star import as_facts
+from playmart.operators.star import as_facts, play_times
 from playmart.schemas import BIGINT, DATE, DOUBLE, STAGING_EVENTS, TableSpec, altered
 from playmart.warehouse import Table
 
@@ -39,8 +40,10 @@ def merge_facts(songplays: Table, events: DataFrame, catalog: DataFrame) -> str:
     """Add one fact for each matched play that the table lacks, and return the load id.
 
     A play with several matches takes the smallest song and artist id. Merging again adds nothing.
+    Only the stored facts of the plays' days are compared.
     """
     ids = ["song_id", "artist_id"]
     best_songs = smallest_per_key(catalog_tracks(catalog, *ids), TRACK_KEY, ids)
     matched = as_facts(lookup_join(plays(events), best_songs, TRACK_KEY))
-    return songplays.append(unseen_rows(matched, songplays.read(), FACT_IDENTITY, _FACT_DETAILS))
+    known = songplays.read().where(on_days_of_moments(play_times(events)))
+    return songplays.append(unseen_rows(matched, known, FACT_IDENTITY, _FACT_DETAILS))

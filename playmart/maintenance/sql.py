@@ -1,7 +1,7 @@
 """What the jobs of this package return, stated in DuckDB's SQL for the tests to compare with."""
 
 from playmart.operators.sql import MATCHES
-from playmart.sources.sql import ROUNDED
+from playmart.sources.sql import LOG_FIELDS, RECORDS, ROUNDED, typed_records
 
 
 def _first(table: str, key: str, order: str) -> str:
@@ -116,3 +116,41 @@ LEFT JOIN {_first("prior_users", "user_id", "first_name, last_name, gender")} u
 LEFT JOIN {_first("prior_songs", "song_id", "title, year, duration")} s ON s.song_id = f.song_id
 LEFT JOIN {_first("prior_artists", "artist_id", "name, location")} a ON a.artist_id = f.artist_id
 LEFT JOIN {_first("prior_time", "start_time", "week, weekday")} t ON t.start_time = f.start_time"""
+
+PLAYS_AFTER_EXPIRY = """
+WITH aged AS (
+    SELECT *, coalesce(max(start_time::DATE) OVER () - start_time::DATE >= 14, false) AS expired
+    FROM prior_songplays)
+SELECT date_trunc('month', start_time)::DATE AS play_month, song_id, level,
+       count(*) FILTER (expired) AS archived_plays, count(*) FILTER (NOT expired) AS live_plays
+FROM aged GROUP BY ALL"""
+
+_LOG_COLUMNS = ", ".join(name for name, _, _ in LOG_FIELDS)
+
+
+def _log_records(length: tuple[str, str], *added: tuple[str, str, str]) -> str:
+    fields = [("length", *length) if field[0] == "length" else field for field in LOG_FIELDS]
+    return typed_records("log_lines", "line_no", [*fields, *added])
+
+
+MIGRATED_EVENTS = f"""
+WITH {ROUNDED}
+SELECT * EXCLUDE (file_date, moment, day)
+         REPLACE (ts::VARCHAR AS ts, length::DECIMAL(23, 5) AS length),
+       NULL::BOOLEAN AS offline, NULL::INTEGER AS device_volume
+FROM ev
+UNION ALL
+SELECT {_LOG_COLUMNS}, (doc ->> '$.offline') = 'true', device_volume
+FROM ({_log_records(("length", "DECIMAL(23, 5)"), ("device_volume", "device.volume", "INTEGER"))})
+WHERE reason IS NULL AND coalesce(json_type(doc, '$.offline'), 'NULL') IN ('NULL', 'BOOLEAN')"""
+
+LINES_AFTER_RESTAGING = f"""
+WITH {RECORDS},
+first_load AS (FROM ({_log_records(("song", "DECIMAL(18, 0)"))}) WHERE reason IS NULL),
+others AS (FROM log_records ANTI JOIN first_load USING (file_path, line_no))
+SELECT 'first_load' AS outcome, {_LOG_COLUMNS} FROM first_load
+UNION ALL BY NAME
+SELECT 'restaged' AS outcome, {_LOG_COLUMNS} FROM others WHERE reason IS NULL
+UNION ALL BY NAME
+SELECT 'quarantined' AS outcome, body
+FROM others JOIN log_lines USING (file_path, line_no) WHERE reason IS NOT NULL"""

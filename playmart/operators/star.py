@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from playmart.functions.numbers import parse_number
 from playmart.functions.times import calendar_parts, event_time
 from playmart.operators.joins import new_keys_only
+from playmart.operators.layout import TimeRanges
 from playmart.operators.numbering import with_row_numbers
+from playmart.operators.periods import on_days_of_moments
 from playmart.operators.plays import match_plays, plays
 from playmart.operators.relational import greatest_per_key, project, smallest_per_key
 from playmart.schemas import BIGINT, SONGPLAYS, SONGS, USERS
@@ -82,16 +84,23 @@ def build_time(
 ) -> DataFrame:
     """The moment and calendar fields of every event, of any page.
 
-    With ``unique``, each moment comes once, and only if ``existing`` does not hold it.
+    With ``unique``, each moment comes once, and only if ``existing`` does not hold it. Only the
+    events' days are looked up there.
     """
     moments = events.select(event_time("ts", encoding).alias("start_time"))
-    if unique:
+    if unique and existing is not None:
+        known = existing.where(on_days_of_moments(moments)).select("start_time").distinct()
+        moments = moments.distinct().join(known, "start_time", "anti")
+    elif unique:
         moments = moments.distinct()
-        if existing is not None:
-            moments = moments.join(existing.select("start_time").distinct(), "start_time", "anti")
     return moments.select("start_time", *calendar_parts("start_time"))
 
 
+def play_times(events: DataFrame, encoding: str = "epoch_ms") -> DataFrame:
+    """The ``start_time`` of each play: how its facts will be timed, known without the catalog."""
+    return plays(events).select(event_time("ts", encoding).alias("start_time"))
+
+
 def as_facts(matched: DataFrame, encoding: str = "epoch_ms") -> DataFrame:
     """Plays that carry a ``song_id`` and an ``artist_id``, as facts that have no id yet."""
     return matched.withColumn("start_time", event_time("ts", encoding)).select(*FACT_COLUMNS)
@@ -102,9 +111,12 @@ def build_songplays(events: DataFrame, catalog: DataFrame, encoding: str = "epoc
     return as_facts(match_plays(events, catalog), encoding)
 
 
-def number_facts(facts: DataFrame, after: int = 0) -> DataFrame:
+def number_facts(facts: DataFrame, ranges: TimeRanges, after: int = 0) -> DataFrame:
     """Facts with gapless ids from ``after + 1``, the same however the input is ordered or split.
 
     The result is partitioned by ranges of ``start_time``, so it can be stored without a shuffle.
+    A hot moment has to be cut by the other columns, which takes a sample of the facts themselves.
     """
-    return with_row_numbers(facts, SONGPLAYS.identity, FACT_ORDER, after=after)
+    arranged = not ranges.has_hot_moment
+    facts = ranges.split(facts) if arranged else facts
+    return with_row_numbers(facts, SONGPLAYS.identity, FACT_ORDER, after=after, arranged=arranged)

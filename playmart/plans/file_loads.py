@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.scratch import cached, materialize
+from playmart.scratch import materialize
 from playmart.sources.formats import log_format
 from playmart.sources.json_records import is_bad, parse_records
 from playmart.warehouse import Table
@@ -15,6 +15,8 @@ from playmart.warehouse import Table
 def load_clean_files(lines: DataFrame, staging: Table, load_id: str | None = None) -> DataFrame:
     """Append the records of every log file that has no bad record, and none of any other file.
 
+    The files are judged in one pass and the clean ones parsed again, so no record waits in memory.
+
     Args:
         lines: ``file_path``, ``line_no`` and ``body`` of each line.
 
@@ -22,16 +24,18 @@ def load_clean_files(lines: DataFrame, staging: Table, load_id: str | None = Non
         Per file: ``n_records``, ``bad_records``, ``first_bad_line`` and ``rows_loaded``.
     """
     layout = log_format(schema=staging.spec.schema)
-    with cached(parse_records(lines, layout).drop("body")) as records:
-        verdicts = materialize(
-            records.groupBy("file_path").agg(
-                F.count("*").alias("n_records"),
-                F.count_if(is_bad()).alias("bad_records"),
-                F.min(F.when(is_bad(), F.col("line_no"))).alias("first_bad_line"),
-            )
+    verdicts = materialize(
+        parse_records(lines, layout)
+        .groupBy("file_path")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(is_bad()).alias("bad_records"),
+            F.min(F.when(is_bad(), F.col("line_no"))).alias("first_bad_line"),
         )
-        refused = verdicts.where(F.col("bad_records") > 0).select("file_path")
-        staging.append(lookup_join(records, refused, ["file_path"], "left_anti"), load_id)
+    )
+    refused = verdicts.where(F.col("bad_records") > 0).select("file_path")
+    clean = lookup_join(lines, refused, ["file_path"], "left_anti")
+    staging.append(parse_records(clean, layout), load_id)
     files = lines.select("file_path").distinct().join(verdicts, "file_path", "left")
     return files.fillna(0, ["n_records", "bad_records"]).withColumn(
         "rows_loaded", F.when(F.col("bad_records") == 0, F.col("n_records")).otherwise(0)

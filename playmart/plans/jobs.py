@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from contextlib import suppress
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,20 @@ from pyspark.sql import functions as F
 from playmart.functions.times import month_start
 from playmart.operators import star
 from playmart.operators.constraints import null_violations
-from playmart.operators.relational import literal_rows, union_all
+from playmart.operators.joins import lookup_join
+from playmart.operators.relational import literal_rows, union_all, union_labelled
 from playmart.plans import commands
 from playmart.plans.file_loads import load_clean_files
 from playmart.plans.load import Load, LoadOptions
+from playmart.plans.publishing import publish_if_sound
+from playmart.quality import comparison
 from playmart.schemas import (
     BIGINT,
     BOOLEAN,
     DATE,
     DIMENSION_KEYS,
     INT,
+    LOAD_COLUMN,
     REJECTED_RECORDS,
     REJECTED_ROWS,
     STAGING_TABLES,
@@ -31,14 +36,14 @@ from playmart.schemas import (
     TableSpec,
     columns,
 )
+from playmart.scratch import materialize, materialize_all
 from playmart.session import run_together
 from playmart.settings import Settings
 from playmart.sources.dataset import Dataset
 from playmart.sources.formats import read_mapping
 from playmart.sources.landing import land_json, land_log_mapping
 from playmart.warehouse import RefusedWriteError, Warehouse, scratch_warehouse
-from playmart.warehouse.database import row_counts
-from playmart.warehouse.table import LOAD_COLUMN
+from playmart.warehouse.database import IMPORT_LOAD, row_counts
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +64,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     after = warehouse.count_now()
     report = []
     for name, spec in warehouse.specs.items():
-        declared = warehouse[name].read_stored().drop(LOAD_COLUMN).columns
+        declared = warehouse[name].read().columns
         report.append((name, ",".join(declared), spec.required, before[name], after[name]))
     schema = columns(
         table_name=TEXT,
@@ -215,10 +220,8 @@ def load_monthly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill month by month, replacing the staged events while the staged songs accumulate."""
     sources = _decoded(Dataset(spark, data_dir))
     warehouse = scratch_warehouse(spark).create()
-    filed = union_all(rows.select("file_date") for rows in sources.values())
-    months = filed.select(month_start("file_date"), F.last_day("file_date")).distinct().collect()
     report, before = [], dict.fromkeys(_STAR, 0)
-    for first_day, last_day in sorted(months):
+    for first_day, last_day in _filing_months(*sources.values()):
         load = Load(warehouse, f"{first_day:%Y-%m}")
         for name, rows in sources.items():
             delivery = rows.where(F.col("file_date").between(first_day, last_day))
@@ -231,6 +234,88 @@ def load_monthly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, report, schema)
 
 
+def undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load month by month, undo the second month, and report what that did to every load.
+
+    ``orphaned_facts`` are a load's facts whose key in a dimension went with the undone month.
+    """
+    data = Dataset(spark, data_dir)
+    sources, load_ids = _decoded(data), []
+    warehouse = scratch_warehouse(spark).import_tables(_priors(data, _STAR)).create()
+    for first_day, last_day in _filing_months(*sources.values()):
+        load = Load(warehouse, f"{first_day:%Y-%m}")
+        for name, rows in sources.items():
+            load.stage_rows(name, rows.where(F.col("file_date").between(first_day, last_day)))
+        load.load_star(own_events_only=True)
+        load_ids.append(load.load_id)
+
+    def keys(name: str) -> DataFrame:
+        return warehouse[name].read().select(DIMENSION_KEYS[name]).distinct()
+
+    before = _count_by_load({name: warehouse[name].read_stored() for name in warehouse.specs})
+    keys_before = materialize_all(*map(keys, DIMENSION_KEYS))
+    for undone in load_ids[:2][-1:]:
+        commands.undo(spark, Settings(warehouse.root.uri), undone)
+
+    after = _count_by_load({name: warehouse[name].read_stored() for name in warehouse.specs})
+    facts = warehouse["songplays"].read_stored()
+    orphaned = _count_by_load(
+        {
+            name: lookup_join(facts, held.subtract(keys(name)), held.columns, "left_semi")
+            for name, held in zip(DIMENSION_KEYS, keys_before)
+        }
+    )
+    names = {IMPORT_LOAD: "prior"} | dict(zip(load_ids, load_ids))
+    report = [
+        (shown, table, *(counts.get((table, load_id), 0) for counts in (before, after, orphaned)))
+        for load_id, shown in names.items()
+        for table in warehouse.specs
+    ]
+    figures = dict.fromkeys(("rows_before", "rows_after", "orphaned_facts"), BIGINT)
+    return literal_rows(spark, report, columns(load_name=TEXT, table_name=TEXT, **figures))
+
+
+def publish_audited_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft each month's delivery unseen, and publish it unless over 0.5% of its facts repeat."""
+    data = Dataset(spark, data_dir)
+    priors = _priors(data, ["users", "time", "songplays"])
+    warehouse, log_rows = scratch_warehouse(spark).import_tables(priors).create(), data.events()
+
+    def write(first_day: date, last_day: date, draft: Load) -> None:
+        is_delivered = F.col("file_date").between(first_day, last_day)
+        draft.stage_rows("staging_events", log_rows.where(is_delivered))
+        events = draft.added("staging_events")
+        draft.load_users(events)
+        draft.load_time(events)
+        draft.load_songplays(events, data.catalog())
+
+    report = []
+    for month in _filing_months(log_rows):
+        verdict = publish_if_sound(warehouse, f"{month[0]:%Y-%m}", partial(write, *month))
+        totals = warehouse.count_now(["staging_events", *priors])
+        report.append((month[0], *verdict, totals["staging_events"], *map(totals.get, priors)))
+    schema = columns(
+        batch_month=DATE,
+        draft_facts=BIGINT,
+        repeated_facts=BIGINT,
+        published=BOOLEAN,
+        **dict.fromkeys(("events_total", "users_total", "time_total", "facts_total"), BIGINT),
+    )
+    return literal_rows(spark, report, schema)
+
+
+def diff_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the star schema from scratch, and list the keys whose rows differ from the old one's."""
+    data = Dataset(spark, data_dir)
+    load = Load(scratch_warehouse(spark).create())
+    _load_decoded(load, data)
+    reloaded = {name: load.added(name) for name in _STAR}
+    counts = materialize(comparison.count_both_sides(_priors(data, _STAR), reloaded))
+    report = scratch_warehouse(spark).table(comparison.DIFFERING_ROWS)
+    report.append(comparison.differing_rows(counts))
+    return comparison.differing_keys(counts)
+
+
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one row per play of each user whom the dimension does not know; return those rows."""
     data = Dataset(spark, data_dir)
@@ -344,6 +429,18 @@ def _decoded(data: Dataset) -> dict[str, DataFrame]:
     return {"staging_events": data.read("activity_log"), "staging_songs": data.read("song_catalog")}
 
 
+def _filing_months(*sources: DataFrame) -> list[tuple[date, date]]:
+    """The first and last day of each month in which a row was filed, oldest first."""
+    filed = union_all(rows.select("file_date") for rows in sources)
+    months = filed.select(month_start("file_date"), F.last_day("file_date")).distinct()
+    return sorted(map(tuple, months.collect()))
+
+
+def _count_by_load(tables: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
+    loads = union_labelled("table", {name: rows.select(LOAD_COLUMN) for name, rows in tables.items()})
+    return {row[:2]: row[2] for row in loads.groupBy("table", LOAD_COLUMN).count().collect()}
+
+
 def _priors(data: Dataset, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: data.prior(name) for name in names}
 

@@ -6,21 +6,26 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from playmart.files import SharedPath
 from playmart.functions.times import TIME_ENCODINGS
 from playmart.operators import star
+from playmart.operators.layout import TimeRanges
 from playmart.schemas import REJECTED_RECORDS, REJECTED_ROWS
-from playmart.scratch import cached
-from playmart.session import run_together
-from playmart.sources.formats import log_format, song_format
-from playmart.sources.json_records import is_bad, read_records, require_good
+from playmart.session import copy_of, run_together
+from playmart.sources.formats import RecordFormat, log_format, song_format
+from playmart.sources.json_records import is_bad, parse_records, read_bodies, require_good
 from playmart.warehouse import Table, Warehouse
+from playmart.warehouse.changes import Change
 from playmart.warehouse.table import checked_load_id
 
 log = logging.getLogger(__name__)
 
+# Files are hashed into a fixed number of groups, to remember in bounded space which had faults.
+_FILE_GROUP = "pmod(hash(file_path), 65536)"
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -67,30 +72,25 @@ class Load:
         self.load_id = checked_load_id(load_id)
         self.options = options
         self._on_written = on_written
-        self._finished = {} if load_id is None else self.finished_steps()
-        self._run_no = max(self._finished.values(), default=0) + 1
+        runs = {} if load_id is None else {name: self._runs(name) for name in warehouse.specs}
+        self._finished = {name: max(own) for name, own in runs.items() if any(own.values())}
+        self._run_no = max((run_no for own in runs.values() for run_no in own), default=0) + 1
 
     def finished_steps(self) -> dict[str, int]:
         """The tables that this load has finished, and in which of its runs, counting from 1."""
-        return {
-            name: int(marker.removeprefix("run-"))
-            for name in self.warehouse.specs
-            for marker in (self.warehouse[name].folder / f"_loads/{self.load_id}").names()
-        }
+        return dict(self._finished)
 
     def stage_logs(
         self, uri: str, paths: Sequence[str] | None = None, replace: bool = False
     ) -> None:
         """Stage the JSON log lines under ``uri``. The i-th of ``paths`` fills the i-th column."""
         table = self.warehouse["staging_events"]
-        layout = log_format(paths, table.spec.schema)
-        self._stage(table, lambda: read_records(table.spark, uri, layout), replace)
+        self._stage(table, uri, log_format(paths, table.spec.schema), False, replace)
 
     def stage_songs(self, uri: str, whole_files: bool = False, replace: bool = False) -> None:
         """Stage the JSON song records under ``uri``, one per line or one per file."""
         table = self.warehouse["staging_songs"]
-        layout = song_format(table.spec.schema)
-        self._stage(table, lambda: read_records(table.spark, uri, layout, whole_files), replace)
+        self._stage(table, uri, song_format(table.spec.schema), whole_files, replace)
 
     def stage_rows(self, name: str, rows: DataFrame, replace: bool = False) -> None:
         """Stage records that are decoded already, converting them to the declared types."""
@@ -98,9 +98,13 @@ class Load:
         store = table.replace if replace else table.append
         self._step(table, lambda: store(rows, self.load_id))
 
-    def load_star(self) -> None:
-        """Load the four dimensions and then the facts from everything that is staged."""
-        events = self.warehouse["staging_events"].read()
+    def load_star(self, own_events_only: bool = False) -> None:
+        """Load the four dimensions and then the facts from everything that is staged.
+
+        Args:
+            own_events_only: leave out the events that other loads have staged.
+        """
+        events = self.warehouse["staging_events"].read(self.load_id if own_events_only else None)
         catalog = self.warehouse["staging_songs"].read()
         self.load_users(events)
         self.load_songs(catalog)
@@ -123,13 +127,22 @@ class Load:
         self._extend("time", lambda known: star.build_time(events, known, unique, encoding))
 
     def load_songplays(self, events: DataFrame, catalog: DataFrame) -> None:
-        table = self.warehouse["songplays"]
+        table, encoding = self.warehouse["songplays"], self.options.time_encoding
 
         def write() -> None:
-            facts = star.build_songplays(events, catalog, self.options.time_encoding)
+            # The files' time ranges are drawn from the plays, so that the match runs only once.
+            facts, ranges = run_together(
+                table.spark,
+                [
+                    lambda: star.build_songplays(events, catalog, encoding),
+                    lambda: TimeRanges(star.play_times(events, encoding), "start_time"),
+                ],
+            )
             if self.options.gapless_ids:
-                facts = star.number_facts(facts, table.largest_id(table.read_others(self.load_id)))
-            table.append(facts, self.load_id, arranged=self.options.gapless_ids)
+                last_id = table.largest_id(table.read_others(self.load_id))
+                table.append(star.number_facts(facts, ranges, last_id), self.load_id, arranged=True)
+            else:
+                table.append(ranges.split(facts), self.load_id, arranged=True)
 
         self._step(table, write)
 
@@ -137,48 +150,112 @@ class Load:
         """The rows that this load has stored in a table."""
         return self.warehouse[name].read(self.load_id)
 
+    def undo(self) -> None:
+        """Take this load's rows out of all tables at once. It can then be run anew.
+
+        Rows of other loads stay as they are, even facts that were matched to this load's songs.
+
+        Raises:
+            ValueError: if some of its rows have been merged with those of other loads.
+        """
+        tables = [self.warehouse[name] for name in self.warehouse.specs]
+        if merged := [table.spec.name for table in tables if self.load_id in table.merged_loads()]:
+            raise ValueError(f"load {self.load_id} was merged with others in {', '.join(merged)}")
+        # Forgetting the steps comes first: if the undo stops, a new run replaces what is left.
+        self.forget_steps()
+        rejects = [quarantine_load(self.load_id, table) for table in tables]
+        with Change(self.warehouse.root) as change:
+            for table in tables:
+                change.draft(table, removed=[self.load_id])
+            for quarantine in (REJECTED_RECORDS, REJECTED_ROWS):
+                change.draft(self.warehouse.table(quarantine), removed=rejects)
+            change.commit()
+
+    def forget_steps(self) -> None:
+        """Count no step as finished any more, so that the next run repeats them all."""
+        for name in list(self._finished):
+            (self._markers(name) / f"undone-{self._finished.pop(name)}").write_text()
+        self._run_no += 1
+
+    def _markers(self, name: str) -> SharedPath:
+        return self.warehouse[name].folder / f"_loads/{self.load_id}"
+
+    def _runs(self, name: str) -> dict[int, bool]:
+        """The runs that have finished a table, and whether the rows of each are still there."""
+        markers = self._markers(name).names()
+        numbers = (marker.removeprefix("run-") for marker in markers if marker.startswith("run-"))
+        return {int(number): f"undone-{number}" not in markers for number in numbers}
+
     def _step(self, table: Table, write: Callable[[], object]) -> None:
         name = table.spec.name
-        if name in self._finished:
+        if name in self._finished or self.load_id in table.merged_loads():
             log.info("load %s: %s was finished before", self.load_id, name)
             return
         write()
         if self._on_written:
             self._on_written(name)
-        (table.folder / f"_loads/{self.load_id}/run-{self._run_no}").write_text()
+        (self._markers(name) / f"run-{self._run_no}").write_text()
         self._finished[name] = self._run_no
         log.info("load %s: finished %s", self.load_id, name)
 
-    def _stage(self, table: Table, records: Callable[[], DataFrame], replace: bool) -> None:
+    def _stage(
+        self, table: Table, uri: str, layout: RecordFormat, whole_files: bool, replace: bool
+    ) -> None:
         quarantine = None if self.options.strict else self.warehouse.table(REJECTED_RECORDS)
-        self._step(
-            table, lambda: store_records(records(), table, quarantine, self.load_id, replace)
-        )
+
+        def write() -> None:
+            # Spark ML can no longer apply a model in a session that has observed a metric.
+            bodies = read_bodies(copy_of(table.spark), uri, whole_files)
+            store_records(bodies, layout, table, quarantine, self.load_id, replace)
+
+        self._step(table, write)
 
     def _extend(self, name: str, build: Callable[[DataFrame | None], DataFrame]) -> None:
         table = self.warehouse[name]
-        lenient = table.spec.required and not self.options.strict
-        quarantine = self.warehouse.table(REJECTED_ROWS) if lenient else None
 
         def write() -> None:
-            store_rows(build(table.read_others(self.load_id)), table, quarantine, self.load_id)
+            known = table.read_others(self.load_id)
+            # Once users or songs has a row, its guard lets no null key through.
+            may_lack_key = table.spec.required and (known is None or name == "time")
+            lenient = may_lack_key and not self.options.strict
+            quarantine = self.warehouse.table(REJECTED_ROWS) if lenient else None
+            store_rows(build(known), table, quarantine, self.load_id)
 
         self._step(table, write)
 
 
+def quarantine_load(load_id: str, table: Table) -> str:
+    """The id under which a quarantine keeps what a load could not store in ``table``."""
+    return f"{load_id}.{table.spec.name}"
+
+
 def store_records(
-    records: DataFrame, table: Table, quarantine: Table | None, load_id: str, replace: bool = False
+    bodies: DataFrame,
+    layout: RecordFormat,
+    table: Table,
+    quarantine: Table | None,
+    load_id: str,
+    replace: bool = False,
 ) -> None:
-    """Store the good parsed records. Bad ones go to the quarantine, or without one fail the job."""
+    """Parse and store the good records. Bad ones go to the quarantine, or without one fail the job.
+
+    Good records are written as they are parsed. Only files that had a bad one are read again.
+    """
     store = table.replace if replace else table.append
+    records = parse_records(bodies, layout)
     if quarantine is None:
         store(require_good(records), load_id)
         return
-    # Both writes share one parse. Only bad records keep their text while they wait.
-    with cached(records.withColumn("body", F.when(is_bad(), F.col("body")))) as parsed:
-        store(parsed.where(~is_bad()), load_id)
-        rejected = parsed.where(is_bad()).withColumn("table_name", F.lit(table.spec.name))
-        quarantine.append(rejected, f"{load_id}.{table.spec.name}")
+    seen = Observation()
+    faulty = F.collect_set(F.when(is_bad(), F.expr(_FILE_GROUP))).cast("array<string>")
+    store(records.observe(seen, F.array_join(faulty, ",").alias("faulty")).where(~is_bad()), load_id)
+
+    # Spark reports nothing if it could tell beforehand that there is no record.
+    groups = seen.get.get("faulty")
+    suspects = bodies.where(f"{_FILE_GROUP} IN ({groups})" if groups else "false")
+    rejected = parse_records(suspects, layout).where(is_bad())
+    named = rejected.withColumn("table_name", F.lit(table.spec.name))
+    quarantine.append(named, quarantine_load(load_id, table))
 
 
 def store_rows(rows: DataFrame, table: Table, quarantine: Table | None, load_id: str) -> None:
@@ -194,6 +271,6 @@ def store_rows(rows: DataFrame, table: Table, quarantine: Table | None, load_id:
     )
     writes = [
         lambda: table.append(rows.where(F.isnotnull(required)), load_id),
-        lambda: quarantine.append(rejected, f"{load_id}.{name}"),
+        lambda: quarantine.append(rejected, quarantine_load(load_id, table)),
     ]
     run_together(table.spark, writes)

@@ -64,6 +64,10 @@ _PRIOR_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS total FROM prior_{name}" for name in _STAR_NAMES
 )
 
+_PRIOR_ROWS = " ".join(
+    f"UNION ALL BY NAME SELECT '{name}' AS table_name, * FROM prior_{name}" for name in _STAR_NAMES
+)
+
 ARCHIVED_ROW_COUNTS = f"""
 {_PRIOR_COUNTS}
 UNION ALL SELECT 'staging_events', count(*) FROM activity_log
@@ -145,32 +149,110 @@ SELECT 2, table_name, total * CASE WHEN table_name LIKE 'staging%' THEN 2
     WHEN table_name = 'time' THEN 3 WHEN table_name = 'songplays' THEN 5 ELSE 1 END
 FROM first_load"""
 
-COUNTS_OF_MONTHLY_LOADS = f"""
-WITH {ROUNDED},
+
+def _monthly_gains(onto_prior: bool) -> str:
+    """Defines ``gains``: the keys of each row that a month's load adds to the star schema."""
+    return f"""{ROUNDED},
+known_artists AS (SELECT artist_id FROM prior_artists WHERE {onto_prior}),
 e AS (SELECT *, date_trunc('month', file_date)::DATE AS m FROM ev),
 c AS (SELECT *, date_trunc('month', file_date)::DATE AS m FROM cat),
 p AS (SELECT * FROM e WHERE page = 'NextSong'),
-gains(table_name, m) AS (
-    SELECT 'users', m FROM p WHERE user_id IS NOT NULL
+gains(table_name, m, user_id, song_id, artist_id, start_time) AS (
+    SELECT 'users', m, user_id, NULL, NULL, NULL FROM p
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM prior_users WHERE {onto_prior})
     QUALIFY m = min(m) OVER (PARTITION BY user_id)
     UNION ALL
-    SELECT 'songs', m FROM (SELECT DISTINCT m, song_id, title, artist_id, year, duration FROM c)
-    WHERE song_id IS NOT NULL QUALIFY m = min(m) OVER (PARTITION BY song_id)
+    SELECT 'songs', m, NULL, song_id, NULL, NULL
+    FROM (SELECT DISTINCT m, song_id, title, artist_id, year, duration FROM c)
+    WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM prior_songs WHERE {onto_prior})
+    QUALIFY m = min(m) OVER (PARTITION BY song_id)
     UNION ALL
-    SELECT 'artists', m FROM (SELECT DISTINCT m, {ARTIST_COLUMNS} FROM c)
+    SELECT 'artists', m, NULL, NULL, artist_id, NULL
+    FROM (SELECT DISTINCT m, {ARTIST_COLUMNS} FROM c) WHERE artist_id NOT IN (FROM known_artists)
     QUALIFY m = (SELECT min(m) FROM c) OR (
         artist_id IS NOT NULL AND m = min(m) OVER (PARTITION BY artist_id)
-        AND NOT EXISTS (FROM c WHERE artist_id IS NULL AND m = (SELECT min(m) FROM c)))
+        AND (EXISTS (FROM known_artists)
+             OR NOT EXISTS (FROM c WHERE artist_id IS NULL AND m = (SELECT min(m) FROM c))))
+    UNION ALL
+    SELECT 'time', m, NULL, NULL, NULL, moment FROM e WHERE ts IS NOT NULL
     UNION ALL
-    SELECT 'time', m FROM e WHERE ts IS NOT NULL
+    SELECT 'songplays', p.m, user_id, song_id, artist_id, moment
+    FROM p JOIN c ON {MATCHES} AND c.m <= p.m)"""
+
+
+COUNTS_AROUND_AN_UNDO = f"""
+WITH {_monthly_gains(onto_prior=True)},
+stored AS (
+    SELECT coalesce(strftime(m, '%Y-%m'), 'prior') AS load_name, * FROM (
+        FROM gains
+        UNION ALL BY NAME SELECT 'staging_events' AS table_name, m FROM e
+        UNION ALL BY NAME SELECT 'staging_songs' AS table_name, m FROM c
+        {_PRIOR_ROWS})),
+months AS (SELECT DISTINCT load_name FROM stored WHERE m IS NOT NULL),
+undone AS (SELECT coalesce(max(load_name), '') FROM (FROM months ORDER BY load_name LIMIT 2)),
+keys AS (
+    SELECT load_name, table_name, unnest(['users', 'songs', 'artists', 'time']) AS dimension,
+           unnest([user_id::VARCHAR, song_id, artist_id, start_time::VARCHAR]) AS key
+    FROM stored),
+lost AS (
+    SELECT dimension, key FROM keys WHERE table_name = dimension
+    GROUP BY ALL HAVING bool_and(load_name = (FROM undone))),
+counted(load_name, table_name, n_rows, n_orphaned) AS (
+    SELECT load_name, table_name, 1, 0 FROM stored
+    UNION ALL
+    SELECT load_name, dimension, 0, 1 FROM keys JOIN lost USING (dimension, key)
+    WHERE table_name = 'songplays' AND load_name <> (FROM undone)
+    UNION ALL
+    SELECT load_name, unnest({[*_STAR_NAMES, "staging_events", "staging_songs"]}), 0, 0
+    FROM (FROM months UNION ALL SELECT 'prior'))
+SELECT load_name, table_name, sum(n_rows)::BIGINT AS rows_before,
+       if(load_name = (FROM undone), 0, rows_before) AS rows_after,
+       sum(n_orphaned)::BIGINT AS orphaned_facts
+FROM counted GROUP BY load_name, table_name"""
+
+# Each month's verdict depends on those before it, so the months are walked through in order.
+VERDICTS_OF_MONTHLY_DRAFTS = f"""
+WITH RECURSIVE {ROUNDED},
+e AS (SELECT *, date_trunc('month', file_date)::DATE AS m FROM ev),
+p AS (SELECT * FROM e WHERE page = 'NextSong'),
+f AS (SELECT m, moment AS start_time, user_id, session_id FROM p JOIN cat c ON {MATCHES}),
+months AS (SELECT m, row_number() OVER (ORDER BY m) AS turn FROM (SELECT DISTINCT m FROM e)),
+seen AS (
+    SELECT start_time, user_id, session_id, list(coalesce(turn, 0)) AS turns
+    FROM (FROM f JOIN months USING (m) UNION ALL BY NAME FROM prior_songplays) GROUP BY ALL),
+drafts AS (
+    SELECT m, turn, turns, f.m IS NOT NULL AS is_fact
+    FROM months LEFT JOIN f USING (m) LEFT JOIN seen USING (start_time, user_id, session_id)),
+verdicts(turn, m, draft_facts, repeated_facts, published, shown) AS (
+    SELECT 0::BIGINT, NULL::DATE, 0::BIGINT, 0::BIGINT, true, [0::BIGINT]
     UNION ALL
-    SELECT 'songplays', p.m FROM p JOIN c ON {MATCHES} AND c.m <= p.m),
+    SELECT turn, m, n, r, 200 * r <= n, if(200 * r <= n, list_append(shown, turn), shown)
+    FROM (
+        SELECT d.turn, d.m, shown, count(*) FILTER (is_fact) AS n,
+               count(*) FILTER (list_has_any(turns, shown)) AS r
+        FROM verdicts v JOIN drafts d ON d.turn = v.turn + 1 GROUP BY ALL)),
+kept AS (FROM e SEMI JOIN (FROM verdicts WHERE published) USING (m)),
+new_users AS (
+    SELECT m FROM kept ANTI JOIN prior_users USING (user_id)
+    WHERE page = 'NextSong' AND user_id IS NOT NULL QUALIFY m = min(m) OVER (PARTITION BY user_id))
+SELECT m AS batch_month, draft_facts, repeated_facts, published,
+       (SELECT count(*) FROM kept WHERE m <= v.m) AS events_total,
+       (SELECT count(*) FROM new_users WHERE m <= v.m)
+           + (SELECT count(*) FROM prior_users) AS users_total,
+       (SELECT count(ts) FROM kept WHERE m <= v.m) + (SELECT count(*) FROM prior_time) AS time_total,
+       (sum(if(published, draft_facts, 0)) OVER (ORDER BY m))::BIGINT
+           + (SELECT count(*) FROM prior_songplays) AS facts_total
+FROM verdicts v WHERE turn > 0"""
+
+COUNTS_OF_MONTHLY_LOADS = f"""
+WITH {_monthly_gains(onto_prior=False)},
 slots AS (
     SELECT m, unnest({list(_STAR_NAMES)}) AS table_name
     FROM (SELECT m FROM e UNION SELECT m FROM c))
 SELECT m AS batch_month, table_name, coalesce(n, 0) AS rows_added,
        (sum(coalesce(n, 0)) OVER (PARTITION BY table_name ORDER BY m))::BIGINT AS total
-FROM slots LEFT JOIN (SELECT *, count(*) AS n FROM gains GROUP BY ALL) USING (table_name, m)"""
+FROM slots
+LEFT JOIN (SELECT table_name, m, count(*) AS n FROM gains GROUP BY ALL) USING (table_name, m)"""
 
 NEW_USERS = f"{_LOAD} SELECT * FROM new_users"
 
@@ -195,3 +277,26 @@ STRICT_WRITE_REPORT = f"""
 SELECT table_name, required_column, offered, offered - total AS violations,
        CASE WHEN offered = total THEN total ELSE 0 END AS rows_written
 FROM offers WHERE table_name <> 'songplays'"""
+
+
+def _key_differences(table: str, key: str, required: str = "true", ignored: str = "") -> str:
+    return f"""
+    SELECT '{table}' AS table_name, {key}::VARCHAR AS key_value, sum(n_old)::BIGINT AS old_rows,
+           sum(n_new)::BIGINT AS new_rows, sum(least(n_old, n_new))::BIGINT AS common_rows
+    FROM (
+        SELECT * EXCLUDE (is_old), sum(is_old) AS n_old, sum(1 - is_old) AS n_new
+        FROM (SELECT * {ignored}, 1 AS is_old FROM prior_{table}
+              UNION ALL SELECT *, 0 FROM for_{table} WHERE {required} IS NOT NULL)
+        GROUP BY ALL)
+    GROUP BY ALL HAVING greatest(old_rows, new_rows) > common_rows"""
+
+
+KEYS_CHANGED_BY_A_RELOAD = _LOAD + " UNION ALL ".join(
+    [
+        _key_differences("users", "user_id", "user_id"),
+        _key_differences("songs", "song_id", "song_id"),
+        _key_differences("artists", "artist_id"),
+        _key_differences("time", "epoch_us(start_time)", "start_time"),
+        _key_differences("songplays", "epoch_us(start_time)", ignored="EXCLUDE (songplay_id)"),
+    ]
+)

@@ -18,6 +18,10 @@ TIMESTAMP = T.TimestampNTZType()
 
 DEFAULT_BUCKETS = 8
 
+# Columns that tell where a stored row came from. They are no part of a table's declaration.
+LOAD_COLUMN = "load_id"
+TRACE_COLUMNS = {"file_path": TEXT, "delivered_on": DATE}
+
 
 def columns(**types: T.DataType) -> T.StructType:
     """A schema with the given columns, in the given order."""
@@ -40,6 +44,8 @@ class TableSpec:
         bucket_key: the column whose equal values are stored together, in one of ``buckets``.
         partition_key: the column whose values name the table's folders. Without one, the table
             has a folder for each load.
+        day_key: a date column that divides each load's folder, so that reads can skip whole days.
+        traced: each row is stored with the file and the day that delivered it.
     """
 
     name: str
@@ -50,11 +56,45 @@ class TableSpec:
     bucket_key: str | None = None
     buckets: int = DEFAULT_BUCKETS
     partition_key: str | None = None
+    day_key: str | None = None
+    traced: bool = False
 
     def __post_init__(self) -> None:
         if self.buckets < 2:
             raise ValueError(f"{self.name} needs at least 2 buckets, not {self.buckets}")
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition_key or LOAD_COLUMN, *filter(None, [self.day_key])]
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The declared columns and those that tell a row's origin, with partition columns last."""
+        fields = altered(self.schema, **self._bookkeeping())
+        in_files = [field for field in fields if field.name not in self.partition_columns]
+        return T.StructType([*in_files, *(fields[name] for name in self.partition_columns)])
+
+    def as_stored(self, stored_schema: T.StructType, buckets: int) -> TableSpec:
+        """This table with the columns and buckets that it was given when it was stored."""
+        declared = [field for field in stored_schema if field.name not in self._bookkeeping()]
+        traced = self.traced and set(TRACE_COLUMNS) <= set(stored_schema.names)
+        return replace(self, schema=T.StructType(declared), buckets=buckets, traced=traced)
+
+    def migrated(self, schema: T.StructType) -> TableSpec:
+        """This table with the columns of ``schema``, which must hold every value that it can."""
+        types = {field.name: field.dataType for field in schema}
+        if taken := sorted(types.keys() & self._bookkeeping().keys()):
+            raise ValueError(f"{self.name} uses {', '.join(taken)} for its own bookkeeping")
+        for name, old in ((field.name, field.dataType) for field in self.schema):
+            places_rows = name in (self.bucket_key, *self.partition_columns)
+            if types.get(name) != old and (places_rows or not _widens(old, types.get(name))):
+                raise ValueError(f"the new declaration of {self.name} could lose values of {name}")
+        return replace(self, schema=columns(**types))
+
+    def _bookkeeping(self) -> dict[str, T.DataType]:
+        load = {} if self.partition_key else {LOAD_COLUMN: TEXT}
+        return (TRACE_COLUMNS if self.traced else {}) | load
+
     def with_decimal_scale(self, scale: int) -> TableSpec:
         """This table with ``scale`` digits after the point in each decimal column."""
         decimals = [field.name for field in self.schema if field.dataType == DECIMAL]
@@ -62,6 +102,12 @@ class TableSpec:
         return replace(self, schema=altered(self.schema, **scaled))
 
 
+def _widens(old: T.DataType, new: T.DataType | None) -> bool:
+    if isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType):
+        return 0 <= new.scale - old.scale <= new.precision - old.precision
+    return old == INT and new in (BIGINT, DOUBLE)
+
+
 STAGING_EVENTS = TableSpec(
     "staging_events",
     columns(
@@ -84,6 +130,7 @@ STAGING_EVENTS = TableSpec(
         user_agent=TEXT,
         user_id=BIGINT,
     ),
+    traced=True,
 )
 
 STAGING_SONGS = TableSpec(
@@ -100,6 +147,7 @@ STAGING_SONGS = TableSpec(
         duration=DECIMAL,
         year=INT,
     ),
+    traced=True,
 )
 
 USERS = TableSpec(

@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -35,6 +36,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def copy_of(spark: SparkSession) -> SparkSession:
+    """A session with the same tables and settings, for work that must leave no trace in this one."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before small ones are merged."""
     plain = spark.conf.get("spark.sql.shuffle.partitions")
@@ -60,6 +66,14 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation"
 
 
+def set_table_columns(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Change the columns that the catalog has for a Parquet table's files, as no SQL command does."""
+    state = spark._jsparkSession.sessionState()
+    name = state.sqlParser().parseTableIdentifier(table)
+    state.catalog().alterTableDataSchema(name, spark._jsparkSession.parseDataType(schema.json()))
+    spark.catalog.refreshTable(table)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor() as pool:

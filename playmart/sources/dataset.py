@@ -9,7 +9,7 @@
 =================  ===========================================================================
 
 A warehouse can stand in for an archive. Its staging tables are then the decoded records, filed on
-the day that they were staged, and its star schema gives the prior tables.
+the day that delivered them, and its star schema gives the prior tables.
 """
 
 from __future__ import annotations
@@ -88,6 +88,9 @@ def _stand_in(warehouse: Warehouse, name: str) -> DataFrame:
         return warehouse[name.removeprefix("prior_")].read()
     if name not in _STAGED_AS:
         raise MissingTableError(f"a warehouse keeps no {name}; run this job on an archive")
-    staged_on = utc_date(F.unix_millis("_metadata.file_modification_time"))
-    rows = warehouse[_STAGED_AS[name]].read_stored().withColumn("file_date", staged_on)
+    table = warehouse[_STAGED_AS[name]]
+    # Tables from before delivery days were stored only know when their files were written.
+    written_on = utc_date(F.unix_millis("_metadata.file_modification_time"))
+    day = F.col("delivered_on") if table.spec.traced else written_on
+    rows = table.read_stored().withColumn("file_date", day)
     return rows.withColumn("ts", parse_number("ts", BIGINT)) if "ts" in rows.columns else rows

@@ -2,7 +2,8 @@
 
 Log rows can be weeks late and must never be dropped, so no watermark could ever clear per-event
 state. Such memory is kept in tables, which grow on shared storage and are read by time range.
-Spark's state store only holds what is bounded by the number of users.
+Spark's state store only holds what is bounded by the number of users. A batch appends a load of
+its own to such tables, and every so many batches are merged into one.
 
 Each function returns a ``DataStreamWriter``; choose a trigger and start it.
 """

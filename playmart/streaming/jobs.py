@@ -6,29 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.plays import TRACK_KEY
-from playmart.schemas import REJECTED_RECORDS
+from playmart.schemas import LOAD_COLUMN, REJECTED_RECORDS
 from playmart.sources.dataset import Dataset
 from playmart.streaming import loading, spells, summaries
 from playmart.streaming.replay import DELIVERIES, Feed, by_file_date, replay
 from playmart.warehouse import scratch_warehouse
 from playmart.warehouse.database import IMPORT_LOAD
-from playmart.warehouse.table import LOAD_COLUMN
 
 
 def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage log lines as they land, and count per file what was staged and quarantined."""
-    lines = Dataset(spark, data_dir).read("log_lines").select("file_path", "body")
-    feed = Feed(lines, F.pmod(F.xxhash64("file_path"), F.lit(DELIVERIES)))
+    """Stage JSON log files as they land, and count per file what was staged and quarantined."""
+    lines = Dataset(spark, data_dir).read("log_lines").withColumn("log", F.sha2("file_path", 256))
+    feed = Feed(lines.select("log", "body"), F.pmod(F.hash("log"), F.lit(DELIVERIES)), text_by="log")
     warehouse = scratch_warehouse(spark)
-    staging = warehouse.table(loading.TRACED_STAGING_EVENTS)
-    quarantine = warehouse.table(REJECTED_RECORDS)
-    replay(lambda: loading.stage_log_lines(feed.stream, staging, quarantine), feed)
+    staging, quarantine = warehouse["staging_events"].create(), warehouse.table(REJECTED_RECORDS)
+    replay(lambda: loading.stage_log_files(feed.watched.uri, staging, quarantine), feed)
 
-    stored = staging.read().unionByName(quarantine.read(), allowMissingColumns=True)
-    return stored.groupBy("file_path").agg(
+    # Each archived file has landed in a folder that is named by the hash of its path.
+    landed_as = F.regexp_extract("file_path", r"/log=(\w+)/[^/]*$", 1).alias("log")
+    stored = staging.read_stored().unionByName(quarantine.read(), allowMissingColumns=True)
+    counts = stored.groupBy(landed_as).agg(
         F.count_if(F.isnull("reason")).alias("rows_staged"),
         F.count("reason").alias("rows_quarantined"),
     )
+    return lines.select("log", "file_path").distinct().join(counts, "log").drop("log")
 
 
 def stream_fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one live row per user, with the current level and running totals."""
     feed, warehouse = _event_feed(Dataset(spark, data_dir), "level"), scratch_warehouse(spark)
     replay(lambda: summaries.keep_current_users(feed.stream, warehouse), feed)
-    return warehouse.table(summaries.CURRENT_USERS).read().drop("shard")
+    return summaries.current_users(warehouse)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's plays into spells that end after thirty minutes without a play."""
     feed, warehouse = _event_feed(Dataset(spark, data_dir)), scratch_warehouse(spark)
     replay(lambda: spells.keep_listening_spells(feed.stream, warehouse), feed)
-    return warehouse.table(spells.LISTENING_SPELLS).read().drop("end_week")
+    return spells.listening_spells(warehouse)
 
 
 def _event_feed(data: Dataset, *needed: str) -> Feed:

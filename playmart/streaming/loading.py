@@ -2,47 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions.times import event_time
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import batch_lookups, lookup_join
+from playmart.operators.layout import TimeRanges
 from playmart.operators.plays import TRACK_KEY, catalog_tracks, plays
 from playmart.operators.relational import filled, union_all, union_labelled, unseen_rows
-from playmart.operators.star import build_songplays
+from playmart.operators.star import as_facts, play_times
 from playmart.plans.load import store_records
-from playmart.schemas import (
-    BIGINT,
-    DATE,
-    DECIMAL,
-    INT,
-    STAGING_EVENTS,
-    TEXT,
-    TIMESTAMP,
-    TableSpec,
-    altered,
-    columns,
-)
+from playmart.schemas import BIGINT, DATE, DECIMAL, INT, TEXT, TIMESTAMP, TableSpec, columns
+from playmart.scratch import materialize
 from playmart.session import run_together
 from playmart.sources.formats import log_format
-from playmart.sources.json_records import parse_records
-from playmart.streaming.sink import batch_writer
+from playmart.sources.json_records import watch_bodies
+from playmart.streaming.sink import batch_writer, merge_batches
 from playmart.warehouse import Table, Warehouse
 
-# Event staging for a warehouse that wants to trace each row to the file that brought it.
-TRACED_STAGING_EVENTS = replace(
-    STAGING_EVENTS, schema=altered(STAGING_EVENTS.schema, file_path=TEXT)
-)
-
 SONG_ARRIVALS = TableSpec("song_arrivals", columns(song_id=TEXT, file_date=DATE))
 
 _TRACK_TYPES = {"song": TEXT, "artist": TEXT, "length": DECIMAL}
 _PLAY_TYPES = {"start_time": TIMESTAMP, "user_id": BIGINT, "session_id": BIGINT}
-SEEN_PLAYS = TableSpec("seen_plays", columns(**_TRACK_TYPES, **_PLAY_TYPES, play_filed=DATE))
+SEEN_PLAYS = TableSpec(
+    "seen_plays", columns(**_TRACK_TYPES, **_PLAY_TYPES, play_filed=DATE), day_key="play_filed"
+)
 SEEN_SONGS = TableSpec(
     "seen_songs", columns(**_TRACK_TYPES, song_id=TEXT, artist_id=TEXT, song_filed=DATE)
 )
@@ -51,32 +39,40 @@ MET_PLAYS = TableSpec(
 )
 
 
-def stage_log_lines(
-    lines: DataFrame, staging: Table, quarantine: Table | None, paths: Sequence[str] | None = None
+def stage_log_files(
+    uri: str, staging: Table, quarantine: Table | None, paths: Sequence[str] | None = None
 ) -> DataStreamWriter:
-    """Stage a stream of ``file_path`` and ``body``. Without a quarantine, a bad line stops it."""
-    record = columns(**{n: staging.spec.schema[n].dataType for n in STAGING_EVENTS.schema.names})
-    layout = log_format(paths, record)
+    """Stage the JSON log files that land under ``uri``. Without a quarantine, a bad line stops it."""
+    layout = log_format(paths, staging.spec.schema)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        store_records(batch, staging, quarantine, load_id)
+        for table in filter(None, (staging, quarantine)):
+            merge_batches(table, load_id)
+        store_records(batch, layout, staging, quarantine, load_id)
 
-    return batch_writer(parse_records(lines, layout), staging, "log-stream", store)
+    return batch_writer(watch_bodies(staging.spark, uri), staging, "log-stream", store)
 
 
 def append_facts(events: DataFrame, catalog: DataFrame, songplays: Table) -> DataStreamWriter:
-    """Match a stream of events to a stored catalog, and append the facts.
+    """Match a stream of events to the catalog as it is at the first batch, and append the facts.
 
-    The match runs per batch rather than as a stream-static join, so that hits can be salted. Ids
-    continue from those of the batch before; only a start scans the table for the largest.
+    The match runs per batch rather than as a stream-static join, so that hits can be salted and the
+    catalog is not shuffled. Ids continue from those of the batch before; only a start scans the
+    table for the largest.
     """
     last_id = None
 
+    @cache
+    def matcher() -> Callable[[DataFrame], DataFrame]:
+        return batch_lookups(materialize(catalog_tracks(catalog, "song_id", "artist_id")), TRACK_KEY)
+
     def store(batch: DataFrame, load_id: str) -> None:
         nonlocal last_id
+        merge_batches(songplays, load_id)
         if last_id is None:
             last_id = songplays.largest_id(songplays.read_others(load_id))
-        songplays.append(build_songplays(batch, catalog), load_id, ids_after=last_id)
+        facts = TimeRanges(play_times(batch), "start_time").split(as_facts(matcher()(batch)))
+        songplays.append(facts, load_id, arranged=True, ids_after=last_id)
         last_id = max(last_id, songplays.largest_id(songplays.read(load_id)))
 
     needed = ["page", "ts", "user_id", "level", "session_id", "location", "user_agent", *TRACK_KEY]
@@ -92,6 +88,8 @@ def admit_new_songs(catalog: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     songs, arrivals = warehouse["songs"], warehouse.table(SONG_ARRIVALS)
 
     def store(batch: DataFrame, load_id: str) -> None:
+        for table in (songs, arrivals):
+            merge_batches(table, load_id)
         known = songs.read_others(load_id)
         first_days = batch.groupBy("song_id").agg(F.min("file_date").alias("file_date"))
         if known is not None:
@@ -111,14 +109,16 @@ def meet_plays_and_songs(
     """Pair a stream of plays with a stream of songs filed at most ``max_wait_days`` after them.
 
     Each pair is stored by the batch that brings its later half. Songs never expire and either
-    side may be late, so both are remembered in tables; unlike a stream-stream join's state, those
-    can be pruned by filing day and joined with hits salted.
+    side may be late, so both are remembered in tables. A batch opens only the folders of plays
+    that can still be waiting, and shuffles only the songs that its plays name.
     """
     met = warehouse.table(MET_PLAYS)
     seen_plays, seen_songs = warehouse.table(SEEN_PLAYS), warehouse.table(SEEN_SONGS)
     wait = F.datediff("song_filed", "play_filed")
 
     def store(batch: DataFrame, load_id: str) -> None:
+        for table in (seen_plays, seen_songs, met):
+            merge_batches(table, load_id)
         run_together(
             warehouse.spark,
             [
@@ -126,7 +126,7 @@ def meet_plays_and_songs(
                 lambda: seen_songs.append(batch.where(F.col("side") == "song"), load_id),
             ],
         )
-        pairs = [lookup_join(seen_plays.read(load_id), seen_songs.read(), TRACK_KEY)]
+        pairs = [batch_lookups(seen_songs.read(), TRACK_KEY)(seen_plays.read(load_id))]
         earlier_plays, new_songs = seen_plays.read_others(load_id), seen_songs.read(load_id)
         if earlier_plays is not None:
             oldest = new_songs.agg(F.date_sub(F.min("song_filed"), max_wait_days)).first()[0]

@@ -19,21 +19,30 @@ class Feed:
 
     Args:
         delivery: the part of each row, counted from 0.
+        text_by: write the one other column as lines of text instead of Parquet, in a folder for
+            each value of this column.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column) -> None:
-        spark = rows.sparkSession
-        self._waiting = scratch_folder(spark, "waiting")
-        self._watched = scratch_folder(spark, "watched")
-        parts = rows.withColumn("delivery", delivery).write.mode("append").partitionBy("delivery")
-        parts.parquet(self._waiting.uri)
-        reader = spark.readStream.schema(rows.schema)
-        self.stream = reader.parquet(self._watched.uri, recursiveFileLookup=True)
+    def __init__(self, rows: DataFrame, delivery: Column, text_by: str | None = None) -> None:
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._waiting = scratch_folder(self._spark, "waiting")
+        self.watched = scratch_folder(self._spark, "watched")
+        parts = rows.withColumn("delivery", delivery).write.mode("append")
+        if text_by:
+            parts.partitionBy("delivery", text_by).text(self._waiting.uri)
+        else:
+            parts.partitionBy("delivery").parquet(self._waiting.uri)
+
+    @property
+    def stream(self) -> DataFrame:
+        """The rows of the Parquet files as they land."""
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.parquet(self.watched.uri, recursiveFileLookup=True)
 
     def land(self, delivery: int) -> None:
         part = self._waiting / f"delivery={delivery}"
         if part.exists():
-            part.move_to(self._watched / f"delivery-{delivery}")
+            part.move_to(self.watched / f"delivery-{delivery}")
 
 
 def by_file_date(rows: DataFrame) -> Column:

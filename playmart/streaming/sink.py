@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from playmart.warehouse import Table
 from playmart.warehouse.table import checked_load_id
 
+# Every so many batches are merged into one load, so a table gains few partitions however long a
+# stream runs, and a row is rewritten twice at most.
+MERGE_SPANS = (16, 256)
+
+_BATCH_LOAD = re.compile(r"(.+-stream)-(\d{10})")
+
 
 def batch_writer(
     stream: DataFrame, target: Table, name: str, store: Callable[[DataFrame, str], object]
@@ -29,6 +36,41 @@ def batch_writer(
     return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint.uri)
 
 
+def merge_batches(
+    table: Table, load_id: str, combine: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """If the batch ``load_id`` follows a full span of batches, merge those into a single load.
+
+    Earlier batches are never offered again, so they need not stay apart.
+
+    Args:
+        combine: reduces rows of several batches to fewer that mean the same. At the longest span
+            it is given all earlier batches, so the table stays near the size of its content.
+    """
+    stream, number = _batch_of(load_id)
+    span = max((span for span in MERGE_SPANS if number % span == 0), default=0)
+    if not (number and span):
+        return
+    first = 0 if combine and span == max(MERGE_SPANS) else number - span
+    batches = {one: batch for one in table.loads() if (batch := _batch_of(one))}
+    due = {one for one, batch in batches.items() if (stream, first) <= batch < (stream, number)}
+    if len(due) > 1:
+        rows = table.read_stored(due)
+        table.exchange(due, combine(rows) if combine else rows, f"{stream}-{first:010d}-to-{number}")
+
+
+def repeatable_loads(table: Table) -> set[str]:
+    """The last batch of each stream, which has to stay apart because it may be offered again."""
+    batches = sorted((batch, one) for one in table.loads() if (batch := _batch_of(one)))
+    return set({stream: load_id for (stream, _), load_id in batches}.values())
+
+
+def _batch_of(load_id: str) -> tuple[str, int] | None:
+    """The stream that wrote a load, and the number of the first batch in it."""
+    found = _BATCH_LOAD.match(load_id)
+    return found and (found[1], int(found[2]))
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the stream last ran, and stop."""
     query = writer.trigger(availableNow=True).start()

@@ -9,22 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions.numbers import floor_div
-from playmart.functions.times import MINUTE_MS, from_epoch_ms, week_start
+from playmart.functions.times import MINUTE_MS, from_epoch_ms
 from playmart.operators.plays import plays
-from playmart.operators.relational import union_labelled
-from playmart.schemas import BIGINT, DATE, TEXT, TIMESTAMP, TableSpec, altered, columns
-from playmart.scratch import cached
-from playmart.streaming.sink import batch_writer
+from playmart.schemas import BIGINT, TIMESTAMP, TableSpec, columns
+from playmart.streaming.sink import batch_writer, merge_batches
 from playmart.warehouse import Warehouse
 
-LISTENING_SPELLS = TableSpec(
-    "listening_spells",
-    columns(
-        user_id=BIGINT, spell_start=TIMESTAMP, spell_end=TIMESTAMP, plays=BIGINT, end_week=DATE
-    ),
-    partition_key="end_week",
+PAUSE_MINUTES = 30
+
+# The spells of each batch on its own. Those of different batches may belong together.
+SPELL_PARTS = TableSpec(
+    "spell_parts", columns(user_id=BIGINT, spell_start=TIMESTAMP, spell_end=TIMESTAMP, plays=BIGINT)
 )
-SPELL_CHANGES = TableSpec("spell_changes", altered(LISTENING_SPELLS.schema, change=TEXT))
 
 
 def _minutes(count: int) -> Column:
@@ -63,36 +59,24 @@ def join_spells(pieces: DataFrame, pause_minutes: int) -> DataFrame:
     )
 
 
+def listening_spells(warehouse: Warehouse, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
+    """All spells, open ones too. The pause may be longer than the stream's, but not shorter."""
+    return join_spells(warehouse.table(SPELL_PARTS).read(), pause_minutes)
+
+
 def keep_listening_spells(
-    events: DataFrame, warehouse: Warehouse, pause_minutes: int = 30
+    events: DataFrame, warehouse: Warehouse, pause_minutes: int = PAUSE_MINUTES
 ) -> DataStreamWriter:
-    """Keep all spells, open ones too, in ``listening_spells``. Late plays extend or join them.
+    """Keep what ``listening_spells`` reads up to date. Late plays extend or join spells.
 
-    Adding plays to a spell cannot be repeated. So a batch first stores which spells it removes
-    and adds, and a batch that is offered again applies those stored changes.
+    Spells can be joined in any order, so a batch appends its own and looks at no others, however
+    late its plays are. They are joined with the rest when batches are merged, and when read.
     """
-    spells, changes = warehouse.table(LISTENING_SPELLS), warehouse.table(SPELL_CHANGES)
-
-    def changes_from(pieces: DataFrame) -> DataFrame:
-        reach = (F.min("spell_start") - _minutes(pause_minutes)).alias("reach")
-        first_week = pieces.agg(week_start(reach)).first()[0]
-        nearby = (
-            spells.read()
-            .where(F.col("end_week") >= first_week)
-            .join(pieces.groupBy("user_id").agg(reach), "user_id")
-            .where(F.col("spell_end") >= F.col("reach"))
-            .select(*pieces.columns)
-        )
-        merged = join_spells(nearby.unionByName(pieces), pause_minutes)
-        both = union_labelled("change", {"remove": nearby, "add": merged})
-        return both.withColumn("end_week", week_start("spell_end"))
+    parts = warehouse.table(SPELL_PARTS)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        if load_id not in changes.loads():
-            with cached(spell_pieces(batch, pause_minutes)) as pieces:
-                changes.replace(changes_from(pieces), load_id)
-        stored, is_added = changes.read(load_id), F.col("change") == "add"
-        spells.upsert(stored.where(is_added), ["user_id", "spell_start"], stored.where(~is_added))
+        merge_batches(parts, load_id, lambda stored: join_spells(stored, pause_minutes))
+        parts.append(join_spells(spell_pieces(batch, pause_minutes), pause_minutes), load_id)
 
     played = plays(events, "user_id", "ts").select("user_id", "ts")
-    return batch_writer(played, spells, "spell-stream", store)
+    return batch_writer(played, parts, "spell-stream", store)

@@ -10,13 +10,14 @@ from playmart.functions.numbers import floor_div
 from playmart.functions.times import DAY_MS, HOUR_MS, from_epoch_ms, month_start
 from playmart.operators.numbering import top_per_group
 from playmart.operators.plays import is_play, plays
-from playmart.operators.relational import filled, unseen_rows
+from playmart.operators.relational import filled, greatest_per_key, unseen_rows
 from playmart.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, TableSpec, columns
-from playmart.streaming.sink import batch_writer
+from playmart.streaming.sink import batch_writer, merge_batches
 from playmart.warehouse import Warehouse
 
-CURRENT_USERS = TableSpec(
-    "current_users",
+# A row for each batch in which a user changed. Their latest is the one with most events.
+USER_VERSIONS = TableSpec(
+    "user_versions",
     columns(
         user_id=BIGINT,
         level=TEXT,
@@ -24,9 +25,7 @@ CURRENT_USERS = TableSpec(
         last_seen=TIMESTAMP,
         n_events=BIGINT,
         plays=BIGINT,
-        shard=INT,
     ),
-    partition_key="shard",
 )
 
 # Rows that agree in these columns are one play, delivered more than once.
@@ -55,15 +54,22 @@ TRENDING_TRACKS = TableSpec(
 )
 
 
-def keep_current_users(
-    events: DataFrame, warehouse: Warehouse, shards: int = 4
-) -> DataStreamWriter:
-    """Keep one row per user in ``current_users``, with their latest level and running totals.
+def current_users(warehouse: Warehouse) -> DataFrame:
+    """One row per user, with their latest level and running totals."""
+    return _latest_versions(warehouse.table(USER_VERSIONS).read())
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    order = ["n_events", "plays", "level", "first_seen", "last_seen"]
+    return greatest_per_key(versions, ["user_id"], order).select(*USER_VERSIONS.schema.names)
+
+
+def keep_current_users(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep what ``current_users`` reads up to date.
 
-    A batch rewrites the shards in which a user changed. ``shards`` must stay the same for the life
-    of the table.
+    A batch only appends the users that it changes. Superseded rows go when batches are merged.
     """
-    table = warehouse.table(CURRENT_USERS)
+    table = warehouse.table(USER_VERSIONS)
     totals = (
         events.where(filled("user_id", "ts"))
         .groupBy("user_id")
@@ -74,11 +80,11 @@ def keep_current_users(
             F.count("*").alias("n_events"),
             F.count_if(is_play()).alias("plays"),
         )
-        .withColumn("shard", F.pmod(F.hash("user_id"), F.lit(shards)))
     )
 
-    def store(changed: DataFrame, _load_id: str) -> None:
-        table.upsert(changed, ["user_id"])
+    def store(changed: DataFrame, load_id: str) -> None:
+        merge_batches(table, load_id, _latest_versions)
+        table.append(changed, load_id)
 
     return batch_writer(totals, table, "user-stream", store).outputMode("update")
 
@@ -92,6 +98,7 @@ def keep_hourly_plays(events: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     identity = COUNTED_PLAYS.schema.names
 
     def store(batch: DataFrame, load_id: str) -> None:
+        merge_batches(counted, load_id)
         touched = F.col("day").isin(_periods(batch, "day"))
         earlier = counted.read_others(load_id)
         seen = None if earlier is None else earlier.where(touched)
@@ -126,6 +133,7 @@ def keep_trending_tracks(
     slot, slot_ms = F.col("slot"), slot_hours * HOUR_MS
 
     def store(batch: DataFrame, load_id: str) -> None:
+        merge_batches(slot_plays, load_id)
         played = batch.groupBy(*batch.columns).agg(F.count("*").alias("plays"))
         slot_plays.append(played, load_id, arranged=True)
         windows = {s - n for s in _periods(slot_plays.read(load_id), "slot") for n in range(slots)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import copy
 import hashlib
 import json
 from collections.abc import Iterable, Mapping
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.files import SharedPath
 from playmart.operators.relational import count_rows, union_labelled
-from playmart.schemas import DEFAULT_BUCKETS, WAREHOUSE_TABLES, TableSpec
+from playmart.schemas import SONGS, WAREHOUSE_TABLES, TableSpec
 from playmart.scratch import scratch_folder
 from playmart.session import run_together
+from playmart.warehouse.changes import Change
 from playmart.warehouse.table import Table
 
 IMPORT_LOAD = "imported"
@@ -34,9 +36,13 @@ class Warehouse:
 
     Args:
         database: its name for SQL. By default, the name it was created with or a generated one.
-        buckets: over how many buckets a new song dimension spreads its artists.
+        buckets: over how many buckets the song dimension spreads its artists; 8 if not given.
         decimal_scale: digits kept after the point in lengths, durations and coordinates. With 0,
-            plays match songs on whole seconds.
+            the default, plays match songs on whole seconds.
+
+    Raises:
+        ValueError: if ``buckets`` or ``decimal_scale`` differs from that of the stored tables.
+            Only a ``reset`` can change them.
     """
 
     def __init__(
@@ -44,18 +50,35 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         database: str | None = None,
-        buckets: int = DEFAULT_BUCKETS,
-        decimal_scale: int = 0,
+        buckets: int | None = None,
+        decimal_scale: int | None = None,
     ) -> None:
         self.spark = spark
         self.root = SharedPath(spark, location)
         self._given_name = database or self._recorded_name()
         self.database = self._given_name or self._derived_name()
+        self._change: str | None = None
+        self._open_database()
+
+        songs = self._handle(SONGS)
+        self._buckets, self._scale = songs.spec.buckets, songs.spec.schema["duration"].dataType.scale
+        stored = f"{self._buckets} buckets and decimal scale {self._scale}"
+        if self._configure(buckets, decimal_scale) and songs.exists():
+            raise ValueError(f"{self.root.uri} has {stored}; only a reset can change them")
+
+    def _configure(self, buckets: int | None, scale: int | None) -> bool:
+        """Declare absent tables with the given settings; returns whether they are new ones."""
+        before = self._buckets, self._scale
+        self._buckets = self._buckets if buckets is None else buckets
+        self._scale = self._scale if scale is None else scale
         self.specs = {
-            spec.name: replace(spec.with_decimal_scale(decimal_scale), buckets=buckets)
+            spec.name: replace(spec.with_decimal_scale(self._scale), buckets=self._buckets)
             for spec in WAREHOUSE_TABLES
         }
-        self._open_database()
+        return before != (self._buckets, self._scale)
+
+    def _handle(self, spec: TableSpec) -> Table:
+        return Table(self.spark, self.database, self.root, spec, self._change)
 
     def _recorded_name(self) -> str | None:
         if not is_warehouse(self.root):
@@ -79,11 +102,17 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> Table:
         """One of the seven declared tables, whether or not it has been created."""
-        return Table(self.spark, self.database, self.root, self.specs[name])
+        return self._handle(self.specs[name])
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` declares, created if it does not exist yet."""
-        return Table(self.spark, self.database, self.root, spec).create()
+        return self._handle(spec).create()
+
+    def as_of(self, change: Change) -> Warehouse:
+        """This warehouse as it is once ``change`` has been committed."""
+        drafted = copy.copy(self)
+        drafted._change = change.token
+        return drafted
 
     def create(self) -> Warehouse:
         """Create those of the seven tables that are absent. Existing ones keep their rows."""
@@ -98,11 +127,16 @@ class Warehouse:
         for name in self.specs:
             self[name].drop()
 
-    def reset(self) -> None:
-        """Drop the seven tables and create them again, empty."""
+    def reset(self, buckets: int | None = None, decimal_scale: int | None = None) -> None:
+        """Drop the seven tables and create them again, empty, with any new settings."""
+        self._configure(buckets, decimal_scale)
         self.drop()
         self.create()
 
+    def leftovers(self) -> list[str]:
+        """The folders of the seven tables whose rows were dropped while their files remain."""
+        return [folder for name in self.specs for folder in self[name].leftovers()]
+
     def import_tables(self, contents: Mapping[str, DataFrame]) -> Warehouse:
         """Create tables that start with the rows of an earlier warehouse, ids included."""
         tables = {name: self[name].create() for name in contents}

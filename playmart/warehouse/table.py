@@ -3,6 +3,10 @@
 Every write is a dynamic partition overwrite: Spark fills a staging folder and swaps partitions in
 only when the whole job has succeeded. An append writes the partition named by its load id. So a
 failed write leaves the table as it was, and a repeated one replaces its own earlier attempt.
+
+The library never deletes a table's files itself. Spark's catalog deletes what is dropped from a
+managed table; what it leaves of an external one is marked, never read again, and listed by
+``leftovers``.
 """
 
 from __future__ import annotations
@@ -12,8 +16,9 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +30,13 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.layout import bucket_number, gather_by, split_by_range
 from playmart.operators.numbering import with_unique_ids
 from playmart.operators.relational import conform, without_keys
-from playmart.schemas import TEXT, TableSpec, altered
+from playmart.schemas import LOAD_COLUMN, TRACE_COLUMNS, TableSpec
 from playmart.scratch import cached
+from playmart.session import set_table_columns
+from playmart.warehouse.changes import Change, Journal, Pending, commit_marker
 
 log = logging.getLogger(__name__)
 
-LOAD_COLUMN = "load_id"
-
 _TABLE_MARKER = "_table.json"
 _DROPPED_MARKER = "_dropped"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -51,22 +56,42 @@ def checked_load_id(load_id: str | None) -> str:
 
 
 class Table:
-    """A table of a warehouse. It expects one writer at a time."""
+    """A table of a warehouse. It expects one writer at a time.
+
+    Args:
+        spec: how to create the table. Once it exists, its stored declaration holds instead.
+        change: the token of a ``Change`` that this handle takes as committed.
+    """
 
-    def __init__(self, spark: SparkSession, database: str, root: SharedPath, spec: TableSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        root: SharedPath,
+        spec: TableSpec,
+        change: str | None = None,
+    ) -> None:
         self.spark = spark
-        self.spec = spec
+        self.root = root
         self.name = f"`{database}`.`{spec.name}`"
-        self._root = root
-        self._partition = spec.partition_key or LOAD_COLUMN
-        self._schema = spec.schema if spec.partition_key else altered(spec.schema, load_id=TEXT)
+        self._database = database
+        self._wanted = spec
+        self._change = change
+        self._partition = spec.partition_columns[0]
+
+    @cached_property
+    def spec(self) -> TableSpec:
+        """The declaration, with the columns, types and buckets that the stored table has."""
+        marker = self.folder / _TABLE_MARKER
+        if not marker.exists():
+            return self._wanted
+        stored = json.loads(marker.read_text()) | self._journal.read()
+        return self._wanted.as_stored(T.StructType.fromJson(stored["schema"]), stored["buckets"])
 
     @property
     def folder(self) -> SharedPath:
         """Where the files are: under the table's name, numbered if a dropped table lies there."""
-        numbered = (f"{self.spec.name}.{number}" for number in itertools.count(2))
-        folders = (self._root / name for name in itertools.chain([self.spec.name], numbered))
-        return next(folder for folder in folders if not _is_dropped(folder))
+        return next(folder for folder in self._folders() if not _is_dropped(folder))
 
     def exists(self) -> bool:
         """Whether the table has been created.
@@ -77,14 +102,11 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             return True
         folder = self.folder
-        marker = folder / _TABLE_MARKER
-        if not marker.exists():
+        if not (folder / _TABLE_MARKER).exists():
             return False
-        stored = json.loads(marker.read_text())
-        self._declare(T.StructType.fromJson(stored["schema"]), stored["buckets"], external=True)
+        self._declare(external=True)
         self.spark.catalog.recoverPartitions(self.name)
-        left = [name for name in folder.names() if "=" in name and _is_dropped(folder / name)]
-        self._drop_partitions(name.partition("=")[2] for name in left)
+        self._drop_partitions([name for name in self._partitions() if _is_dropped(folder / name)])
         return True
 
     def create(self) -> Table:
@@ -93,9 +115,9 @@ class Table:
             folder = self.folder
             if folder.names():
                 raise FileExistsError(f"{folder.uri} holds files that belong to no warehouse table")
-            is_numbered = not folder.uri.endswith(self.spec.name)
-            self._declare(self._schema, self.spec.buckets, external=is_numbered)
-            declared = {"schema": self._schema.jsonValue(), "buckets": self.spec.buckets}
+            self.spec = spec = self._wanted
+            self._declare(external=not folder.uri.endswith(spec.name))
+            declared = {"schema": spec.stored_schema.jsonValue(), "buckets": spec.buckets}
             (folder / _TABLE_MARKER).write_text(json.dumps(declared))
         return self
 
@@ -106,11 +128,38 @@ class Table:
         self.spark.sql(f"DROP TABLE {self.name}")
         _mark_if_left(self.folder)
 
+    def migrate(self, schema: T.StructType) -> None:
+        """Declare further columns or wider types. No file is rewritten; reads convert old ones.
+
+        Raises:
+            ValueError: if a stored value could be lost. The table is then unchanged.
+        """
+        self._require()
+        migrated = self.spec.migrated(schema)
+        if migrated != self.spec:
+            stored = migrated.stored_schema
+            in_files = stored[: -len(migrated.partition_columns)]
+            set_table_columns(self.spark, self.name, in_files)
+            self._journal.update(schema=stored.jsonValue())
+            self.spec = migrated
+
+    def leftovers(self) -> list[str]:
+        """The partition folders that were dropped but not deleted, also with an earlier table."""
+
+        def partitions(top: SharedPath) -> list[SharedPath]:
+            folders = [top]
+            for _ in self.spec.partition_columns:
+                folders = [one / name for one in folders for name in one.names() if "=" in name]
+            return folders
+
+        left = [folder for folder in partitions(self.folder) if _is_dropped(folder)]
+        for earlier in itertools.takewhile(_is_dropped, self._folders()):
+            left += partitions(earlier)
+        return [folder.uri for folder in left]
+
     def read(self, load_id: str | None = None) -> DataFrame:
         """The declared columns of all rows, or of those that one load added."""
-        rows = self.read_stored()
-        if load_id is not None:
-            rows = rows.where(F.col(LOAD_COLUMN) == load_id)
+        rows = self.read_stored(None if load_id is None else [load_id])
         return rows.select(*self.spec.schema.names)
 
     def read_others(self, load_id: str) -> DataFrame | None:
@@ -120,13 +169,18 @@ class Table:
         rows = self.read_stored().where(F.col(LOAD_COLUMN) != load_id)
         return rows.select(*self.spec.schema.names)
 
-    def read_stored(self) -> DataFrame:
-        """All rows, with the ``load_id`` that brought them if the table keeps one."""
+    def read_stored(self, load_ids: Iterable[str] | None = None) -> DataFrame:
+        """All rows or those of some loads, with the columns that tell where they came from."""
         self._require()
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
+        if self.spec.partition_key:
+            return rows
+        load, hidden = F.col(LOAD_COLUMN), self._hidden()
+        if load_ids is not None:
+            return rows.where(load.isin(set(load_ids) - hidden))
         # Spark only learns a partitioned table's size, which joins need, under a partition filter.
-        return rows if self.spec.partition_key else rows.where(F.isnotnull(LOAD_COLUMN))
+        return rows.where(~load.isin(hidden) if hidden else load.isNotNull())
 
     def read_placed(self) -> DataFrame:
         """All rows with the ``file_name`` that holds them and their ``row_in_file``."""
@@ -139,8 +193,12 @@ class Table:
     def loads(self) -> set[str]:
         """The ids of the loads that have rows in the table."""
         self._require()
-        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {name.removeprefix(f"{self._partition}=") for (name,) in names}
+        return set(map(_first_value, self._partitions())) - self._hidden()
+
+    def merged_loads(self) -> set[str]:
+        """The loads whose rows have moved into others, so that they cannot be repeated or undone."""
+        self.settle()
+        return set(self._journal.read().get("merged", ()))
 
     def largest_id(self, rows: DataFrame | None) -> int:
         """The largest identity value among ``rows`` of this table, or 0 without any."""
@@ -158,94 +216,154 @@ class Table:
         Args:
             load_id: names this append. Appending again under the same id replaces its rows.
             arranged: the rows are split well enough already; sort each file without a shuffle.
+                If they need ids, they must have no more partitions than a shuffle has.
             ids_after: rows that lack the identity column get ids above this one. By default it is
                 the largest id of all other loads.
         """
         if self.spec.partition_key:
             raise ValueError(f"{self.spec.name} keeps no loads; use upsert or replace_partitions")
-        if load_id is not None and load_id in self.loads() and rows.isEmpty():
-            self._drop_partitions([load_id])
-            return load_id
         load_id = checked_load_id(load_id)
+        if load_id in self.merged_loads():
+            raise ValueError(f"load {load_id} of {self.spec.name} has been merged with others")
         rows = self._checked(rows)
-        needs_ids = self.spec.identity and self.spec.identity not in rows.columns
-        if needs_ids or self.spec.bucket_key or not arranged:
+        if self.spec.bucket_key or not arranged:
             rows = self._distributed(rows)
-        if needs_ids:
+        if self.spec.identity and self.spec.identity not in rows.columns:
             if ids_after is None:
                 ids_after = self.largest_id(self.read_others(load_id))
             rows = with_unique_ids(rows, self.spec.identity, ids_after)
-        self._write(rows.withColumn(LOAD_COLUMN, F.lit(load_id)))
+        is_repeat = (self.folder / f"{LOAD_COLUMN}={load_id}").exists()
+        self._write(rows.withColumn(LOAD_COLUMN, F.lit(load_id)), [load_id] if is_repeat else [])
         return load_id
 
-    def replace(self, rows: DataFrame, load_id: str = "current") -> None:
+    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself.
 
-        Other partitions are dropped after the write, so for a moment a reader may see both.
+        Readers of a table of loads see the old rows or the new ones, whenever this stops. A table
+        with a partition key changes partition by partition.
         """
-        loads = self.loads()
+        self.settle()
         if self.spec.partition_key:
-            self.replace_partitions(rows, self._partitions_of(self.read_stored()) if loads else ())
+            self.replace_partitions(rows, self.loads())
+        elif others := self.loads() - {load_id}:
+            self.exchange(others, rows, load_id)
         else:
             self.append(rows, load_id)
-            self._drop_partitions(loads - {load_id})
+
+    def exchange(
+        self,
+        load_ids: Iterable[str],
+        rows: DataFrame,
+        load_id: str | None = None,
+        arranged: bool = False,
+        merges: bool = False,
+    ) -> None:
+        """In one commit, take some loads out and ``append`` rows as another.
+
+        Args:
+            merges: remember the loads that went among the ``merged_loads``.
+        """
+        load_id = checked_load_id(load_id)
+        with Change(self.root) as change:
+            change.draft(self, [load_id], load_ids, merges).append(rows, load_id, arranged)
+            change.commit()
 
     def replace_partitions(self, rows: DataFrame, superseded: Iterable = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty other ``superseded`` ones."""
-        superseded = set(superseded)
-        if superseded:
-            superseded -= self._partitions_of(rows)
-        self._write(self._distributed(self._checked(rows)))
-        self._drop_partitions(superseded)
-
-    def upsert(
-        self, changes: DataFrame, keys: Sequence[str], removed: DataFrame | None = None
-    ) -> None:
-        """Store ``changes`` in place of the rows with their ``keys``, and take out ``removed``.
+        self._write(self._distributed(self._checked(rows)), superseded)
 
-        Only the partitions that either frame falls in are searched and rewritten.
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``changes`` in place of the rows with their ``keys``.
+
+        Only the partitions that the changes fall in are searched and rewritten.
         """
-        # A stateful stream's batch claims a sort order that breaks caching; a shuffle clears it.
-        with cached(conform(changes, self._schema).repartition(*keys)) as incoming:
-            outgoing = incoming
-            if removed is not None:
-                outgoing = incoming.union(conform(removed, self._schema))
-            touched = self._partitions_of(outgoing)
-            kept = without_keys(self.read_stored().where(self._within(touched)), outgoing, keys)
-            at_risk = set() if removed is None else touched - self._partitions_of(incoming)
-            self.replace_partitions(kept.unionByName(incoming), at_risk)
+        with cached(conform(changes, self.spec.stored_schema)) as incoming:
+            touched = self.partitions_of(incoming)
+            kept = without_keys(self.read_stored().where(self._within(touched)), incoming, keys)
+            self.replace_partitions(kept.unionByName(incoming))
 
     def delete(self, doomed: DataFrame, key: str) -> None:
         """Delete the rows whose ``key`` is in ``doomed``, rewriting only partitions with some."""
+        self.settle()
         stored = self.read_stored()
-        touched = self._partitions_of(lookup_join(stored, doomed, [key], "left_semi"))
+        touched = self.partitions_of(lookup_join(stored, doomed, [key], "left_semi"))
         if touched:
             kept = lookup_join(stored.where(self._within(touched)), doomed, [key], "left_anti")
             self.replace_partitions(kept, touched)
 
-    def _partitions_of(self, rows: DataFrame) -> set:
+    def partitions_of(self, rows: DataFrame) -> set:
         """The partitions, such as loads or days, in which ``rows`` fall."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
+    def as_of(self, change: str) -> Table:
+        """This table as it is once the ``Change`` with that token has been committed."""
+        return Table(self.spark, self._database, self.root, self._wanted, change)
+
+    def begin(self, pending: Pending) -> None:
+        """Take part in a ``Change``."""
+        self._require()
+        self.settle()
+        self._journal.update(pending=pending)
+
+    def settle(self) -> None:
+        """End another writer's ``Change``: drop the loads that it removed, or else its draft."""
+        pending = self._pending()
+        if pending is None or pending.token == self._change:
+            return
+        self._require()
+        self._drop_partitions(self._partitions(self._hidden()))
+        merged = self._journal.read().get("merged", [])
+        if pending.merges and self._is_committed(pending):
+            merged += pending.removed
+        self._journal.update(pending=None, merged=merged)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.folder / "_journal")
+
+    def _pending(self) -> Pending | None:
+        noted = self._journal.read().get("pending")
+        return noted and Pending(*noted)
+
+    def _is_committed(self, pending: Pending) -> bool:
+        return pending.token == self._change or commit_marker(self.root, pending.token).exists()
+
+    def _hidden(self) -> set[str]:
+        if (pending := self._pending()) is None:
+            return set()
+        return set(pending.removed if self._is_committed(pending) else pending.added)
+
+    def _folders(self) -> Iterator[SharedPath]:
+        yield self.root / self._wanted.name
+        yield from (self.root / f"{self._wanted.name}.{number}" for number in itertools.count(2))
+
+    def _partitions(self, values: Iterable | None = None) -> list[str]:
+        """The folders of all partitions, or of those with these values in the first column."""
+        names = [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        if values is None:
+            return names
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
+        return [name for name in names if _first_value(name) in wanted]
+
     def _within(self, partitions: set) -> Column:
         named = F.col(self._partition).isin(partitions - {None})
         return named | F.isnull(self._partition) if None in partitions else named
 
     def _require(self) -> None:
         if not self.exists():
-            raise MissingTableError(f"table {self.spec.name} is missing from {self._root.uri}")
+            raise MissingTableError(f"table {self.spec.name} is missing from {self.root.uri}")
 
-    def _declare(self, schema: T.StructType, buckets: int, external: bool) -> None:
+    def _declare(self, external: bool) -> None:
         spec = self.spec
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.stored_schema)
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.name} ({fields}) USING parquet",
             "OPTIONS (partitionOverwriteMode 'dynamic')",
-            f"PARTITIONED BY ({self._partition})",
+            f"PARTITIONED BY ({', '.join(spec.partition_columns)})",
         ]
         if spec.bucket_key:
-            sorted_by = f"SORTED BY ({spec.sort_key})" if spec.sort_key else ""
-            clauses.append(f"CLUSTERED BY ({spec.bucket_key}) {sorted_by} INTO {buckets} BUCKETS")
+            order = f"SORTED BY ({spec.sort_key})" if spec.sort_key else ""
+            clauses.append(f"CLUSTERED BY ({spec.bucket_key}) {order} INTO {spec.buckets} BUCKETS")
         if external:
             escaped = self.folder.uri.replace("\\", "\\\\").replace("'", "\\'")
             clauses.append(f"LOCATION '{escaped}'")
@@ -258,26 +376,47 @@ class Table:
         spec = self.spec
         if spec.bucket_key:
             return gather_by(rows, bucket_number(spec.bucket_key, spec.buckets))
-        if spec.partition_key:
-            return gather_by(rows, F.col(spec.partition_key))
+        if folder_key := spec.partition_key or spec.day_key:
+            return gather_by(rows, F.col(folder_key))
         return split_by_range(rows, spec.sort_key) if spec.sort_key else rows
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, superseded: Iterable) -> None:
+        """Run the one job of a write. Superseded partitions that it leaves as they were go."""
         self._require()
-        spec = self.spec
-        rows = conform(rows, self._schema)
+        spec, folder, superseded = self.spec, self.folder, list(superseded)
+        rows = conform(_traced(rows) if spec.traced else rows, spec.stored_schema)
         if spec.sort_key and not spec.bucket_key:
-            rows = rows.sortWithinPartitions(self._partition, spec.sort_key)
+            rows = rows.sortWithinPartitions(*spec.partition_columns, spec.sort_key)
+        names = self._partitions(superseded) if superseded else []
+        before = {name: (folder / name).names() for name in names}
         with refusals_of(spec.name):
             rows.write.insertInto(self.name, overwrite=True)
+        self._drop_partitions([name for name in names if (folder / name).names() == before[name]])
+
+    def _drop_partitions(self, names: Sequence[str]) -> None:
+        if not names:
+            return
+        clauses = ", ".join(map(_partition_clause, names))
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+        folder = self.folder
+        for name in names:
+            _mark_if_left(folder / name)
+
+
+def _traced(rows: DataFrame) -> DataFrame:
+    """``rows`` with the file and the day that delivered them; by default, none and today."""
+    day = F.col("file_date") if "file_date" in rows.columns else F.lit(datetime.now(UTC).date())
+    defaults = zip(TRACE_COLUMNS, (F.lit(None), day))
+    return rows.withColumns({name: value for name, value in defaults if name not in rows.columns})
+
+
+def _first_value(partition: str) -> str:
+    return partition.split("/")[0].partition("=")[2]
+
 
-    def _drop_partitions(self, values: Iterable) -> None:
-        for value in values:
-            literal = "NULL" if value in (None, _NULL_PARTITION) else f"'{value}'"
-            partition = f"PARTITION ({self._partition} = {literal})"
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
-            name = _NULL_PARTITION if value is None else value
-            _mark_if_left(self.folder / f"{self._partition}={name}")
+def _partition_clause(partition: str) -> str:
+    values = re.sub("=([^/]*)", r" = '\1'", partition).replace(f"'{_NULL_PARTITION}'", "NULL")
+    return f"PARTITION ({values.replace('/', ', ')})"
 
 
 def _is_dropped(folder: SharedPath) -> bool:

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playmart import Warehouse
+from playmart.warehouse.changes import Change
+from tests.helpers import fail_once
 from tests.messy_data import messy_tables, write_dataset
 
 
@@ -47,8 +49,22 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse")).create()
 
 
+@pytest.fixture(params=["before commit", "after commit"])
+def crash(request, monkeypatch):
+    """Arms the next change to stop at its commit, with no chance to tidy up; returns which side."""
+
+    def arm():
+        fail_once(monkeypatch, Change, "commit", after=request.param == "after commit")
+        fail_once(monkeypatch, Change, "__exit__")
+        return request.param == "after commit"
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,6 +75,8 @@ def messy_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "messy"])
 def data_dir(request):
+    """Jobs run on a sample with the joins of small tables, and on messy data with those of large."""
     if request.param == "messy":
+        request.getfixturevalue("no_broadcast")
         return request.getfixturevalue("messy_dir")
     return str(request.getfixturevalue("data_root") / "sf0.01")

@@ -1,7 +1,11 @@
 """Ways to compare what Spark returns with what is expected."""
 
+import itertools
+import shutil
+import uuid
 from collections import Counter
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,8 +13,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from playmart import Warehouse
 from playmart.operators.relational import literal_rows
-from playmart.sources.dataset import DATASET_SCHEMAS
 
 
 def frame(spark: SparkSession, schema: str | T.StructType, rows: Sequence) -> DataFrame:
@@ -25,14 +29,34 @@ def bag(rows: DataFrame | Sequence[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """A copy that the catalog does not know, as a later process without a metastore finds it."""
+    folder = warehouse.root.uri.removeprefix("file:")
+    return Warehouse(warehouse.spark, shutil.copytree(folder, f"{folder}-{uuid.uuid4().hex[:8]}"))
+
+
+def fail_once(monkeypatch, owner: type, method: str, after: bool = False, skip: int = 0) -> None:
+    """Let a call of the method fail, before or after its work, once ``skip`` calls have passed."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def failing(*args, **options):
+        if next(calls) != skip:
+            return original(*args, **options)
+        if after:
+            original(*args, **options)
+        raise InterruptedError("made-up crash")
+
+    monkeypatch.setattr(owner, method, failing)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in DATASET_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -46,6 +46,9 @@ from tests.helpers import assert_facts_match_sql, assert_matches_sql, bag, job_c
         jobs.resume_stopped_load: sql.COUNTS_AFTER_RESTART,
         jobs.rerun_without_reset: sql.COUNTS_OF_TWO_LOADS,
         jobs.load_monthly_batches: sql.COUNTS_OF_MONTHLY_LOADS,
+        jobs.undo_load: sql.COUNTS_AROUND_AN_UNDO,
+        jobs.publish_audited_loads: sql.VERDICTS_OF_MONTHLY_DRAFTS,
+        jobs.diff_warehouses: sql.KEYS_CHANGED_BY_A_RELOAD,
         jobs.dim_users: sql.NEW_USERS,
         jobs.dim_songs: sql.NEW_SONGS,
         jobs.dim_artists: sql.NEW_ARTISTS,

@@ -1,5 +1,6 @@
 """Merges, late data, erasure and exports."""
 
+import shutil
 from datetime import timedelta
 from decimal import Decimal
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from playmart import Warehouse
 from playmart.functions.times import DAY_MS
 from playmart.maintenance import dimensions, erasure, jobs, late_data, sql
-from playmart.sources.dataset import CATALOG_SCHEMA, EVENTS_SCHEMA, Dataset
+from playmart.sources.dataset import CATALOG_SCHEMA, DATASET_SCHEMAS, EVENTS_SCHEMA, Dataset
 from playmart.warehouse import Table
-from tests.helpers import assert_matches_sql, bag, frame, job_cases
+from tests.helpers import assert_matches_sql, bag, frame, job_cases, reopened
 from tests.listening_data import play
 from tests.messy_data import FIRST_DAY, FIRST_MS
 
@@ -28,6 +30,9 @@ from tests.messy_data import FIRST_DAY, FIRST_MS
         jobs.restate_late_days: sql.RESTATED_DAYS,
         jobs.erase_cancelled_users: sql.ERASURE_RECEIPT,
         jobs.export_wide_plays: sql.WIDE_ROWS,
+        jobs.expire_old_facts: sql.PLAYS_AFTER_EXPIRY,
+        jobs.migrate_staging_schema: sql.MIGRATED_EVENTS,
+        jobs.restage_quarantine: sql.LINES_AFTER_RESTAGING,
     }
 )
 def test_job_matches_its_sql(spark, data_dir, job, statement):
@@ -56,6 +61,26 @@ def test_a_failed_merge_leaves_the_table_readable(spark, warehouse, messy_dir):
     assert bag(songs.read()) == before
 
 
+@pytest.mark.parametrize("name", ["users", "songs"])
+def test_a_crashed_merge_shows_the_old_table_or_the_new(spark, warehouse, messy_dir, crash, name):
+    data = Dataset(spark, messy_dir)
+
+    def merge(table):
+        if name == "users":
+            return dimensions.merge_users(table, data.events())
+        return dimensions.merge_songs(table, data.catalog())
+
+    warehouse[name].append(data.prior(name))
+    is_committed = crash()
+    with pytest.raises(InterruptedError):
+        merge(warehouse[name])
+    later = reopened(warehouse)
+    seen = [bag(opened[name].read()) for opened in (warehouse, later)]
+    new = bag(merge(later[name]).drop("outcome"))
+    assert seen == [new if is_committed else bag(data.prior(name))] * 2
+    assert bag(later[name].read()) == bag(spark.table(later[name].name).drop("load_id")) == new
+
+
 def test_restating_leaves_other_days_files_alone(spark, warehouse, tmp_path):
     old = [play(1, 1, 0, "A"), play(1, 1, 0, "A", ts=FIRST_MS + DAY_MS)]
     late = [play(1, 2, 0, "A"), play(2, 3, 0, "A"), play(None, 4, 0, "A")]
@@ -107,3 +132,24 @@ def test_erasure_takes_only_the_cancelled_and_resumes(spark, warehouse, messy_di
         kept = [row for row in before[name] if row.user_id not in erased]
         assert bag(warehouse[name].read()) == bag(kept)
         assert sum(row[column] for row in receipt) == len(before[name]) - len(kept)
+
+
+def test_a_later_erasure_keeps_other_rows_and_checks_the_files(spark, tmp_path):
+    def events(*user_ids):
+        rows = [{"user_id": n, "length": 200.4321, "file_date": FIRST_DAY} for n in user_ids]
+        return frame(spark, DATASET_SCHEMAS["activity_log"], rows)
+
+    first = Warehouse(spark, str(tmp_path / "first"), decimal_scale=5).create()
+    first["staging_events"].append(events(1, 2), "shared")
+    first["staging_events"].append(events(1), "alone")
+    later, users = reopened(first), frame(spark, "user_id long", [(1,)])
+
+    with pytest.raises(erasure.ErasedRowsRemainError) as refusal:
+        erasure.erase_users(later, users, "january")
+    assert refusal.value.folders == later.leftovers() == [f"{later.root.uri}/staging_events/load_id=alone"]
+    shutil.rmtree(later.leftovers()[0].removeprefix("file:"))
+    assert bag(erasure.erase_users(later, users, "january")) == bag([(1, 2, 0, 0)])
+
+    later["staging_events"].append(events(3))
+    kept = Dataset(spark, later.root.uri).read("activity_log")
+    assert bag(kept) == bag(events(2, 3))

@@ -4,10 +4,62 @@ import re
 
 import pytest
 
-from playmart.operators import star
+from playmart import Load, LoadOptions
+from playmart.functions.times import DAY_MS
+from playmart.maintenance import late_data, repeats
+from playmart.operators import periods, star
 from playmart.reports import jobs
 from playmart.sources.dataset import Dataset
-from tests.helpers import plan_of
+from playmart.warehouse import Table
+from tests.helpers import bag, frame, plan_of
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The plans of the rows that tables are given, in place of writing them."""
+    plans = []
+    monkeypatch.setattr(Table, "_write", lambda table, rows, *_: plans.append(plan_of(rows)))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    yield plans
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_facts_are_routed_without_sampling_the_match(spark, warehouse, data_root, written):
+    data = Dataset(spark, str(data_root / "sf0.1"))
+    Load(warehouse).load_songplays(data.events(), data.catalog())
+    [plan] = written
+    assert "shufflepartitionidpassthrough" in plan and "rangepartitioning" not in plan
+
+
+def test_a_guarded_dimension_needs_no_pass_for_rejects(spark, warehouse, messy_dir, request):
+    data = Dataset(spark, messy_dir)
+    warehouse["users"].append(data.prior("users"))
+    written = request.getfixturevalue("written")
+    Load(warehouse).load_users(data.events())
+    assert len(written) == 1
+
+
+def test_merges_push_the_delivery_s_days_down(spark, warehouse, messy_dir, request):
+    data = Dataset(spark, messy_dir)
+    warehouse.import_tables({name: data.prior(name) for name in ("time", "songplays")})
+    written = request.getfixturevalue("written")
+    repeats.merge_facts(warehouse["songplays"], data.events(), data.catalog())
+    Load(warehouse, options=LoadOptions(strict=True, unique=True)).load_time(data.events())
+    late_data.restate_days(warehouse.table(late_data.DAILY_PLAYS), data.events(), data.events())
+    for plan, name in zip(written, ("start_time", "start_time", "ts"), strict=True):
+        assert re.search(rf"PushedFilters: [^\]]*GreaterThanOrEqual\({name}.*LessThanOrEqual", plan)
+
+
+def test_a_filter_of_days_keeps_whole_days_and_joins_the_closest(spark, monkeypatch):
+    def times(*values):
+        return frame(spark, "ts long", [(value,) for value in values])
+
+    monkeypatch.setattr(periods, "MAX_RANGES", 3)
+    delivery = times(None, -1, DAY_MS + 5, 50 * DAY_MS, 2**63 - 1)
+    inside = [None, -DAY_MS, 0, 2 * DAY_MS - 1, 51 * DAY_MS - 1, 2**63 - 1]
+    stored = times(*inside, -DAY_MS - 1, 2 * DAY_MS, 50 * DAY_MS - 1, 51 * DAY_MS)
+    assert bag(stored.where(periods.on_days_of_ts(delivery))) == bag(times(*inside))
+    assert stored.where(periods.on_days_of_ts(times())).isEmpty()
 
 
 def test_the_match_reads_only_plays_and_only_its_columns(spark, messy_dir, no_broadcast):

@@ -2,16 +2,19 @@
 
 from contextlib import suppress
 
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playmart.cli import main
 from playmart.plans.sql import FACTS
 from playmart.schemas import REJECTED_RECORDS
-from playmart.streaming import jobs, loading, replay, spells, sql, summaries
+from playmart.sources.dataset import EVENTS_SCHEMA
+from playmart.streaming import jobs, loading, replay, sink, spells, sql, summaries
 from playmart.streaming.sink import batch_writer, catch_up
-from tests.helpers import assert_facts_match_sql, assert_matches_sql, job_cases
-from tests.messy_data import FIRST_DAY
+from tests.helpers import assert_facts_match_sql, assert_matches_sql, bag, frame, job_cases
+from tests.listening_data import play
+from tests.messy_data import FIRST_DAY, FIRST_MS
 
 STATEMENTS = {
     jobs.stream_stage_logs: sql.LINES_PER_FILE,
@@ -38,7 +41,11 @@ def test_job_matches_its_sql(spark, data_root, job, statement):
 
 @job_cases(STATEMENTS)
 def test_crashes_and_arrival_order_do_not_matter(spark, messy_dir, monkeypatch, job, statement):
-    """Every stream fails once, after its second batch is stored but before that is recorded."""
+    """Every stream fails once, after its second batch is stored but before that is recorded.
+
+    Its third batch merges the two before.
+    """
+    monkeypatch.setattr(sink, "MERGE_SPANS", (2,))
     crashed = []
 
     def crashing_writer(stream, target, name, store):
@@ -71,6 +78,32 @@ def test_crashes_and_arrival_order_do_not_matter(spark, messy_dir, monkeypatch,
     assert crashed
 
 
+@pytest.mark.parametrize(
+    ("keep", "read", "spec"),
+    [
+        (summaries.keep_current_users, summaries.current_users, summaries.USER_VERSIONS),
+        (spells.keep_listening_spells, spells.listening_spells, spells.SPELL_PARTS),
+    ],
+)
+def test_a_small_batch_only_adds_its_own_rows(spark, warehouse, tmp_path, monkeypatch, keep, read, spec):
+    monkeypatch.setattr(sink, "MERGE_SPANS", (2, 4))
+    table, landing = warehouse.table(spec), str(tmp_path / "landing")
+
+    def deliver(users, ts):
+        plays = frame(spark, EVENTS_SCHEMA, [play(user, 1, 0, "A", ts=ts) for user in users])
+        plays.write.mode("append").parquet(landing)
+        catch_up(keep(spark.readStream.schema(EVENTS_SCHEMA).parquet(landing), warehouse))
+        return set((tmp_path / "warehouse").rglob("*.parquet"))
+
+    assert deliver(range(500), FIRST_MS) < deliver([7], FIRST_MS - 1)
+    assert table.read().count() == 501
+    for late in (2, 3, 4):
+        deliver([7], FIRST_MS - late)
+    assert (len(table.loads()), table.read().count()) == (2, 501)
+    expected = [(user, 5 if user == 7 else 1) for user in range(500)]
+    assert bag(read(warehouse).select("user_id", "plays")) == bag(expected)
+
+
 def test_the_watch_command_stages_each_file_once(spark, warehouse, tmp_path):
     logs = str(tmp_path / "logs")
     command = ["watch", "--once", "--warehouse", warehouse.root.uri, "--log-data", logs]
@@ -80,5 +113,6 @@ def test_the_watch_command_stages_each_file_once(spark, warehouse, tmp_path):
         (tmp_path / "logs" / month / "a.json").write_text('{"userId": "1"}\n{"userId": "1"}\n{"us')
         main(command, spark)
     main(command, spark)
-    assert warehouse["staging_events"].read().count() == 4
+    files = [row.file_path for row in warehouse["staging_events"].read_stored().collect()]
+    assert sorted(name[-9:] for name in files) == ["01/a.json"] * 2 + ["02/a.json"] * 2
     assert warehouse.table(REJECTED_RECORDS).read().count() == 2

@@ -2,13 +2,27 @@
 
 import shutil
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmart import Warehouse
-from playmart.schemas import BIGINT, DATE, SONGPLAYS, SONGS, TEXT, USERS, TableSpec, columns
+from playmart.schemas import (
+    BIGINT,
+    DATE,
+    SONGPLAYS,
+    SONGS,
+    TEXT,
+    USERS,
+    TableSpec,
+    altered,
+    columns,
+)
 from playmart.warehouse import MissingTableError, RefusedWriteError
+from tests import helpers
 from tests.helpers import bag, frame, plan_of
 
 NOTES = TableSpec("notes", columns(id=BIGINT, text=TEXT, day=DATE), partition_key="day")
@@ -62,7 +76,10 @@ def test_a_database_name_belongs_to_one_location(spark, warehouse, tmp_path):
 def test_tables_unknown_to_the_catalog_are_attached(spark, warehouse, tmp_path):
     warehouse["users"].append(users(spark, 1))
     copy = shutil.copytree(tmp_path / "warehouse", tmp_path / "it's a copy")
-    reopened = Warehouse(spark, str(copy), buckets=5)
+    for conflict in ({"buckets": 5}, {"decimal_scale": 2}):
+        with pytest.raises(ValueError, match="8 buckets and decimal scale 0"):
+            Warehouse(spark, str(copy), **conflict)
+    reopened = Warehouse(spark, str(copy))
     reopened["users"].append(users(spark, 2))
     assert user_ids(Warehouse(spark, str(copy))) == [1, 2]
     assert reopened["songs"].exists()
@@ -71,7 +88,10 @@ def test_tables_unknown_to_the_catalog_are_attached(spark, warehouse, tmp_path):
     files = data_files(copy)
     reopened.reset()
     reopened["users"].append(users(spark, 3))
-    assert files <= data_files(copy)
+    left = {Path(folder.removeprefix("file:")) for folder in reopened.leftovers()}
+    assert left == {file.parent for file in files}
+    for folder in left:
+        shutil.rmtree(folder)
     assert user_ids(Warehouse(spark, str(shutil.copytree(copy, tmp_path / "again")))) == [3]
 
 
@@ -149,3 +169,35 @@ def test_appends_keep_the_buckets(spark, warehouse):
     per_artist = table.read().groupBy("artist_id").count()
     assert len(per_artist.collect()) == 9
     assert "Exchange" not in plan_of(per_artist)
+
+
+def test_a_reset_keeps_the_stored_settings_unless_it_is_given_others(spark, tmp_path):
+    def stored():
+        spec = Warehouse(spark, str(tmp_path))["songs"].spec
+        return spec.buckets, spec.schema["duration"].dataType.scale
+
+    Warehouse(spark, str(tmp_path), buckets=3, decimal_scale=5).create()
+    Warehouse(spark, str(tmp_path)).reset()
+    assert stored() == (3, 5)
+    Warehouse(spark, str(tmp_path)).reset(decimal_scale=1)
+    assert stored() == (3, 1)
+
+
+def test_a_migration_keeps_rows_and_binds_later_processes(spark, warehouse, tmp_path):
+    songs = warehouse["songs"]
+    songs.append(frame(spark, SONGS.schema, [("SO1", "A", "AR1", 1999, Decimal(10**18 - 1))]))
+    lossy = [SONGS.schema[:-1], altered(SONGS.schema, load_id=TEXT)]
+    lossy += [altered(SONGS.schema, duration=T.DecimalType(18, 2)), altered(SONGS.schema, year=TEXT)]
+    for schema in lossy:
+        with pytest.raises(ValueError, match="could lose|bookkeeping"):
+            songs.migrate(schema)
+
+    files = data_files(tmp_path)
+    wider = altered(SONGS.schema, year=BIGINT, duration=T.DecimalType(20, 2), genre=TEXT)
+    for _ in range(2):
+        warehouse["songs"].migrate(wider)
+    assert data_files(tmp_path) == files
+    old, new = ("SO1", "A", "AR1", 1999, 10**18 - 1, None), ("SO2", "B", "AR1", 2**40, Decimal("1.25"), "pop")
+    for opened in (helpers.reopened(warehouse), warehouse):
+        opened["songs"].append(frame(spark, wider, [new]))
+        assert bag(opened["songs"].read()) == bag([old, new])
