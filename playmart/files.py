@@ -70,7 +70,7 @@ class SharedPath:
         self._is_temporary = True
 
     def remove_temporary_folder(self) -> None:
-        """Remove the folder that ``make_temporary_folder`` created, without waiting for the exit."""
+        """Remove the folder that ``make_temporary_folder`` created, ahead of the exit."""
         if not self._is_temporary:
             raise PermissionError(f"{self.uri} is not a temporary folder of this run")
         self._fs.delete(self._path, True)

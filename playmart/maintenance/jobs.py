@@ -168,11 +168,12 @@ def migrate_staging_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def restage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage logs through a mapping that takes titles for lengths, then restage twice without it."""
     faulty = [path.replace("length", "song") for path in default_log_paths()]
-    logs, warehouse = land_json(Dataset(spark, data_dir).read("log_lines")), scratch_warehouse(spark)
-    location = warehouse.root.uri
-    first = commands.stage(spark, Settings(location, logs, log_mapping=land_log_mapping(spark, faulty)))
+    warehouse = scratch_warehouse(spark)
+    location, logs = warehouse.root.uri, land_json(Dataset(spark, data_dir).read("log_lines"))
+    wrong, right = land_log_mapping(spark, faulty), land_log_mapping(spark)
+    first = commands.stage(spark, Settings(location, logs, log_mapping=wrong))
     for _ in range(2):
-        commands.restage(spark, Settings(location, log_mapping=land_log_mapping(spark)))
+        commands.restage(spark, Settings(location, log_mapping=right))
 
     outcome = F.when(F.col(LOAD_COLUMN) == first.load_id, "first_load").otherwise("restaged")
     staged = warehouse["staging_events"].read_stored().withColumn("outcome", outcome)

@@ -74,7 +74,9 @@ def track_vectors(
     return tracks.join(vectors, "id", "left").drop("id")
 
 
-def _converged(learner: ALS, nearness: DataFrame, tolerance: float, max_iterations: int) -> ALSModel:
+def _converged(
+    learner: ALS, nearness: DataFrame, tolerance: float, max_iterations: int
+) -> ALSModel:
     """Spark's ALS cannot be resumed, so it is run for twice as long until that gains little."""
     iterations, before = _FIRST_ITERATIONS, float("inf")
     while iterations <= max_iterations:

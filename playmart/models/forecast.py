@@ -53,10 +53,11 @@ def _every_hour(counts: DataFrame, first_day: int, end_day: int) -> DataFrame:
 def _with_forecast(
     future: DataFrame, history: DataFrame, first_day: int, cutoff: int, decay: float
 ) -> DataFrame:
-    """Weighted sums come from all of ``history``, and the weights of silent days from the calendar."""
+    """Weighted sums come from all of ``history``, and the sums of weights from the calendar."""
 
     def weight_of(n_days: Column, spacing: int) -> Column:
-        return (1 - F.pow(F.lit(decay), spacing * F.greatest(n_days, F.lit(0)))) / (1 - decay**spacing)
+        ratio = decay**spacing
+        return (1 - F.pow(F.lit(ratio), F.greatest(n_days, F.lit(0)))) / (1 - ratio)
 
     age = cutoff - 1 - floor_div("hour", 24)
     seasons = {"hour_of_day": F.pmod("hour", F.lit(24)), "weekday": F.pmod(age, F.lit(7))}

@@ -3,8 +3,8 @@
 A logistic regression learns from the past as it looked on earlier days, each followed by its own
 outcome period. All of those periods end by the cutoff, so nothing after it informs a prediction.
 
-Those earlier days lie a week apart and go back to the start of the log. ``training_weeks`` can limit
-them to the most recent ones, which bounds the labelled rows at that many per user.
+Those earlier days lie a week apart and go back to the start of the log. ``training_weeks`` can
+limit them to the most recent ones, which bounds the labelled rows at that many per user.
 """
 
 from __future__ import annotations

@@ -28,7 +28,8 @@ def with_origin(rows: DataFrame) -> DataFrame:
     """
     if is_plain_scan(rows):
         return rows.withColumn("_origin", F.hash(F.shiftright(F.monotonically_increasing_id(), 10)))
-    exact = [f.name for f in rows.schema if isinstance(f.dataType, (T.IntegralType, T.DatetimeType))]
+    exact_types = (T.IntegralType, T.DatetimeType)
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, exact_types)]
     return rows.withColumn("_origin", F.hash(F.lit(0), *exact).bitwiseXOR(F.spark_partition_id()))
 
 

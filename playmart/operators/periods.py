@@ -1,4 +1,4 @@
-"""Filters for the days that a delivery touches, in a form that reaches the scan of a large table."""
+"""Filters for the days that a delivery touches, in a form that reaches a table's scan."""
 
 from __future__ import annotations
 

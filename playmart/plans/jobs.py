@@ -305,7 +305,7 @@ def publish_audited_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the star schema from scratch, and list the keys whose rows differ from the old one's."""
+    """Reload the star schema from scratch, and list the keys whose rows have changed."""
     data = Dataset(spark, data_dir)
     load = Load(scratch_warehouse(spark).create())
     _load_decoded(load, data)
@@ -437,8 +437,9 @@ def _filing_months(*sources: DataFrame) -> list[tuple[date, date]]:
 
 
 def _count_by_load(tables: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
-    loads = union_labelled("table", {name: rows.select(LOAD_COLUMN) for name, rows in tables.items()})
-    return {row[:2]: row[2] for row in loads.groupBy("table", LOAD_COLUMN).count().collect()}
+    loads = {name: rows.select(LOAD_COLUMN) for name, rows in tables.items()}
+    counts = union_labelled("table", loads).groupBy("table", LOAD_COLUMN).count()
+    return {(table, load_id): count for table, load_id, count in counts.collect()}
 
 
 def _priors(data: Dataset, names: Iterable[str]) -> dict[str, DataFrame]:

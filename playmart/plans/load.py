@@ -248,7 +248,8 @@ def store_records(
         return
     seen = Observation()
     faulty = F.collect_set(F.when(is_bad(), F.expr(_FILE_GROUP))).cast("array<string>")
-    store(records.observe(seen, F.array_join(faulty, ",").alias("faulty")).where(~is_bad()), load_id)
+    observed = records.observe(seen, F.array_join(faulty, ",").alias("faulty"))
+    store(observed.where(~is_bad()), load_id)
 
     # Spark reports nothing if it could tell beforehand that there is no record.
     groups = seen.get.get("faulty")

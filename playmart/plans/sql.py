@@ -159,12 +159,14 @@ c AS (SELECT *, date_trunc('month', file_date)::DATE AS m FROM cat),
 p AS (SELECT * FROM e WHERE page = 'NextSong'),
 gains(table_name, m, user_id, song_id, artist_id, start_time) AS (
     SELECT 'users', m, user_id, NULL, NULL, NULL FROM p
-    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM prior_users WHERE {onto_prior})
+    WHERE user_id IS NOT NULL
+      AND user_id NOT IN (SELECT user_id FROM prior_users WHERE {onto_prior})
     QUALIFY m = min(m) OVER (PARTITION BY user_id)
     UNION ALL
     SELECT 'songs', m, NULL, song_id, NULL, NULL
     FROM (SELECT DISTINCT m, song_id, title, artist_id, year, duration FROM c)
-    WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM prior_songs WHERE {onto_prior})
+    WHERE song_id IS NOT NULL
+      AND song_id NOT IN (SELECT song_id FROM prior_songs WHERE {onto_prior})
     QUALIFY m = min(m) OVER (PARTITION BY song_id)
     UNION ALL
     SELECT 'artists', m, NULL, NULL, artist_id, NULL
@@ -239,7 +241,8 @@ SELECT m AS batch_month, draft_facts, repeated_facts, published,
        (SELECT count(*) FROM kept WHERE m <= v.m) AS events_total,
        (SELECT count(*) FROM new_users WHERE m <= v.m)
            + (SELECT count(*) FROM prior_users) AS users_total,
-       (SELECT count(ts) FROM kept WHERE m <= v.m) + (SELECT count(*) FROM prior_time) AS time_total,
+       (SELECT count(ts) FROM kept WHERE m <= v.m)
+           + (SELECT count(*) FROM prior_time) AS time_total,
        (sum(if(published, draft_facts, 0)) OVER (ORDER BY m))::BIGINT
            + (SELECT count(*) FROM prior_songplays) AS facts_total
 FROM verdicts v WHERE turn > 0"""

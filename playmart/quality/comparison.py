@@ -34,7 +34,8 @@ def count_both_sides(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame])
         values = both.drop("side", SONGPLAYS.identity).columns
         counts = [F.count_if(F.col("side") == side).alias(side) for side in _SIDES]
         key_value = (epoch_micros(key) if key == "start_time" else F.col(key)).cast("string")
-        as_json = F.when(F.col("old_rows") != F.col("new_rows"), F.to_json(F.struct(*values), _FULL_TIMES))
+        differs = F.col("old_rows") != F.col("new_rows")
+        as_json = F.when(differs, F.to_json(F.struct(*values), _FULL_TIMES))
         distinct = both.groupBy(*values).agg(*counts)
         return distinct.select(key_value.alias("key_value"), as_json.alias("row_json"), *_SIDES)
 

@@ -37,7 +37,7 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def copy_of(spark: SparkSession) -> SparkSession:
-    """A session with the same tables and settings, for work that must leave no trace in this one."""
+    """A session with the same tables and settings, for work that must not affect this one."""
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
 
@@ -67,7 +67,7 @@ def is_plain_scan(rows: DataFrame) -> bool:
 
 
 def set_table_columns(spark: SparkSession, table: str, schema: StructType) -> None:
-    """Change the columns that the catalog has for a Parquet table's files, as no SQL command does."""
+    """Change the columns that the catalog has for a Parquet table, as no SQL command does."""
     state = spark._jsparkSession.sessionState()
     name = state.sqlParser().parseTableIdentifier(table)
     state.catalog().alterTableDataSchema(name, spark._jsparkSession.parseDataType(schema.json()))

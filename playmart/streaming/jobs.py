@@ -17,7 +17,8 @@ from playmart.warehouse.database import IMPORT_LOAD
 def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage JSON log files as they land, and count per file what was staged and quarantined."""
     lines = Dataset(spark, data_dir).read("log_lines").withColumn("log", F.sha2("file_path", 256))
-    feed = Feed(lines.select("log", "body"), F.pmod(F.hash("log"), F.lit(DELIVERIES)), text_by="log")
+    delivery = F.pmod(F.hash("log"), F.lit(DELIVERIES))
+    feed = Feed(lines.select("log", "body"), delivery, text_by="log")
     warehouse = scratch_warehouse(spark)
     staging, quarantine = warehouse["staging_events"].create(), warehouse.table(REJECTED_RECORDS)
     replay(lambda: loading.stage_log_files(feed.watched.uri, staging, quarantine), feed)

@@ -42,7 +42,7 @@ MET_PLAYS = TableSpec(
 def stage_log_files(
     uri: str, staging: Table, quarantine: Table | None, paths: Sequence[str] | None = None
 ) -> DataStreamWriter:
-    """Stage the JSON log files that land under ``uri``. Without a quarantine, a bad line stops it."""
+    """Stage JSON log files that land under ``uri``. Without a quarantine, a bad line stops it."""
     layout = log_format(paths, staging.spec.schema)
 
     def store(batch: DataFrame, load_id: str) -> None:
@@ -64,7 +64,8 @@ def append_facts(events: DataFrame, catalog: DataFrame, songplays: Table) -> Dat
 
     @cache
     def matcher() -> Callable[[DataFrame], DataFrame]:
-        return batch_lookups(materialize(catalog_tracks(catalog, "song_id", "artist_id")), TRACK_KEY)
+        tracks = materialize(catalog_tracks(catalog, "song_id", "artist_id"))
+        return batch_lookups(tracks, TRACK_KEY)
 
     def store(batch: DataFrame, load_id: str) -> None:
         nonlocal last_id

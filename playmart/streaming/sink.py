@@ -55,8 +55,8 @@ def merge_batches(
     batches = {one: batch for one in table.loads() if (batch := _batch_of(one))}
     due = {one for one, batch in batches.items() if (stream, first) <= batch < (stream, number)}
     if len(due) > 1:
-        rows = table.read_stored(due)
-        table.exchange(due, combine(rows) if combine else rows, f"{stream}-{first:010d}-to-{number}")
+        rows, merged = table.read_stored(due), f"{stream}-{first:010d}-until-{number}"
+        table.exchange(due, combine(rows) if combine else rows, merged)
 
 
 def repeatable_loads(table: Table) -> set[str]:

@@ -61,7 +61,8 @@ class Warehouse:
         self._open_database()
 
         songs = self._handle(SONGS)
-        self._buckets, self._scale = songs.spec.buckets, songs.spec.schema["duration"].dataType.scale
+        self._buckets = songs.spec.buckets
+        self._scale = songs.spec.schema["duration"].dataType.scale
         stored = f"{self._buckets} buckets and decimal scale {self._scale}"
         if self._configure(buckets, decimal_scale) and songs.exists():
             raise ValueError(f"{self.root.uri} has {stored}; only a reset can change them")

@@ -196,7 +196,7 @@ class Table:
         return set(map(_first_value, self._partitions())) - self._hidden()
 
     def merged_loads(self) -> set[str]:
-        """The loads whose rows have moved into others, so that they cannot be repeated or undone."""
+        """The loads whose rows have moved into others, and that cannot be repeated or undone."""
         self.settle()
         return set(self._journal.read().get("merged", ()))
 

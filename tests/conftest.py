@@ -75,7 +75,7 @@ def messy_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "messy"])
 def data_dir(request):
-    """Jobs run on a sample with the joins of small tables, and on messy data with those of large."""
+    """A sample, joined as small tables are, and messy data, joined as large ones are."""
     if request.param == "messy":
         request.getfixturevalue("no_broadcast")
         return request.getfixturevalue("messy_dir")

@@ -30,7 +30,8 @@ def delivery(tmp_path):
     """The folders of one song, and of a play of it beside a cut-off line."""
     song = {"song_id": "SO1", "artist_id": "AR1", "title": "A", "artist_name": "B", "duration": 9}
     event = {"page": "NextSong", "song": "A", "artist": "B", "length": 9, "ts": FIRST_MS}
-    texts = {"logs": json.dumps(event | {"userId": 1, "sessionId": 1}) + "\n{", "songs": json.dumps(song)}
+    event |= {"userId": 1, "sessionId": 1}
+    texts = {"logs": json.dumps(event) + "\n{", "songs": json.dumps(song)}
     for name, text in texts.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "a.json").write_text(text)
@@ -55,7 +56,8 @@ def test_the_compaction_job_keeps_every_fact_in_one_sorted_file(spark, data_dir)
 
 def test_a_crashed_compaction_changes_no_fact(warehouse, facts, crash):
     for part, load_id in enumerate(["one", "fact-stream-0000000000", "fact-stream-0000000001"]):
-        warehouse["songplays"].append(facts.where(F.pmod(F.hash("songplay_id"), F.lit(3)) == part), load_id)
+        third = facts.where(F.pmod(F.hash("songplay_id"), F.lit(3)) == part)
+        warehouse["songplays"].append(third, load_id)
     crash()
     with pytest.raises(InterruptedError):
         compact(warehouse["songplays"])
@@ -82,7 +84,7 @@ def test_a_crashed_expiry_counts_each_fact_once(spark, warehouse, messy_dir, fac
     with pytest.raises(InterruptedError):
         retention.expire_facts(warehouse, today, 15)
     later = reopened(warehouse)
-    main(["expire", "--warehouse", later.root.uri, "--today", str(today), "--keep-days", "10"], spark)
+    main(["expire", "--warehouse", later.root.uri, f"--today={today}", "--keep-days=10"], spark)
 
     is_kept = F.coalesce(F.datediff(F.lit(today), "start_time") < 10, F.lit(True))
     assert bag(later["songplays"].read()) == bag(facts.where(is_kept))
@@ -129,9 +131,11 @@ def test_a_refused_draft_leaves_only_its_verdict(spark, warehouse, delivery, tmp
     commands.etl(spark, settings, "first")
     before = reopened(warehouse)
     assert commands.publish(spark, settings, "again") == (2, 2, False)
-    assert [path.parent.name for path in tmp_path.glob("warehouse/*/*=again*")] == [LOAD_VERDICTS.name]
+    left = tmp_path.glob("warehouse/*/*=again*")
+    assert [path.parent.name for path in left] == [LOAD_VERDICTS.name]
 
     warehouse["users"].append(warehouse["users"].read())
     output = str(tmp_path / "differences")
-    main(["diff", "--warehouse", settings.warehouse, "--old", before.root.uri, "--output", output], spark)
+    sides = ["--warehouse", settings.warehouse, "--old", before.root.uri]
+    main(["diff", *sides, "--output", output], spark)
     assert bag(spark.read.parquet(output)) == bag([("users", "1", '{"user_id":1}', 1, 2)])

@@ -67,7 +67,8 @@ def test_values_are_converted(spark):
 
 
 def test_numbers_keep_every_digit(spark):
-    body = '{"song":"\\\\\\":1.50,","sessionId":9007199254740993.0,"ts":1611532800000.0,"status":2e2}'
+    body = '{"song":"\\\\\\":1.50,","sessionId":9007199254740993.0,'
+    body += '"ts":1611532800000.0,"status":2e2}'
     row = parsed(spark, [body])[body]
     assert (row.song, row.session_id) == ('\\":1.50,', 9007199254740993)
     assert (row.ts, row.status) == ("1611532800000.0", 200)

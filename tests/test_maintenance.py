@@ -146,8 +146,9 @@ def test_a_later_erasure_keeps_other_rows_and_checks_the_files(spark, tmp_path):
 
     with pytest.raises(erasure.ErasedRowsRemainError) as refusal:
         erasure.erase_users(later, users, "january")
-    assert refusal.value.folders == later.leftovers() == [f"{later.root.uri}/staging_events/load_id=alone"]
-    shutil.rmtree(later.leftovers()[0].removeprefix("file:"))
+    unused = f"{later.root.uri}/staging_events/load_id=alone"
+    assert refusal.value.folders == later.leftovers() == [unused]
+    shutil.rmtree(unused.removeprefix("file:"))
     assert bag(erasure.erase_users(later, users, "january")) == bag([(1, 2, 0, 0)])
 
     later["staging_events"].append(events(3))

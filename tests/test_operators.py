@@ -63,7 +63,7 @@ def test_origins_do_not_rely_on_the_order_after_a_shuffle(skewed):
     assert bag(one) == bag(other)
 
 
-def test_a_hot_key_that_a_shuffle_has_gathered_is_spread(spark, skewed, no_broadcast, many_partitions):
+def test_a_hot_key_within_one_partition_is_spread(spark, skewed, no_broadcast, many_partitions):
     gathered = skewed.repartition(3, "key")
     joined = joins.lookup_join(gathered, spark.range(500).toDF("key"), ["key"])
     assert largest_partition(joined) < 20_000
@@ -78,7 +78,8 @@ def test_a_batch_shuffles_only_the_lookup_rows_that_it_names(spark, no_broadcast
     join = joins.batch_lookups(materialize(spark.range(10_000).toDF("key")), ["key"])
     joined = join(frame(spark, "key int", [(7,), (7,), (None,), (-1,)]))
     assert bag(joined) == bag([(7,), (7,)])
-    assert re.search(r"(?s)Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", plan_of(joined))
+    thinned_then_shuffled = r"(?s)Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi"
+    assert re.search(thinned_then_shuffled, plan_of(joined))
 
 
 @pytest.mark.parametrize("hot", [False, True])
@@ -89,7 +90,8 @@ def test_time_ranges_are_ordered_and_even(spark, hot):
     ranges = layout.TimeRanges(moments, "at")
     position = F.coalesce(epoch_micros("at"), F.lit(-(10**9)))
     parts = ranges.split(moments).groupBy(F.spark_partition_id())
-    _, lows, highs, sizes = zip(*sorted(parts.agg(F.min(position), F.max(position), F.count("*")).collect()))
+    extents = parts.agg(F.min(position), F.max(position), F.count("*"))
+    _, lows, highs, sizes = zip(*sorted(extents.collect()))
     assert all(high <= low for high, low in zip(highs, lows[1:]))
     assert sum(sizes) == 180_000 and max(sizes) < 2 * 180_000 / len(sizes)
 

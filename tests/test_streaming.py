@@ -85,7 +85,9 @@ def test_crashes_and_arrival_order_do_not_matter(spark, messy_dir, monkeypatch,
         (spells.keep_listening_spells, spells.listening_spells, spells.SPELL_PARTS),
     ],
 )
-def test_a_small_batch_only_adds_its_own_rows(spark, warehouse, tmp_path, monkeypatch, keep, read, spec):
+def test_a_small_batch_only_adds_its_own_rows(
+    spark, warehouse, tmp_path, monkeypatch, keep, read, spec
+):
     monkeypatch.setattr(sink, "MERGE_SPANS", (2, 4))
     table, landing = warehouse.table(spec), str(tmp_path / "landing")
 

@@ -186,8 +186,8 @@ def test_a_reset_keeps_the_stored_settings_unless_it_is_given_others(spark, tmp_
 def test_a_migration_keeps_rows_and_binds_later_processes(spark, warehouse, tmp_path):
     songs = warehouse["songs"]
     songs.append(frame(spark, SONGS.schema, [("SO1", "A", "AR1", 1999, Decimal(10**18 - 1))]))
-    lossy = [SONGS.schema[:-1], altered(SONGS.schema, load_id=TEXT)]
-    lossy += [altered(SONGS.schema, duration=T.DecimalType(18, 2)), altered(SONGS.schema, year=TEXT)]
+    changes = [{"load_id": TEXT}, {"duration": T.DecimalType(18, 2)}, {"year": TEXT}]
+    lossy = [SONGS.schema[:-1], *(altered(SONGS.schema, **change) for change in changes)]
     for schema in lossy:
         with pytest.raises(ValueError, match="could lose|bookkeeping"):
             songs.migrate(schema)
@@ -197,7 +197,8 @@ def test_a_migration_keeps_rows_and_binds_later_processes(spark, warehouse, tmp_
     for _ in range(2):
         warehouse["songs"].migrate(wider)
     assert data_files(tmp_path) == files
-    old, new = ("SO1", "A", "AR1", 1999, 10**18 - 1, None), ("SO2", "B", "AR1", 2**40, Decimal("1.25"), "pop")
+    old = ("SO1", "A", "AR1", 1999, 10**18 - 1, None)
+    new = ("SO2", "B", "AR1", 2**40, Decimal("1.25"), "pop")
     for opened in (helpers.reopened(warehouse), warehouse):
         opened["songs"].append(frame(spark, wider, [new]))
         assert bag(opened["songs"].read()) == bag([old, new])
