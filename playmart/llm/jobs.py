@@ -15,12 +15,9 @@ compared without keeping both outputs.
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import (
@@ -112,14 +109,18 @@ def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens").uri
     token_records.write_records(_texts(spark, data_dir), folder, end_id=0)
     records = token_records.read_records(spark, folder)
-    return records.select("doc_id", "start", _n_tokens(), _ids_crc32().alias("ids_crc32"))
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the documents and decode them again; digest the ids and the decoded text."""
     decoded = bpe.decode(bpe.encode(_texts(spark, data_dir)))
-    digests = [_ids_sha256().alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
-    return decoded.select("doc_id", _n_tokens(), *digests)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,24 +155,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(vectors, threshold=0.98)
 
 
-def _n_tokens() -> Column:
-    return F.size("ids").cast("long").alias("n_tokens")
-
-
-def _as_uint32(ids: pa.ListArray) -> Iterator[np.ndarray]:
-    values, offsets = ids.values.to_numpy().view("<u4"), ids.offsets.to_pylist()
-    return (values[start:stop] for start, stop in zip(offsets, offsets[1:]))
-
-
-def _ids_crc32() -> Column:
-    def checksums(ids: pa.Array) -> pa.Array:
-        return pa.array(map(zlib.crc32, _as_uint32(ids)), pa.int64())
-
-    return F.arrow_udf(checksums, "long")("ids")
-
-
-def _ids_sha256() -> Column:
-    def digests(ids: pa.Array) -> pa.Array:
-        return pa.array((hashlib.sha256(row).hexdigest() for row in _as_uint32(ids)), pa.string())
-
-    return F.arrow_udf(digests, "string")("ids")
+def _digest_ids(ids: pa.Array) -> pa.Array:
+    """The SHA-256 of each list of ids as little-endian 32-bit integers."""
+    values, offsets = ids.values.to_numpy(), ids.offsets.to_pylist()
+    rows = (values[start:stop] for start, stop in zip(offsets, offsets[1:]))
+    return pa.array((hashlib.sha256(row).hexdigest() for row in rows), pa.string())

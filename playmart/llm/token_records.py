@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.llm.batches import bounded_runs, equal_runs, lists_of, record_batches, run_starts
+from playmart.llm.batches import bounded_runs, equal_runs, record_batches, run_starts
 from playmart.llm.columns import column, sort_key, utf8
 from playmart.llm.output_folder import TaskFiles, commit_listing, read_listing, start_folder
 from playmart.llm.sharding import Histogram, range_number
@@ -60,7 +60,9 @@ _INDEX = pa.schema(
         "start": pa.int64(),
     }
 )
-_RECORDS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.list_(pa.int32())})
+_RECORDS = pa.schema(
+    {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
+)
 
 
 def write_records(
@@ -115,8 +117,9 @@ def write_records(
 
 
 def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
-    """The ``doc_id``, ``start`` and token ``ids`` of every record. A wrong checksum is an error.
+    """Every record's ``doc_id``, ``start``, ``n_tokens`` and ``ids``. A wrong checksum is an error.
 
+    The ids are packed as little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
     With a seed, records come in a random order that the seed fixes. Only the index is shuffled;
     each record is then fetched by its offset.
     """
@@ -199,8 +202,9 @@ def _fetch(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for run in bounded_runs(batch["n_bytes"].to_numpy(), _READ_BYTES):
             doc_ids, sequences = zip(*_read_entries(files, batch[run]))
-            ids = lists_of(list(map(len, sequences)), np.concatenate(sequences).astype(np.int32))
-            yield pa.record_batch([list(doc_ids), batch["start"][run], ids], _RECORDS)
+            counts = list(map(len, sequences))
+            packed = [ids.astype("<u4").tobytes() for ids in sequences]
+            yield pa.record_batch([list(doc_ids), batch["start"][run], counts, packed], _RECORDS)
 
 
 def _read_entries(files: TaskFiles, index: pa.RecordBatch) -> Iterator[tuple]:

@@ -52,7 +52,8 @@ def test_odd_documents_are_stored_in_order_and_read_in_any(spark, tokenizer, tmp
     assert bag((doc_id, ids) for doc_id, _, ids in stored) == bag(expected)
 
     def read(seed):
-        return [(*row[:2], tuple(row.ids)) for row in read_records(spark, tmp_path, seed).collect()]
+        rows = read_records(spark, tmp_path, seed).collect()
+        return [(*row[:2], tuple(np.frombuffer(row.ids, "<u4"))) for row in rows]
 
     shuffled = read(1)
     assert bag(read(None)) == bag(shuffled) == bag(stored)
