@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,6 +15,8 @@ PIECE_BYTES = 2**20
 # What a row costs beside its content. It keeps pieces of empty rows bounded too.
 ROW_BYTES = 64
 
+_SPACE = re.compile(rb"\s")
+
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows of at most ``limit`` bytes. A larger row is a run of its own."""
@@ -31,6 +34,24 @@ def text_pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[list[byte
         yield texts[run].to_pylist()
 
 
+def word_pieces(
+    texts: Sequence[bytes], limit: int = PIECE_BYTES
+) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """All of ``texts`` in lists of about ``limit`` bytes, with the row that each entry is from.
+
+    A longer text is cut at white space, so that it is worked through in bounded memory.
+    """
+    rows, parts = [], []
+    for row, text in enumerate(texts):
+        cuts = [0]
+        while len(text) - cuts[-1] > limit and (space := _SPACE.search(text, cuts[-1] + limit)):
+            cuts.append(space.start())
+        parts += [text[start:stop] for start, stop in zip(cuts, [*cuts[1:], None])]
+        rows += [row] * len(cuts)
+    for run in bounded_runs(np.array(list(map(len, parts))), limit):
+        yield np.array(rows[run]), parts[run]
+
+
 def map_texts(
     texts: Column,
     function: Callable[[list[bytes]], pa.Array],

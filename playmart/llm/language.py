@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import PIECE_BYTES, map_texts, offsets_of, text_pieces
+from playmart.llm.batches import PIECE_BYTES, map_texts, offsets_of, text_pieces, word_pieces
 from playmart.llm.columns import column, utf8, with_fields
 
 UNDETERMINED = "und"
@@ -62,7 +63,8 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, counts in _count_grams(batches).items():
             grams = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": names.index(name) << _HASH_BITS | grams, "n": counts[grams]})
+            cells = names.index(name) << _HASH_BITS | grams
+            yield pa.record_batch({"cell": cells, "n": counts[grams]})
 
     cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(names), 2**_HASH_BITS), np.float32)
@@ -122,13 +124,20 @@ class _Grams:
             self.by_order.append((hashes >> 32 - _HASH_BITS).astype(np.intp))
             context = np.roll(hashes, 1) * ~opens
 
+    def evidence(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """Each word's log-likelihood in each language, less that in its most likely one."""
+        summed = (sum(row[order] for order in self.by_order) for row in log_probabilities)
+        by_word = np.stack([np.add.reduceat(row, self.word_starts) for row in summed]) / _ORDERS
+        return np.maximum(by_word - by_word.max(axis=0), -_MAX_EVIDENCE)
+
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
     counts = defaultdict(lambda: np.zeros(2**_HASH_BITS, np.int64))
     for batch in batches:
         for name in batch["lang"].unique():
-            for texts in text_pieces(batch["text"].filter(pc.equal(batch["lang"], name))):
-                for grams in _Grams(texts).by_order:
+            pieces = text_pieces(batch["text"].filter(pc.equal(batch["lang"], name)))
+            for _, parts in chain.from_iterable(map(word_pieces, pieces)):
+                for grams in _Grams(parts).by_order:
                     counts[name.as_py()] += np.bincount(grams, minlength=2**_HASH_BITS)
     return counts
 
@@ -183,15 +192,17 @@ class _Mixtures:
 def _identify(
     texts: list[bytes], languages: list[str], log_probabilities: np.ndarray, penalty: float
 ) -> pa.StructArray:
-    grams = _Grams(texts)
-    known = (grams.n_words > 0) & bool(languages)
+    n_words, evidence = np.zeros(len(texts), int), []
+    for rows, parts in word_pieces(texts) if languages else ():
+        grams = _Grams(parts)
+        np.add.at(n_words, rows, grams.n_words)
+        evidence.append(grams.evidence(log_probabilities))
+    known = n_words > 0
     shares, scores = np.zeros((len(languages), len(texts))), np.zeros(len(texts))
     main = np.full(len(texts), len(languages))
     if known.any():
-        summed = (sum(row[order] for order in grams.by_order) for row in log_probabilities)
-        by_word = np.stack([np.add.reduceat(row, grams.word_starts) for row in summed]) / _ORDERS
-        by_word = np.maximum(by_word - by_word.max(axis=0), -_MAX_EVIDENCE)
-        mixtures = _Mixtures(np.exp(by_word), grams.n_words[known])
+        by_word = np.concatenate(evidence, axis=1)
+        mixtures = _Mixtures(np.exp(by_word), n_words[known])
         alone = mixtures.per_document(by_word)
         shares[:, known] = chosen = mixtures.select(alone, penalty)
         odds = np.exp(alone - alone.max(axis=0))

@@ -50,14 +50,15 @@ def fit_grades(
     """Fit a model to the integer grades that ``ratings`` gives some of the documents.
 
     It is fitted on a sample of whole texts, chosen by their hash: at most ``max_rows`` of them, and
-    ``max_bytes`` in all. Equal texts count once, with the lowest grade that any was given. Rows with
-    a null id or grade, or a null or empty text, teach nothing. With a single grade the model always
-    gives that grade, and with none it gives no grade.
+    ``max_bytes`` in all. Equal texts count once, with the lowest grade that any was given. Rows
+    with a null id or grade, or a null or empty text, teach nothing. With a single grade the model
+    always gives that grade, and with none it gives no grade.
     """
     text = utf8(text_col)
     texts = docs.select(column(id_col), F.xxhash64(text), F.length(text), text)
     texts = texts.toDF("id", "hash", "size", "text")
-    graded = ratings.groupBy(column(id_col).alias("id")).agg(F.min(column(grade_col)).alias("grade"))
+    lowest = F.min(column(grade_col)).alias("grade")
+    graded = ratings.groupBy(column(id_col).alias("id")).agg(lowest)
     sample = _sample(texts.drop("text"), graded.where(F.isnotnull("grade")), max_rows, max_bytes)
     grades = np.unique(sample["grade"].to_numpy())
     if len(grades) < 2:
@@ -149,7 +150,9 @@ def _fit(examples: pa.Table, grades: np.ndarray) -> GradeModel:
     return GradeModel(grades, thresholds, features, weights * scales)
 
 
-def _telling_features(columns: list[np.ndarray], levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(
+    columns: list[np.ndarray], levels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The features that set some grade apart from the better ones, each with its log-ratio.
 
     Scaling a feature by that ratio (Wang and Manning, 2012) lets a few rare words outweigh the

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from playmart.llm.batches import offsets_of, run_starts
+from playmart.llm.batches import offsets_of, run_starts, word_pieces
 from playmart.llm.ordinal import SparseRows
 from playmart.llm.spans import IS_SPACE
 
@@ -30,6 +30,19 @@ def hashed_features(texts: Sequence[bytes]) -> SparseRows:
     A token is a run of letters and digits, or of other symbols. Shares keep long and short texts
     on one scale, and the root lets a rare but telling word count.
     """
+    n_tokens, all_cells, all_counts = np.zeros(len(texts)), [], []
+    for rows, parts in word_pieces(texts):
+        cells, counts, n_part_tokens = _count_features(parts)
+        np.add.at(n_tokens, rows, n_part_tokens)
+        all_cells.append(rows[cells >> HASH_BITS] << HASH_BITS | cells % N_FEATURES)
+        all_counts.append(counts)
+    cells, places = np.unique(np.concatenate(all_cells), return_inverse=True)
+    shares = np.bincount(places, np.concatenate(all_counts)) / n_tokens[cells >> HASH_BITS]
+    return SparseRows(len(texts), cells >> HASH_BITS, cells % N_FEATURES, np.sqrt(shares))
+
+
+def _count_features(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row and feature that occur, as one number; its count; and each row's tokens."""
     joined = b" " + b" ".join(texts) + b" " * 8
     kinds = np.frombuffer(joined.translate(_KIND), np.uint8)
     edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
@@ -56,9 +69,7 @@ def hashed_features(texts: Sequence[bytes]) -> SparseRows:
         rows[chosen] | _mixed(_mixed(values[chosen]) + np.uint64(number)) >> 64 - HASH_BITS
         for number, (values, chosen) in enumerate(kinds_of_feature)
     ]
-    cells, counts = np.unique(np.concatenate(cells).view(np.int64), return_counts=True)
-    shares = counts / n_tokens[cells >> HASH_BITS]
-    return SparseRows(len(texts), cells >> HASH_BITS, cells % N_FEATURES, np.sqrt(shares))
+    return *np.unique(np.concatenate(cells).view(np.int64), return_counts=True), n_tokens
 
 
 def _eight_bytes(data: bytes) -> np.ndarray:

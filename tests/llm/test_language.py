@@ -44,7 +44,7 @@ def test_job_is_accurate_on_held_out_documents(spark, sample_dir):
 
 def test_proportions_are_estimated_over_whole_texts(spark, model):
     mixes = [{"aa": 50}, {"aa": 30, "bb": 70}, {"aa": 50, "bb": 30, "cc": 20}]
-    mixes.append({"cc": 40_000, "aa": 60_000})
+    mixes.append({"cc": 120_000, "aa": 180_000})
     texts = [" ".join(speech(*part) for part in mix.items()).title() for mix in mixes]
     for mix, row in zip(mixes, identified(spark, model, texts), strict=True):
         shares = {lang: count / sum(mix.values()) for lang, count in mix.items()}
@@ -76,7 +76,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_nothing_to_learn_or_to_identify(spark, model):
-    assert identified(spark, fit_languages(frame(spark, LABELLED, [])), ["text"])[0].lang_pred == "und"
+    untaught = fit_languages(frame(spark, LABELLED, []))
+    assert identified(spark, untaught, ["text"])[0].lang_pred == "und"
     assert identified(spark, model, []) == []
 
 

@@ -42,7 +42,8 @@ def test_the_regression_recovers_a_known_model():
 
 def test_held_out_documents_are_selected_accurately(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    docs, labels = jobs.read_table(spark, data_dir, "documents"), jobs.graded_labels(spark, data_dir)
+    docs = jobs.read_table(spark, data_dir, "documents")
+    labels = jobs.graded_labels(spark, data_dir)
     held_out = F.xxhash64("text") % 4 == 0
     graded = grade_texts(docs.where(held_out), fit_grades(docs.where(~held_out), labels), 2)
     kept = graded.join(labels, "doc_id").groupBy("grade").agg(F.avg(F.col("keep").cast("int")))
@@ -59,7 +60,7 @@ def test_job_grades_every_document(spark, sample_dir):
 
 def test_grades_of_new_texts_of_any_length(spark, model):
     assert list(model.grades) == [*MARKS] and model.thresholds[0] < model.thresholds[1]
-    pairs = [(grade, rated(grade, "new", size)) for grade in MARKS for size in (30, 120_000)]
+    pairs = [(grade, rated(grade, "new", size)) for grade in MARKS for size in (30, 600_000)]
     for row in grade_texts(documents(spark, pairs), model, min_grade=2).collect():
         assert row.expected_grade == pytest.approx(row.doc_id, abs=0.1)
         assert row.tail_probability == pytest.approx(float(row.doc_id >= 2), abs=0.05)
@@ -67,7 +68,8 @@ def test_grades_of_new_texts_of_any_length(spark, model):
 
 def test_blank_texts_go_and_columns_stay(spark, model):
     good = rated(4, "good")
-    docs = with_clashes(documents(spark, [(None, text) for text in (None, "", " \n", good, good)]), "keep")
+    pairs = [(None, text) for text in (None, "", " \n", good, good)]
+    docs = with_clashes(documents(spark, pairs), "keep")
     blank = grade_texts(docs, model, 1, min_probability=0).where(F.isnull("expected_grade"))
     assert bag(blank.select("tail_probability", "keep")) == bag([(0, False)] * 3)
     selected = select_by_grade(docs, model, 4)
