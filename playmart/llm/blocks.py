@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.llm.batches import bounded_runs, record_batches, tuples_of
+from playmart.llm.batches import bounded_runs, lists_of, record_batches, tuples_of
 from playmart.scratch import materialize
 from playmart.session import estimated_bytes, is_plain_scan, shuffle_partitions
 
@@ -64,7 +65,7 @@ class Blocks:
         rows = rows if is_plain_scan(rows) else materialize(rows)
         self._width = shuffle_partitions(rows.sparkSession)
         self._bytes = estimated_bytes(rows)
-        packed = rows.mapInArrow(lambda batches: _pack(batches, content), from_arrow_schema(_BLOCKS))
+        packed = rows.mapInArrow(partial(_pack, content=content), from_arrow_schema(_BLOCKS))
         self._packed = packed.repartition(self._width, "block")
 
     def buckets(self, bytes_each: int) -> int:
@@ -122,17 +123,19 @@ def _message_batches(messages: Iterable[Message]) -> Iterator[pa.RecordBatch]:
 def _pack(
     batches: Iterator[pa.RecordBatch], content: Callable[[pa.Array], pa.Array]
 ) -> Iterator[pa.RecordBatch]:
-    # An id depends on all that its task has read, so an answer cannot reach the wrong rows.
+    # An id depends on all the content that its task has read, so no answer can go astray.
     history = xxhash.xxh3_64(seed=TaskContext.get().partitionId())
     for batch in batches:
         batch = batch.set_column(0, batch.schema.names[0], content(batch[0]))
-        sizes = pc.binary_length(batch[0]).fill_null(0).to_numpy()
+        values = batch[0].fill_null(b"")
+        sizes = pc.binary_length(values).to_numpy()
         for run in bounded_runs(sizes, BLOCK_BYTES):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema) as stream:
                 stream.write_batch(batch[run])
             rows = zstandard.compress(sink.getvalue())
-            history.update(rows)
+            history.update(sizes[run])
+            history.update(pc.binary_join(lists_of([len(sizes[run])], values[run]), b"")[0].as_py())
             yield pa.record_batch([[history.intdigest() - 2**63], [rows]], _BLOCKS)
 
 

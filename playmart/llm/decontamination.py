@@ -111,7 +111,8 @@ def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[SuffixAutomaton]
             yield SuffixAutomaton(items)
             items, room = [], limits.automaton_bytes
         words = normalised_words(bytes(text))
-        items.append((name, words, min(limits.min_words, math.ceil(limits.item_share * len(words)))))
+        width = min(limits.min_words, math.ceil(limits.item_share * len(words)))
+        items.append((name, words, width))
         room -= len(text) + ROW_BYTES
     yield SuffixAutomaton(items)
 

@@ -150,7 +150,8 @@ def shard_by_bytes(
     parts_each = math.ceil(shuffle_partitions(spark) / n_shards)
     n_parts = n_shards * parts_each
     outer = [(cut / n_shards, tolerance / n_shards / 2) for cut in range(1, n_shards)]
-    inner = [(cut / n_parts, _TASK_TOLERANCE / n_parts) for cut in range(n_parts) if cut % parts_each]
+    within_shards = (cut for cut in range(n_parts) if cut % parts_each)
+    inner = [(cut / n_parts, _TASK_TOLERANCE / n_parts / 2) for cut in within_shards]
     with Histogram(rows, key, size) as histogram:
         splitters = histogram.splitters([*outer, *inner])
 

@@ -102,7 +102,7 @@ def _row_key(id_col: str, text_col: str) -> Column:
 def _grouped(
     docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and fingerprint as ``node``; and the ``leader`` key of each node's group."""
+    """Each row's ``key`` and fingerprint as ``node``, and the ``leader`` of each node's group."""
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"shingle_words must be positive, and max_distance from 0 to {BITS - 1}")
 

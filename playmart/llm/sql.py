@@ -42,7 +42,8 @@ _NORMALISED_WORDS = r"""regexp_extract_all(
 
 BENCHMARK_HITS = f"""
 WITH texts AS (SELECT doc_id, {_NORMALISED_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_NORMALISED_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
+items AS (
+    SELECT item_id, {_NORMALISED_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
 windows AS (
     SELECT item_id, width, unnest(range(1, len(words) - width + 2)) AS place, words
     FROM items WHERE width > 0

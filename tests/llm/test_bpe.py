@@ -19,11 +19,13 @@ def ids_of(tokenizer, text):
 def test_job_equals_the_library_and_reads_the_texts_once(spark, sample_dir, tokenizer):
     def digests(row):
         ids = np.array(ids_of(tokenizer, row.text), "<u4")
-        return row.doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (ids, row.text.encode()))
+        hashes = (hashlib.sha256(data).hexdigest() for data in (ids, row.text.encode()))
+        return row.doc_id, len(ids), *hashes
 
     result = jobs.bpe_round_trip(spark, sample_dir)
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-    assert bag(result) == bag(map(digests, jobs.read_table(spark, sample_dir, "documents").collect()))
+    docs = jobs.read_table(spark, sample_dir, "documents").collect()
+    assert bag(result) == bag(map(digests, docs))
     assert plan_of(result).split("== Initial Plan")[0].count("FileScan") == 1
 
 

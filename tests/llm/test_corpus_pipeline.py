@@ -21,10 +21,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenize
         steps.append(materialize(stage(spark, steps[-1], sample_dir)))
         assert steps[-1].dtypes == steps[0].dtypes
         assert steps[-1].where("n_chars != length(text)").isEmpty()
-    _, clean, distinct, cut, safe = (dict(step.select("doc_id", "text").collect()) for step in steps)
+    _, clean, distinct, cut, safe = (dict(step["doc_id", "text"].collect()) for step in steps)
 
     labels = graded_labels(spark, sample_dir).collect()
-    assert sum((doc_id in clean) == (grade == CLEAN_GRADE) for doc_id, grade in labels) > 0.97 * len(labels)
+    n_right = sum((doc_id in clean) == (grade == CLEAN_GRADE) for doc_id, grade in labels)
+    assert n_right > 0.97 * len(labels)
 
     bits = {doc_id: fingerprint(text.encode()) for doc_id, text in clean.items()}
     leaders = components(bits, lambda a, b: (bits[a] ^ bits[b]).bit_count() <= 3).values()
@@ -34,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenize
     assert {doc_id: tuple(text.encode().split()) for doc_id, text in cut.items()} == left
 
     benchmark = read_table(spark, sample_dir, "benchmark")
-    before, after = (find_overlaps(step, benchmark).where("n_hit > 0").collect() for step in steps[3:])
+    overlaps = (find_overlaps(step, benchmark) for step in steps[3:])
+    before, after = (rows.where("n_hit > 0").collect() for rows in overlaps)
     assert {n for n in cut if safe.get(n) != cut[n]} == {row.doc_id for row in before} and before
     assert not after
 

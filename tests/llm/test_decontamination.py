@@ -7,11 +7,10 @@ import pytest
 from playmart.llm import jobs, sql
 from playmart.llm.decontamination import Limits, decontaminate, find_overlaps
 from playmart.llm.suffix_automaton import SuffixAutomaton
-from tests.helpers import bag, frame, plan_of
+from tests.helpers import assert_matches_sql, bag, frame, plan_of
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
     assert_clashes_kept,
-    assert_equals_sql,
     documents,
     prose,
     with_clashes,
@@ -29,7 +28,7 @@ def runs(sequence, width):
 
 def test_job_matches_its_sql_without_a_shuffle(spark, sample_dir):
     result = jobs.benchmark_overlaps(spark, sample_dir)
-    assert_equals_sql(result, sql.BENCHMARK_HITS, sample_dir)
+    assert_matches_sql(result, sql.BENCHMARK_HITS, sample_dir)
     assert "Exchange" not in plan_of(result)
 
 
@@ -39,7 +38,8 @@ def test_the_automaton_tracks_the_longest_match(seed):
     automaton = SuffixAutomaton([(n, item, len(item)) for n, item in enumerate(items)])
     known = {run for item in items for width in range(1, 13) for run in runs(item, width)}
     text = words(300, seed, 5)
-    longest = {n + w: w for w in range(1, 13) for n, run in enumerate(runs(text, w)) if run in known}
+    placed = (placed for width in range(1, 13) for placed in enumerate(runs(text, width)))
+    longest = {start + len(run): len(run) for start, run in placed if run in known}
     assert {stop: length for stop, length, _ in automaton.matches(text)} == longest
 
 
@@ -69,7 +69,7 @@ def test_hits_are_cut_and_clean_texts_left_alone(spark):
     items = [(1, "What is 2+2, Émile?"), (2, "red green blue"), (3, None), (4, "?!")]
     long = prose(200_000, 1)
     cut = {
-        "So: WHAT is\n2 + 2 Émile! Nobody knows the real answer.": "So: Nobody knows the real answer.",
+        "So: WHAT is\n2 + 2 Émile! No one can tell us.": "So: No one can tell us.",
         f"{long} red_green-blue": long,
         **{text: text for text in [*AWKWARD_TEXTS, "what is 2 2 émile", "red green"]},
     }
@@ -78,7 +78,8 @@ def test_hits_are_cut_and_clean_texts_left_alone(spark):
     rows = decontaminate(docs, benchmark(spark, items)).collect()
     assert bag((row.text,) for row in rows) == bag((text,) for text in [*cut.values()] * 2)
     assert_clashes_kept(rows)
-    assert_clashes_kept(find_overlaps(with_clashes(documents(spark, [None]), "n_hit"), benchmark(spark, items)).collect())
+    null = with_clashes(documents(spark, [None]), "n_hit")
+    assert_clashes_kept(find_overlaps(null, benchmark(spark, items)).collect())
 
 
 def test_no_documents_or_no_items(spark):

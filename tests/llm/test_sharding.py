@@ -27,7 +27,7 @@ def test_job_deals_every_document_evenly_in_one_exchange(spark, sample_dir):
     rows = in_order(result)
     docs = jobs.read_table(spark, sample_dir, "documents").collect()
     texts = {row.doc_id: row.text.encode() for row in docs}
-    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    expected = [(n, len(text) + 8, zlib.crc32(text), "bytes") for n, text in texts.items()]
     assert bag(row[:4] for row in rows) == bag(expected)
     sizes = np.bincount([row.shard for row in rows], [row.size for row in rows])
     assert len(sizes) == 24 and np.abs(sizes - sizes.mean()).max() <= max(r.size for r in rows)
@@ -62,4 +62,5 @@ def test_text_keys_with_nulls_ties_and_one_huge_row(spark):
 
 def test_no_rows_and_no_bytes(spark):
     assert shard_by_bytes(documents(spark, []), 3, F.col("text"), F.lit(1)).collect() == []
-    assert len(in_order(shard_by_bytes(documents(spark, ["a", "b"]), 3, F.col("text"), F.lit(None)))) == 2
+    weightless = shard_by_bytes(documents(spark, ["a", "b"]), 3, F.col("text"), F.lit(None))
+    assert len(in_order(weightless)) == 2

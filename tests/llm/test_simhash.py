@@ -64,7 +64,8 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark, no_broadcast):
     docs = with_clashes(documents(spark, pairs), "fingerprint", "copy", "leader")
 
     groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id")
-    assert bag(groups) == bag(zip((doc_id for doc_id, _ in pairs), [4, 4, 4, 6, 6, 6, 1, 1, 1, None]))
+    leaders = [4, 4, 4, 6, 6, 6, 1, 1, 1, None]
+    assert bag(groups) == bag(zip((doc_id for doc_id, _ in pairs), leaders))
     kept = simhash.drop_near_duplicates(docs).collect()
     assert bag(row[:2] for row in kept) == bag([pairs[1], pairs[5], *pairs[7:]])
     assert_clashes_kept(kept)

@@ -6,11 +6,10 @@ import pytest
 
 from playmart.llm import blocks, jobs, sql, substrings
 from playmart.llm.substrings import remove_repeats
-from tests.helpers import bag, plan_of
+from tests.helpers import assert_matches_sql, bag, plan_of
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
     assert_clashes_kept,
-    assert_equals_sql,
     documents,
     prose,
     with_clashes,
@@ -34,14 +33,15 @@ def by_brute_force(pairs, width):
 
 def assert_exact(spark, pairs, width):
     rows = remove_repeats(documents(spark, pairs), width).collect()
-    found = [(r.doc_id, r.n_words, r.n_removed, tuple((r.text or "").encode().split())) for r in rows]
+    kept = (tuple((row.text or "").encode().split()) for row in rows)
+    found = [(row.doc_id, row.n_words, row.n_removed, left) for row, left in zip(rows, kept)]
     assert bag(found) == bag(by_brute_force(pairs, width))
     assert any(row.n_removed for row in rows)
 
 
 def test_job_matches_its_sql_and_shuffles_the_texts_once(spark, sample_dir):
     result = jobs.substring_dedup(spark, sample_dir)
-    assert_equals_sql(result, sql.WORDS_LEFT_BY_EARLIER_DOCUMENTS, sample_dir)
+    assert_matches_sql(result, sql.WORDS_LEFT_BY_EARLIER_DOCUMENTS, sample_dir)
     assert plan_of(result).split("== Initial Plan")[0].count("FileScan") == 1
 
 

@@ -45,9 +45,11 @@ def test_odd_documents_are_stored_in_order_and_read_in_any(spark, tokenizer, tmp
         assert (entry.doc_id, entry.start, entry.n_tokens) == (doc_id, start, len(ids))
         stored.append((doc_id, start, tuple(ids)))
         start += len(ids)
-    assert [doc_id for doc_id, *_ in stored] == [*sorted(p[0] for p in pairs if p[0] is not None), None]
+    in_order = sorted(doc_id for doc_id, _ in pairs if doc_id is not None)
+    assert [doc_id for doc_id, *_ in stored] == [*in_order, None]
     assert [entry[1:3] for entry in index] == sorted(entry[1:3] for entry in index)
-    assert sum(entry.n_bytes for entry in index) == sum(p.stat().st_size for p in tmp_path.glob("tok*"))
+    file_bytes = sum(path.stat().st_size for path in tmp_path.glob("tokens-*"))
+    assert sum(entry.n_bytes for entry in index) == file_bytes
     expected = [(doc_id, closed_ids(tokenizer, text, 50256)) for doc_id, text in pairs]
     assert bag((doc_id, ids) for doc_id, _, ids in stored) == bag(expected)
 

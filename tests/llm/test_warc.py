@@ -10,14 +10,16 @@ from pyspark.errors import PythonException
 
 from playmart.llm import jobs, sql, warc
 from playmart.llm.warc import read_archives, write_archives
-from tests.helpers import bag, frame
-from tests.llm.corpus import assert_equals_sql, prose, with_clashes
+from tests.helpers import assert_matches_sql, bag, frame
+from tests.llm.corpus import prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
 
 
 def many_pages(spark):
-    rows = [(n, f"https://example.org/{n}", prose(60, str(n) if n % 3 else 0)) for n in range(-50, 250)]
+    """300 pages, of which every third has the same payload."""
+    payloads = {n: prose(60, str(n) if n % 3 else 0) for n in range(-50, 250)}
+    rows = [(n, f"https://example.org/{n}", payload) for n, payload in payloads.items()]
     return frame(spark, PAGES, rows)
 
 
@@ -26,7 +28,7 @@ def archives(folder):
 
 
 def test_job_matches_its_sql(spark, sample_dir):
-    assert_equals_sql(jobs.warc_round_trip(spark, sample_dir), sql.ARCHIVED_PAYLOADS, sample_dir)
+    assert_matches_sql(jobs.warc_round_trip(spark, sample_dir), sql.ARCHIVED_PAYLOADS, sample_dir)
 
 
 def test_equal_pages_give_equal_files_sorted_and_rolled_by_size(spark, tmp_path, no_broadcast):
@@ -39,7 +41,8 @@ def test_equal_pages_give_equal_files_sorted_and_rolled_by_size(spark, tmp_path,
     listed = {row.file: (row.n_bytes, row.sha256) for row in manifest}
     assert listed == {name: (len(b), hashlib.sha256(b).hexdigest()) for name, b in files.items()}
     assert len(files) > 6 and max(map(len, files.values())) <= 20_000
-    assert [row.first_page_id for row in manifest] == [-50, *(r.last_page_id + 1 for r in manifest[:-1])]
+    next_ids = [-50, *(row.last_page_id + 1 for row in manifest)]
+    assert [*(row.first_page_id for row in manifest), 250] == next_ids
     rows = read_archives(spark, tmp_path / "one a").collect()
     expected = [(n, 249 if n % 3 == 0 and n != 249 else None) for n in range(-50, 250)]
     assert bag((row.page_id, row.refers_to) for row in rows) == bag(expected)
@@ -54,7 +57,8 @@ def test_records_are_gzip_members_and_revisits_name_their_response(spark, tmp_pa
         members.append(member.decompress(data).decode())
         data = member.unused_data
     info, revisit, response = (dict(re.findall(r"(WARC-\S+): (.*)\r", text)) for text in members)
-    assert [x["WARC-Type"] for x in (info, revisit, response)] == ["warcinfo", "revisit", "response"]
+    kinds = [record["WARC-Type"] for record in (info, revisit, response)]
+    assert kinds == ["warcinfo", "revisit", "response"]
     assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"]
     assert members[2].endswith("\r\n\r\nsame\r\n\r\n") and "same" not in members[1]
 
@@ -84,7 +88,8 @@ def test_odd_pages_come_back(spark, tmp_path):
 def test_a_damaged_record_is_noticed(spark, tmp_path):
     write_archives(frame(spark, PAGES, [(1, "u", "payload")]), tmp_path)
     [path] = tmp_path.glob("*.warc.gz")
-    path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"payload", b"PAYLOAD")))
+    damaged = gzip.decompress(path.read_bytes()).replace(b"payload", b"PAYLOAD")
+    path.write_bytes(gzip.compress(damaged))
     with pytest.raises(PythonException, match="damaged"):
         read_archives(spark, tmp_path).collect()
 
