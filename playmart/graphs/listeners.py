@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join, tiled_join
+from playmart.operators.joins import tiled_join
 from playmart.operators.layout import split_by_range
 from playmart.operators.plays import plays
 from playmart.scratch import materialize
