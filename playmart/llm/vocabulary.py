@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -13,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from playmart.llm.batches import lists_of, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# White space and the letters after it, or else all up to the next white space. The tokenizer cuts at
-# each of these places too, so the words' ids are the text's ids. Letters that run into a character
-# which this Java does not know yet are left for the tokenizer to cut.
+# White space and the letters after it, or else all up to the next white space. The tokenizer cuts
+# at each of these places too, so the words' ids are the text's ids. Letters that run into a
+# character which this Java does not know yet are left for the tokenizer to cut.
 _WORD = r"(?U)\s*+(?:\p{L}++(?!\p{Cn})|\S++)|\s++"
 
 # The bytes that byte-level vocabularies spell as themselves. The others follow from U+0100 on.
@@ -29,7 +29,8 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # What an encoder may remember before it starts afresh, and what a word costs beside its ids.
 _MEMORY_BYTES = 128 * 2**20
 _ENTRY_BYTES = 130
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 16_384
+_WORDS_PER_TEXT = 64
 
 
 def default_tokenizer() -> str:
@@ -54,10 +55,17 @@ class Vocabulary:
     def __init__(self, path: str | None = None) -> None:
         path = path or default_tokenizer()
         self.definition = Path(path).read_text(encoding="utf-8")
-        if not _encodes_word_by_word(json.loads(self.definition)):
+        settings = json.loads(self.definition)
+        if not _encodes_word_by_word(settings):
             raise ValueError(f"{path} is not a byte-level BPE tokenizer that leaves text unchanged")
-        self.largest_id = max(self._tokens())
+        tokens = self._tokens()
+        self.largest_id = max(tokens)
         self.id_type = np.dtype("<u2" if self.largest_id < 2**16 else "<u4")
+        # A learned token has a character for each byte that it covers; an added one is plain text.
+        self.bytes_covered = np.zeros(self.largest_id + 1, np.int32)
+        self.bytes_covered[list(tokens)] = list(map(len, tokens.values()))
+        for token in settings["added_tokens"]:
+            self.bytes_covered[token["id"]] = len(token["content"].encode())
 
     def piece_table(self) -> pa.RecordBatch:
         """Each ``id`` with the bytes of the ``piece`` that it stands for."""
@@ -87,7 +95,8 @@ def _encodes_word_by_word(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         model.get("type") == "BPE"
-        and not model.get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -105,7 +114,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = vocabulary.id_type
+        self._id_type, self._bytes_covered = vocabulary.id_type, vocabulary.bytes_covered
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -113,16 +122,29 @@ class WordEncoder:
         """The ids of each of some distinct words."""
         if self._known_bytes > _MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        known, code = self._known, self._id_type.char
+        known = self._known
         for new in batched([word for word in words if word not in known], _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
-            packed = [array(code, encoding.ids).tobytes() for encoding in encodings]
-            known.update(zip(new, packed))
-            self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, [*new, *packed]))
+            self._learn(new)
         packed = list(map(known.__getitem__, words))
         lengths = np.fromiter(map(len, packed), np.int64) // self._id_type.itemsize
         return lists_of(lengths, np.frombuffer(b"".join(packed), self._id_type))
 
+    def _learn(self, new: tuple[str, ...]) -> None:
+        """Each text has a fixed cost, so words go in runs where their spaces keep them apart."""
+        spaced, others = [], []
+        for word in new:
+            (spaced if word[:1] == " " and not word.isspace() else others).append(word)
+        texts = [*map("".join, batched(spaced, _WORDS_PER_TEXT)), *others]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), self._id_type)
+
+        words = spaced + others
+        word_starts = offsets_of(list(map(len, map(str.encode, words))))
+        cuts = np.searchsorted(offsets_of(self._bytes_covered[ids]), word_starts) * ids.itemsize
+        data, cuts = ids.tobytes(), cuts.tolist()
+        self._known.update(zip(words, [data[start:stop] for start, stop in zip(cuts, cuts[1:])]))
+        self._known_bytes += _ENTRY_BYTES * len(words) + word_starts[-1] + len(data)
+
 
 def ids_by_position(table: pa.ListArray, entries: np.ndarray, n_words: np.ndarray) -> pa.ListArray:
     """The ids of texts of ``n_words`` words each, given each word's entry in a table of ids."""
