@@ -29,23 +29,51 @@ Matcher = Callable[[slice, slice], np.ndarray]
 
 
 def in_shared_buckets(entries: DataFrame, bucket: Sequence[str], differ_in: str) -> DataFrame:
-    """The entries of the buckets with several values of ``differ_in``, and their ``n_strips``."""
-    n_strips = F.ceil(F.count("*") / STRIP_ITEMS).cast("int").alias("n_strips")
+    """The entries of the buckets that hold several values of ``differ_in``.
+
+    Each has a ``node``, and gets its bucket's ``size`` and ``first`` node.
+    """
+    summary = [F.count("*").alias("size"), F.min("node").alias("first")]
     varied = (F.min(differ_in) < F.max(differ_in)).alias("varied")
-    shared = entries.groupBy(*bucket).agg(n_strips, varied).where("varied").drop("varied")
+    shared = entries.groupBy(*bucket).agg(*summary, varied).where("varied").drop("varied")
     return lookup_join(entries, materialize(shared), bucket)
 
 
+def without_clique_pairs(
+    entries: DataFrame, bucket: Sequence[str], cliques: DataFrame
+) -> DataFrame:
+    """Mark entries so that ``tiles_of`` does not set a bucket's largest clique against itself.
+
+    Args:
+        cliques: the ``clique`` of each ``node`` whose links within one are known already.
+    """
+    named = entries.join(cliques, "node", "left")
+    counts = named.where(F.isnotnull("clique")).groupBy(*bucket, "clique").count()
+    largest = counts.groupBy(*bucket).agg(F.max(F.struct("count", "clique")).alias("largest"))
+    marked = lookup_join(named, materialize(largest), bucket, "left", skewed_like=entries)
+    is_known = F.coalesce(F.col("clique") == F.col("largest.clique"), F.lit(False))
+    marked = marked.withColumns({"n_known": F.zeroifnull("largest.count"), "is_known": is_known})
+    return marked.where(F.col("n_known") < F.col("size")).drop("largest")
+
+
 def tiles_of(entries: DataFrame, bucket: Sequence[str], item: Sequence[Column | str]) -> DataFrame:
     """The ``left`` and ``right`` items of each tile. With no right side, the left meets itself.
 
     Args:
-        entries: what ``in_shared_buckets`` returns.
-        item: the fields of an item, of which the first identifies it.
+        entries: what ``in_shared_buckets`` or ``without_clique_pairs`` returns.
+        item: the fields that an item needs for the comparison.
     """
-    strip = F.pmod(F.hash(item[0]), "n_strips").alias("strip")
-    partners = F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)).alias("partner")
-    copies = entries.select(*bucket, F.struct(*item).alias("item"), strip, partners).withColumns(
+    if "is_known" not in entries.columns:
+        entries = entries.withColumns({"n_known": F.lit(0), "is_known": F.lit(False)})
+    # The strips of a known clique come last, and meet only those before them.
+    n_open = F.ceil((F.col("size") - F.col("n_known")) / STRIP_ITEMS)
+    n_closed = F.ceil(F.col("n_known") / STRIP_ITEMS)
+    node, is_known = F.hash("node"), F.col("is_known")
+    strip = F.when(is_known, n_open + F.pmod(node, n_closed)).otherwise(F.pmod(node, n_open))
+    n_partners = F.when(is_known, n_open).otherwise(n_open + n_closed)
+    partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
+    placement = [strip.alias("strip"), partner.alias("partner")]
+    copies = entries.select(*bucket, F.struct(*item).alias("item"), *placement).withColumns(
         {"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")}
     )
     tile, is_left = [*bucket, "low", "high"], F.col("strip") == F.col("low")

@@ -1,8 +1,8 @@
-"""Near-duplicate vectors by Euclidean p-stable hashing (Datar et al., 2004).
+"""Near-duplicate vectors: p-stable hash tables propose pairs, and their exact cosine decides.
 
-Between unit vectors, a cosine of at least ``t`` is a distance of at most ``sqrt(2 - 2t)``. A hash
-projects a unit vector on a Gaussian direction and cuts that line into cells; a table's key is
-several such cells. Vectors that share a key in any table are checked by their exact cosine.
+A large group of near copies would make that quadratic. But vectors within half the threshold's
+angle of one centre all link with each other, by the triangle inequality. So the core of each crowd
+that the tables reveal is counted as a clique, and compared only with the vectors outside it.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
-from playmart.llm.batches import lists_of, offsets_of
+from playmart.llm.batches import lists_of
 from playmart.llm.buckets import (
     Matcher,
     in_shared_buckets,
@@ -27,50 +26,19 @@ from playmart.llm.buckets import (
     spanning_forest,
     tiles_of,
     with_component_leaders,
+    without_clique_pairs,
 )
 from playmart.llm.columns import column
+from playmart.llm.projections import HashTables, all_components, unit_components
 from playmart.operators.joins import lookup_join
 from playmart.scratch import materialize
 
-# The width of a cell, in multiples of the largest distance that links.
-_CELL_DISTANCES = 6.0
-_SMALLEST_DISTANCE = 1e-3
-_VECTORS_AT_ONCE = 1024
-
-
-class HashTables(NamedTuple):
-    """``n_tables`` keys per vector, each made of its cells on ``n_projections`` random lines."""
-
-    n_tables: int
-    n_projections: int
-    cell_width: float
-    seed: int = 0
-
-    @classmethod
-    def for_recall(cls, threshold: float, recall: float, n_vectors: int) -> HashTables:
-        """Tables that find a pair right at the threshold with probability ``recall``.
-
-        Keys are long enough that a vector meets less than one unrelated vector per table.
-        """
-        distance = max(math.sqrt(2 - 2 * threshold), _SMALLEST_DISTANCE)
-        width = _CELL_DISTANCES * distance
-        unrelated = _same_cell(math.sqrt(2), width)
-        n_projections = math.ceil(math.log(10 * max(n_vectors, 1), 1 / unrelated))
-        same_key = _same_cell(distance, width) ** n_projections
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-same_key)), n_projections, width)
-
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        """A row of keys for each unit vector."""
-        random = np.random.default_rng([self.seed, units.shape[1]])
-        shape = (self.n_tables, self.n_projections)
-        lines = random.standard_normal((units.shape[1], math.prod(shape))) / self.cell_width
-        shifts = random.random(math.prod(shape))
-        weights, bases = random.integers(-(2**63), 2**63, (2, *shape))
-        keys = []
-        for start in range(0, len(units), _VECTORS_AT_ONCE):
-            cells = np.floor(units[start : start + _VECTORS_AT_ONCE] @ lines + shifts)
-            keys.append((cells.astype(np.int64).reshape(-1, *shape) * weights + bases).sum(axis=2))
-        return np.concatenate(keys)
+# A bucket with more vectors than this is searched for a clique.
+CROWD = 32
+# Keeps rounding from admitting a vector at the very rim of a clique.
+_COSINE_MARGIN = 1e-9
+
+_BUCKET = ["label", "length", "table", "key"]
 
 
 def near_duplicate_vectors(
@@ -81,7 +49,7 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     label_col: str | None = "label",
 ) -> DataFrame:
-    """Each row's ``vec_id``, ``n_links``, its group's smallest id as ``component_id``, and ``kept``.
+    """Each row's ``vec_id``, ``n_links``, ``component_id`` (its group's smallest id) and ``kept``.
 
     Rows link if their labels and lengths are equal and their cosine, in double precision, reaches
     ``threshold``. No pair below it links. A pair right at it is found with probability ``recall``,
@@ -90,8 +58,7 @@ def near_duplicate_vectors(
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a
     component that is null or not finite. Repeated rows link with each other and each come back.
     ``kept`` says that the id names the group; a null id does only if the group has no other.
-    Other columns are ignored. Counting links takes a product for each pair of distinct vectors in
-    a group of near copies; that work is spread over tasks.
+    Other columns are ignored.
 
     Args:
         label_col: None compares all rows.
@@ -115,7 +82,8 @@ def near_duplicate_vectors(
     links = found.where(F.col("node") != F.col("parent"))
     led = with_component_leaders(distinct.drop("vector"), links)
 
-    joined = lookup_join(rows.drop("vector"), led.join(degrees, "node", "left"), ["label", "digest"], "left")
+    described = led.join(degrees, "node", "left")
+    joined = lookup_join(rows.drop("vector"), described, ["label", "digest"], "left")
     component = F.coalesce("leader", "id")
     return joined.select(
         F.col("id").alias("vec_id"),
@@ -125,43 +93,21 @@ def near_duplicate_vectors(
     )
 
 
-def _same_cell(distance: float, width: float) -> float:
-    """The probability that one projection puts two points so far apart into the same cell."""
-    ratio = width / distance
-    tail = math.sqrt(2 / math.pi) / ratio * math.expm1(-(ratio**2) / 2)
-    return math.erf(ratio / math.sqrt(2)) + tail
-
-
-def _components(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All components as doubles, with NaN for null, and the offset of each vector among them."""
-    values = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
-    return values, offsets_of(vectors.value_lengths().fill_null(0).to_numpy())
-
-
-def _unit_components(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    values, offsets = _components(vectors)
-    starts, lengths = offsets[:-1], np.diff(offsets)
-    # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
-    exponents = np.frexp(np.maximum.reduceat(np.abs(values), starts))[1]
-    values = np.ldexp(values, -np.repeat(exponents, lengths))
-    return values / np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths), offsets
-
-
 def _digest() -> Column:
     """A hash of the vector's components, or null if it has no direction."""
 
     def digests(vectors: pa.Array) -> pa.Array:
-        values, offsets = _components(vectors)
+        values, offsets = all_components(vectors)
         rows = np.split(values, offsets[1:-1])
-        usable = (row if row.any() and np.isfinite(row).all() else None for row in rows)
-        return pa.array((row if row is None else xxh3_128_digest(row) for row in usable), pa.binary())
+        unusable = np.array([not (row.any() and np.isfinite(row).all()) for row in rows])
+        return pa.array(list(map(xxh3_128_digest, rows)), pa.binary(), mask=unusable)
 
     return F.arrow_udf(digests, "binary")("vector")
 
 
 def _table_keys(tables: HashTables) -> Column:
     def keys(vectors: pa.Array) -> pa.Array:
-        units, offsets = _unit_components(vectors)
+        units, offsets = unit_components(vectors)
         lengths = np.diff(offsets)
         found = np.empty((len(vectors), tables.n_tables), np.int64)
         for length in np.unique(lengths):
@@ -173,22 +119,52 @@ def _table_keys(tables: HashTables) -> Column:
 
 
 def _find_links(distinct: DataFrame, tables: HashTables, threshold: float) -> DataFrame:
-    """Partial results: a ``node``, a connected ``parent`` that is no larger, and some ``n_links``."""
+    """Rows of a ``node``, a connected ``parent`` that is no larger, and some of its ``n_links``."""
     length = F.size("vector").alias("length")
     keyed = materialize(distinct.select("node", "label", length, _table_keys(tables).alias("keys")))
-    bucket = ["label", "length", "table", "key"]
     entries = keyed.select("node", "label", "length", F.posexplode("keys").alias("table", "key"))
-    # Vectors join their entries only now, when the many that are alone in a bucket are gone.
-    content = distinct.select("node", "vector", "n_copies").join(keyed.select("node", "keys"), "node")
-    shared = in_shared_buckets(entries, bucket, "node").join(content, "node")
+    shared = materialize(in_shared_buckets(entries, _BUCKET, "node"))
+    vectors = distinct.select("node", "vector", "n_copies")
+    cliques = materialize(_cliques(shared, vectors, threshold))
+
+    # Vectors join their entries only now, when most of those are gone.
+    open_entries = without_clique_pairs(shared, _BUCKET, cliques.select("node", "clique"))
+    items = open_entries.join(vectors, "node").join(keyed.select("node", "keys"), "node")
     earlier = F.slice("keys", 1, F.col("table")).alias("earlier_keys")
-    tiles = tiles_of(shared, bucket, ["node", "n_copies", "vector", earlier])
-    return tiles.mapInArrow(partial(_verify, threshold), "node long, parent long, n_links long")
+    clique = F.coalesce("clique", -1 - F.col("node")).alias("clique")
+    tiles = tiles_of(items, _BUCKET, ["node", "n_copies", "vector", earlier, clique])
+    found = tiles.mapInArrow(partial(_verify, threshold), "node long, parent long, n_links long")
+
+    totals = [F.min("node").alias("parent"), F.sum("n_copies").alias("n_members")]
+    members = lookup_join(cliques, cliques.groupBy("clique").agg(*totals), ["clique"])
+    return found.union(members.select("node", "parent", F.col("n_members") - F.col("n_copies")))
+
+
+def _cliques(shared: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The ``node``, ``n_copies`` and ``clique`` of the vectors near the centre of their crowd.
+
+    A crowd is named by the smallest node that its vectors meet in a crowded bucket.
+    """
+    crowds = shared.where(F.col("size") > CROWD).groupBy("node").agg(F.min("first").alias("clique"))
+    members = materialize(crowds.join(vectors, "node"))
+    means = members.select("clique", F.posexplode("vector")).groupBy("clique", "pos").avg("col")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", F.col("avg(col)").alias("mean"))))
+    centres = materialize(means.groupBy("clique").agg(in_order["mean"].alias("centre")))
+
+    def cosines(first: pa.Array, second: pa.Array) -> pa.Array:
+        with np.errstate(invalid="ignore"):
+            (one, offsets), (other, _) = unit_components(first), unit_components(second)
+        return pa.array(np.nan_to_num(np.add.reduceat(one * other, offsets[:-1])))
+
+    half_angle = math.sqrt((1 + threshold) / 2) + _COSINE_MARGIN
+    is_near = F.arrow_udf(cosines, "double")("vector", "centre") >= half_angle
+    return lookup_join(members, centres, ["clique"]).where(is_near).drop("vector", "centre")
 
 
 def _matcher(threshold: float, items: pa.StructArray) -> Matcher:
-    """Matches a close pair only in the first table that brings it together, so it counts once."""
-    units, offsets = _unit_components(items.field("vector"))
+    """Matches a close pair in the first table that brings it together, unless a clique has it."""
+    cliques = items.field("clique").to_numpy()
+    units, offsets = unit_components(items.field("vector"))
     earlier = items.field("earlier_keys")
     keys, key_offsets = earlier.values.to_numpy(), earlier.offsets.to_numpy()
 
@@ -197,6 +173,7 @@ def _matcher(threshold: float, items: pa.StructArray) -> Matcher:
 
     def matches(left: slice, right: slice) -> np.ndarray:
         close = matrix(units, offsets, left) @ matrix(units, offsets, right).T >= threshold
+        close &= cliques[left, None] != cliques[right]
         first, second = np.nonzero(close)
         for ours, theirs in zip(*(matrix(keys, key_offsets, side).T for side in (left, right))):
             if not len(first):

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from playmart.llm import buckets, jobs
-from playmart.llm.embeddings import HashTables, near_duplicate_vectors
+from playmart.llm import buckets, embeddings, jobs
+from playmart.llm.embeddings import near_duplicate_vectors
+from playmart.llm.projections import HashTables
 from tests.helpers import bag, frame
 from tests.llm.corpus import components, with_clashes
 
@@ -32,7 +33,8 @@ def test_job_equals_a_comparison_of_all_pairs(spark, sample_dir):
 def test_crowds_chains_and_copies_equal_a_comparison_of_all_pairs(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(buckets, "STRIP_ITEMS", 16)
     random = np.random.default_rng(1)
-    crowd = random.standard_normal(32) + 0.13 * random.standard_normal((200, 32))
+    spreads = random.choice([0.04, 0.1, 0.13], (300, 1))
+    crowd = random.standard_normal(32) + spreads * random.standard_normal((300, 32))
     chain = random.standard_normal(32) + np.cumsum(0.2 * random.standard_normal((80, 32)), axis=0)
     matrix = np.vstack([crowd, chain, random.standard_normal((200, 32)), crowd[:9], 3 * chain[:9]])
     labels = random.choice(2, len(matrix), p=[0.9, 0.1]).tolist()
@@ -41,6 +43,19 @@ def test_crowds_chains_and_copies_equal_a_comparison_of_all_pairs(spark, monkeyp
     assert bag(found) == bag(by_brute_force(rows))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def no_tiles(*arguments):
+        tiles = buckets.tiles_of(*arguments)
+        assert tiles.isEmpty()
+        return tiles
+
+    monkeypatch.setattr(embeddings, "tiles_of", no_tiles)
+    crowd = 1 + 0.02 * np.random.default_rng(3).standard_normal((5000, 16))
+    rows = [(n, vector, 1) for n, vector in enumerate(crowd.tolist())]
+    found = near_duplicate_vectors(frame(spark, VECTORS, rows))
+    assert bag(found) == bag((n, 4999, 0, n == 0) for n in range(5000))
+
+
 @pytest.mark.parametrize("n_vectors", [10**3, 10**10])
 def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not(n_vectors):
     random = np.random.default_rng(2)
