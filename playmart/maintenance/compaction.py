@@ -24,5 +24,7 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> None:
         return
     rows, sort_key = table.read_stored(loads), table.spec.sort_key
     n_files = max(1, math.ceil(estimated_bytes(rows) / file_bytes))
-    files = split_by_range(rows, sort_key, parts=n_files) if sort_key else rows.coalesce(n_files)
-    table.exchange(loads, files, arranged=True, merges=True)
+    # A bucketed table has a file per bucket, and arranges its rows itself.
+    if not table.spec.bucket_key:
+        rows = split_by_range(rows, sort_key, parts=n_files) if sort_key else rows.coalesce(n_files)
+    table.exchange(loads, rows, arranged=True, merges=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from playmart.files import SharedPath
 from playmart.functions.times import TIME_ENCODINGS
 from playmart.operators import star
 from playmart.operators.layout import TimeRanges
-from playmart.schemas import REJECTED_RECORDS, REJECTED_ROWS
-from playmart.session import copy_of, run_together
+from playmart.schemas import REJECTED_RECORDS, REJECTED_ROWS, STAR_TABLES
+from playmart.session import copy_of, run_together, started_together
 from playmart.sources.formats import RecordFormat, log_format, song_format
 from playmart.sources.json_records import is_bad, parse_records, read_bodies, require_good
 from playmart.warehouse import Table, Warehouse
@@ -106,45 +107,22 @@ class Load:
         """
         events = self.warehouse["staging_events"].read(self.load_id if own_events_only else None)
         catalog = self.warehouse["staging_songs"].read()
-        self.load_users(events)
-        self.load_songs(catalog)
-        self.load_artists(catalog)
-        self.load_time(events)
-        self.load_songplays(events, catalog)
+        self._load([spec.name for spec in STAR_TABLES], events, catalog)
 
     def load_users(self, events: DataFrame) -> None:
-        self._extend("users", lambda known: star.build_users(events, known, self.options.unique))
+        self._load(["users"], events, None)
 
     def load_songs(self, catalog: DataFrame) -> None:
-        self._extend("songs", lambda known: star.build_songs(catalog, known, self.options.unique))
+        self._load(["songs"], None, catalog)
 
     def load_artists(self, catalog: DataFrame) -> None:
-        unique = self.options.unique
-        self._extend("artists", lambda known: star.build_artists(catalog, known, unique))
+        self._load(["artists"], None, catalog)
 
     def load_time(self, events: DataFrame) -> None:
-        unique, encoding = self.options.unique, self.options.time_encoding
-        self._extend("time", lambda known: star.build_time(events, known, unique, encoding))
+        self._load(["time"], events, None)
 
     def load_songplays(self, events: DataFrame, catalog: DataFrame) -> None:
-        table, encoding = self.warehouse["songplays"], self.options.time_encoding
-
-        def write() -> None:
-            # The files' time ranges are drawn from the plays, so that the match runs only once.
-            facts, ranges = run_together(
-                table.spark,
-                [
-                    lambda: star.build_songplays(events, catalog, encoding),
-                    lambda: TimeRanges(star.play_times(events, encoding), "start_time"),
-                ],
-            )
-            if self.options.gapless_ids:
-                last_id = table.largest_id(table.read_others(self.load_id))
-                table.append(star.number_facts(facts, ranges, last_id), self.load_id, arranged=True)
-            else:
-                table.append(ranges.split(facts), self.load_id, arranged=True)
-
-        self._step(table, write)
+        self._load(["songplays"], events, catalog)
 
     def added(self, name: str) -> DataFrame:
         """The rows that this load has stored in a table."""
@@ -186,7 +164,7 @@ class Load:
         numbers = (marker.removeprefix("run-") for marker in markers if marker.startswith("run-"))
         return {int(number): f"undone-{number}" not in markers for number in numbers}
 
-    def _step(self, table: Table, write: Callable[[], object]) -> None:
+    def _step(self, table: Table, write: Callable[[], object] | None) -> None:
         name = table.spec.name
         if name in self._finished or self.load_id in table.merged_loads():
             log.info("load %s: %s was finished before", self.load_id, name)
@@ -210,18 +188,57 @@ class Load:
 
         self._step(table, write)
 
-    def _extend(self, name: str, build: Callable[[DataFrame | None], DataFrame]) -> None:
-        table = self.warehouse[name]
+    def _load(self, names: list[str], events: DataFrame | None, catalog: DataFrame | None) -> None:
+        """Write tables in order. The counts and samples that plan each write run ahead of it.
 
-        def write() -> None:
-            known = table.read_others(self.load_id)
-            # Once users or songs has a row, its guard lets no null key through.
-            may_lack_key = table.spec.required and (known is None or name == "time")
-            lenient = may_lack_key and not self.options.strict
-            quarantine = self.warehouse.table(REJECTED_ROWS) if lenient else None
-            store_rows(build(known), table, quarantine, self.load_id)
+        A plan reads only the sources and its own table, so earlier writes cannot change it.
+        """
 
-        self._step(table, write)
+        def plan(table: Table) -> Callable[[], object] | None:
+            if table.spec.name in self._finished:
+                return None
+            planner = self._plan_facts if table.spec.identity else self._plan_dimension
+            return planner(table, events, catalog)
+
+        tables = [self.warehouse[name] for name in names]
+        with started_together(tables[0].spark, [partial(plan, one) for one in tables]) as plans:
+            for table, planned in zip(tables, plans):
+                self._step(table, planned.result())
+
+    def _plan_dimension(
+        self, table: Table, events: DataFrame | None, catalog: DataFrame | None
+    ) -> Callable[[], object]:
+        name, known = table.spec.name, table.read_others(self.load_id)
+        build = {
+            "users": partial(star.build_users, events),
+            "songs": partial(star.build_songs, catalog),
+            "artists": partial(star.build_artists, catalog),
+            "time": partial(star.build_time, events, encoding=self.options.time_encoding),
+        }[name]
+        rows = build(known, self.options.unique)
+        # Once users or songs has a row, its guard lets no null key through.
+        may_lack_key = table.spec.required and (known is None or name == "time")
+        if self.options.strict or not may_lack_key:
+            return partial(table.append, rows, self.load_id)
+        return lambda: store_rows(rows, table, self.warehouse.table(REJECTED_ROWS), self.load_id)
+
+    def _plan_facts(
+        self, table: Table, events: DataFrame, catalog: DataFrame
+    ) -> Callable[[], object]:
+        # The files' time ranges are drawn from the plays, so that the match runs only once.
+        encoding = self.options.time_encoding
+        facts, ranges, last_id = run_together(
+            table.spark,
+            [
+                lambda: star.build_songplays(events, catalog, encoding),
+                lambda: TimeRanges(star.play_times(events, encoding), "start_time"),
+                lambda: table.largest_id(table.read_others(self.load_id)),
+            ],
+        )
+        append = partial(table.append, load_id=self.load_id, arranged=True, ids_after=last_id)
+        if self.options.gapless_ids:
+            return lambda: append(star.number_facts(facts, ranges, last_id))
+        return partial(append, ranges.split(facts))
 
 
 def quarantine_load(load_id: str, table: Table) -> str:
@@ -259,11 +276,8 @@ def store_records(
     quarantine.append(named, quarantine_load(load_id, table))
 
 
-def store_rows(rows: DataFrame, table: Table, quarantine: Table | None, load_id: str) -> None:
-    """Append rows. Those without the required value go to the quarantine, or fail the write."""
-    if quarantine is None:
-        table.append(rows, load_id)
-        return
+def store_rows(rows: DataFrame, table: Table, quarantine: Table, load_id: str) -> None:
+    """Append rows. Those without the required value go to the quarantine."""
     name, required = table.spec.name, table.spec.required
     rejected = rows.where(F.isnull(required)).select(
         F.lit(name).alias("table_name"),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -74,8 +75,16 @@ def set_table_columns(spark: SparkSession, table: str, schema: StructType) -> No
     spark.catalog.refreshTable(table)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions side by side, and return their results in order."""
+@contextmanager
+def started_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]]
+) -> Iterator[list[Future[Result]]]:
+    """Submit independent Spark actions side by side. The block's end waits for them all."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, and return their results in order."""
+    with started_together(spark, actions) as futures:
+        return [future.result() for future in futures]

@@ -84,4 +84,8 @@ class Change:
         return table.as_of(self.token)
 
     def commit(self) -> None:
+        """Make all drafts visible, unless another writer has meanwhile discarded one of them."""
+        for table in self._tables:
+            if not table.is_drafting(self.token):
+                raise RuntimeError(f"{table.spec.name} was written while a change to it was open")
         commit_marker(self._root, self.token).write_text()

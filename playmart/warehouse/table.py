@@ -305,6 +305,11 @@ class Table:
         self.settle()
         self._journal.update(pending=pending)
 
+    def is_drafting(self, change: str) -> bool:
+        """Whether the ``Change`` with that token is still open in this table."""
+        pending = self._pending()
+        return pending is not None and pending.token == change
+
     def settle(self) -> None:
         """End another writer's ``Change``: drop the loads that it removed, or else its draft."""
         pending = self._pending()

@@ -35,12 +35,12 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, shutil.copytree(folder, f"{folder}-{uuid.uuid4().hex[:8]}"))
 
 
-def fail_once(monkeypatch, owner: type, method: str, after: bool = False, skip: int = 0) -> None:
-    """Let a call of the method fail, before or after its work, once ``skip`` calls have passed."""
+def fail_once(monkeypatch, owner: type, method: str, after: bool = False) -> None:
+    """Let the next call of the method fail, before or after its work."""
     original, calls = getattr(owner, method), itertools.count()
 
     def failing(*args, **options):
-        if next(calls) != skip:
+        if next(calls):
             return original(*args, **options)
         if after:
             original(*args, **options)

@@ -21,7 +21,8 @@ from playmart.schemas import (
     altered,
     columns,
 )
-from playmart.warehouse import MissingTableError, RefusedWriteError
+from playmart.warehouse import MissingTableError, RefusedWriteError, Table
+from playmart.warehouse.changes import Change
 from tests import helpers
 from tests.helpers import bag, frame, plan_of
 
@@ -137,6 +138,24 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     assert user_ids(warehouse) == [10, 20]
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_a_replacement_that_stops_at_its_write_is_not_seen(spark, warehouse, monkeypatch, after):
+    warehouse["users"].append(users(spark, 1))
+    helpers.fail_once(monkeypatch, Table, "_write", after)
+    helpers.fail_once(monkeypatch, Change, "__exit__")
+    with pytest.raises(InterruptedError):
+        warehouse["users"].replace(users(spark, 2))
+    assert user_ids(warehouse) == user_ids(helpers.reopened(warehouse)) == [1]
+
+
+def test_a_change_that_another_writer_has_overtaken_cannot_commit(spark, warehouse):
+    with Change(warehouse.root) as change, pytest.raises(RuntimeError, match="while a change"):
+        change.draft(warehouse["users"], ["draft"]).append(users(spark, 1), "draft")
+        warehouse["users"].append(users(spark, 2))
+        change.commit()
+    assert user_ids(warehouse) == [2]
+
+
 def test_partitions_are_rewritten_only_where_rows_change(spark, warehouse, tmp_path):
     notes = warehouse.table(NOTES)
     notes.replace(frame(spark, NOTES.schema, [(1, "a", MONDAY), (2, "b", TUESDAY), (3, "c", None)]))
