@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playmart import Warehouse
+from playmart.operators import layout
 from playmart.warehouse.changes import Change
 from tests.helpers import fail_once
 from tests.messy_data import messy_tables, write_dataset
@@ -37,8 +38,9 @@ def no_broadcast(spark):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(spark, monkeypatch):
     """Keeps small shuffle partitions apart, as large ones would be."""
+    monkeypatch.setattr(layout, "_ROWS_PER_FILE", 1)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
