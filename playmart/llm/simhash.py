@@ -86,7 +86,8 @@ def drop_near_duplicates(
     """
     _, leaders = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     kept = leaders.select(F.col("leader").alias("key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), _row_key(id_col, text_col))
+    key = _row_key(id_col, text_col).cast(kept.schema["key"].dataType)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
     # Spark keeps one row per key in each task before this shuffle, which the join then reuses.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     unique = rows.withColumn("copy", copy).where(F.col("copy") == 1)
