@@ -20,7 +20,7 @@ from playmart.llm.batches import ROW_BYTES, tuples_of
 from playmart.llm.columns import column, utf8, with_fields
 from playmart.llm.spans import SPANS, covered, cut_spans, merge_spans
 from playmart.llm.suffix_automaton import SuffixAutomaton
-from playmart.scratch import advance
+from playmart.scratch import advance, materialize
 
 _NORMALISED = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
@@ -33,6 +33,7 @@ _FOUND = pa.struct(
         "hit_spans": SPANS,
         "item_ids": pa.list_(pa.string()),
         "rest": pa.binary(),
+        "rest_is_hit": pa.bool_(),
     }
 )
 
@@ -74,8 +75,8 @@ def find_overlaps(
         benchmark: the ``item_id`` and ``text`` of each test item; it may be empty.
     """
     rows = docs.select(F.struct("*").alias("row"), utf8(text_col).alias("text"))
-    found = _scan(rows, benchmark, limits)
-    return with_fields(found, F.col("found").dropFields("rest"), given="row")
+    scanned, _ = _scan(rows, benchmark, limits)
+    return with_fields(scanned, F.col("found").dropFields("rest", "rest_is_hit"), given="row")
 
 
 def decontaminate(
@@ -91,10 +92,14 @@ def decontaminate(
     forms a new hit. Rows without a hit stay exactly as they are, null texts included.
     """
     rows = docs.select(F.struct("*").alias("row"), utf8(text_col).alias("text"))
+    scanned, n_passes = _scan(rows, benchmark, limits)
     found = F.col("found")
-    scanned = _scan(rows, benchmark, limits).where(found["n_hit"] <= max_share * found["n_words"])
-    rest = scanned.select("row", "found.rest").withColumn("text", utf8("rest"))
-    clean = _scan(rest, benchmark, limits).where(found["n_hit"] == 0)
+    is_mended = (found["n_hit"] <= max_share * found["n_words"]) & ~found["rest_is_hit"]
+    clean = scanned.where(is_mended).select("row", "found.rest")
+    if n_passes > 1:
+        # Only the last automaton has seen what is left of the texts.
+        again, _ = _scan(materialize(clean).withColumn("text", utf8("rest")), benchmark, limits)
+        clean = again.where(found["n_hit"] == 0)
 
     [name] = docs.select(column(text_col)).columns
     values = {other: F.col("row")[other] for other in docs.columns}
@@ -117,15 +122,18 @@ def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[SuffixAutomaton]
     yield SuffixAutomaton(items)
 
 
-def _scan(rows: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
-    """Add what is ``found`` in each binary ``text``. Its ``rest`` is null if nothing was hit."""
+def _scan(rows: DataFrame, benchmark: DataFrame, limits: Limits) -> tuple[DataFrame, int]:
+    """The rows with what is ``found`` in each binary ``text``, and the number of passes.
+
+    The ``rest`` of a text is null if nothing was hit.
+    """
     stored = rows
     rows = rows.withColumn("found", F.lit(None).cast(from_arrow_type(_FOUND)))
-    for number, automaton in enumerate(_automata(benchmark, limits)):
-        if number:
+    for n_passes, automaton in enumerate(_automata(benchmark, limits), 1):
+        if n_passes > 1:
             rows = stored = advance(stored, rows)
         rows = rows.withColumn("found", _search(automaton))
-    return rows
+    return rows, n_passes
 
 
 def _search(automaton: SuffixAutomaton) -> Column:
@@ -138,7 +146,8 @@ def _search(automaton: SuffixAutomaton) -> Column:
             windows[window.number] = window.items
         spans, items = merge_spans(spans), set(earlier_items or ()).union(*windows.values())
         rest = cut_spans(text, spans, spaced) if spans else None
-        return len(words), covered(spans), spans, sorted(items - {None}), rest
+        rest_is_hit = bool(rest) and any(automaton.occurrences(normalised_words(rest)))
+        return len(words), covered(spans), spans, sorted(items - {None}), rest, rest_is_hit
 
     def search(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
         batch = pa.record_batch([texts, spans, items], ["texts", "spans", "items"])

@@ -65,7 +65,8 @@ def test_overlaps_equal_a_search_for_every_window(spark, limits):
     assert bag((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in rows) == bag(expected)
 
 
-def test_hits_are_cut_and_clean_texts_left_alone(spark):
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=110)])
+def test_hits_are_cut_and_clean_texts_left_alone(spark, limits):
     items = [(1, "What is 2+2, Émile?"), (2, "red green blue"), (3, None), (4, "?!")]
     long = prose(200_000, 1)
     cut = {
@@ -75,7 +76,7 @@ def test_hits_are_cut_and_clean_texts_left_alone(spark):
     }
     dropped = ["red green blue indeed", "a b c d e red green red green blue blue"]
     docs = with_clashes(documents(spark, [(None, text) for text in [*cut, *cut, *dropped]]), "rest")
-    rows = decontaminate(docs, benchmark(spark, items)).collect()
+    rows = decontaminate(docs, benchmark(spark, items), limits).collect()
     assert bag((row.text,) for row in rows) == bag((text,) for text in [*cut.values()] * 2)
     assert_clashes_kept(rows)
     null = with_clashes(documents(spark, [None]), "n_hit")
