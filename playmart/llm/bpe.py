@@ -31,7 +31,14 @@ _BYTES_PER_BUCKET = 256 * 2**20
 _IDS_AT_ONCE = 2**18
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    text_col: str = "text",
+    *,
+    packed: bool = False,
+    decoded: bool = False,
+) -> DataFrame:
     """Replace each row's text by its token ``ids``, as the tokenizers library gives them.
 
     No special token is added, and nothing is truncated or padded. A null or empty text has no ids.
@@ -39,9 +46,14 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text"
 
     Args:
         tokenizer: the path of a byte-level BPE file; by default the one in ``TOKENIZER_DIR``.
+        packed: give the ids as bytes, in little-endian unsigned 32-bit integers, not as a list.
+        decoded: add the ``text`` that ``decode`` gives, while the ids are still in the task.
     """
     vocabulary = Vocabulary(tokenizer)
-    others = docs.drop(text_col, "ids")
+    added = T.StructType().add("ids", T.BinaryType() if packed else T.ArrayType(T.IntegerType()))
+    if decoded:
+        added.add("text", T.StringType())
+    others = docs.drop(text_col, *added.names)
     given = [split_words(column(text_col)), *map(column, others.columns)]
     words = docs.select(*(value.alias(f"c{i}") for i, value in enumerate(given)))
     blocks = Blocks(words, _separated)
@@ -49,8 +61,16 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text"
 
     wanted = blocks.send(partial(_ask_for_words, buckets))
     table = answer_by_bucket(wanted, buckets, partial(_encode_words, vocabulary))
-    schema = others.schema.toNullable().add("ids", T.ArrayType(T.IntegerType()))
-    return blocks.join(table, partial(_place_ids, buckets, vocabulary.id_type), schema)
+    id_type, pieces = vocabulary.id_type, vocabulary.piece_table() if decoded else None
+
+    def finish(block: Block) -> pa.Table:
+        ids = _place_ids(buckets, id_type, block)
+        rows = pa.table(block.rows).append_column("ids", _as_bytes(ids) if packed else ids)
+        if decoded:
+            rows = rows.append_column("text", _spell(ids, pieces))
+        return rows.remove_column(0)
+
+    return blocks.join(table, finish, T.StructType([*others.schema.toNullable(), *added]))
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None, ids_col: str = "ids") -> DataFrame:
@@ -65,9 +85,7 @@ def decode(encoded: DataFrame, tokenizer: str | None = None, ids_col: str = "ids
     pieces = Vocabulary(tokenizer).piece_table()
 
     def spell(ids: pa.Array) -> pa.Array:
-        lengths = ids.value_lengths().fill_null(0).to_numpy()
-        runs = bounded_runs(lengths, _IDS_AT_ONCE)
-        return pa.concat_arrays([_join_pieces(ids[run], lengths[run], pieces) for run in runs])
+        return _spell(ids, pieces)
 
     return encoded.withColumn("text", F.arrow_udf(spell, "string")(column(ids_col)))
 
@@ -107,7 +125,7 @@ def _encode_words(vocabulary: Vocabulary, messages: Iterator[Message]) -> Iterat
         yield message._replace(body=zstandard.compress(body))
 
 
-def _place_ids(buckets: int, id_type: np.dtype, block: Block) -> pa.Table:
+def _place_ids(buckets: int, id_type: np.dtype, block: Block) -> pa.ListArray:
     lengths, ids = [], []
     for body in map(zstandard.decompress, block.answers):
         n_words = int.from_bytes(body[:4], "little")
@@ -115,8 +133,19 @@ def _place_ids(buckets: int, id_type: np.dtype, block: Block) -> pa.Table:
         ids.append(np.frombuffer(body[4 * (n_words + 1) :], id_type))
     table = lists_of(np.concatenate(lengths), np.concatenate(ids).astype(np.int32))
     distinct = _DistinctWords(block, buckets)
-    placed = ids_by_position(table, distinct.entries, distinct.n_words)
-    return pa.table(block.rows).append_column("ids", placed).remove_column(0)
+    return ids_by_position(table, distinct.entries, distinct.n_words)
+
+
+def _as_bytes(ids: pa.ListArray) -> pa.Array:
+    offsets = pc.multiply_checked(ids.offsets, pa.scalar(ids.values.type.byte_width, pa.int32()))
+    buffers = [None, offsets.buffers()[1], ids.values.buffers()[1]]
+    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+
+
+def _spell(ids: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:
+    lengths = ids.value_lengths().fill_null(0).to_numpy()
+    runs = bounded_runs(lengths, _IDS_AT_ONCE)
+    return pa.concat_arrays([_join_pieces(ids[run], lengths[run], pieces) for run in runs])
 
 
 def _join_pieces(ids: pa.ListArray, lengths: np.ndarray, pieces: pa.RecordBatch) -> pa.Array:

@@ -14,9 +14,6 @@ compared without keeping both outputs.
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +36,7 @@ CLEAN_GRADE = 2
 N_SHARDS = 24
 # What a stored document takes beside its text: its id.
 ID_BYTES = 8
+TOKEN_BYTES = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,11 +112,11 @@ def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the documents and decode them again; digest the ids and the decoded text."""
-    decoded = bpe.decode(bpe.encode(_texts(spark, data_dir)))
+    decoded = bpe.encode(_texts(spark, data_dir), packed=True, decoded=True)
     return decoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
+        (F.length("ids") / TOKEN_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
@@ -153,10 +151,3 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of each label that are linked by cosines of at least 0.98."""
     vectors = read_table(spark, data_dir, "embeddings")
     return embeddings.near_duplicate_vectors(vectors, threshold=0.98)
-
-
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids as little-endian 32-bit integers."""
-    values, offsets = ids.values.to_numpy(), ids.offsets.to_pylist()
-    rows = (values[start:stop] for start, stop in zip(offsets, offsets[1:]))
-    return pa.array((hashlib.sha256(row).hexdigest() for row in rows), pa.string())

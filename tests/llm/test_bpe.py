@@ -43,6 +43,10 @@ def test_any_text_gets_the_library_s_ids_and_comes_back(spark, tokenizer, monkey
     assert bag((row.doc_id, tuple(row.ids), row.text) for row in rows) == bag(expected)
     assert_clashes_kept(rows)
 
+    at_once = bpe.encode(documents(spark, pairs), packed=True, decoded=True).collect()
+    unpacked = ((doc_id, tuple(np.frombuffer(ids, "<u4")), text) for doc_id, ids, text in at_once)
+    assert bag(unpacked) == bag(expected)
+
 
 def test_any_ids_decode_as_in_the_library(spark, tokenizer):
     generator = random.Random(2)
@@ -55,7 +59,9 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer):
     assert len(rows) == len(lists)
 
 
-def test_no_documents(spark):
+def test_no_documents_or_no_text(spark):
+    blank = bpe.encode(documents(spark, [None]), packed=True, decoded=True)
+    assert bag(blank) == bag([(0, b"", "")])
     assert bpe.decode(bpe.encode(documents(spark, []))).collect() == []
 
 
