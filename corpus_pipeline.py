@@ -56,8 +56,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one, without any id.
     """
-    encoded = bpe.encode(docs.select("doc_id", "text"))
-    return bpe.decode(encoded.withColumn("n_tokens", F.size("ids").cast("long")))
+    encoded = bpe.encode(docs.select("doc_id", "text"), decoded=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "text")
 
 
 STAGES = [
