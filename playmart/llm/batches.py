@@ -100,6 +100,11 @@ def lists_of(lengths: Sequence[int] | np.ndarray, values: pa.Array | np.ndarray)
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def joined(values: pa.Array) -> bytes:
+    """All of some non-null binary values, end to end."""
+    return pc.binary_join(lists_of([len(values)], values), b"")[0].as_py()
+
+
 def equal_runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each value of a sorted integer array, with the slice that it fills."""
     starts = np.flatnonzero(run_starts(ordered)).tolist()

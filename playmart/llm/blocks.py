@@ -4,6 +4,9 @@ A shuffled row costs some twenty bytes, so a row per word would move the corpus
 Instead, documents are packed into compressed blocks. A block hashes its distinct keys into buckets
 and sends one message per bucket; the bucket's task answers; and the answers are joined back to the
 block. A key is sent once per block however often it occurs, which also tames the frequent ones.
+
+Messages are made and read as whole columns. With so many buckets that a message holds a single key,
+they therefore cost no more than plain rows would.
 """
 
 from __future__ import annotations
@@ -11,8 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -22,7 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.llm.batches import bounded_runs, lists_of, record_batches, tuples_of
+from playmart.llm.batches import (
+    PIECE_BYTES,
+    bounded_runs,
+    equal_runs,
+    joined,
+    run_starts,
+    tuples_of,
+)
 from playmart.scratch import materialize
 from playmart.session import estimated_bytes, is_plain_scan, shuffle_partitions
 
@@ -34,21 +47,50 @@ _MESSAGES = pa.schema(
 )
 
 
-class Message(NamedTuple):
-    """What a block sends to a bucket or gets back. A bucket reads in the order of ``turn``."""
+class Block(NamedTuple):
+    """Some whole documents, and the answers to them end to end, in the order of their buckets."""
+
+    id: int
+    rows: pa.RecordBatch
+    answers: bytes = b""
+
+
+class Mail(NamedTuple):
+    """Messages to one bucket: their bodies end to end, where each ends, and who sent it."""
 
-    block: int
     bucket: int
-    body: bytes
-    turn: int = 0
+    turn: int
+    data: bytes
+    ends: np.ndarray
+    blocks: np.ndarray
 
+    def senders(self, offsets: np.ndarray) -> np.ndarray:
+        """The block that sent the byte at each offset."""
+        return self.blocks[np.searchsorted(self.ends, offsets, "right")]
 
-class Block(NamedTuple):
-    """Some whole documents, and the bodies of the answers to them in the order of their buckets."""
 
-    id: int
-    rows: pa.RecordBatch
-    answers: list[bytes]
+def messages(
+    values: np.ndarray,
+    block: np.ndarray | int,
+    bucket: np.ndarray | int,
+    turn: int = 0,
+    offsets: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """A message for each run of entries with the same block and bucket; one of those is an array.
+
+    Args:
+        turn: a bucket reads messages of a lower turn first.
+        offsets: where each entry starts among ``values``, and the last ends. By default, an entry
+            is one value.
+    """
+    block, bucket = np.broadcast_arrays(block, bucket)
+    firsts = np.flatnonzero(run_starts(block, bucket))
+    bounds = np.append(firsts, len(block))
+    bounds = (bounds if offsets is None else offsets[bounds].astype(int)) * values.itemsize
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(values.tobytes())]
+    bodies = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+    columns = [block[firsts], bucket[firsts], bodies, np.full(len(firsts), turn)]
+    return pa.record_batch(columns, _MESSAGES)
 
 
 class Blocks:
@@ -73,16 +115,16 @@ class Blocks:
         return max(self._width, math.ceil(self._bytes / bytes_each))
 
     def send(
-        self, write: Callable[[Block], Iterable[Message]], answers: DataFrame | None = None
+        self, write: Callable[[Block], Iterable[pa.RecordBatch]], answers: DataFrame | None = None
     ) -> DataFrame:
-        """The messages that each block writes, having seen any ``answers`` to earlier ones."""
+        """The ``messages`` that each block writes, having seen any ``answers`` to earlier ones."""
 
         def unprompted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, rows in tuples_of(batches):
-                yield from _message_batches(write(Block(block, _unpack(rows), [])))
+                yield from write(Block(block, _unpack(rows)))
 
         def prompted(block: Block) -> pa.Table:
-            return pa.Table.from_batches(_message_batches(write(block)), _MESSAGES)
+            return pa.Table.from_batches(write(block), _MESSAGES)
 
         if answers is None:
             return self._packed.mapInArrow(unprompted, from_arrow_schema(_MESSAGES))
@@ -93,31 +135,39 @@ class Blocks:
     ) -> DataFrame:
         """The rows that ``finish`` makes of each block and its answers; columns go by position."""
 
-        def joined(blocks: pa.Table, received: pa.Table) -> pa.Table:
+        def answered(blocks: pa.Table, received: pa.Table) -> pa.Table:
             if blocks.num_rows != 1:
                 raise RuntimeError("the documents changed while they were being read")
             [(block, rows)] = tuples_of(blocks.to_batches())
-            bodies = received.sort_by("bucket")["body"].to_pylist()
+            bodies = joined(received.sort_by("bucket")["body"].combine_chunks())
             return finish(Block(block, _unpack(rows), bodies)).rename_columns(schema.names)
 
         by_block = self._packed.groupBy("block").cogroup(answers.groupBy("block"))
-        return by_block.applyInArrow(joined, schema)
+        return by_block.applyInArrow(answered, schema)
 
 
 def answer_by_bucket(
-    messages: DataFrame, buckets: int, answer: Callable[[Iterator[Message]], Iterable[Message]]
+    sent: DataFrame, answer: Callable[[Iterator[Mail]], Iterable[pa.RecordBatch]]
 ) -> DataFrame:
-    """Stream the messages of each bucket through ``answer``, in a task of their own."""
+    """Stream the mail of each bucket through ``answer``, which writes ``messages`` back."""
 
     def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _message_batches(answer(map(Message._make, tuples_of(batches))))
+        for _, mail in groupby(_mail(batches), attrgetter("bucket")):
+            yield from answer(mail)
 
-    gathered = messages.repartitionById(buckets, "bucket").sortWithinPartitions("turn")
-    return gathered.mapInArrow(respond, messages.schema)
+    gathered = sent.repartitionById(shuffle_partitions(sent.sparkSession), "bucket")
+    return gathered.sortWithinPartitions("bucket", "turn").mapInArrow(respond, sent.schema)
 
 
-def _message_batches(messages: Iterable[Message]) -> Iterator[pa.RecordBatch]:
-    return record_batches(messages, _MESSAGES, lambda message: len(message.body))
+def _mail(batches: Iterator[pa.RecordBatch]) -> Iterator[Mail]:
+    for batch in batches:
+        buckets, turns = batch["bucket"].to_numpy(), batch["turn"].to_numpy()
+        for _, alike in equal_runs(np.cumsum(run_starts(buckets, turns))):
+            address = int(buckets[alike.start]), int(turns[alike.start])
+            blocks, bodies = batch["block"][alike].to_numpy(), batch["body"][alike]
+            sizes = pc.binary_length(bodies).to_numpy()
+            for run in bounded_runs(sizes, PIECE_BYTES):
+                yield Mail(*address, joined(bodies[run]), np.cumsum(sizes[run]), blocks[run])
 
 
 def _pack(
@@ -135,7 +185,7 @@ def _pack(
                 stream.write_batch(batch[run])
             rows = zstandard.compress(sink.getvalue())
             history.update(sizes[run])
-            history.update(pc.binary_join(lists_of([len(sizes[run])], values[run]), b"")[0].as_py())
+            history.update(joined(values[run]))
             yield pa.record_batch([[history.intdigest() - 2**63], [rows]], _BLOCKS)
 
 

@@ -14,13 +14,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.llm.batches import bounded_runs, equal_runs, lists_of
-from playmart.llm.blocks import Block, Blocks, Message, answer_by_bucket
+from playmart.llm.batches import bounded_runs, joined, lists_of, offsets_of
+from playmart.llm.blocks import Block, Blocks, Mail, answer_by_bucket, messages
 from playmart.llm.columns import column
 from playmart.llm.vocabulary import Vocabulary, WordEncoder, ids_by_position, split_words
 
@@ -60,11 +59,11 @@ def encode(
     buckets = blocks.buckets(_BYTES_PER_BUCKET)
 
     wanted = blocks.send(partial(_ask_for_words, buckets))
-    table = answer_by_bucket(wanted, buckets, partial(_encode_words, vocabulary))
-    id_type, pieces = vocabulary.id_type, vocabulary.piece_table() if decoded else None
+    table = answer_by_bucket(wanted, partial(_encode_words, vocabulary))
+    pieces = vocabulary.piece_table() if decoded else None
 
     def finish(block: Block) -> pa.Table:
-        ids = _place_ids(buckets, id_type, block)
+        ids = _place_ids(buckets, vocabulary, block)
         rows = pa.table(block.rows).append_column("ids", _as_bytes(ids) if packed else ids)
         if decoded:
             rows = rows.append_column("text", _spell(ids, pieces))
@@ -103,36 +102,32 @@ class _DistinctWords:
         words = coded.dictionary.to_numpy(zero_copy_only=False)
         bucket_of = np.fromiter(map(zlib.crc32, words), np.int64) % buckets
         order = np.argsort(bucket_of, kind="stable")
-        self.words, self.buckets = words[order], bucket_of[order]
+        self.words, self.buckets = coded.dictionary.take(order), bucket_of[order]
+        self.sizes = pc.binary_length(self.words).to_numpy()
         self.entries = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
         self.n_words = texts.value_lengths().to_numpy()
 
 
-def _ask_for_words(buckets: int, block: Block) -> Iterator[Message]:
+def _ask_for_words(buckets: int, block: Block) -> Iterator[pa.RecordBatch]:
     distinct = _DistinctWords(block, buckets)
-    for bucket, run in equal_runs(distinct.buckets):
-        yield Message(block.id, bucket, zstandard.compress(_SEPARATOR.join(distinct.words[run])))
+    ended = joined(pc.binary_join_element_wise(distinct.words, b"", _SEPARATOR))
+    offsets = offsets_of(distinct.sizes + len(_SEPARATOR))
+    yield messages(np.frombuffer(ended, np.uint8), block.id, distinct.buckets, offsets=offsets)
 
 
-def _encode_words(vocabulary: Vocabulary, messages: Iterator[Message]) -> Iterator[Message]:
-    """Answer with the number of words, the number of ids of each, and all their ids."""
+def _encode_words(vocabulary: Vocabulary, all_mail: Iterator[Mail]) -> Iterator[pa.RecordBatch]:
+    """Answer with the ids of all words end to end. The words' sizes tell where to part them."""
     encoder = WordEncoder(vocabulary)
-    for message in messages:
-        words = zstandard.decompress(message.body).split(_SEPARATOR)
-        ids = encoder.encode(list(map(bytes.decode, words)))
-        lengths = np.append(len(words), ids.value_lengths().to_numpy()).astype("<u4")
-        body = lengths.tobytes() + ids.values.to_numpy().tobytes()
-        yield message._replace(body=zstandard.compress(body))
-
-
-def _place_ids(buckets: int, id_type: np.dtype, block: Block) -> pa.ListArray:
-    lengths, ids = [], []
-    for body in map(zstandard.decompress, block.answers):
-        n_words = int.from_bytes(body[:4], "little")
-        lengths.append(np.frombuffer(body, "<u4", n_words, offset=4))
-        ids.append(np.frombuffer(body[4 * (n_words + 1) :], id_type))
-    table = lists_of(np.concatenate(lengths), np.concatenate(ids).astype(np.int32))
+    for mail in all_mail:
+        ids = encoder.encode(list(map(bytes.decode, mail.data.split(_SEPARATOR)[:-1])))
+        senders = mail.senders(np.flatnonzero(np.frombuffer(mail.data, np.uint8) == _SEPARATOR[0]))
+        yield messages(ids.values.to_numpy(), senders, mail.bucket, offsets=ids.offsets.to_numpy())
+
+
+def _place_ids(buckets: int, vocabulary: Vocabulary, block: Block) -> pa.ListArray:
     distinct = _DistinctWords(block, buckets)
+    ids = np.frombuffer(block.answers, vocabulary.id_type).astype(np.int32)
+    table = lists_of(np.diff(vocabulary.id_offsets(ids, distinct.sizes)), ids)
     return ids_by_position(table, distinct.entries, distinct.n_words)
 
 

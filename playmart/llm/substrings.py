@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from playmart.llm.batches import equal_runs, offsets_of, run_starts
-from playmart.llm.blocks import Block, Blocks, Message, answer_by_bucket
+from playmart.llm.batches import offsets_of, run_starts
+from playmart.llm.blocks import Block, Blocks, Mail, answer_by_bucket, messages
 from playmart.llm.columns import LARGEST_ID, column
 from playmart.llm.spans import SPANS, Span, covered, cut_spans
 
@@ -69,9 +69,9 @@ def remove_repeats(
     anchor_words = (min_words + 1) // 2
     indexes, judges = blocks.buckets(_BYTES_PER_INDEX), blocks.buckets(_BYTES_PER_COMPARISON)
     probes = blocks.send(partial(_anchors_and_probes, anchor_words, indexes))
-    hits = answer_by_bucket(probes, indexes, _look_up)
+    hits = answer_by_bucket(probes, _look_up)
     extensions = blocks.send(partial(_extend, anchor_words, min_words, indexes, judges), hits)
-    losers = answer_by_bucket(extensions, judges, _later_occurrences)
+    losers = answer_by_bucket(extensions, _later_occurrences)
 
     text = T.StructField(text_col, T.StringType())
     schema = T.StructType([text, *others.schema.toNullable(), *from_arrow_schema(_RESULT)])
@@ -147,41 +147,40 @@ def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
-def _anchors_and_probes(width: int, buckets: int, block: Block) -> Iterator[Message]:
+def _anchors_and_probes(width: int, buckets: int, block: Block) -> Iterator[pa.RecordBatch]:
     words = _Words(block)
     keys = words.anchor_keys(width, buckets)
     fits, aligned = words.fits(width), words.is_aligned(width)
     anchors, others = _at_most_twice(keys[fits & aligned]), _at_most_twice(keys[fits & ~aligned])
     for turn, sent in ((_INDEX, anchors), (_PROBE, others), (_PROBE_ALIGNED, anchors)):
-        for bucket, run in equal_runs(sent >> np.uint64(32)):
-            yield Message(block.id, bucket, sent[run].astype("<u4").tobytes(), turn)
+        yield messages(sent.astype("<u4"), block.id, sent >> 32, turn)
 
 
-def _look_up(messages: Iterator[Message]) -> Iterator[Message]:
+def _look_up(all_mail: Iterator[Mail]) -> Iterator[pa.RecordBatch]:
     """Tell each block which of its windows equal an anchor that occurs more than once.
 
     Aligned windows probe last. They always find themselves, which counts only if another did too.
     """
     index, shared = np.empty(0, "<u4"), np.empty(0, bool)
-    for turn, received in groupby(messages, attrgetter("turn")):
+    for turn, received in groupby(all_mail, attrgetter("turn")):
         if turn == _INDEX:
             index, counts = np.unique(_gather_anchors(received), return_counts=True)
             shared = counts > 1
         elif len(index):
-            for message in received:
-                keys = np.frombuffer(message.body, "<u4")
+            for mail in received:
+                keys = np.frombuffer(mail.data, "<u4")
                 places = np.searchsorted(index, keys) % len(index)
-                places = places[index[places] == keys]
-                shared[places] |= turn == _PROBE
-                if len(hits := index[places[shared[places]]]):
-                    body = (hits + np.uint64(message.bucket << 32)).tobytes()
-                    yield Message(message.block, message.bucket, body)
+                hits = np.flatnonzero(index[places] == keys)
+                shared[places[hits]] |= turn == _PROBE
+                hits = hits[shared[places[hits]]]
+                full_keys = keys[hits] + np.uint64(mail.bucket << 32)
+                yield messages(full_keys, mail.senders(hits * keys.itemsize), mail.bucket)
 
 
-def _gather_anchors(messages: Iterator[Message]) -> np.ndarray:
+def _gather_anchors(all_mail: Iterator[Mail]) -> np.ndarray:
     anchors, pending = np.empty(0, "<u4"), bytearray()
-    for message in messages:
-        pending += message.body
+    for mail in all_mail:
+        pending += mail.data
         if len(pending) > anchors.itemsize * max(_MERGE_AFTER, len(anchors)):
             anchors = _at_most_twice(np.append(anchors, np.frombuffer(pending, "<u4")))
             pending = bytearray()
@@ -190,9 +189,9 @@ def _gather_anchors(messages: Iterator[Message]) -> np.ndarray:
 
 def _extend(
     anchor_words: int, width: int, indexes: int, judges: int, block: Block
-) -> Iterator[Message]:
+) -> Iterator[pa.RecordBatch]:
     words = _Words(block)
-    hit_keys = np.frombuffer(b"".join(block.answers), np.uint64)
+    hit_keys = np.frombuffer(block.answers, np.uint64)
     is_hit = _is_in(words.anchor_keys(anchor_words, indexes), hit_keys)
     reach = width - anchor_words + 1
     hits_before = np.pad(offsets_of(is_hit), (0, reach - 1), "edge")
@@ -202,20 +201,19 @@ def _extend(
     found = found[run_starts(found["high"], found["low"], found["doc"])]
     firsts = run_starts(found["high"], found["low"])
     found = found[firsts | np.roll(firsts, 1)]
-    for bucket, run in equal_runs((found["high"] >> np.uint64(32)) * np.uint64(judges) >> 32):
-        yield Message(block.id, bucket, found[run].tobytes())
+    yield messages(found, block.id, (found["high"] >> 32) * np.uint64(judges) >> 32)
 
 
-def _later_occurrences(messages: Iterator[Message]) -> Iterator[Message]:
+def _later_occurrences(all_mail: Iterator[Mail]) -> Iterator[pa.RecordBatch]:
     """Tell each block where it has an extension that an earlier document has too.
 
     Only the earliest occurrences so far are held, so a common passage takes no more room than any.
     """
     held, owners = np.empty(0, _EXTENSION), np.empty(0, np.int64)
-    while received := _next_messages(messages, max(_MERGE_AFTER, len(held))):
-        parts = [np.frombuffer(message.body, _EXTENSION) for message in received]
-        senders = np.repeat([message.block for message in received], list(map(len, parts)))
-        held, owners = np.concatenate([held, *parts]), np.append(owners, senders)
+    while received := _next_mail(all_mail, max(_MERGE_AFTER, len(held))):
+        parts = [np.frombuffer(mail.data, _EXTENSION) for mail in received]
+        senders = [mail.senders(np.arange(0, len(mail.data), held.itemsize)) for mail in received]
+        held, owners = np.concatenate([held, *parts]), np.concatenate([owners, *senders])
         order = _by_fingerprint(held)
         held, owners = held[order], owners[order]
         firsts, groups = _group_numbers(held)
@@ -223,16 +221,15 @@ def _later_occurrences(messages: Iterator[Message]) -> Iterator[Message]:
 
         later = np.flatnonzero(is_later)
         later = later[np.lexsort((held["start"][later], owners[later]))]
-        for block, run in equal_runs(owners[later]):
-            yield Message(block, received[0].bucket, held["start"][later[run]].tobytes())
+        yield messages(held["start"][later], owners[later], received[0].bucket)
         held, owners = held[~is_later], owners[~is_later]
 
 
-def _next_messages(messages: Iterator[Message], extensions: int) -> list[Message]:
+def _next_mail(all_mail: Iterator[Mail], extensions: int) -> list[Mail]:
     taken, room = [], extensions * _EXTENSION.itemsize
-    while room > 0 and (message := next(messages, None)):
-        taken.append(message)
-        room -= len(message.body)
+    while room > 0 and (mail := next(all_mail, None)):
+        taken.append(mail)
+        room -= len(mail.data)
     return taken
 
 
@@ -261,7 +258,7 @@ def _maximal_spans(words: _Words, width: int, starts: np.ndarray) -> list[list[S
 
 def _cut(width: int, block: Block) -> pa.Table:
     words = _Words(block)
-    lost = np.frombuffer(b"".join(block.answers), _EXTENSION["start"])
+    lost = np.frombuffer(block.answers, _EXTENSION["start"])
     spans = _maximal_spans(words, width, _repeated_starts(words, width, lost))
     texts = pa.array(map(cut_spans, block.rows[0].to_pylist(), spans), pa.binary())
     results = pa.table([words.counts, list(map(covered, spans)), spans], schema=_RESULT)

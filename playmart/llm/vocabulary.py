@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
 from itertools import batched, chain
 from pathlib import Path
 
@@ -62,10 +63,14 @@ class Vocabulary:
         self.largest_id = max(tokens)
         self.id_type = np.dtype("<u2" if self.largest_id < 2**16 else "<u4")
         # A learned token has a character for each byte that it covers; an added one is plain text.
-        self.bytes_covered = np.zeros(self.largest_id + 1, np.int32)
-        self.bytes_covered[list(tokens)] = list(map(len, tokens.values()))
+        self._bytes_covered = np.zeros(self.largest_id + 1, np.int32)
+        self._bytes_covered[list(tokens)] = list(map(len, tokens.values()))
         for token in settings["added_tokens"]:
-            self.bytes_covered[token["id"]] = len(token["content"].encode())
+            self._bytes_covered[token["id"]] = len(token["content"].encode())
+
+    def id_offsets(self, ids: np.ndarray, word_bytes: Sequence[int] | np.ndarray) -> np.ndarray:
+        """Where each of some words of these sizes starts among their ``ids``, and the last ends."""
+        return np.searchsorted(offsets_of(self._bytes_covered[ids]), offsets_of(word_bytes))
 
     def piece_table(self) -> pa.RecordBatch:
         """Each ``id`` with the bytes of the ``piece`` that it stands for."""
@@ -114,16 +119,17 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type, self._bytes_covered = vocabulary.id_type, vocabulary.bytes_covered
+        self._vocabulary, self._id_type = vocabulary, vocabulary.id_type
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, words: list[str]) -> pa.ListArray:
-        """The ids of each of some distinct words."""
+        """The ids of each word."""
         if self._known_bytes > _MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
         known = self._known
-        for new in batched([word for word in words if word not in known], _WORDS_PER_CALL):
+        unknown = dict.fromkeys([word for word in words if word not in known])
+        for new in batched(unknown, _WORDS_PER_CALL):
             self._learn(new)
         packed = list(map(known.__getitem__, words))
         lengths = np.fromiter(map(len, packed), np.int64) // self._id_type.itemsize
@@ -139,11 +145,11 @@ class WordEncoder:
         ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), self._id_type)
 
         words = spaced + others
-        word_starts = offsets_of(list(map(len, map(str.encode, words))))
-        cuts = np.searchsorted(offsets_of(self._bytes_covered[ids]), word_starts) * ids.itemsize
-        data, cuts = ids.tobytes(), cuts.tolist()
+        sizes = list(map(len, map(str.encode, words)))
+        cuts = (self._vocabulary.id_offsets(ids, sizes) * ids.itemsize).tolist()
+        data = ids.tobytes()
         self._known.update(zip(words, [data[start:stop] for start, stop in zip(cuts, cuts[1:])]))
-        self._known_bytes += _ENTRY_BYTES * len(words) + word_starts[-1] + len(data)
+        self._known_bytes += _ENTRY_BYTES * len(words) + sum(sizes) + len(data)
 
 
 def ids_by_position(table: pa.ListArray, entries: np.ndarray, n_words: np.ndarray) -> pa.ListArray:

@@ -31,6 +31,8 @@ def test_job_equals_the_library_and_reads_the_texts_once(spark, sample_dir, toke
 
 def test_any_text_gets_the_library_s_ids_and_comes_back(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(blocks, "PIECE_BYTES", 20_000)
+    monkeypatch.setattr(bpe, "_BYTES_PER_BUCKET", 30_000)
     monkeypatch.setattr(vocabulary, "_MEMORY_BYTES", 100_000)
     generator = random.Random(1)
     parts = [*"".join(AWKWARD_TEXTS[1:]), "<|endoftext|>", "'s", "'ll", "  ", "\n\n"]

@@ -48,7 +48,10 @@ def test_job_matches_its_sql_and_shuffles_the_texts_once(spark, sample_dir):
 @pytest.mark.parametrize("width", [1, 2, 7, 8])
 def test_dense_repeats_with_tied_and_null_ids(spark, monkeypatch, width):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(blocks, "PIECE_BYTES", 500)
     monkeypatch.setattr(substrings, "_MERGE_AFTER", 16)
+    monkeypatch.setattr(substrings, "_BYTES_PER_INDEX", 500)
+    monkeypatch.setattr(substrings, "_BYTES_PER_COMPARISON", 200)
     generator = random.Random(width)
     ids = [None, *range(-20, 60)]
     pairs = [(generator.choice(ids), prose(generator.randrange(40), n, 3)) for n in range(150)]
