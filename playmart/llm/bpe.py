@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from playmart.llm.batches import bounded_runs, joined, lists_of, offsets_of
 from playmart.llm.blocks import Block, Blocks, Mail, answer_by_bucket, messages
 from playmart.llm.columns import column
-from playmart.llm.vocabulary import Vocabulary, WordEncoder, ids_by_position, split_words
+from playmart.llm.vocabulary import Vocabulary, WordEncoder, ids_of_texts, split_words
 
 # UTF-8 never uses this byte, so it can stand between words.
 _SEPARATOR = b"\xff"
@@ -119,7 +119,7 @@ def _encode_words(vocabulary: Vocabulary, all_mail: Iterator[Mail]) -> Iterator[
     """Answer with the ids of all words end to end. The words' sizes tell where to part them."""
     encoder = WordEncoder(vocabulary)
     for mail in all_mail:
-        ids = encoder.encode(list(map(bytes.decode, mail.data.split(_SEPARATOR)[:-1])))
+        ids = encoder.encode(pa.array(mail.data.split(_SEPARATOR)[:-1], pa.string()))
         senders = mail.senders(np.flatnonzero(np.frombuffer(mail.data, np.uint8) == _SEPARATOR[0]))
         yield messages(ids.values.to_numpy(), senders, mail.bucket, offsets=ids.offsets.to_numpy())
 
@@ -127,8 +127,8 @@ def _encode_words(vocabulary: Vocabulary, all_mail: Iterator[Mail]) -> Iterator[
 def _place_ids(buckets: int, vocabulary: Vocabulary, block: Block) -> pa.ListArray:
     distinct = _DistinctWords(block, buckets)
     ids = np.frombuffer(block.answers, vocabulary.id_type).astype(np.int32)
-    table = lists_of(np.diff(vocabulary.id_offsets(ids, distinct.sizes)), ids)
-    return ids_by_position(table, distinct.entries, distinct.n_words)
+    table = vocabulary.part_ids(ids, distinct.sizes)
+    return ids_of_texts(table.take(distinct.entries), distinct.n_words)
 
 
 def _as_bytes(ids: pa.ListArray) -> pa.Array:

@@ -34,7 +34,7 @@ from playmart.llm.batches import bounded_runs, equal_runs, record_batches, run_s
 from playmart.llm.columns import column, sort_key, utf8
 from playmart.llm.output_folder import TaskFiles, commit_listing, read_listing, start_folder
 from playmart.llm.sharding import Histogram, range_number
-from playmart.llm.vocabulary import Vocabulary, WordEncoder, ids_by_position, split_words
+from playmart.llm.vocabulary import Vocabulary, WordEncoder, ids_of_texts, split_words
 from playmart.operators.joins import lookup_join
 from playmart.scratch import materialize, release
 from playmart.session import shuffle_partitions
@@ -173,9 +173,7 @@ def _encoded(
         n_words = batch["words"].value_lengths().to_numpy()
         for run in bounded_runs(n_words, _WORDS_AT_ONCE):
             shards, doc_ids, words = batch[run].columns
-            coded = words.flatten().dictionary_encode()
-            table = encoder.encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            ids = ids_by_position(table, coded.indices, n_words[run])
+            ids = ids_of_texts(encoder.encode(words.flatten()), n_words[run])
             ends = ids.offsets.to_numpy()[1:]
             closed = np.insert(ids.values.to_numpy(), ends, end_id)
             sequences = np.split(closed, ends + np.arange(1, len(ends) + 1))

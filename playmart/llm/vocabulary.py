@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,9 +27,8 @@ _WORD = r"(?U)\s*+(?:\p{L}++(?!\p{Cn})|\S++)|\s++"
 # The bytes that byte-level vocabularies spell as themselves. The others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# What an encoder may remember before it starts afresh, and what a word costs beside its ids.
-_MEMORY_BYTES = 128 * 2**20
-_ENTRY_BYTES = 130
+# What an encoder may remember before it starts afresh: about a million words and their ids.
+_MEMORY_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 16_384
 _WORDS_PER_TEXT = 64
 
@@ -68,9 +67,10 @@ class Vocabulary:
         for token in settings["added_tokens"]:
             self._bytes_covered[token["id"]] = len(token["content"].encode())
 
-    def id_offsets(self, ids: np.ndarray, word_bytes: Sequence[int] | np.ndarray) -> np.ndarray:
-        """Where each of some words of these sizes starts among their ``ids``, and the last ends."""
-        return np.searchsorted(offsets_of(self._bytes_covered[ids]), offsets_of(word_bytes))
+    def part_ids(self, ids: np.ndarray, word_bytes: np.ndarray) -> pa.ListArray:
+        """The ``ids`` of some consecutive words of the given sizes, as a list for each word."""
+        offsets = np.searchsorted(offsets_of(self._bytes_covered[ids]), offsets_of(word_bytes))
+        return lists_of(np.diff(offsets), ids)
 
     def piece_table(self) -> pa.RecordBatch:
         """Each ``id`` with the bytes of the ``piece`` that it stands for."""
@@ -119,40 +119,39 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._vocabulary, self._id_type = vocabulary, vocabulary.id_type
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._vocabulary = vocabulary
+        self._forget()
 
-    def encode(self, words: list[str]) -> pa.ListArray:
+    def encode(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word."""
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        unknown = dict.fromkeys([word for word in words if word not in known])
-        for new in batched(unknown, _WORDS_PER_CALL):
-            self._learn(new)
-        packed = list(map(known.__getitem__, words))
-        lengths = np.fromiter(map(len, packed), np.int64) // self._id_type.itemsize
-        return lists_of(lengths, np.frombuffer(b"".join(packed), self._id_type))
-
-    def _learn(self, new: tuple[str, ...]) -> None:
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        # Numbered after the known words, each of those keeps its number and new ones follow.
+        n_known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = numbered.dictionary
+        starts = range(n_known, len(self._words), _WORDS_PER_CALL)
+        learned = (self._tokenize(self._words.slice(start, _WORDS_PER_CALL)) for start in starts)
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        return self._ids.take(numbered.indices[n_known:])
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._ids = lists_of([], np.empty(0, self._vocabulary.id_type))
+
+    def _tokenize(self, words: pa.StringArray) -> pa.ListArray:
         """Each text has a fixed cost, so words go in runs where their spaces keep them apart."""
-        spaced, others = [], []
-        for word in new:
-            (spaced if word[:1] == " " and not word.isspace() else others).append(word)
-        texts = [*map("".join, batched(spaced, _WORDS_PER_TEXT)), *others]
+        listed = words.to_numpy(zero_copy_only=False)
+        is_spaced = np.array([word[:1] == " " and not word.isspace() for word in listed])
+        texts = [*listed[~is_spaced], *map("".join, batched(listed[is_spaced], _WORDS_PER_TEXT))]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), self._id_type)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encodings), self._vocabulary.id_type)
 
-        words = spaced + others
-        sizes = list(map(len, map(str.encode, words)))
-        cuts = (self._vocabulary.id_offsets(ids, sizes) * ids.itemsize).tolist()
-        data = ids.tobytes()
-        self._known.update(zip(words, [data[start:stop] for start, stop in zip(cuts, cuts[1:])]))
-        self._known_bytes += _ENTRY_BYTES * len(words) + sum(sizes) + len(data)
+        order = np.argsort(is_spaced, kind="stable")
+        by_word = self._vocabulary.part_ids(ids, pc.binary_length(words).to_numpy()[order])
+        return by_word.take(np.argsort(order))
 
 
-def ids_by_position(table: pa.ListArray, entries: np.ndarray, n_words: np.ndarray) -> pa.ListArray:
-    """The ids of texts of ``n_words`` words each, given each word's entry in a table of ids."""
-    ids = table.take(entries)
-    return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(n_words)), ids.values)
+def ids_of_texts(by_word: pa.ListArray, n_words: np.ndarray) -> pa.ListArray:
+    """The ids of texts of ``n_words`` words each, from those of their consecutive words."""
+    return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(n_words)), by_word.values)
