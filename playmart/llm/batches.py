@@ -90,6 +90,12 @@ def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(values.to_pylist() for values in batch.slice(start, step).columns))
 
 
+def return_free_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task and would keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -33,6 +33,7 @@ from playmart.llm.batches import (
     bounded_runs,
     equal_runs,
     joined,
+    return_free_memory,
     run_starts,
     tuples_of,
 )
@@ -122,6 +123,7 @@ class Blocks:
         def unprompted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, rows in tuples_of(batches):
                 yield from write(Block(block, _unpack(rows)))
+                return_free_memory()
 
         def prompted(block: Block) -> pa.Table:
             return pa.Table.from_batches(write(block), _MESSAGES)
@@ -140,7 +142,9 @@ class Blocks:
                 raise RuntimeError("the documents changed while they were being read")
             [(block, rows)] = tuples_of(blocks.to_batches())
             bodies = joined(received.sort_by("bucket")["body"].combine_chunks())
-            return finish(Block(block, _unpack(rows), bodies)).rename_columns(schema.names)
+            result = finish(Block(block, _unpack(rows), bodies))
+            return_free_memory()
+            return result.rename_columns(schema.names)
 
         by_block = self._packed.groupBy("block").cogroup(answers.groupBy("block"))
         return by_block.applyInArrow(answered, schema)
@@ -154,6 +158,7 @@ def answer_by_bucket(
     def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, mail in groupby(_mail(batches), attrgetter("bucket")):
             yield from answer(mail)
+            return_free_memory()
 
     gathered = sent.repartitionById(shuffle_partitions(sent.sparkSession), "bucket")
     return gathered.sortWithinPartitions("bucket", "turn").mapInArrow(respond, sent.schema)

@@ -87,7 +87,7 @@ def build_time(
     With ``unique``, each moment comes once, and only if ``existing`` does not hold it. Only the
     events' days are looked up there.
     """
-    moments = events.select(event_time("ts", encoding).alias("start_time"))
+    moments = event_times(events, encoding)
     if unique and existing is not None:
         known = existing.where(on_days_of_moments(moments)).select("start_time").distinct()
         moments = moments.distinct().join(known, "start_time", "anti")
@@ -96,9 +96,21 @@ def build_time(
     return moments.select("start_time", *calendar_parts("start_time"))
 
 
+def build_time_in_ranges(events: DataFrame, encoding: str = "epoch_ms") -> DataFrame:
+    """``build_time`` partitioned by ranges of time. The calendar fields are not shuffled."""
+    moments = event_times(events, encoding)
+    ranged = TimeRanges(moments, "start_time").split(moments)
+    return ranged.select("start_time", *calendar_parts("start_time"))
+
+
+def event_times(events: DataFrame, encoding: str = "epoch_ms") -> DataFrame:
+    """The ``start_time`` of each event."""
+    return events.select(event_time("ts", encoding).alias("start_time"))
+
+
 def play_times(events: DataFrame, encoding: str = "epoch_ms") -> DataFrame:
     """The ``start_time`` of each play: how its facts will be timed, known without the catalog."""
-    return plays(events).select(event_time("ts", encoding).alias("start_time"))
+    return event_times(plays(events), encoding)
 
 
 def as_facts(matched: DataFrame, encoding: str = "epoch_ms") -> DataFrame:

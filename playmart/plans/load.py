@@ -209,18 +209,22 @@ class Load:
         self, table: Table, events: DataFrame | None, catalog: DataFrame | None
     ) -> Callable[[], object]:
         name, known = table.spec.name, table.read_others(self.load_id)
+        unique, encoding = self.options.unique, self.options.time_encoding
         build = {
             "users": partial(star.build_users, events),
             "songs": partial(star.build_songs, catalog),
             "artists": partial(star.build_artists, catalog),
-            "time": partial(star.build_time, events, encoding=self.options.time_encoding),
+            "time": partial(star.build_time, events, encoding=encoding),
         }[name]
-        rows = build(known, self.options.unique)
+        arranged = name == "time" and not unique
+        rows = star.build_time_in_ranges(events, encoding) if arranged else build(known, unique)
         # Once users or songs has a row, its guard lets no null key through.
         may_lack_key = table.spec.required and (known is None or name == "time")
         if self.options.strict or not may_lack_key:
-            return partial(table.append, rows, self.load_id)
-        return lambda: store_rows(rows, table, self.warehouse.table(REJECTED_ROWS), self.load_id)
+            return partial(table.append, rows, self.load_id, arranged)
+        return lambda: store_rows(
+            rows, table, self.warehouse.table(REJECTED_ROWS), self.load_id, arranged
+        )
 
     def _plan_facts(
         self, table: Table, events: DataFrame, catalog: DataFrame
@@ -276,7 +280,9 @@ def store_records(
     quarantine.append(named, quarantine_load(load_id, table))
 
 
-def store_rows(rows: DataFrame, table: Table, quarantine: Table, load_id: str) -> None:
+def store_rows(
+    rows: DataFrame, table: Table, quarantine: Table, load_id: str, arranged: bool = False
+) -> None:
     """Append rows. Those without the required value go to the quarantine."""
     name, required = table.spec.name, table.spec.required
     rejected = rows.where(F.isnull(required)).select(
@@ -285,7 +291,7 @@ def store_rows(rows: DataFrame, table: Table, quarantine: Table, load_id: str) -
         F.to_json(F.struct(*table.spec.schema.names)).alias("row_json"),
     )
     writes = [
-        lambda: table.append(rows.where(F.isnotnull(required)), load_id),
+        lambda: table.append(rows.where(F.isnotnull(required)), load_id, arranged),
         lambda: quarantine.append(rejected, quarantine_load(load_id, table)),
     ]
     run_together(table.spark, writes)

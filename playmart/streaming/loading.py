@@ -60,21 +60,32 @@ def append_facts(events: DataFrame, catalog: DataFrame, songplays: Table) -> Dat
     catalog is not shuffled. Ids continue from those of the batch before; only a start scans the
     table for the largest.
     """
-    last_id = None
+    # The last batch of this run, and the id after which its own begin.
+    previous: tuple[str, int] | None = None
 
     @cache
     def matcher() -> Callable[[DataFrame], DataFrame]:
         tracks = materialize(catalog_tracks(catalog, "song_id", "artist_id"))
         return batch_lookups(tracks, TRACK_KEY)
 
+    def largest_id_before(load_id: str) -> int:
+        if previous is None:
+            return songplays.largest_id(songplays.read_others(load_id))
+        return max(previous[1], songplays.largest_id(songplays.read(previous[0])))
+
     def store(batch: DataFrame, load_id: str) -> None:
-        nonlocal last_id
+        nonlocal previous
+        facts, ranges, last_id = run_together(
+            batch.sparkSession,
+            [
+                lambda: as_facts(matcher()(batch)),
+                lambda: TimeRanges(play_times(batch), "start_time"),
+                lambda: largest_id_before(load_id),
+            ],
+        )
+        previous = load_id, last_id
         merge_batches(songplays, load_id)
-        if last_id is None:
-            last_id = songplays.largest_id(songplays.read_others(load_id))
-        facts = TimeRanges(play_times(batch), "start_time").split(as_facts(matcher()(batch)))
-        songplays.append(facts, load_id, arranged=True, ids_after=last_id)
-        last_id = max(last_id, songplays.largest_id(songplays.read(load_id)))
+        songplays.append(ranges.split(facts), load_id, arranged=True, ids_after=last_id)
 
     needed = ["page", "ts", "user_id", "level", "session_id", "location", "user_agent", *TRACK_KEY]
     return batch_writer(plays(events).select(*needed), songplays, "fact-stream", store)
