@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import bpe, decontamination, quality, simhash, substrings
-from playmart.llm.jobs import CLEAN_GRADE, graded_labels, read_table
+from playmart.llm.jobs import CLEAN_GRADE, fit_quality, read_table
 from playmart.scratch import advance
 
 
 def select_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the labels finds well written and not toxic.
 
-    Null, empty and blank texts go. Repeated rows stay or go together.
+    The model learns from the folder's own documents, to which the labels refer, so ``docs`` may
+    be a batch that nobody has rated. Null, empty and blank texts go. Repeated rows stay or go
+    together.
     """
-    model = quality.fit_grades(docs, graded_labels(spark, sf_dir))
+    model = fit_quality(spark, sf_dir)
     return quality.select_by_grade(docs, model, min_grade=CLEAN_GRADE)
 
 

@@ -136,9 +136,13 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document by a model of the labels, and ``keep`` those that are probably clean."""
-    docs = _texts(spark, data_dir)
-    model = quality.fit_grades(docs, graded_labels(spark, data_dir))
-    return quality.grade_texts(docs, model, min_grade=CLEAN_GRADE).drop("text")
+    model = fit_quality(spark, data_dir)
+    return quality.grade_texts(_texts(spark, data_dir), model, min_grade=CLEAN_GRADE).drop("text")
+
+
+def fit_quality(spark: SparkSession, data_dir: str) -> quality.GradeModel:
+    """A model of the grades that the folder's labels give its documents."""
+    return quality.fit_grades(_texts(spark, data_dir), graded_labels(spark, data_dir))
 
 
 def graded_labels(spark: SparkSession, data_dir: str) -> DataFrame:

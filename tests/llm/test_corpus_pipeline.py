@@ -45,6 +45,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenize
     assert all(row.ids == tokenizer.encode(row.text).ids for row in rows)
 
 
+def test_an_unrated_batch_is_judged_like_the_rated_documents(spark, sample_dir):
+    rated = read_table(spark, sample_dir, "documents")
+    unrated = rated.withColumn("doc_id", -1 - rated.doc_id)
+    kept, kept_unrated = (
+        bag(corpus_pipeline.select_clean(spark, docs, sample_dir).select("text").collect())
+        for docs in (rated, unrated)
+    )
+    assert kept_unrated == kept != bag(rated.select("text").collect())
+
+
 @pytest.mark.parametrize("stage", STAGES, ids=lambda stage: stage.__name__)
 def test_odd_rows(spark, sample_dir, stage):
     ordinary = read_table(spark, sample_dir, "documents").first().text
