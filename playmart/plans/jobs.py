@@ -155,9 +155,10 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a filled star schema: only new dimension keys, but every time row and fact."""
-    data = Dataset(spark, data_dir)
-    load = Load(scratch_warehouse(spark).import_tables(_priors(data, _STAR)).create())
-    _load_decoded(load, data)
+    data, load = Dataset(spark, data_dir), Load(scratch_warehouse(spark).create())
+    fill_star = partial(load.warehouse.import_tables, _priors(data, _STAR))
+    run_together(spark, [fill_star, partial(_stage_decoded, load, data)])
+    load.load_star()
     return _growth(load, _STAR)
 
 
@@ -456,9 +457,14 @@ def _load_onto_prior(data: Dataset, name: str, options: LoadOptions = LoadOption
     return Load(scratch_warehouse(data.spark).import_tables(_priors(data, [name])), options=options)
 
 
+def _stage_decoded(load: Load, data: Dataset) -> None:
+    """Stage both sources side by side, since neither depends on the other."""
+    writes = [partial(load.stage_rows, name, rows) for name, rows in _decoded(data).items()]
+    run_together(load.warehouse.spark, writes)
+
+
 def _load_decoded(load: Load, data: Dataset) -> None:
-    for name, rows in _decoded(data).items():
-        load.stage_rows(name, rows)
+    _stage_decoded(load, data)
     load.load_star()
 
 
