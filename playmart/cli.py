@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.files import SharedPath
 from playmart.functions.times import TIME_ENCODINGS
 from playmart.plans import commands
 from playmart.schemas import WAREHOUSE_TABLES
@@ -33,8 +34,13 @@ JOB_PACKAGES = (
     "models",
 )
 
+Job = Callable[[SparkSession, str], DataFrame]
 
-def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+# What a wrong option or a missing input raises. A message serves better there than a traceback.
+_MISTAKES = (ValueError, MissingTableError, OSError, AnalysisException)
+
+
+def available_jobs() -> dict[str, Job]:
     """The ready-made jobs by name: the public functions of each package's ``jobs`` module."""
     modules = (importlib.import_module(f"playmart.{package}.jobs") for package in JOB_PACKAGES)
     return {
@@ -51,20 +57,48 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if args.command == "jobs":
         for name, job in available_jobs().items():
-            print(f"{name:<28}{_summary(job)}")
+            print(f"{name:<28}{summary(job)}")
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
+    if args.command == "job":
+        run_job(available_jobs()[args.name], parser, args, spark)
+        return
+    try:
+        settings = _settings(args)
+        _run_command(spark or build_session(dict(args.conf)), settings, args)
+    except _MISTAKES as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def job_options() -> argparse.ArgumentParser:
+    """The options that ``run_job`` reads, as a parent for a command's parser."""
+    options = argparse.ArgumentParser(add_help=False, parents=[_session_options()])
+    options.add_argument("--data", required=True, help="the folder of the tables to read")
+    options.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+    return options
+
+
+def run_job(
+    job: Job, parser: argparse.ArgumentParser, args: argparse.Namespace, spark: SparkSession | None
+) -> None:
+    """Store or show a job's result. An output folder that exists is refused before any work."""
     try:
-        settings = None if args.command == "job" else _settings(args)
         spark = spark or build_session(dict(args.conf))
-        if settings:
-            _run_command(spark, settings, args)
+        if not args.output:
+            job(spark, args.data).show(truncate=40)
+        elif SharedPath(spark, args.output).exists():
+            raise FileExistsError(f"{args.output} exists already")
         else:
-            _run_job(spark, args)
-    except (ValueError, MissingTableError, OSError, AnalysisException) as error:
-        parser.exit(1, f"playmart: {error}\n")
+            job(spark, args.data).write.parquet(args.output)
+    except _MISTAKES as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def summary(function: Callable) -> str:
+    """The first line of a function's docstring."""
+    return inspect.getdoc(function).splitlines()[0]
 
 
 def _run_command(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -81,14 +115,6 @@ def _run_command(spark: SparkSession, settings: Settings, args: argparse.Namespa
         raise ValueError(f"refused: {result.repeated_facts} of {result.draft_facts} facts repeat")
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = available_jobs()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
-
-
 def _settings(args: argparse.Namespace) -> Settings:
     given = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
     return Settings.from_file(args.settings, **given)
@@ -101,11 +127,7 @@ def _spark_setting(pair: str) -> tuple[str, str]:
     return key, value
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
-def _parser() -> argparse.ArgumentParser:
+def _session_options() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument(
         "--conf",
@@ -115,8 +137,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="a Spark setting",
     )
+    return session
 
-    stored = argparse.ArgumentParser(add_help=False, parents=[session])
+
+def _parser() -> argparse.ArgumentParser:
+    stored = argparse.ArgumentParser(add_help=False, parents=[_session_options()])
     stored.add_argument("--settings", help="a TOML file of settings, which options override")
     stored.add_argument("--warehouse", help="the folder that holds the tables")
     stored.add_argument("--database", help="the warehouse's name in Spark's catalog")
@@ -174,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         (commands.diff, [stored]),
         (commands.leftovers, [stored]),
     ):
-        command = add(function.__name__, parents=options, help=_summary(function))
+        command = add(function.__name__, parents=options, help=summary(function))
         command.set_defaults(function=function)
         option_of[function.__name__] = command.add_argument
 
@@ -190,8 +215,6 @@ def _parser() -> argparse.ArgumentParser:
     option_of["diff"]("--output", required=True, help="a new folder for the differing rows")
 
     add("jobs", help="List the ready-made jobs.")
-    job = add("job", parents=[session], help="Run a ready-made job.")
+    job = add("job", parents=[job_options()], help="Run a ready-made job.")
     job.add_argument("name", choices=available_jobs(), metavar="name")
-    job.add_argument("--data", required=True, help="the folder of an archive or a warehouse")
-    job.add_argument("--output", help="a new folder for the result; without it, rows are shown")
     return parser

@@ -163,6 +163,13 @@ def test_the_command_line_runs_jobs(spark, messy_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7
 
 
+def test_an_output_that_exists_is_refused_before_the_job_reads_anything(spark, tmp_path, capsys):
+    absent = str(tmp_path / "absent")
+    with pytest.raises(SystemExit):
+        main(["job", "audit_row_counts", "--data", absent, "--output", str(tmp_path)], spark)
+    assert "exists already" in capsys.readouterr().err
+
+
 def test_jobs_read_a_live_warehouse(spark, settings):
     commands.etl(spark, replace(settings, database="live_music", decimal_scale=2))
     jobs = available_jobs()
