@@ -3,13 +3,19 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables that
 ``playmart.llm.jobs`` describes. It works on all that the stage before has kept. All but the last
 return the columns that they were given, so no documents in give no documents out.
+
+Run it as ``spark-submit corpus_pipeline.py --data DIR --output OUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.cli import job_options, run_job, summary
 from playmart.llm import bpe, decontamination, quality, simhash, substrings
 from playmart.llm.jobs import CLEAN_GRADE, fit_quality, read_table
 from playmart.scratch import advance
@@ -79,9 +85,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, in the given session or a new one."""
+    parser = argparse.ArgumentParser(description=summary(run), parents=[job_options()])
+    run_job(run, parser, parser.parse_args(argv), spark)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """``n_chars`` brought up to date, wherever there is a text to count."""
     if "n_chars" not in docs.columns:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
