@@ -32,11 +32,19 @@ TILE_ROWS = 1000
 # The most key hashes, of eight bytes each, that are broadcast to thin out a lookup.
 MAX_WANTED_KEYS = 2_000_000
 
+# Popular keys are found in a sample too, and likewise only decide where rows are joined.
+POPULAR_KEY_SAMPLE = 0.1
+MAX_POPULAR_KEYS = 200_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows``, and measuring them confirms that they are small."""
     if estimated_bytes(rows) > broadcast_threshold(rows.sparkSession):
         return False
+    return _is_small(rows)
+
+
+def _is_small(rows: DataFrame) -> bool:
     measured = rows.agg(F.sum(sum(map(_stored_bytes, rows.schema)))).first()[0]
     return (measured or 0) <= MAX_BROADCAST_BYTES
 
@@ -91,6 +99,31 @@ def lookup_join(
     return _salted(rows, keys, hot).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def popular_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``lookup_join`` for wide rows of which most want a small part of the lookup.
+
+    If the lookup is too large to broadcast, its rows for the most frequent keys still are. Only the
+    rows of all other keys are shuffled. Both sides are read several times.
+    """
+    if not 0 <= broadcast_threshold(lookup.sparkSession) < estimated_bytes(lookup):
+        return lookup_join(rows, lookup, keys)
+    key, demand = _key_hash(rows.select(*keys).schema), F.col("_demand")
+    sampled = rows.select(key).sample(POPULAR_KEY_SAMPLE, seed=1)
+    counts = sampled.groupBy("_key").agg(F.count("*").alias("_demand"))
+    wanted = materialize(counts.orderBy(demand.desc(), "_key").limit(MAX_POPULAR_KEYS))
+    found = materialize(lookup.select("*", key).join(F.broadcast(wanted), "_key").drop("_key"))
+    least = 1
+    while not _is_small(popular := found.where(demand >= least).drop("_demand")):
+        least *= 2
+
+    def others(side: DataFrame) -> DataFrame:
+        served = F.broadcast(wanted.where(demand >= least).select("_key"))
+        return side.join(served, key == served["_key"], "left_anti")
+
+    in_place = rows.join(F.broadcast(popular), list(keys))
+    return in_place.unionByName(lookup_join(others(rows), others(lookup), keys))
+
+
 def batch_lookups(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """An inner ``lookup_join`` for batches of rows that are small beside a stored ``lookup``.
 

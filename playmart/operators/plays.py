@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import popular_lookup_join
 from playmart.operators.relational import filled
 
 # The pages that the log records when a track starts, and when a subscription may change.
@@ -50,4 +50,5 @@ def match_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     Title, artist name and duration must be exactly equal and not null. An unmatched play gives no
     row, and repeats on either side multiply rows.
     """
-    return lookup_join(plays(events), catalog_tracks(catalog, "song_id", "artist_id"), TRACK_KEY)
+    songs = catalog_tracks(catalog, "song_id", "artist_id")
+    return popular_lookup_join(plays(events), songs, TRACK_KEY)

@@ -32,6 +32,9 @@ USER_PRECEDENCE = ["level", "last_name", "first_name", "gender"]
 
 FACT_COLUMNS = [name for name in SONGPLAYS.schema.names if name != SONGPLAYS.identity]
 
+# Texts of a play that have few values, each repeated in many facts.
+PLAY_CONTEXT = ["level", "location", "user_agent"]
+
 # Gapless fact ids follow this order. It covers every column, so only identical facts tie.
 FACT_ORDER = [
     "start_time",

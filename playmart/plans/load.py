@@ -14,6 +14,7 @@ from playmart.files import SharedPath
 from playmart.functions.times import TIME_ENCODINGS
 from playmart.operators import star
 from playmart.operators.layout import TimeRanges
+from playmart.operators.short_texts import ShortTexts
 from playmart.schemas import REJECTED_RECORDS, REJECTED_ROWS, STAR_TABLES
 from playmart.session import copy_of, run_together, started_together
 from playmart.sources.formats import RecordFormat, log_format, song_format
@@ -231,15 +232,22 @@ class Load:
     ) -> Callable[[], object]:
         # The files' time ranges are drawn from the plays, so that the match runs only once.
         encoding = self.options.time_encoding
-        facts, ranges, last_id = run_together(
+
+        def match() -> tuple[ShortTexts, DataFrame]:
+            texts = ShortTexts(events, star.PLAY_CONTEXT)
+            return texts, star.build_songplays(texts.shorten(events), catalog, encoding)
+
+        (texts, facts), ranges, last_id = run_together(
             table.spark,
             [
-                lambda: star.build_songplays(events, catalog, encoding),
+                match,
                 lambda: TimeRanges(star.play_times(events, encoding), "start_time"),
                 lambda: table.largest_id(table.read_others(self.load_id)),
             ],
         )
-        append = partial(table.append, load_id=self.load_id, arranged=True, ids_after=last_id)
+        append = partial(
+            table.append, load_id=self.load_id, arranged=True, ids_after=last_id, texts=texts
+        )
         if self.options.gapless_ids:
             return lambda: append(star.number_facts(facts, ranges, last_id))
         return partial(append, ranges.split(facts))

@@ -30,6 +30,7 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.layout import bucket_number, gather_by, split_by_range
 from playmart.operators.numbering import with_unique_ids
 from playmart.operators.relational import conform, without_keys
+from playmart.operators.short_texts import ShortTexts
 from playmart.schemas import LOAD_COLUMN, TRACE_COLUMNS, TableSpec
 from playmart.scratch import cached
 from playmart.session import set_table_columns
@@ -210,6 +211,7 @@ class Table:
         load_id: str | None = None,
         arranged: bool = False,
         ids_after: int | None = None,
+        texts: ShortTexts | None = None,
     ) -> str:
         """Add rows, matching columns by name and converting their types; returns the load id.
 
@@ -219,6 +221,8 @@ class Table:
                 If they need ids, they must have no more partitions than a shuffle has.
             ids_after: rows that lack the identity column get ids above this one. By default it is
                 the largest id of all other loads.
+            texts: what has shortened some columns of the rows, none of them a key of the table.
+                They stay short while the rows are shuffled and sorted, and are stored in full.
         """
         if self.spec.partition_key:
             raise ValueError(f"{self.spec.name} keeps no loads; use upsert or replace_partitions")
@@ -228,6 +232,10 @@ class Table:
         rows = self._checked(rows)
         if self.spec.bucket_key or not arranged:
             rows = self._distributed(rows)
+        if texts:
+            # Sorted while they are short, the rows need no further sort as they are written.
+            sort_key = self.spec.sort_key
+            rows = texts.restore(rows.sortWithinPartitions(sort_key) if sort_key else rows)
         if self.spec.identity and self.spec.identity not in rows.columns:
             if ids_after is None:
                 ids_after = self.largest_id(self.read_others(load_id))
@@ -363,7 +371,7 @@ class Table:
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.stored_schema)
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.name} ({fields}) USING parquet",
-            "OPTIONS (partitionOverwriteMode 'dynamic')",
+            "OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd')",
             f"PARTITIONED BY ({', '.join(spec.partition_columns)})",
         ]
         if spec.bucket_key:

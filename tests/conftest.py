@@ -37,6 +37,14 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def tiny_broadcasts(spark):
+    """Makes every table too large to broadcast whole, but leaves broadcasts on."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def many_partitions(spark, monkeypatch):
     """Keeps small shuffle partitions apart, as large ones would be."""

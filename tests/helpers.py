@@ -49,6 +49,18 @@ def fail_once(monkeypatch, owner: type, method: str, after: bool = False) -> Non
     monkeypatch.setattr(owner, method, failing)
 
 
+def calls_of(monkeypatch, owner: object, function: str) -> list[tuple]:
+    """A list that gains the positional arguments of each call of the function from now on."""
+    original, calls = getattr(owner, function), []
+
+    def noting(*args, **options):
+        calls.append(args)
+        return original(*args, **options)
+
+    monkeypatch.setattr(owner, function, noting)
+    return calls
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

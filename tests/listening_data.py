@@ -39,3 +39,11 @@ def genre_plays() -> list[dict]:
                 artist = f"G{genre}-{int(chance.triangular(0, 40, 0))}"
             log.append(play(user, session, item, artist, ts=start + item * MINUTE_MS))
     return log + log[:100]
+
+
+def plays_of_a_hit(n_plays: int = 3000) -> tuple[list[dict], list[dict]]:
+    """A log in which one track is played again and again from one browser, and its catalog."""
+    context = {"level": "paid", "location": "Nowhere, XX", "user_agent": "Made-up/1.0 " * 8}
+    log = [play(1, 1, n, "A", ts=FIRST_MS + n, length=9, **context) for n in range(n_plays)]
+    song = {"song_id": "SO1", "artist_id": "AR1", "title": "Only Song", "artist_name": "A"}
+    return log, [song | {"duration": 9}]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import epoch_micros, from_epoch_ms
 from playmart.operators import joins, layout, numbering, ordered, relational
 from playmart.scratch import advance, materialize, release, shared_folder
-from tests.helpers import bag, frame, plan_of
+from tests.helpers import bag, calls_of, frame, plan_of
 
 
 @pytest.fixture
@@ -44,6 +44,19 @@ def test_salted_join_equals_a_plain_join(spark, skewed, no_broadcast, how):
     assert bag(salted) == bag(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("limit", [10**6, 200, 0])
+def test_popular_keys_are_joined_in_place(spark, skewed, tiny_broadcasts, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_POPULAR_KEYS", 50)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    shuffled = calls_of(monkeypatch, joins, "lookup_join")
+    entries = [(0, "again"), (None, "none"), *((key, str(key)) for key in range(0, 900, 2))]
+    lookup = frame(spark, "key int, name string", entries)
+    joined = joins.popular_lookup_join(skewed, lookup, ["key"])
+    assert bag(joined) == bag(skewed.join(lookup, "key"))
+    [(rest, _, _)] = shuffled
+    assert rest.where("key = 0").count() == (0 if limit else skewed.where("key = 0").count())
+
+
 def test_salting_spreads_identical_rows(spark, skewed, no_broadcast, many_partitions):
     joined = joins.lookup_join(skewed.select("key"), spark.range(500).toDF("key"), ["key"], "left")
     assert joins.hot_keys(skewed, ["key"]).count() == 2

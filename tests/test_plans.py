@@ -7,11 +7,12 @@ import pytest
 from playmart import Load, LoadOptions
 from playmart.functions.times import DAY_MS
 from playmart.maintenance import late_data, repeats
-from playmart.operators import periods, star
+from playmart.operators import joins, layout, periods, star
 from playmart.reports import jobs
-from playmart.sources.dataset import Dataset
+from playmart.sources.dataset import CATALOG_SCHEMA, EVENTS_SCHEMA, Dataset
 from playmart.warehouse import Table
-from tests.helpers import bag, frame, plan_of
+from tests.helpers import bag, calls_of, frame, plan_of
+from tests.listening_data import plays_of_a_hit
 
 
 @pytest.fixture
@@ -31,6 +32,20 @@ def test_facts_are_routed_without_sampling_the_match(spark, warehouse, data_root
     assert "shufflepartitionidpassthrough" in plan and "rangepartitioning" not in plan
 
 
+def test_facts_of_a_hit_are_shuffled_once_and_short(spark, warehouse, tiny_broadcasts, monkeypatch):
+    log, catalog = plays_of_a_hit()
+    events = frame(spark, EVENTS_SCHEMA, log[::-1])
+    by_time = calls_of(monkeypatch, layout.TimeRanges, "split")
+    by_track = calls_of(monkeypatch, joins, "hot_keys")
+    Load(warehouse).load_songplays(events, frame(spark, CATALOG_SCHEMA, catalog))
+    assert [rows.count() for rows, _ in by_track] == [0]
+    assert [len(rows.first().user_agent) for _, rows in by_time] == [4]
+    context = ["level", "location", "user_agent"]
+    assert bag(warehouse["songplays"].read().select(context)) == bag(events.select(context))
+    stored = warehouse["songplays"].read_placed().orderBy("file_name", "row_in_file").collect()
+    assert stored == sorted(stored, key=lambda row: (row.file_name, row.start_time))
+
+
 def test_a_guarded_dimension_needs_no_pass_for_rejects(spark, warehouse, messy_dir, request):
     data = Dataset(spark, messy_dir)
     warehouse["users"].append(data.prior("users"))
