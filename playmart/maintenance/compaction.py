@@ -10,13 +10,18 @@ from playmart.streaming.sink import repeatable_loads
 from playmart.warehouse import Table
 
 FILE_BYTES = 256 * 2**20
+# One task sorts each file, and holds its rows uncompressed: at ten times their stored size or more.
+FILE_ROWS = 2_000_000
 
 
-def compact(table: Table, file_bytes: int = FILE_BYTES) -> None:
+def compact(table: Table, file_bytes: int = FILE_BYTES, file_rows: int = FILE_ROWS) -> None:
     """Rewrite a table's loads as one, in files of about ``file_bytes``. No row or id changes.
 
     Readers see the old files or the new ones. The merged loads can no longer be undone or run
     again, so the last batch of each stream, which may be offered again, stays apart.
+
+    Args:
+        file_rows: sorted files are made smaller where they would get more than about so many rows.
     """
     table.settle()
     loads = table.loads() - repeatable_loads(table)
@@ -25,6 +30,9 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> None:
     rows, sort_key = table.read_stored(loads), table.spec.sort_key
     n_files = max(1, math.ceil(estimated_bytes(rows) / file_bytes))
     # A bucketed table has a file per bucket, and arranges its rows itself.
-    if not table.spec.bucket_key:
-        rows = split_by_range(rows, sort_key, parts=n_files) if sort_key else rows.coalesce(n_files)
+    if sort_key and not table.spec.bucket_key:
+        n_files = max(n_files, math.ceil(rows.count() / file_rows))
+        rows = split_by_range(rows, sort_key, parts=n_files)
+    elif not table.spec.bucket_key:
+        rows = rows.coalesce(n_files)
     table.exchange(loads, rows, arranged=True, merges=True)

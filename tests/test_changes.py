@@ -54,6 +54,15 @@ def test_the_compaction_job_keeps_every_fact_in_one_sorted_file(spark, data_dir)
     assert rows[0].files_before >= len({row.songplay_id % 24 for row in rows})
 
 
+def test_compaction_bounds_the_rows_that_one_task_sorts(warehouse, facts):
+    table, file_rows = warehouse["songplays"], facts.count() // 3 + 1
+    table.append(facts)
+    compact(table, file_rows=file_rows)
+    placed = table.read_placed()
+    assert assert_sorted_files(placed.collect()) == 3 and bag(table.read()) == bag(facts)
+    assert max(bag(placed.select("file_name")).values()) < 1.3 * file_rows
+
+
 def test_a_crashed_compaction_changes_no_fact(warehouse, facts, crash):
     for part, load_id in enumerate(["one", "fact-stream-0000000000", "fact-stream-0000000001"]):
         third = facts.where(F.pmod(F.hash("songplay_id"), F.lit(3)) == part)
