@@ -36,7 +36,7 @@ from playmart.schemas import (
     TableSpec,
     columns,
 )
-from playmart.scratch import materialize, materialize_all
+from playmart.scratch import materialize_all
 from playmart.session import run_together
 from playmart.settings import Settings
 from playmart.sources.dataset import Dataset
@@ -311,7 +311,7 @@ def diff_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     load = Load(scratch_warehouse(spark).create())
     _load_decoded(load, data)
     reloaded = {name: load.added(name) for name in _STAR}
-    counts = materialize(comparison.count_both_sides(_priors(data, _STAR), reloaded))
+    counts = comparison.count_both_sides(_priors(data, _STAR), reloaded, reused=True)
     report = scratch_warehouse(spark).table(comparison.DIFFERING_ROWS)
     report.append(comparison.differing_rows(counts))
     return comparison.differing_keys(counts)

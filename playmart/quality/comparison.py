@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import epoch_micros
 from playmart.operators.relational import union_labelled
+from playmart.operators.short_texts import ShortTexts
+from playmart.operators.star import PLAY_CONTEXT
 from playmart.schemas import BIGINT, DIMENSION_KEYS, SONGPLAYS, TEXT, TableSpec, columns
+from playmart.scratch import materialize_all
 
 COMPARED_KEYS = {**DIMENSION_KEYS, "songplays": "start_time"}
 
@@ -22,25 +25,40 @@ _SIDES = ("old_rows", "new_rows")
 _FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def count_both_sides(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+def count_both_sides(
+    old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], reused: bool = False
+) -> DataFrame:
     """Each distinct row of each table, with its ``old_rows`` and ``new_rows``.
 
     Fact ids are ignored and nulls are equal. ``key_value`` is the row's key as text, a time in
     microseconds since 1970. ``row_json`` is null unless the counts differ.
-    """
 
-    def counted(name: str, key: str) -> DataFrame:
-        both = union_labelled("side", dict(zip(_SIDES, (old[name], new[name]))))
-        values = both.drop("side", SONGPLAYS.identity).columns
-        counts = [F.count_if(F.col("side") == side).alias(side) for side in _SIDES]
-        key_value = (epoch_micros(key) if key == "start_time" else F.col(key)).cast("string")
-        differs = F.col("old_rows") != F.col("new_rows")
-        as_json = F.when(differs, F.to_json(F.struct(*values), _FULL_TIMES))
-        distinct = both.groupBy(*values).agg(*counts)
-        return distinct.select(key_value.alias("key_value"), as_json.alias("row_json"), *_SIDES)
-
-    tables = {name: counted(name, key) for name, key in COMPARED_KEYS.items()}
-    return union_labelled("table_name", tables)
+    Args:
+        reused: count at once, for a result that is read several times. The counted rows are kept
+            in their own columns, which take a fraction of the space of their JSON.
+    """
+    counted = [_counted(old[name], new[name]) for name in COMPARED_KEYS]
+    if reused:
+        counted = materialize_all(*counted)
+    tables = map(_as_text, counted, COMPARED_KEYS.values())
+    return union_labelled("table_name", dict(zip(COMPARED_KEYS, tables)))
+
+
+def _counted(old: DataFrame, new: DataFrame) -> DataFrame:
+    both = union_labelled("side", dict(zip(_SIDES, (old, new))))
+    values = both.drop("side", SONGPLAYS.identity).columns
+    counts = [F.count_if(F.col("side") == side).alias(side) for side in _SIDES]
+    if not set(PLAY_CONTEXT) <= set(values):
+        return both.groupBy(*values).agg(*counts)
+    texts = ShortTexts(both, PLAY_CONTEXT)
+    return texts.restore(texts.shorten(both).groupBy(*values).agg(*counts))
+
+
+def _as_text(counted: DataFrame, key: str) -> DataFrame:
+    key_value = (epoch_micros(key) if key == "start_time" else F.col(key)).cast("string")
+    differs = F.col("old_rows") != F.col("new_rows")
+    as_json = F.when(differs, F.to_json(F.struct(*counted.drop(*_SIDES).columns), _FULL_TIMES))
+    return counted.select(key_value.alias("key_value"), as_json.alias("row_json"), *_SIDES)
 
 
 def differing_rows(counts: DataFrame) -> DataFrame:

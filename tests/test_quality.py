@@ -1,7 +1,12 @@
 """Audits."""
 
-from playmart.quality import jobs, sql
-from tests.helpers import assert_matches_sql, job_cases
+import json
+
+import pyarrow.parquet as pq
+
+from playmart.quality import comparison, jobs, sql
+from playmart.schemas import STAR_TABLES
+from tests.helpers import assert_matches_sql, bag, frame, job_cases
 from tests.listening_data import play
 from tests.messy_data import write_dataset
 
@@ -52,3 +57,22 @@ def test_a_typo_at_the_end_of_a_long_title_is_recovered(spark, tmp_path):
     data_dir = write_dataset(tmp_path, activity_log=log, song_catalog=songs)
     (found,) = jobs.recover_unmatched_plays(spark, data_dir).collect()
     assert found[1:] == (stem + "End", 100, "SO2", 1, 3, 1)
+
+
+def test_a_reused_comparison_keeps_its_rows_without_their_json(spark):
+    def star(*facts):
+        rows = {"songplays": facts}
+        return {t.name: frame(spark, t.schema, rows.get(t.name, [])) for t in STAR_TABLES}
+
+    usual = {"level": "paid", "location": "Nowhere, XX", "user_agent": "Made-up/1.0"}
+    rare, kept = usual | {"user_agent": ""}, usual | {"user_agent": None}
+    old, new = star(*[usual] * 2000, kept), star(*[usual] * 1999, rare, kept)
+    counts = comparison.count_both_sides(old, new, reused=True)
+    differing = comparison.differing_rows(counts).orderBy("old_rows").collect()
+    assert [(json.loads(row.row_json), row.old_rows, row.new_rows) for row in differing] == [
+        (rare, 0, 1),
+        (usual, 2000, 1999),
+    ]
+    assert bag(comparison.differing_keys(counts)) == bag([("songplays", None, 2001, 2001, 2000)])
+    stored = {name for uri in counts.inputFiles() for name in pq.read_schema(uri).names}
+    assert "user_agent" in stored and "row_json" not in stored
