@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import popular_lookup_join
 from playmart.operators.periods import on_days_of_moments
 from playmart.operators.plays import TRACK_KEY, catalog_tracks, plays
 from playmart.operators.relational import smallest_per_key, unseen_rows
-from playmart.operators.star import as_facts, play_times
+from playmart.operators.short_texts import ShortTexts
+from playmart.operators.star import PLAY_CONTEXT, as_facts, play_times
 from playmart.schemas import BIGINT, DATE, DOUBLE, STAGING_EVENTS, TableSpec, altered
 from playmart.warehouse import Table
 
@@ -44,6 +45,7 @@ def merge_facts(songplays: Table, events: DataFrame, catalog: DataFrame) -> str:
     """
     ids = ["song_id", "artist_id"]
     best_songs = smallest_per_key(catalog_tracks(catalog, *ids), TRACK_KEY, ids)
-    matched = as_facts(lookup_join(plays(events), best_songs, TRACK_KEY))
+    texts = ShortTexts(events, PLAY_CONTEXT)
+    matched = as_facts(popular_lookup_join(texts.shorten(plays(events)), best_songs, TRACK_KEY))
     known = songplays.read().where(on_days_of_moments(play_times(events)))
-    return songplays.append(unseen_rows(matched, known, FACT_IDENTITY, _FACT_DETAILS))
+    return songplays.append(unseen_rows(matched, known, FACT_IDENTITY, _FACT_DETAILS), texts=texts)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from playmart import Warehouse
 from playmart.functions.times import DAY_MS
-from playmart.maintenance import dimensions, erasure, jobs, late_data, sql
+from playmart.maintenance import dimensions, erasure, jobs, late_data, repeats, sql
+from playmart.operators import joins
 from playmart.sources.dataset import CATALOG_SCHEMA, DATASET_SCHEMAS, EVENTS_SCHEMA, Dataset
 from playmart.warehouse import Table
-from tests.helpers import assert_matches_sql, bag, frame, job_cases, reopened
-from tests.listening_data import play
+from tests.helpers import assert_matches_sql, bag, calls_of, frame, job_cases, reopened
+from tests.listening_data import play, plays_of_a_hit
 from tests.messy_data import FIRST_DAY, FIRST_MS
 
 
@@ -154,3 +155,18 @@ def test_a_later_erasure_keeps_other_rows_and_checks_the_files(spark, tmp_path):
     later["staging_events"].append(events(3))
     kept = Dataset(spark, later.root.uri).read("activity_log")
     assert bag(kept) == bag(events(2, 3))
+
+
+def test_a_merge_moves_short_rows_and_keeps_the_smallest_texts(
+    spark, warehouse, tiny_broadcasts, monkeypatch
+):
+    log, catalog = plays_of_a_hit()
+    again = [row | {"user_agent": agent} for row, agent in zip(log, ["Earlier", "Zeroth", None])]
+    events, table = frame(spark, EVENTS_SCHEMA, log + again), warehouse["songplays"]
+    by_track = calls_of(monkeypatch, joins, "hot_keys")
+    by_identity = calls_of(monkeypatch, repeats, "unseen_rows")
+    repeats.merge_facts(table, events, frame(spark, CATALOG_SCHEMA, catalog))
+    assert [rows.count() for rows, _ in by_track] == [0]
+    assert [rows.where(F.length("user_agent") > 4).count() for rows, *_ in by_identity] == [2]
+    expected = {("Earlier",): 1, (log[0]["user_agent"],): len(log) - 1}
+    assert bag(table.read().select("user_agent")) == expected
