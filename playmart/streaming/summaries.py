@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -53,6 +55,9 @@ TRENDING_TRACKS = TableSpec(
     partition_key="month",
 )
 
+# About the most counts, each of one track in one window, that a task sums and ranks.
+COUNTS_PER_TASK = 500_000
+
 
 def current_users(warehouse: Warehouse) -> DataFrame:
     """One row per user, with their latest level and running totals."""
@@ -137,12 +142,14 @@ def keep_trending_tracks(
         played = batch.groupBy(*batch.columns).agg(F.count("*").alias("plays"))
         slot_plays.append(played, load_id, arranged=True)
         windows = {s - n for s in _periods(slot_plays.read(load_id), "slot") for n in range(slots)}
+        covered = {window + n for window in windows for n in range(slots)}
+        stored = slot_plays.read().where(slot.isin(covered))
         # A track has one count per slot and batch. Shuffling these before they are copied into
-        # their windows moves each of them once.
+        # their windows moves each of them once. Spark would size the tasks without those copies.
+        n_tasks = math.ceil(stored.count() * slots / COUNTS_PER_TASK)
+        n_cores = table.spark.sparkContext.defaultParallelism
         counts = (
-            slot_plays.read()
-            .where(slot.isin({window + n for window in windows for n in range(slots)}))
-            .repartition("artist", "song")
+            stored.repartition(max(n_tasks, n_cores), "artist", "song")
             .withColumn("window", F.explode(F.sequence(slot - (slots - 1), slot)))
             .where(F.col("window").isin(windows))
             .groupBy("window", "artist", "song")

@@ -12,7 +12,14 @@ from playmart.schemas import REJECTED_RECORDS
 from playmart.sources.dataset import EVENTS_SCHEMA
 from playmart.streaming import jobs, loading, replay, sink, spells, sql, summaries
 from playmart.streaming.sink import batch_writer, catch_up
-from tests.helpers import assert_facts_match_sql, assert_matches_sql, bag, frame, job_cases
+from tests.helpers import (
+    assert_facts_match_sql,
+    assert_matches_sql,
+    bag,
+    calls_of,
+    frame,
+    job_cases,
+)
 from tests.listening_data import play
 from tests.messy_data import FIRST_DAY, FIRST_MS
 
@@ -106,6 +113,21 @@ def test_a_small_batch_only_adds_its_own_rows(
     assert bag(read(warehouse).select("user_id", "plays")) == bag(expected)
 
 
+def test_a_large_batch_is_ranked_in_tasks_of_bounded_size(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(summaries, "COUNTS_PER_TASK", 400)
+    ranked, landing = calls_of(monkeypatch, summaries, "top_per_group"), str(tmp_path / "landing")
+    log = [play(1, 1, 0, f"A{number:04d}") for number in [*range(2000), 1999]]
+    frame(spark, EVENTS_SCHEMA, log).write.parquet(landing)
+    stream = spark.readStream.schema(EVENTS_SCHEMA).parquet(landing)
+    catch_up(summaries.keep_trending_tracks(stream, warehouse, size=2))
+
+    [(counts, *_)] = ranked
+    assert max(bag(counts.select(F.spark_partition_id())).values()) < 600
+    charts = warehouse.table(summaries.TRENDING_TRACKS).read()
+    expected = {(1, "A1999", 2): 4, (2, "A0000", 1): 4}
+    assert bag(charts.select("chart_rank", "artist", "plays")) == expected
+
+
 def test_the_watch_command_stages_each_file_once(spark, warehouse, tmp_path):
     logs = str(tmp_path / "logs")
     command = ["watch", "--once", "--warehouse", warehouse.root.uri, "--log-data", logs]
