@@ -3,8 +3,8 @@
 An operator that annotates rows keeps the columns that it is given and adds its own. A given column
 with the name of an added one is replaced.
 
-These are the only operators of the library that run Python on the executors. Their code travels
-with the tasks, so executors need numpy, pyarrow, xxhash, zstandard and tokenizers but not playmart.
+These operators run Python on the executors. Their code travels with the tasks, so executors need
+numpy, pyarrow, xxhash, zstandard and tokenizers but not playmart.
 """
 
 import sys

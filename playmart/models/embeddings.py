@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.models.evaluation import NotConvergedError
+from playmart.models.block_solver import BlockSolver
+from playmart.models.factorisation import factorise
 from playmart.operators.joins import lookup_join, tiled_join
 from playmart.operators.numbering import with_row_numbers
 from playmart.operators.plays import plays
@@ -15,10 +15,12 @@ from playmart.scratch import materialize
 
 _TRACK = ["artist", "song"]
 
-_FIRST_ITERATIONS = 6
 _CONFIDENCE = 20.0
 _REGULARISATION = 0.1
 
+# Sessions are paired up in stretches of so many items, which only decides where plays meet.
+_STRETCH = 32
+
 
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two arrays, which for unit vectors is their cosine similarity."""
@@ -50,83 +52,45 @@ def track_vectors(
     played = plays(events, *_TRACK)
     counts = played.groupBy(*_TRACK).agg(F.count("*").alias("plays"))
     tracks = materialize(with_row_numbers(counts, "id", _TRACK))
-    nearness = _nearness(lookup_join(played, tracks.drop("plays"), _TRACK), reach)
-    if nearness.isEmpty():
-        return tracks.drop("id").withColumn("vector", F.lit(None).cast("array<double>"))
-
-    learner = ALS(
-        userCol="id",
-        itemCol="neighbour",
-        ratingCol="nearness",
-        implicitPrefs=True,
-        rank=dimensions,
-        alpha=_CONFIDENCE,
-        regParam=_REGULARISATION,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=1,
-    )
-    model = _converged(learner, nearness, tolerance, max_iterations)
-    factors = model.userFactors.withColumn("norm", F.sqrt(dot("features", "features")))
-    vectors = factors.where(F.col("norm") > 0).select(
-        "id", F.transform("features", lambda value: value / F.col("norm")).alias("vector")
+    nearness = _nearness(_sequence(played, tracks), reach)
+    solver = BlockSolver(dimensions, blocks, _CONFIDENCE, _REGULARISATION)
+    factors = factorise(nearness, solver, tolerance, max_iterations, seed=1)
+    # The vectors are stored many to a row, so Spark underrates their size and might broadcast them.
+    learned = tracks.join(factors.hint("merge"), "id", "left")
+    unit = F.transform("features", lambda value: value / F.col("norm"))
+    return learned.withColumn("norm", F.sqrt(dot("features", "features"))).select(
+        *_TRACK, "plays", F.when(F.col("norm") > 0, unit).alias("vector")
     )
-    return tracks.join(vectors, "id", "left").drop("id")
-
-
-def _converged(
-    learner: ALS, nearness: DataFrame, tolerance: float, max_iterations: int
-) -> ALSModel:
-    """Spark's ALS cannot be resumed, so it is run for twice as long until that gains little."""
-    iterations, before = _FIRST_ITERATIONS, float("inf")
-    while iterations <= max_iterations:
-        model = learner.setMaxIter(iterations).fit(nearness)
-        loss = _loss(model, nearness)
-        if before - loss <= tolerance * loss * iterations / 2:
-            return model
-        iterations, before = 2 * iterations, loss
-    raise NotConvergedError(f"the track vectors did not settle in {max_iterations} iterations")
-
-
-def _loss(model: ALSModel, nearness: DataFrame) -> float:
-    """What implicit ALS minimises (Hu et al., 2008), over all pairs but without listing them."""
-    sides = model.userFactors.toDF("id", "own"), model.itemFactors.toDF("neighbour", "other")
-    pairs = lookup_join(nearness, sides[0], ["id"])
-    pairs = lookup_join(pairs, sides[1], ["neighbour"], skewed_like=nearness)
-    score, confidence = F.col("score"), 1 + _CONFIDENCE * F.col("nearness")
-    penalty = _REGULARISATION * (dot("own", "own") + dot("other", "other"))
-    scored = pairs.withColumn("score", dot("own", "other"))
-    observed = scored.agg(F.sum(confidence * (1 - score) ** 2 - score**2 + penalty)).first()[0]
-
-    def gram_matrix(factors: DataFrame) -> dict[int, float]:
-        vector = F.col(factors.columns[1])
-        products = F.flatten(F.transform(vector, lambda a: F.transform(vector, lambda b: a * b)))
-        return dict(factors.select(F.posexplode(products)).groupBy("pos").sum("col").collect())
-
-    own, other = map(gram_matrix, sides)
-    return observed + sum(own[cell] * other[cell] for cell in own)
-
-
-def _nearness(played: DataFrame, reach: int) -> DataFrame:
-    """How often two tracks are near in a session, on a log scale; closer meetings count more."""
+
+
+def _sequence(played: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The ``id`` of the tracks that were played at each ``item`` of each ``session``."""
     # Redelivered rows count once, but listeners who share a session each keep their track.
     session = F.xxhash64("user_id", "session_id").alias("session")
-    placed = played.where(filled("session_id", "item_in_session"))
     item = F.col("item_in_session").cast("long").alias("item")
-    sequence = materialize(placed.select(session, item, "id").distinct())
-    looking_ahead = sequence.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+    placed = played.where(filled("session_id", "item_in_session")).select(*_TRACK, session, item)
+    numbered = lookup_join(placed, tracks.drop("plays"), _TRACK)
+    return materialize(numbered.select("session", "item", "id").distinct())
+
+
+def _nearness(sequence: DataFrame, reach: int) -> DataFrame:
+    """How often two tracks are near in a session, on a log scale; closer meetings count more."""
+
+    def stretch(ahead: int) -> Column:
+        return F.floor((F.col("item") + ahead) / _STRETCH)
+
+    distance = F.col("later_item") - F.col("item")
+    later = sequence.withColumn("stretch", stretch(0))
     near = tiled_join(
-        looking_ahead.withColumn("item", F.col("item") + F.col("distance")),
-        sequence.withColumnRenamed("id", "later"),
-        ["session", "item"],
+        sequence.withColumn("stretch", F.explode(F.sequence(stretch(1), stretch(reach)))),
+        later.withColumnsRenamed({"id": "later", "item": "later_item"}),
+        ["session", "stretch"],
         ("id", "later"),
-    ).where(F.col("id") != F.col("later"))
-    both_ways = rows_of(id=[F.col("id"), F.col("later")], neighbour=[F.col("later"), F.col("id")])
-    return materialize(
-        near.select(both_ways, "distance")
-        .groupBy("id", "neighbour")
-        .agg(F.log1p(F.sum(1 / F.col("distance"))).alias("nearness"))
-    )
+    ).where(distance.between(1, reach) & (F.col("id") != F.col("later")))
+    low, high = F.least("id", "later").alias("low"), F.greatest("id", "later").alias("high")
+    pairs = near.groupBy(low, high).agg(F.log1p(F.sum(1 / distance)).alias("weight"))
+    both_ways = rows_of(id=[F.col("low"), F.col("high")], neighbour=[F.col("high"), F.col("low")])
+    return pairs.select(both_ways, "weight")
 
 
 def similar_tracks(vectors: DataFrame, artist: str, song: str, size: int = 10) -> DataFrame:
